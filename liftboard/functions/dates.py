@@ -4,6 +4,7 @@ Spark's ``date_trunc`` and ``timestamp_diff`` pass such columns through the sess
 wrong around daylight-saving changes. Nothing here does.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 EPOCH = datetime(1970, 1, 1)
 SECONDS_PER_DAY = 86_400
 DAYS_PER_MASK = 64
+GRAINS = ("day", "week", "month")
 
 
 def utc(moment: datetime) -> Column:
@@ -37,11 +39,17 @@ def weekday_name(day: Column | str) -> Column:
 
 def period_start(day: Column, grain: str) -> Column:
     """The day itself, the Monday of its week or the first day of its month."""
-    if grain not in ("day", "week", "month"):
+    if grain not in GRAINS:
         raise ValueError(f"unknown grain {grain!r}")
     return day if grain == "day" else F.trunc(day, grain)
 
 
+def periods_of(day: str, grains: Sequence[str]) -> Column:
+    """An array with the ``(grain, period_start)`` that a date column falls into at each grain."""
+    starts = {grain: period_start(F.col(day), grain).alias("period_start") for grain in grains}
+    return F.array(*(F.struct(F.lit(grain).alias("grain"), start) for grain, start in starts.items()))
+
+
 def hour_start(moment: Column) -> Column:
     return F.timestamp_add("HOUR", F.hour(moment), moment.cast("date").cast("timestamp_ntz"))
 

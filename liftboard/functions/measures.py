@@ -38,6 +38,10 @@ def first_time_of(name: str, event_type: str) -> Measure:
     return smallest(name, f"CASE WHEN event_type = '{event_type}' THEN event_timestamp END")
 
 
+def last_time_of(name: str, event_type: str) -> Measure:
+    return largest(name, f"CASE WHEN event_type = '{event_type}' THEN event_timestamp END")
+
+
 def take(measures: Iterable[Measure]) -> list[Column]:
     """Aggregate columns for a group of events."""
     return [F.expr(f"{measure.over_events} AS {measure.name}") for measure in measures]

@@ -71,8 +71,9 @@ def assignment_log(
         F.min(real_id("cookie_id")).alias("first_cookie"),
     )
     return _first_events(events, experiments).join(pool, "analysis_id").select(
-        stable_uuid(F.lit("assignment"), *map(F.col, UNIT_KEY)).alias("assignment_id"),
-        *UNIT_KEY,
+        stable_uuid(F.lit("assignment"), F.col("experiment_id"), F.col("analysis_id")).alias("assignment_id"),
+        "experiment_id",
+        "analysis_id",
         or_no_id(F.when(F.col("registered"), F.col("analysis_id"))).alias("user_id"),
         or_no_id(F.col("first_cookie")).alias("cookie_id"),
         _arm(treatment_share),

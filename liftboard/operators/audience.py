@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from liftboard.functions.dates import day_bit, event_date, period_start
+from liftboard.functions.dates import day_bit, event_date, period_start, periods_of
 from liftboard.functions.ids import tracked_user
 from liftboard.operators.marts import DIMENSIONS
 from liftboard.operators.reshape import fill_calendar, levels_of
@@ -27,12 +27,14 @@ def user_events(events: DataFrame) -> DataFrame:
 def daily_users(events: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> DataFrame:
     """Distinct users per day, in total (dimension ``all``) and at each level of each dimension."""
     visits = user_events(events).select("event_date", "user", *dimensions).distinct()
-    levels = F.inline(levels_of(["all", *dimensions]))
+    # With each user's day in one task, the copies per dimension are deduplicated without being shuffled.
     return (
-        visits.withColumn("all", F.lit("all"))
-        .select("event_date", "user", levels)
+        visits.repartition("user", "event_date")
+        .withColumn("all", F.lit("all"))
+        .select("event_date", "user", F.inline(levels_of(["all", *dimensions])))
+        .distinct()
         .groupBy("event_date", "dimension", "level")
-        .agg(F.count_distinct("user").alias("dau"))
+        .agg(F.count("*").alias("dau"))
     )
 
 
@@ -117,13 +119,9 @@ def daily_sketches(events: DataFrame) -> DataFrame:
 
 def users_from_sketches(sketches: DataFrame, grains: Sequence[str] = ("week", "month")) -> DataFrame:
     """Estimate the users of longer periods, per category and in total, from :func:`daily_sketches` alone."""
-    periods = (
-        F.struct(F.lit(grain).alias("grain"), period_start(F.col("event_date"), grain).alias("period_start"))
-        for grain in grains
-    )
     period = ["grain", "period_start"]
     combined = (
-        sketches.select("*", F.inline(F.array(*periods)))
+        sketches.select("*", F.inline(periods_of("event_date", grains)))
         .groupingSets([period, [*period, "category"]], *period, "category")
         .agg(
             (F.grouping("category") == 1).alias("all_categories"),

@@ -1,16 +1,26 @@
-"""The two ways in which data may leave the executors, each behind a check of its size."""
+"""Checks of size, behind which data may be broadcast or collected."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_BYTES = 16 * 2**20
+MAX_REGISTRY_BYTES = 16 * 2**20
 MAX_COLLECTED_VALUES = 100_000
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
+def _input_bytes(rows: DataFrame) -> int:
+    """The size of the tables that a query reads. Spark counts an input of unknown size as huge."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(leaves.apply(position).stats().sizeInBytes() for position in range(leaves.size()))
+
+
+def reads_little(rows: DataFrame) -> bool:
+    """Whether all that a query reads is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
+    return _input_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def broadcast_if_small(registry: DataFrame) -> DataFrame:
     """Ask for a broadcast if the files behind a registry are small; else Spark plans a shuffled join."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else rows
+    return F.broadcast(registry) if _input_bytes(registry) <= MAX_REGISTRY_BYTES else registry
 
 
 def distinct_values(rows: DataFrame, value: Column | str, limit: int = MAX_COLLECTED_VALUES) -> list:

@@ -23,16 +23,22 @@ _STRICT_JSON = {
 }
 # Fields are read as variants because these keep the JSON type: 1 and "1" must be told apart.
 _FIELDS = ", ".join(f"{name} variant" for name in EVENT_COLUMNS)
-_ENVELOPE = f"items array<struct<{_FIELDS}>>, seal bigint, error string"
+_ENVELOPE = f"items array<struct<seal variant, {_FIELDS}>>, error string"
+_INTACT = """
+    parsed.error IS NULL AND size(parsed.items) = 3 AND get(parsed.items, 1) IS NOT NULL
+    AND try_cast(get(parsed.items, 0).seal AS BIGINT) = xxhash64(payload)
+    AND try_cast(get(parsed.items, 2).seal AS BIGINT) = xxhash64(payload)
+"""
 
 
 def _open_envelope(payload: Column) -> Column:
-    """Parse the line as the content of a list that is followed by a seal.
+    """Parse the line as the middle of a list, between two seals made from its own hash.
 
-    Spark's parser stops after the first value and would accept whatever trails it. Here, anything after
-    the object makes a second item, a syntax error, or an early end without the seal.
+    Spark's parser stops after the first value and would accept whatever trails it. Here, anything besides
+    one object makes another item, a syntax error, or a list that lacks a seal.
     """
-    sealed = F.concat(F.lit('{"items":['), payload, F.lit('],"seal":'), F.xxhash64(payload), F.lit("}"))
+    seal = F.concat(F.lit('{"seal":'), F.xxhash64(payload), F.lit("}"))
+    sealed = F.concat(F.lit('{"items":['), seal, F.lit(","), payload, F.lit(","), seal, F.lit("]}"))
     return F.from_json(sealed, _ENVELOPE, _STRICT_JSON)
 
 
@@ -55,10 +61,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     typed = (*EVENT_ID_COLUMNS, "event_timestamp", "is_registered")
     fields = lines.withColumn("parsed", _open_envelope(F.col("payload"))).selectExpr(
         *lines.columns,
-        "parsed.error IS NULL AND parsed.seal = xxhash64(payload) AND size(parsed.items) = 1"
-        " AND get(parsed.items, 0) IS NOT NULL AS well_formed",
-        *(f"CAST(get(parsed.items, 0).{name} AS STRING) AS {name}" for name in EVENT_COLUMNS),
-        *(f"schema_of_variant(get(parsed.items, 0).{name}) AS {name}_kind" for name in typed),
+        f"{_INTACT} AS well_formed",
+        *(f"CAST(get(parsed.items, 1).{name} AS STRING) AS {name}" for name in EVENT_COLUMNS),
+        *(f"schema_of_variant(get(parsed.items, 1).{name}) AS {name}_kind" for name in typed),
     )
     faults = [
         "event_time IS NULL",

@@ -56,7 +56,7 @@ def _propose_representatives(edges: DataFrame, tasks: int, seed: int) -> DataFra
 
 def _relabel(rows: DataFrame, labels: DataFrame, *columns: str) -> DataFrame:
     """Replace the nodes in ``columns`` by their labels, where they have one."""
-    hot = hot_keys(rows, *([F.col(name)] for name in columns))
+    hot = hot_keys(rows, *([name] for name in columns))
     for name in columns:
         lookup = labels.select(F.col("node").alias(name), F.col("label").alias("_label"))
         joined = salted_join(rows, lookup, [name], rows.columns, hot)

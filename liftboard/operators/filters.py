@@ -3,20 +3,22 @@
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from liftboard.functions.dates import event_date, period_start
+from liftboard.functions.dates import GRAINS, event_date, period_start, periods_of
 from liftboard.functions.ids import tracked_user
-from liftboard.functions.measures import DASHBOARD_COUNTS, merge, names, take
+from liftboard.functions.measures import DASHBOARD_COUNTS, merge, take
+from liftboard.operators.audience import user_events
 from liftboard.operators.bounds import broadcast_if_small
 from liftboard.operators.marts import DIMENSIONS
 
-GRAINS = ("day", "week", "month")
+MAX_COMPARED_SLICES = 16
 
 _SELECTED = """
-    (saved.date_from IS NULL OR visit.period >= saved.date_from)
-    AND (saved.date_to IS NULL OR visit.period <= saved.date_to)
+    visit.grain = saved.grain
+    AND (saved.date_from IS NULL OR visit.event_date >= saved.date_from)
+    AND (saved.date_to IS NULL OR visit.event_date <= saved.date_to)
     AND (coalesce(array_size(saved.categories), 0) = 0 OR array_contains(saved.categories, visit.category))
     AND (coalesce(array_size(saved.regions), 0) = 0 OR array_contains(saved.regions, visit.region))
     AND (saved.device_type IS NULL OR visit.device_type = saved.device_type)
@@ -24,30 +26,34 @@ _SELECTED = """
 """
 
 
-def _user_slices(events: DataFrame, grain: str, dimensions: Sequence[str]) -> DataFrame:
-    """Event counts per period, slice and user, so that selections multiply these rows and not the events."""
-    keys = [period_start(event_date(), grain).alias("period"), *dimensions, tracked_user().alias("user")]
-    return events.groupBy(*keys).agg(*take(DASHBOARD_COUNTS))
-
-
-def _totals() -> list[Column]:
-    return [F.count_distinct("user").alias("n_unique_users"), *merge(DASHBOARD_COUNTS)]
-
-
 def saved_filter_metrics(events: DataFrame, filters: DataFrame) -> DataFrame:
     """Users and event counts for every saved filter, per period of its own grain.
 
     A null condition or an empty list restricts nothing. A filter with an unknown grain has no rows.
     """
-    periods = (
-        F.struct(F.lit(grain).alias("grain"), period_start(F.col("period"), grain).alias("period_start"))
-        for grain in GRAINS
-    )
-    visits = _user_slices(events, "day", DIMENSIONS).select("*", F.inline(F.array(*periods)))
-    selected = visits.alias("visit").join(
-        broadcast_if_small(filters).alias("saved"), F.expr(f"visit.grain = saved.grain AND {_SELECTED}")
+    keys = [event_date().alias("event_date"), *DIMENSIONS, tracked_user().alias("user")]
+    visits = events.groupBy(*keys).agg(*take(DASHBOARD_COUNTS)).select("*", F.inline(periods_of("event_date", GRAINS)))
+    selected = visits.alias("visit").join(broadcast_if_small(filters).alias("saved"), F.expr(_SELECTED))
+    users = F.count_distinct("user").alias("n_unique_users")
+    return selected.groupBy("filter_id", "period_start").agg(users, *merge(DASHBOARD_COUNTS))
+
+
+def _stand_ins(visits: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    """Of all users who visited the same slices in a month, keep one, with their number as ``n_alike``.
+
+    Such users fall into the same cells under every selection. A user with more than ``MAX_COMPARED_SLICES``
+    is not compared and stands for nobody else, which keeps the lists short without changing any count.
+    """
+    one_slice = F.struct(*dimensions)
+    busy = F.count("*").over(Window.partitionBy("user", "month")) > MAX_COMPARED_SLICES
+    return (
+        visits.withColumn("busy_user", F.when(busy, F.col("user")))
+        .groupBy("user", "month", "busy_user", F.when(F.isnotnull("busy_user"), one_slice))
+        .agg(F.sort_array(F.collect_list(one_slice)).alias("slices"))
+        .groupBy("month", "slices", "busy_user")
+        .agg(F.count("*").alias("n_alike"), F.min("user").alias("user"))
+        .select("month", "user", "n_alike", F.inline("slices"))
     )
-    return selected.groupBy("filter_id", "period_start").agg(*_totals())
 
 
 def monthly_cube(events: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> DataFrame:
@@ -56,11 +62,15 @@ def monthly_cube(events: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> D
     ``total_mask`` has a bit for each dimension that is totalled over, the first being the highest. It
     tells totals from real nulls.
     """
-    subsets = [subset for size in range(len(dimensions) + 1) for subset in combinations(dimensions, size)]
-    cube = (
-        _user_slices(events, "month", dimensions)
-        .withColumnRenamed("period", "month")
-        .groupingSets([["month", *subset] for subset in subsets], "month", *dimensions)
-        .agg(F.grouping_id().cast("int").alias("total_mask"), *_totals())
+    monthly = events.withColumn("month", period_start(event_date(), "month"))
+    counts = monthly.groupBy("month", *dimensions).agg(*take(DASHBOARD_COUNTS))
+    users = _stand_ins(user_events(monthly).select("user", "month", *dimensions).distinct(), dimensions)
+    always = ["month", "user", "n_alike"]
+    subsets = [[*always, *subset] for size in range(len(dimensions) + 1) for subset in combinations(dimensions, size)]
+    return (
+        users.unionByName(counts, allowMissingColumns=True)
+        .groupingSets(subsets, *always, *dimensions)
+        .agg(F.grouping_id().cast("int").alias("total_mask"), *merge(DASHBOARD_COUNTS))
+        .groupBy("month", "total_mask", *dimensions)
+        .agg(F.expr("coalesce(sum(n_alike), 0) AS n_unique_users"), *merge(DASHBOARD_COUNTS))
     )
-    return cube.select("month", "total_mask", *dimensions, "n_unique_users", *names(DASHBOARD_COUNTS))

@@ -27,12 +27,12 @@ def resolve_by_fingerprint(events: DataFrame) -> DataFrame:
 
 def _cookie_edges(browsers: DataFrame, max_cookies_per_fingerprint: int) -> DataFrame:
     """Tie the cookies of each account and each fingerprint to the smallest of them: a star, not all pairs."""
-    link = ["is_account", "link_id"]
+    link = ["link_id", "is_account"]
     links = (
         browsers.selectExpr("cookie_id", "stack(2, true, user_id, false, fingerprint_id) AS (is_account, link_id)")
         .where(F.col("link_id") != NO_ID)
     )
-    hot = hot_keys(links, [F.col(name) for name in link])
+    hot = hot_keys(links, link)
     links = links.distinct()
     centres = (
         links.groupBy(*link)
@@ -51,7 +51,7 @@ def people(events: DataFrame, max_cookies_per_fingerprint: int = MAX_COOKIES_PER
     browsers = materialize(events.where(F.col("cookie_id") != NO_ID).select(*_IDS).distinct())
     linked = connected_components(_cookie_edges(browsers, max_cookies_per_fingerprint))
     persons = linked.groupBy("label").agg(F.min("node").alias("person_id"), F.count("*").alias("n_cookies"))
-    members = salted_join(linked, persons, ["label"], ["node"], hot_keys(linked, [F.col("label")]))
+    members = salted_join(linked, persons, ["label"], ["node"], hot_keys(linked, ["label"]))
     cookies = browsers.select("cookie_id").distinct()
     return cookies.join(members.withColumnRenamed("node", "cookie_id"), "cookie_id", "left").selectExpr(
         "cookie_id", "coalesce(person_id, cookie_id) AS person_id", "coalesce(n_cookies, 1) AS n_cookies"

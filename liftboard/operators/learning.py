@@ -4,8 +4,8 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,13 +39,14 @@ class ProbabilityModel:
     level_weights: Mapping[str, Mapping[str, float]] = field(default_factory=dict)
 
     @classmethod
-    def fit(cls, examples: DataFrame, label: str, features: Sequence[str], penalty: float = 5.0) -> "ProbabilityModel":
-        """``penalty`` shrinks the weights like a fixed number of examples would, so it fades as data grows.
+    def fit(cls, examples: DataFrame, label: str, features: Sequence[str], penalty: float = 20.0) -> "ProbabilityModel":
+        """``penalty`` shrinks the weights. It is spread over the examples, so it fades as the data grows.
 
-        Equal examples are counted first. Features are coarse, so every iteration reads a small weighted
-        table instead of all the examples.
+        Examples with equal features are first reduced to their number and their share of positives. Features
+        are coarse, so every iteration reads that small table instead of all the examples.
         """
-        cells = materialize(examples.groupBy(F.col(label).cast("double").alias("label"), *features).count())
+        share = F.avg(F.col(label).cast("double")).alias("label")
+        cells = materialize(examples.groupBy(*features).agg(share, F.count("*").alias("count")))
         n_examples = cells.agg(F.sum("count")).first()[0]
         if not n_examples:
             return cls()
@@ -58,7 +59,8 @@ class ProbabilityModel:
             F.transform(F.lit(values), F.col(name).eqNullSafe).cast("array<double>") for name, values in levels.items()
         )
         vectors = cells.withColumn("features", array_to_vector(F.concat(numbers, *indicators)))
-        fitted = LogisticRegression(family="binomial", weightCol="count", regParam=penalty / n_examples).fit(vectors)
+        learner = GeneralizedLinearRegression(family="binomial", weightCol="count", regParam=penalty / n_examples)
+        fitted = learner.fit(vectors)
 
         coefficients = iter(fitted.coefficients.toArray().tolist())
         return cls(

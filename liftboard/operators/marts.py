@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from liftboard.functions.dates import event_date, is_weekend, iso_weekday
 from liftboard.functions.ids import analysis_id, is_trackable, known_analysis_id
 from liftboard.functions.measures import DASHBOARD_COUNTS, FUNNEL_COUNTS, merge, smallest, take
-from liftboard.operators.staging import MATCH_IDS, attach_arms, in_test_window
+from liftboard.operators.staging import BROWSER, attach_arms, in_test_window
 from liftboard.settings import Experiment
 from liftboard.vocabulary import ARMS
 
@@ -49,8 +49,8 @@ def ab_mart_from_raw(events: DataFrame, assignments: DataFrame, test: Experiment
     Events are summed per browser before they meet the assignments. Several matches then multiply the sums
     just as they would multiply the events, and a crawler is a single row in the join.
     """
-    browsers = events_of_test(events, test).groupBy(*MATCH_IDS).agg(*take([*UNIT_ATTRIBUTES, *FUNNEL_COUNTS]))
-    enrolled = attach_arms(browsers, assignments, MATCH_IDS).where(F.col("experiment_group").isin(*ARMS))
+    browsers = events_of_test(events, test).groupBy(*BROWSER).agg(*take([*UNIT_ATTRIBUTES, *FUNNEL_COUNTS]))
+    enrolled = attach_arms(browsers, assignments).where(F.col("experiment_group").isin(*ARMS))
     return with_outcomes(enrolled.groupBy(analysis_id().alias("analysis_id")).agg(*merge(AB_MART_MEASURES)))
 
 

@@ -9,7 +9,9 @@ from liftboard.functions.ids import known_analysis_id
 from liftboard.functions.measures import DASHBOARD_COUNTS, largest, merge
 from liftboard.operators import marts
 from liftboard.operators.bounds import distinct_values
+from liftboard.operators.skew import shuffle_partitions
 from liftboard.sources.schemas import EVENT_COLUMNS
+from liftboard.sources.scratch import materialize
 from liftboard.vocabulary import ARMS
 
 
@@ -18,10 +20,23 @@ def sharing_values(stored: DataFrame, changes: DataFrame, column: str) -> DataFr
     return stored.where(F.col(column).isin(distinct_values(changes, column)))
 
 
-def partitions_holding(stored: DataFrame, changes: DataFrame, key: Sequence[str], partition: str) -> DataFrame:
-    """The whole of every stored partition in which a changed key lies. The search reads only the keys."""
-    known = stored.join(changes.select(*key).distinct(), list(key), "left_semi")
-    return sharing_values(stored, known, partition)
+def split_affected(
+    stored: DataFrame, changes: DataFrame, key: Sequence[str], partition: str
+) -> tuple[DataFrame, DataFrame]:
+    """Of the stored partitions that hold a changed key: the rows with such a key, and their other rows.
+
+    The search reads only keys. Its result is written down, so Spark knows its size: when few rows change,
+    it is broadcast and the other rows pass from scan to write without a shuffle.
+    """
+    key = list(key)
+    known = materialize(stored.select(*key, partition).join(changes.select(*key).distinct(), key, "left_semi"))
+    affected = sharing_values(stored, known, partition)
+    return affected.join(known, key, "left_semi"), affected.join(known, key, "left_anti")
+
+
+def one_task_per(rows: DataFrame, column: str) -> DataFrame:
+    """Lay out aggregated rows so that each partition of a table becomes one file, written in parallel."""
+    return rows.repartition(shuffle_partitions(rows), column)
 
 
 def overlay(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -80,7 +95,8 @@ def recount_slices(user_slices: DataFrame) -> DataFrame:
         *merge([*DASHBOARD_COUNTS, largest("load_batch")]),
     )
     latest_load = F.max("load_batch").over(Window.partitionBy("event_date"))
-    return marts.with_weekday(slices.withColumn("refreshed_batch", latest_load).drop("load_batch"))
+    days = one_task_per(slices, "event_date").withColumn("refreshed_batch", latest_load)
+    return marts.with_weekday(days.drop("load_batch"))
 
 
 def _cohort_cells(days: str, weight: int) -> Column:

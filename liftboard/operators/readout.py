@@ -19,7 +19,6 @@ from liftboard.settings import DESIGN, Design
 from liftboard.vocabulary import ARMS
 
 _COUNTED = {"n": "true", "clickers": "had_click = 1", "contacters": "had_click = 1 AND had_contact = 1"}
-_COUNT_COLUMNS = [f"{counted}_{arm}" for counted in _COUNTED for arm in ARMS]
 
 
 def count_per_arm(**conditions: str) -> list[Column]:
@@ -38,8 +37,8 @@ def arm_counts(units: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def counts_per_experiment(units: DataFrame, experiments: DataFrame) -> DataFrame:
     """:func:`arm_counts` with ``mde_relative`` for every registered experiment, even one without units."""
-    registry = experiments.select("experiment_id", "mde_relative")
-    return registry.join(arm_counts(units, ["experiment_id"]), "experiment_id", "left").fillna(0, _COUNT_COLUMNS)
+    listed = units.unionByName(experiments.select("experiment_id", "mde_relative"), allowMissingColumns=True)
+    return listed.groupBy("experiment_id").agg(F.max("mde_relative").alias("mde_relative"), *count_per_arm(**_COUNTED))
 
 
 def click_shares() -> list[Proportion]:

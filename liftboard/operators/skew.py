@@ -7,21 +7,29 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from liftboard.operators.bounds import reads_little
+
 HOT_KEY_ROWS = "spark.liftboard.hotKeyRows"
 MAX_HOT_KEYS = 500
 SALTS_PER_PARTITION = 8
 
 
-def _incomplete(key: Sequence[Column]) -> Column:
-    return reduce(or_, (part.isNull() for part in key))
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _incomplete(key: Sequence[Column | str]) -> Column:
+    return reduce(or_, map(F.isnull, key))
 
 
-def hot_keys(rows: DataFrame, *keys: Sequence[Column]) -> list[int]:
+def hot_keys(rows: DataFrame, *keys: Sequence[Column | str]) -> list[int]:
     """Hashes of the values with too many rows for one task, for one or more join keys.
 
-    This runs a job over the key columns. A value that misses the list holds under 1 / ``MAX_HOT_KEYS``
-    of the rows per key and is simply joined without salt.
+    This runs a job over the key columns, unless the input is too small to matter. A value that misses the
+    list holds under 1 / ``MAX_HOT_KEYS`` of the rows per key and is simply joined without salt.
     """
+    if reads_little(rows):
+        return []
     min_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, "100000"))
     hashes = F.array(*(F.when(~_incomplete(key), F.xxhash64(*key)) for key in keys))
     counts = rows.select(F.explode(hashes).alias("key_hash")).dropna().groupBy("key_hash").count()
@@ -43,9 +51,9 @@ def salted_join(
     only the lookup rows of those keys are copied. Rows with a null key are spread too; they match nothing
     and need no copies. The salt comes from the row's content, so a retried task sends it the same way.
     """
-    salts = SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = SALTS_PER_PARTITION * shuffle_partitions(rows)
     is_hot = F.xxhash64(*on).isin(*hot)
-    spread = is_hot | _incomplete([F.col(name) for name in on])
+    spread = is_hot | _incomplete(on)
     salt = F.when(spread, F.pmod(F.hash(*spread_by), F.lit(salts))).otherwise(0)
     every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     copies = lookup.withColumn("_salt", F.explode(every_salt))

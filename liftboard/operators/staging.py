@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from liftboard.functions.dates import utc
 from liftboard.functions.ids import analysis_id, or_no_id, real_id
+from liftboard.operators.bounds import reads_little
 from liftboard.operators.skew import hot_keys, salted_join
 from liftboard.settings import Experiment
 from liftboard.sources.schemas import STAGED_COLUMNS
@@ -14,6 +15,8 @@ from liftboard.vocabulary import TREATMENT, UNASSIGNED
 
 # The ids by which an event finds its assignment, the stronger first.
 MATCH_IDS = ("user_id", "cookie_id")
+# The same ids as a key. Spark sorts by a prefix of the first column, so the more varied one leads.
+BROWSER = ("cookie_id", "user_id")
 
 
 def stage_section(events: DataFrame, section: str) -> DataFrame:
@@ -21,13 +24,7 @@ def stage_section(events: DataFrame, section: str) -> DataFrame:
     return events.where(F.col("section") == section).select(*STAGED_COLUMNS)
 
 
-def hot_visitor_ids(events: DataFrame) -> list[int]:
-    return hot_keys(events, *([real_id(name)] for name in MATCH_IDS))
-
-
-def attach_arms(
-    rows: DataFrame, assignments: DataFrame, spread_by: Sequence[str], hot: Sequence[int] = ()
-) -> DataFrame:
+def attach_arms(rows: DataFrame, assignments: DataFrame) -> DataFrame:
     """Add ``experiment_group`` and ``experiment_id`` from the account's assignment, else the cookie's.
 
     No row is lost: without an assignment that names a group, the group is ``none``. A row comes out once
@@ -37,8 +34,7 @@ def attach_arms(
     matched = rows
     for name in MATCH_IDS:
         lookup = assignments.select(real_id(name).alias("match_id"), arm.alias(f"by_{name}"))
-        keyed = matched.withColumn("match_id", real_id(name))
-        matched = salted_join(keyed, lookup, ["match_id"], spread_by, hot)
+        matched = salted_join(matched.withColumn("match_id", real_id(name)), lookup, ["match_id"], BROWSER)
     winner = F.coalesce(*(f"by_{name}" for name in MATCH_IDS))
     return matched.select(
         *rows.columns,
@@ -52,12 +48,17 @@ def stage_experiment_events(
 ) -> DataFrame:
     """One section's events with their arm, whenever they happened.
 
-    Every assignment can match unless ``experiment_id`` narrows the log to one experiment.
+    Every assignment can match unless ``experiment_id`` narrows the log to one experiment. A log that is too
+    large to broadcast is matched per browser first, so that the wide event rows are shuffled only once.
     """
     if experiment_id is not None:
         assignments = assignments.where(F.col("experiment_id") == experiment_id)
     staged = stage_section(events, section)
-    return attach_arms(staged, assignments, ["event_id", "event_timestamp"], hot_visitor_ids(staged))
+    if reads_little(assignments):
+        return attach_arms(staged, assignments)
+    arms = attach_arms(staged.select(*BROWSER).distinct(), assignments)
+    matched = salted_join(staged, arms, BROWSER, ["event_id", "event_timestamp"], hot_keys(staged, BROWSER))
+    return matched.select(*STAGED_COLUMNS, "experiment_group", "experiment_id")
 
 
 def in_test_window(test: Experiment) -> Column:

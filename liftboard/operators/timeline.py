@@ -4,16 +4,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from liftboard.functions.dates import SECONDS_PER_DAY, seconds_between
-from liftboard.functions.ids import analysis_id
 from liftboard.functions.inference import pooled_z
-from liftboard.functions.measures import CLICKED, first_time_of, merge, smallest
+from liftboard.functions.measures import CLICKED, first_time_of, largest, last_time_of, merge, smallest
 from liftboard.operators import units
 from liftboard.operators.readout import click_rate_test, click_shares, count_per_arm
 from liftboard.operators.skew import hot_keys, salted_join
 from liftboard.operators.units import BROWSER_KEY, UNIT_KEY
+from liftboard.sources.scratch import materialize
 from liftboard.vocabulary import ARMS, CLICK
 
 _RATES = ("n_control", "n_treatment", "ctr_control", "ctr_treatment")
+_PERIODS = {
+    "before": "event_timestamp < starts_at",
+    "during": "event_timestamp BETWEEN starts_at AND ends_at",
+    "after": "event_timestamp >= starts_at AND event_timestamp > ends_at",
+}
 
 
 def before_during_after(events: DataFrame, assignments: DataFrame, experiments: DataFrame) -> DataFrame:
@@ -21,16 +26,23 @@ def before_during_after(events: DataFrame, assignments: DataFrame, experiments:
 
     A difference before the test reveals a biased split; one after it shows a lasting effect.
     """
-    period = F.expr(
-        "CASE WHEN event_timestamp < starts_at THEN 'before' WHEN event_timestamp > ends_at THEN 'after'"
-        " ELSE 'during' END"
+    # One column per period keeps it at one row per browser in the joins: null if absent, else whether it clicked.
+    clicked = [largest(name, f"IF({inside}, event_type = '{CLICK}', NULL)") for name, inside in _PERIODS.items()]
+    outcomes = (
+        F.struct(
+            F.lit(name).alias("period"),
+            units.arm_name(F.expr(f"bool_and(treated) FILTER (WHERE {name} IS NOT NULL)")),
+            F.max(name).alias("clicked"),
+        )
+        for name in _PERIODS
     )
-    dated = units.section_events(events, experiments).withColumn("period", period)
     by = ["experiment_id", "period"]
     counts = (
-        units.enrolled_browsers(dated, assignments, [CLICKED], ["period"])
-        .groupBy(*UNIT_KEY, "period")
-        .agg(units.unit_arm(), *merge([CLICKED]))
+        units.enrolled_browsers(units.section_events(events, experiments), assignments, clicked)
+        .groupBy(*UNIT_KEY)
+        .agg(F.array(*outcomes).alias("periods"))
+        .select("experiment_id", F.inline("periods"))
+        .where("clicked IS NOT NULL")
         .groupBy(*by)
         .agg(*count_per_arm(n="true", clickers="clicked"))
     )
@@ -85,22 +97,27 @@ def cumulative_readout(events: DataFrame, assignments: DataFrame, experiments: D
 def post_exposure_rates(events: DataFrame, assignments: DataFrame, experiments: DataFrame) -> DataFrame:
     """Click rate from each unit's logged first exposure on, and the number of events that came before it."""
     during = units.events_during(events, experiments)
-    browsers = units.enrol(during.select(*BROWSER_KEY).distinct(), assignments, BROWSER_KEY)
-    exposures = browsers.groupBy(*UNIT_KEY).agg(units.unit_arm(), F.min("assigned_at").alias("exposed_at"))
-
-    # Single events must meet their unit's exposure time here, so busy browsers and units need salt.
-    hot = hot_keys(during, [F.col(name) for name in BROWSER_KEY], [F.col("experiment_id"), analysis_id()])
-    exposed_browsers = salted_join(browsers, exposures, UNIT_KEY, BROWSER_KEY, hot, "inner")
-    timed = salted_join(during, exposed_browsers, BROWSER_KEY, ["event_timestamp"], hot, "inner")
-    per_unit = timed.groupBy(*UNIT_KEY, "experiment_group").agg(
-        F.expr("bool_or(event_timestamp >= exposed_at) AS exposed"),
-        F.expr(f"bool_or(event_timestamp >= exposed_at AND event_type = '{CLICK}') AS clicked"),
-        F.expr("count_if(event_timestamp < exposed_at) AS n_early_events"),
+    latest = [largest("last_event_at", "event_timestamp"), last_time_of("last_click_at", CLICK)]
+    spans = [smallest("first_event_at", "event_timestamp"), *latest]
+    browsers = materialize(units.enrolled_browsers(during, assignments, spans))
+    exposures = browsers.groupBy(*UNIT_KEY).agg(
+        units.unit_arm(), F.min("assigned_at").alias("exposed_at"), *merge(latest)
     )
-    return per_unit.groupBy("experiment_id", "experiment_group").agg(
-        F.count("*").alias("n_units"),
-        F.count_if("exposed").alias("n_exposed"),
-        F.count_if("clicked").alias("n_exposed_clickers"),
-        F.try_divide(F.count_if("clicked"), F.count_if("exposed")).alias("exposed_ctr"),
-        F.sum("n_early_events").alias("n_early_events"),
+    arm = ["experiment_id", "experiment_group"]
+    totals = exposures.groupBy(*arm).agg(
+        F.expr("count(*) AS n_units"),
+        F.expr("count_if(last_event_at >= exposed_at) AS n_exposed"),
+        F.expr("count_if(last_click_at >= exposed_at) AS n_exposed_clickers"),
     )
+    early = _early_events(during, browsers, exposures).groupBy(*arm).agg(F.count("*").alias("n_early_events"))
+    rates = totals.withColumn("exposed_ctr", F.try_divide("n_exposed_clickers", "n_exposed"))
+    return rates.join(early, arm, "left").fillna(0, ["n_early_events"])
+
+
+def _early_events(events: DataFrame, browsers: DataFrame, exposures: DataFrame) -> DataFrame:
+    """The events before their unit's exposure. Single events are joined here, so busy ids need salt."""
+    busy_units = hot_keys(browsers, UNIT_KEY)
+    timed = salted_join(browsers, exposures, UNIT_KEY, BROWSER_KEY, busy_units, "inner")
+    began_early = timed.where("first_event_at < exposed_at")
+    matched = salted_join(events, began_early, BROWSER_KEY, ["event_timestamp"], hot_keys(events, BROWSER_KEY), "inner")
+    return matched.where("event_timestamp < exposed_at")

@@ -11,16 +11,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liftboard.functions.dates import SECONDS_PER_DAY, add_seconds
-from liftboard.functions.ids import analysis_id, real_id
+from liftboard.functions.ids import analysis_id, or_no_id, real_id
 from liftboard.functions.measures import CLICKED, FUNNEL_COUNTS, Measure, merge, take
 from liftboard.operators.bounds import broadcast_if_small
 from liftboard.operators.marts import UNIT_ATTRIBUTES, with_outcomes
 from liftboard.operators.skew import hot_keys, salted_join
-from liftboard.operators.staging import MATCH_IDS
+from liftboard.operators.staging import BROWSER, MATCH_IDS
 from liftboard.vocabulary import ARMS, CONTROL, TREATMENT
 
-UNIT_KEY = ("experiment_id", "analysis_id")
-BROWSER_KEY = ("experiment_id", *MATCH_IDS)
+UNIT_KEY = ("analysis_id", "experiment_id")
+BROWSER_KEY = (*BROWSER, "experiment_id")
 
 
 def section_events(events: DataFrame, experiments: DataFrame) -> DataFrame:
@@ -43,18 +43,16 @@ def events_before(events: DataFrame, experiments: DataFrame, days: int) -> DataF
 def enrol(rows: DataFrame, assignments: DataFrame, spread_by: Sequence[str], hot: Sequence[int] = ()) -> DataFrame:
     """Keep the rows that match an assignment and add ``analysis_id``, ``treated`` and ``assigned_at``."""
     valid = assignments.where(F.col("experiment_group").isin(*ARMS))
-    matched = rows
+    matched = rows.withColumns({"analysis_id": analysis_id(), **{name: real_id(name) for name in MATCH_IDS}})
     for name in MATCH_IDS:
-        match_id = real_id(name)
-        lookup = valid.groupBy("experiment_id", match_id.alias("match_id")).agg(
+        lookup = valid.groupBy(real_id(name).alias(name), "experiment_id").agg(
             F.expr(f"bool_and(experiment_group = '{TREATMENT}') AS treated_by_{name}"),
             F.expr(f"min(assigned_at) AS assigned_by_{name}"),
         )
-        keyed = matched.withColumn("match_id", match_id)
-        matched = salted_join(keyed, lookup, ["experiment_id", "match_id"], spread_by, hot)
+        matched = salted_join(matched, lookup, [name, "experiment_id"], spread_by, hot)
     return matched.select(
-        *rows.columns,
-        analysis_id().alias("analysis_id"),
+        *(or_no_id(F.col(name)).alias(name) if name in MATCH_IDS else name for name in rows.columns),
+        "analysis_id",
         F.coalesce(*(f"treated_by_{name}" for name in MATCH_IDS)).alias("treated"),
         F.coalesce(*(f"assigned_by_{name}" for name in MATCH_IDS)).alias("assigned_at"),
     ).where("treated IS NOT NULL")
@@ -72,7 +70,7 @@ def enrolled_browsers(
     Summing before the joins turns a crawler's events into one row per value of ``by``.
     """
     browsers = events.groupBy(*BROWSER_KEY, *by).agg(*take(measures))
-    return enrol(browsers, assignments, [*MATCH_IDS, *by], hot)
+    return enrol(browsers, assignments, [*BROWSER, *by], hot)
 
 
 def arm_name(treated: Column) -> Column:

@@ -1,5 +1,7 @@
 """Jobs that get events and assignments into the warehouse."""
 
+import logging
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,13 +12,12 @@ from liftboard.operators.bounds import distinct_values
 from liftboard.plans.loads import split_loads, unapplied_loads
 from liftboard.sources import tables
 from liftboard.sources.inputs import Sources
-from liftboard.sources.schemas import EVENT_COLUMNS
+from liftboard.sources.schemas import EVENT_COLUMNS, local_table, schema_of
 from liftboard.sources.scratch import materialize
 from liftboard.sources.warehouse import StoredTable, Warehouse
 
-_PROGRESS = (
-    "load_batch int, n_rows bigint, n_rows_total bigint, first_event_at timestamp_ntz, last_event_at timestamp_ntz"
-)
+_LOG = logging.getLogger(__name__)
+_PROGRESS = schema_of("load_batch", "n_rows", "n_rows_total", "first_event_at", "last_event_at")
 
 
 def _append_new(table: StoredTable, rows: DataFrame) -> None:
@@ -29,13 +30,18 @@ def load_raw_events(spark: SparkSession, source: str, target: str | None = None)
     table = Warehouse(spark, target).table(tables.RAW_EVENTS)
     loads = split_loads(Sources(spark, source).events)
     table.recreate()
+    measured = (
+        F.count("*").alias("n_rows"),
+        F.min("event_timestamp").alias("first_event_at"),
+        F.max("event_timestamp").alias("last_event_at"),
+    )
     progress = []
     for load in loads:
         appended = Observation()
-        table.append(load.rows.observe(appended, F.count("*"), F.min("event_timestamp"), F.max("event_timestamp")))
-        n_rows, first_event_at, last_event_at = appended.get.values()
-        progress.append((load.number, n_rows, table.read().count(), first_event_at, last_event_at))
-    return spark.createDataFrame(progress, _PROGRESS)
+        table.append(load.rows.observe(appended, *measured))
+        progress.append({"load_batch": load.number, "n_rows_total": table.read().count(), **appended.get})
+        _LOG.info("Load %(load_batch)s: %(n_rows)s rows appended, %(n_rows_total)s stored", progress[-1])
+    return local_table(spark, progress, _PROGRESS)
 
 
 def load_session_events(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -74,8 +80,8 @@ def upsert_events(spark: SparkSession, source: str, target: str | None = None) -
     """
     table = Warehouse(spark, target).table(tables.UNIQUE_EVENTS)
     for load in unapplied_loads(Sources(spark, source).events, table):
-        affected = merging.partitions_holding(table.read(), load.rows, table.spec.key, table.spec.partition_by)
-        table.replace(merging.merge_deliveries(affected, load.rows, table.next_version), load.label)
+        known, others = merging.split_affected(table.read(), load.rows, table.spec.key, table.spec.partition_by)
+        table.replace(merging.merge_deliveries(known, load.rows, table.next_version).unionByName(others), load.label)
     return table.read().drop(table.spec.partition_by)
 
 

@@ -1,6 +1,11 @@
 """Every stored column with its type and meaning, and the schemas of the input tables."""
 
+from collections.abc import Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 _TEXT, _INT, _COUNT, _RATE = T.StringType(), T.IntegerType(), T.LongType(), T.DoubleType()
 _DATE, _TIME, _FLAG = T.DateType(), T.TimestampNTZType(), T.BooleanType()
@@ -27,6 +32,10 @@ _COLUMNS: dict[str, tuple[T.DataType, str]] = {
     "first_batch": (_INT, "First load that contributed to the row"),
     "last_batch": (_INT, "Last load that contributed to the row"),
     "refreshed_batch": (_INT, "Last load that brought events of this date"),
+    "n_rows": (_COUNT, "Rows that the load appended"),
+    "n_rows_total": (_COUNT, "Rows stored after the load"),
+    "first_event_at": (_TIME, "Earliest event of the load, UTC"),
+    "last_event_at": (_TIME, "Latest event of the load, UTC"),
     "n_deliveries": (_COUNT, "Times the event was delivered"),
     "inserted_in": (_INT, "Table version that added the key; the row stays in that partition"),
     "line_id": (_COUNT, "The line of the collector's output"),
@@ -113,6 +122,11 @@ def schema_of(*names: str, **other_types: T.DataType) -> T.StructType:
     return T.StructType(fields)
 
 
+def local_table(spark: SparkSession, rows: Sequence[dict], schema: T.StructType) -> DataFrame:
+    """A handful of rows. Handed over as Arrow, they become part of the plan and need no Python workers."""
+    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)
+
+
 EVENT_COLUMNS = (
     "event_id", "event_timestamp", "section", "event_type", "user_type", "is_registered", "user_id",
     "cookie_id", "fingerprint_id", "session_id", "category", "listing_id", "device_type", "os", "region",

@@ -87,9 +87,8 @@ class StoredTable:
         writer.parquet(self._path(version), partitionBy=self.spec.partition_by)
 
         self._versions.append(version)
-        if not self.spec.partition_by or len(self._versions) == 1:
-            self._register()
-        self._swap_partitions(self._partitions_in(version))
+        self._partitions.update(self._partitions_in(version))
+        self._register()
 
     def recreate(self) -> None:
         """Start an unpartitioned table again without rows."""
@@ -134,29 +133,25 @@ class StoredTable:
         return {name.partition("=")[2]: self._path(version, name) for name in names if "=" in name}
 
     def _register(self) -> None:
-        """Drop and recreate the catalog entry. The table is external, so dropping it keeps the files."""
-        partitioning = f"PARTITIONED BY ({self.spec.partition_by})" if self.spec.partition_by else ""
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+        """Drop and recreate the catalog entry. The table is external, so dropping it keeps the files.
+
+        The new entry is completed under another name, so nobody can query it while it lacks partitions.
+        """
+        draft, column = f"{self.name}_next", self.spec.partition_by
+        partitioning = f"PARTITIONED BY ({column})" if column else ""
+        self.spark.sql(f"DROP TABLE IF EXISTS {draft}")
         self.spark.sql(
-            f"CREATE TABLE {self.name} ({self.spec.schema.toDDL()}) USING parquet {partitioning} "
+            f"CREATE TABLE {draft} ({self.spec.schema.toDDL()}) USING parquet {partitioning} "
             f"COMMENT {_quoted(self.spec.comment)} LOCATION {_quoted(self._path(self._versions[-1]))}"
         )
-        self._add_partitions(self._partitions)
-
-    def _partition(self, value: str) -> str:
-        return f"PARTITION ({self.spec.partition_by} = {_quoted(value)})"
-
-    def _add_partitions(self, folders: dict[str, str]) -> None:
-        clauses = [f"{self._partition(value)} LOCATION {_quoted(path)}" for value, path in folders.items()]
-        if clauses:
-            self.spark.sql(f"ALTER TABLE {self.name} ADD {' '.join(clauses)}")
-
-    def _swap_partitions(self, folders: dict[str, str]) -> None:
-        for value in folders.keys() & self._partitions.keys():
-            location = _quoted(folders[value])
-            self.spark.sql(f"ALTER TABLE {self.name} {self._partition(value)} SET LOCATION {location}")
-        self._add_partitions({value: folders[value] for value in folders.keys() - self._partitions.keys()})
-        self._partitions.update(folders)
+        if self._partitions:
+            partitions = (
+                f"PARTITION ({column} = {_quoted(value)}) LOCATION {_quoted(path)}"
+                for value, path in self._partitions.items()
+            )
+            self.spark.sql(f"ALTER TABLE {draft} ADD {' '.join(partitions)}")
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+        self.spark.sql(f"ALTER TABLE {draft} RENAME TO {self.name}")
 
 
 class Warehouse:

@@ -21,15 +21,13 @@ def _events(spark: SparkSession, source: str) -> DataFrame:
     return Sources(spark, source).stream("raw_events")
 
 
-def _upsert(warehouse: Warehouse, spec: TableSpec, rows: DataFrame) -> DataFrame:
-    """Let the stream's changed rows replace stored ones, rewriting only their partitions if there are any."""
+def _upsert_days(warehouse: Warehouse, spec: TableSpec, rows: DataFrame) -> DataFrame:
+    """Let the stream's changed rows replace stored ones, rewriting only the days they belong to."""
     table = warehouse.table(spec)
 
     def apply(changes: DataFrame, label: str) -> None:
-        stored = table.read()
-        if spec.partition_by:
-            stored = merging.sharing_values(stored, changes, spec.partition_by)
-        table.replace(merging.overlay(stored, changes, spec.key), label)
+        days = merging.overlay(merging.sharing_values(table.read(), changes, spec.partition_by), changes, spec.key)
+        table.replace(merging.one_task_per(days, spec.partition_by), label)
 
     return keep_current(table, rows, apply)
 
@@ -49,19 +47,23 @@ def stream_click_contacts(spark: SparkSession, source: str, target: str | None =
 def stream_dashboard_mart(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Keep the daily realty mart live, with exact user counts."""
     slices = queries.dashboard_slices(staging.stage_section(_events(spark, source), REALTY))
-    return _upsert(Warehouse(spark, target), tables.LIVE_DASHBOARD, slices)
+    return _upsert_days(Warehouse(spark, target), tables.LIVE_DASHBOARD, slices)
 
 
 def stream_hourly_funnel(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Monitor views, clicks and contacts per section and hour, counting redelivered events once."""
     hours = queries.hourly_funnel(_events(spark, source)).withColumn("event_date", F.col("hour_start").cast("date"))
-    return _upsert(Warehouse(spark, target), tables.LIVE_HOURLY_FUNNEL, hours).drop("event_date")
+    return _upsert_days(Warehouse(spark, target), tables.LIVE_HOURLY_FUNNEL, hours).drop("event_date")
 
 
 def stream_user_cohorts(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Keep each realty user's cohort and day-7 and day-30 return current, even if the first visit is late."""
-    users = cohorts.user_cohorts(staging.stage_section(_events(spark, source), REALTY))
-    return _upsert(Warehouse(spark, target), tables.LIVE_USER_COHORTS, users)
+    table = Warehouse(spark, target).table(tables.LIVE_USER_COHORTS)
+
+    def apply(changes: DataFrame, label: str) -> None:
+        table.replace(merging.overlay(table.read(), changes, table.spec.key), label)
+
+    return keep_current(table, cohorts.user_cohorts(staging.stage_section(_events(spark, source), REALTY)), apply)
 
 
 def stream_session_summaries(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -74,9 +76,9 @@ def stream_session_summaries(spark: SparkSession, source: str, target: str | Non
     measures = [*queries.SESSION_SPAN, largest("n_events"), *SESSION_FLAGS, smallest(spec.partition_by)]
 
     def apply(changes: DataFrame, label: str) -> None:
-        affected = merging.partitions_holding(table.read(), changes, spec.key, spec.partition_by)
-        both = affected.unionByName(changes.withColumn(spec.partition_by, F.lit(table.next_version)))
-        table.replace(both.groupBy(*spec.key).agg(*merge(measures)), label)
+        known, others = merging.split_affected(table.read(), changes, spec.key, spec.partition_by)
+        both = known.unionByName(changes.withColumn(spec.partition_by, F.lit(table.next_version)))
+        table.replace(both.groupBy(*spec.key).agg(*merge(measures)).unionByName(others), label)
 
     return keep_current(table, queries.session_summaries(_events(spark, source)), apply).drop(spec.partition_by)
 
