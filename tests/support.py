@@ -5,6 +5,7 @@ import math
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -12,7 +13,8 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from liftboard.catalog import sql_of
-from liftboard.sources.schemas import SOURCE_SCHEMAS
+from liftboard.sources.schemas import SOURCE_SCHEMAS, local_table
+from liftboard.sources.warehouse import StoredTable
 from liftboard.vocabulary import NO_ID
 
 _serial = itertools.count(1)
@@ -69,20 +71,17 @@ def experiment(experiment_id="x1", section="realty", starts="2026-03-30", ends="
     }
 
 
-def arrow_table(name, rows):
-    return pa.Table.from_pylist(list(rows), to_arrow_schema(SOURCE_SCHEMAS[name]))
-
-
 def frame(spark, name, rows):
     """Rows of an input table as a DataFrame."""
-    return spark.createDataFrame(arrow_table(name, rows), SOURCE_SCHEMAS[name])
+    return local_table(spark, list(rows), SOURCE_SCHEMAS[name])
 
 
 def add_file(source, name, rows):
     """Deliver one more file of an input table."""
     folder = Path(source) / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), folder / f"part-{next(_serial)}.parquet")
+    table = pa.Table.from_pylist(list(rows), to_arrow_schema(SOURCE_SCHEMAS[name]))
+    pq.write_table(table, folder / f"part-{next(_serial)}.parquet")
 
 
 def write_sources(folder, **tables):
@@ -92,6 +91,10 @@ def write_sources(folder, **tables):
     return str(folder)
 
 
+def source_rows(source, name):
+    return pq.read_table(Path(source) / f"{name}.parquet").to_pylist()
+
+
 def run_sql(source, sql):
     """The result of DuckDB SQL over a source folder, as an Arrow table."""
     with duckdb.connect() as connection:
@@ -155,6 +158,36 @@ def settings(spark, values):
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stop_before_write(number):
+    """Let ``number - 1`` table writes finish and stop at the next, leaving part of its files behind."""
+    replace, calls = StoredTable.replace, itertools.count(1)
+
+    def failing(table, rows, label="build"):
+        if next(calls) == number:
+            debris = Path(local_path(table.folder)) / f"{table.next_version:08d}_{label}_0badf00d"
+            debris.mkdir(parents=True, exist_ok=True)
+            (debris / "part-0.parquet").write_text("cut off")
+            raise Stopped
+        replace(table, rows, label)
+
+    with mock.patch.object(StoredTable, "replace", failing):
+        yield
+
+
+def local_path(uri):
+    return uri.removeprefix("file:")
+
+
+def data_files(folder):
+    """The Parquet files below a folder, with the times they were written."""
+    return {path: path.stat().st_mtime_ns for path in sorted(Path(folder).rglob("*.parquet"))}
+
+
 # Makes small data take the paths of large data: shuffled joins, salted keys and many partitions.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
