@@ -50,12 +50,20 @@ def lift_pct(control: Proportion, treatment: Proportion) -> Column:
     return (F.try_divide(treatment.rate, control.rate) - 1) * 100
 
 
+def pooled_rate(control: Proportion, treatment: Proportion) -> Column:
+    return F.try_divide(control.k + treatment.k, control.n + treatment.n)
+
+
+def pooled_variance(control: Proportion, treatment: Proportion) -> Column:
+    """The variance of the difference in rates, if both arms really have the same rate."""
+    rate = pooled_rate(control, treatment)
+    spread = rate * (1 - rate)
+    return F.try_divide(spread, control.n) + F.try_divide(spread, treatment.n)
+
+
 def pooled_z(control: Proportion, treatment: Proportion) -> Column:
     """The two-proportion z statistic of treatment minus control, without continuity correction."""
-    pooled = F.try_divide(control.k + treatment.k, control.n + treatment.n)
-    spread = pooled * (1 - pooled)
-    variance = F.try_divide(spread, control.n) + F.try_divide(spread, treatment.n)
-    return F.try_divide(treatment.rate - control.rate, F.sqrt(variance))
+    return F.try_divide(treatment.rate - control.rate, F.sqrt(pooled_variance(control, treatment)))
 
 
 def wald_interval(control: Proportion, treatment: Proportion, design: Design) -> tuple[Column, Column]:

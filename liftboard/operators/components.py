@@ -6,6 +6,7 @@ their last edge and cost nothing afterwards. Representatives are ranked by a has
 pass, so even a long chain shrinks by a constant factor and the passes grow with the logarithm of its length.
 """
 
+import math
 from collections.abc import Iterator
 from itertools import count
 
@@ -15,10 +16,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from liftboard.operators.skew import hot_keys, salted_join
+from liftboard.operators.skew import hot_keys, salted_join, shuffle_partitions
 from liftboard.sources.scratch import materialize
 
-EDGES_PER_TASK = 1_000_000
+# Below the first size a task is not worth starting; the second bounds its memory.
+MIN_EDGES_PER_TASK = 25_000
+MAX_EDGES_PER_TASK = 1_000_000
 
 
 def _propose_representatives(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
@@ -68,7 +71,7 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def connected_components(edges: DataFrame, max_edges_per_task: int = MAX_EDGES_PER_TASK) -> DataFrame:
     """``node`` and ``label`` for the text nodes in columns ``a`` and ``b``. The label is one of the members.
 
     Nodes that are only linked to themselves have no row.
@@ -79,7 +82,8 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         remaining = edges.count()
         if not remaining:
             break
-        proposals = _propose_representatives(edges, -(-remaining // edges_per_task), seed)
+        tasks = max(remaining / max_edges_per_task, min(remaining / MIN_EDGES_PER_TASK, shuffle_partitions(edges)))
+        proposals = _propose_representatives(edges, math.ceil(tasks), seed)
         best = F.min(F.struct("rank", "label"))["label"].alias("label")
         passes.append(materialize(proposals.groupBy("node").agg(best)))
         edges = materialize(_simplified(_relabel(edges, passes[-1], "a", "b")))

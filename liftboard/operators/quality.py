@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from liftboard.functions.dates import event_date
+from liftboard.functions.dates import event_date, period_start
+from liftboard.functions.measures import FUNNEL_COUNTS, take
 from liftboard.settings import LOAD_SCHEDULE, LoadSchedule
 from liftboard.vocabulary import (
     ANONYMOUS,
@@ -87,3 +88,25 @@ def heavy_cookies(events: DataFrame, sections: Sequence[str] = SECTIONS, one_in:
     return heavy.where(F.col("cookie_id") != NO_ID).select(
         "section", "cookie_id", F.col("count").alias("approx_rows"), "n_section_rows"
     )
+
+
+def crawler_impact(events: DataFrame, sections: Sequence[str] = SECTIONS, one_in: int = 500) -> DataFrame:
+    """Per section and week: the share of events from :func:`heavy_cookies`, and conversions with and without."""
+    # No more than `one_in` cookies per section can reach that share, which bounds the broadcast.
+    heavy = heavy_cookies(events, sections, one_in).selectExpr("section", "cookie_id", "true AS heavy")
+    weekly = (
+        events.where(F.col("section").isin(*sections))
+        .join(F.broadcast(heavy), ["section", "cookie_id"], "left")
+        .groupBy("section", period_start(event_date(), "week").alias("week_start"), "heavy")
+        .agg(F.count("*").alias("n_events"), *take(FUNNEL_COUNTS))
+    )
+    rates = {"ctr": ("n_clicks", "n_page_views"), "contact_rate": ("n_contacts", "n_clicks")}
+    return weekly.groupBy("section", "week_start").agg(
+        F.expr("sum(n_events) AS n_events"),
+        F.expr("sum(IF(heavy, n_events, 0)) / sum(n_events) AS heavy_share"),
+        *(
+            F.expr(f"try_divide(sum({steps}) {among}, sum({chances}) {among}) AS {name}{suffix}")
+            for name, (steps, chances) in rates.items()
+            for suffix, among in {"": "", "_without_heavy": "FILTER (WHERE heavy IS NULL)"}.items()
+        ),
+    )

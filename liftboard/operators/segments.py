@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from liftboard.functions.distributions import chi2_p_value, normal_p_value
-from liftboard.functions.inference import Proportion, pearson_term
-from liftboard.operators.readout import count_per_arm
+from liftboard.functions.inference import Proportion, is_significant, pearson_term
+from liftboard.operators.readout import arm_counts, click_rate_test, count_per_arm
 from liftboard.operators.reshape import levels_of
 from liftboard.settings import DESIGN, Design
 from liftboard.vocabulary import ARMS
@@ -81,6 +81,28 @@ def segment_click_rates(
     )
 
 
+def segment_lift_tests(
+    units: DataFrame,
+    by: Sequence[str] = (),
+    dimensions: Sequence[str] = (*EXPLORED_DIMENSIONS, "region"),
+    design: Design = DESIGN,
+) -> DataFrame:
+    """The click-rate test in each segment, with a ``q_value`` by Benjamini and Hochberg (1995).
+
+    Among the segments of a test that are ``significant``, the expected share of false alarms is ``alpha``.
+    """
+    segment = [*by, "dimension", "level"]
+    tested = click_rate_test(arm_counts(_unit_levels(units, dimensions), segment), segment, design)
+    family = Window.partitionBy(*by)
+    rank = F.count("p_value").over(family.orderBy("p_value"))
+    scaled = F.try_divide(F.col("p_value") * F.count("p_value").over(family), rank)
+    return (
+        tested.select(*segment, "n_control", "n_treatment", "lift_pct", "p_value", scaled.alias("q_value"))
+        .withColumn("q_value", F.min("q_value").over(family.orderBy(F.desc_nulls_first("p_value"))))
+        .withColumn("significant", is_significant(F.col("q_value"), design))
+    )
+
+
 def registration_effect_gap(units: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Test whether treatment moves the click rate of unregistered users more than that of registered ones."""
     segments = {"registered": "is_registered = 1", "unregistered": "is_registered != 1"}

@@ -24,7 +24,7 @@ def stage_section(events: DataFrame, section: str) -> DataFrame:
     return events.where(F.col("section") == section).select(*STAGED_COLUMNS)
 
 
-def attach_arms(rows: DataFrame, assignments: DataFrame) -> DataFrame:
+def attach_arms(rows: DataFrame, assignments: DataFrame, hot: Sequence[int] = ()) -> DataFrame:
     """Add ``experiment_group`` and ``experiment_id`` from the account's assignment, else the cookie's.
 
     No row is lost: without an assignment that names a group, the group is ``none``. A row comes out once
@@ -34,7 +34,7 @@ def attach_arms(rows: DataFrame, assignments: DataFrame) -> DataFrame:
     matched = rows
     for name in MATCH_IDS:
         lookup = assignments.select(real_id(name).alias("match_id"), arm.alias(f"by_{name}"))
-        matched = salted_join(matched.withColumn("match_id", real_id(name)), lookup, ["match_id"], BROWSER)
+        matched = salted_join(matched.withColumn("match_id", real_id(name)), lookup, ["match_id"], BROWSER, hot)
     winner = F.coalesce(*(f"by_{name}" for name in MATCH_IDS))
     return matched.select(
         *rows.columns,
@@ -56,8 +56,9 @@ def stage_experiment_events(
     staged = stage_section(events, section)
     if reads_little(assignments):
         return attach_arms(staged, assignments)
-    arms = attach_arms(staged.select(*BROWSER).distinct(), assignments)
-    matched = salted_join(staged, arms, BROWSER, ["event_id", "event_timestamp"], hot_keys(staged, BROWSER))
+    hot = hot_keys(staged, BROWSER, *([real_id(name)] for name in MATCH_IDS))
+    arms = attach_arms(staged.select(*BROWSER).distinct(), assignments, hot)
+    matched = salted_join(staged, arms, BROWSER, ["event_id", "event_timestamp"], hot)
     return matched.select(*STAGED_COLUMNS, "experiment_group", "experiment_id")
 
 

@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from liftboard.functions.dates import SECONDS_PER_DAY, seconds_between
-from liftboard.functions.inference import pooled_z
+from liftboard.functions.inference import is_significant, pooled_rate, pooled_variance, pooled_z
 from liftboard.functions.measures import CLICKED, first_time_of, largest, last_time_of, merge, smallest
 from liftboard.operators import units
+from liftboard.operators.bounds import broadcast_if_small
 from liftboard.operators.readout import click_rate_test, click_shares, count_per_arm
 from liftboard.operators.skew import hot_keys, salted_join
 from liftboard.operators.units import BROWSER_KEY, UNIT_KEY
+from liftboard.settings import DESIGN, Design
 from liftboard.sources.scratch import materialize
 from liftboard.vocabulary import ARMS, CLICK
 
@@ -94,6 +96,28 @@ def cumulative_readout(events: DataFrame, assignments: DataFrame, experiments: D
     return running.where("n_units > 0").select(*day, *counted, pooled_z(*click_shares()).alias("z"))
 
 
+def sequential_test(cumulative: DataFrame, experiments: DataFrame, design: Design = DESIGN) -> DataFrame:
+    """Turn :func:`cumulative_readout` into p-values on which a test may be stopped on any day.
+
+    Stopping at the first ordinary p-value under ``alpha`` raises false alarms several times too often. This
+    is the mixture sequential probability ratio test (Johari et al., 2017), tuned to effects of the size
+    that the experiment was planned for.
+    """
+    control, treatment = click_shares()
+    planned_effect = F.col("mde_relative") * pooled_rate(control, treatment)
+    sharpness = F.try_divide(F.pow(planned_effect, 2), pooled_variance(control, treatment))
+    evidence = (F.pow("z", 2) * sharpness / (sharpness + 1) - F.log1p(sharpness)) / 2
+    best_so_far = F.max(evidence).over(Window.partitionBy("experiment_id").orderBy("as_of_date"))
+    tested = cumulative.join(broadcast_if_small(experiments), "experiment_id").select(
+        "experiment_id",
+        "as_of_date",
+        F.expr("n_control + n_treatment AS n_units"),
+        "z",
+        F.exp(-F.greatest(best_so_far, F.lit(0.0))).alias("anytime_p_value"),
+    )
+    return tested.withColumn("may_stop", is_significant(F.col("anytime_p_value"), design))
+
+
 def post_exposure_rates(events: DataFrame, assignments: DataFrame, experiments: DataFrame) -> DataFrame:
     """Click rate from each unit's logged first exposure on, and the number of events that came before it."""
     during = units.events_during(events, experiments)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from liftboard.functions.dates import event_date, iso_weekday, period_start, weekday_name
 from liftboard.functions.ids import tracked_user
-from liftboard.functions.measures import DASHBOARD_COUNTS, FUNNEL_COUNTS, any_of, count_of, merge, take
+from liftboard.functions.measures import DASHBOARD_COUNTS, FUNNEL_COUNTS, any_of, count_of, take
 from liftboard.operators.audience import monthly_users, user_events
 from liftboard.operators.cohorts import HEADLINE_DAYS, retention_at
 from liftboard.operators.marts import DIMENSIONS

@@ -7,7 +7,7 @@ from liftboard.operators import audience, cohorts, filters, marts, sessions, sta
 from liftboard.plans.models import lineage
 from liftboard.sources import tables
 from liftboard.sources.inputs import Sources
-from liftboard.sources.warehouse import Warehouse
+from liftboard.sources.warehouse import Report, Warehouse
 from liftboard.vocabulary import REALTY
 
 
@@ -21,10 +21,12 @@ def realty_dashboard_feed(spark: SparkSession, source: str, target: str | None =
     events, daily, retention = lineage.build(
         Sources(spark, source), warehouse, lineage.REALTY_EVENTS, lineage.DASHBOARD, lineage.RETENTION
     )
-    warehouse.store_report("dashboard_visits", "Page views by dimension", traffic.visit_distribution(daily))
-    detail = traffic.daily_detail(events, ["category"])
-    warehouse.store_report("dashboard_detail", "Users and events per day and category", detail)
-    return warehouse.store_report("dashboard_kpis", "Monthly KPIs", traffic.monthly_kpis(events, daily, retention))
+    kpis, _, _ = warehouse.store_reports(
+        Report("dashboard_kpis", "Monthly KPIs", traffic.monthly_kpis(events, daily, retention)),
+        Report("dashboard_visits", "Page views by dimension", traffic.visit_distribution(daily)),
+        Report("dashboard_detail", "Users and events per day and category", traffic.daily_detail(events, ["category"])),
+    )
+    return kpis
 
 
 def daily_active_users(spark: SparkSession, source: str) -> DataFrame:

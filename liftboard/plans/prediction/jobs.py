@@ -1,4 +1,4 @@
-"""Jobs that learn from the past. The default cut-off dates leave later events to judge the models by."""
+"""Jobs that learn from the past. The default cut-off dates leave later events to evaluate the models on."""
 
 from datetime import date, datetime
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from liftboard.operators import assignment, quality
 from liftboard.plans.models import lineage
 from liftboard.sources.inputs import Sources
-from liftboard.sources.warehouse import Warehouse
+from liftboard.sources.schemas import local_table, schema_of
+from liftboard.sources.warehouse import Report, Warehouse
 
 # The key of each tested table must be unique and not null.
 KEYS = {
@@ -26,6 +27,16 @@ def _stack(failures: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, named)
 
 
+def _summary(test_name: str, columns: dict[str, tuple[str, ...]], failures: DataFrame) -> DataFrame:
+    """A row for each tested column, also for those without failures."""
+    subject = schema_of("table_name", "column_name")
+    tested = [{"table_name": table, "column_name": name} for table, names in columns.items() for name in names]
+    counts = failures.groupBy(subject.names).count()
+    return local_table(failures.sparkSession, tested, subject).join(counts, subject.names, "left").selectExpr(
+        *subject.names, f"'{test_name}' AS test_name", "coalesce(count, 0) AS n_failures", "count IS NULL AS passed"
+    )
+
+
 def model_tests(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Run uniqueness and not-null tests on sources and models; store what fails and return a row per test."""
     sources, warehouse = Sources(spark, source), Warehouse(spark, target)
@@ -36,20 +47,12 @@ def model_tests(spark: SparkSession, source: str, target: str | None = None) ->
 
     repeats = _stack({table: quality.repeated_values(tested[table], key) for table, key in KEYS.items()})
     nulls = _stack({table: quality.null_rows(tested[table], columns) for table, columns in required.items()})
-    failures = {
-        "unique": warehouse.store_report("failed_unique", "Key values found in more than one row", repeats),
-        "not_null": warehouse.store_report("failed_not_null", "Rows that lack a required value", nulls),
-    }
-
-    tests = [(table, key, "unique") for table, key in KEYS.items()]
-    tests += [(table, column, "not_null") for table, columns in required.items() for column in columns]
-    test = ["table_name", "column_name", "test_name"]
-    declared = spark.range(1).select(F.inline(F.array(*(F.struct(*map(F.lit, row)) for row in tests)))).toDF(*test)
-    found = (rows.withColumn("test_name", F.lit(name)).select(*test) for name, rows in failures.items())
-    counts = reduce(DataFrame.unionByName, found).groupBy(*test).count()
-    return declared.join(counts, test, "left").selectExpr(
-        *test, "coalesce(count, 0) AS n_failures", "count IS NULL AS passed"
+    repeats, nulls = warehouse.store_reports(
+        Report("failed_unique", "Key values found in more than one row", repeats),
+        Report("failed_not_null", "Rows that lack a required value", nulls),
     )
+    unique = _summary("unique", {table: (key,) for table, key in KEYS.items()}, repeats)
+    return unique.unionByName(_summary("not_null", required, nulls))
 
 
 def event_rule_violations(spark: SparkSession, source: str) -> DataFrame:
@@ -67,6 +70,11 @@ def heavy_cookies(spark: SparkSession, source: str) -> DataFrame:
     return quality.heavy_cookies(Sources(spark, source).events)
 
 
+def crawler_impact(spark: SparkSession, source: str) -> DataFrame:
+    """Show how much of each week's traffic comes from heavy cookies, and the conversions without them."""
+    return quality.crawler_impact(Sources(spark, source).events)
+
+
 def assignment_audit(spark: SparkSession, source: str) -> DataFrame:
     """Count repeated, conflicting, mistimed and never-seen units in each experiment's assignment log."""
     sources = Sources(spark, source)

@@ -1,12 +1 @@
-SELECT experiment_id, n_control + n_treatment AS n_units, lift_pct,
-    CASE
-        WHEN n_units = 0 THEN 'no_units'
-        WHEN srm_p_value < 0.05 THEN 'split_mismatch'
-        WHEN violated THEN 'guardrail'
-        WHEN p_value IS NULL OR p_value >= 0.05 THEN 'not_significant'
-        WHEN ctr_treatment < ctr_control THEN 'negative'
-        WHEN lift_pct IS NULL OR lift_pct < 100 * mde_relative THEN 'below_mde'
-        ELSE 'win'
-    END AS reason,
-    CASE reason WHEN 'split_mismatch' THEN 'invalid' WHEN 'win' THEN 'ship' ELSE 'hold' END AS decision
-FROM ${experiment_comparison}
+SELECT experiment_id, n_control + n_treatment AS n_units, lift_pct, reason, decision FROM ${experiment_report}

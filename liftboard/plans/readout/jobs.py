@@ -8,9 +8,14 @@ from liftboard.plans.models import lineage
 from liftboard.settings import DESIGN, LAYOUT_TEST
 from liftboard.sources import tables
 from liftboard.sources.inputs import Sources
-from liftboard.sources.warehouse import Warehouse
+from liftboard.sources.warehouse import Report, Warehouse
 
 PER_EXPERIMENT = ["experiment_id"]
+_SCORECARD = (
+    "n_control", "n_treatment", "srm_p_value",
+    "ctr_control", "ctr_treatment", "lift_pct", "z", "p_value", "ci_low", "ci_high",
+    "contact_rate_control", "contact_rate_treatment", "guardrail_p_value",
+)
 
 
 def _inputs(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -27,19 +32,45 @@ def _counts(spark: SparkSession, source: str) -> DataFrame:
     return readout.counts_per_experiment(units.experiment_units(events, assignments, experiments), experiments)
 
 
+def _scorecard(mart: DataFrame, experiments: DataFrame) -> DataFrame:
+    evaluated = readout.evaluate(readout.counts_per_experiment(mart, experiments), F.col("mde_relative"))
+    return evaluated.select("experiment_id", *_SCORECARD, "reason", "decision")
+
+
+def _side_reports(prefix: str, mart: DataFrame, by: list[str]) -> list[Report]:
+    """What accompanies a decision without taking part in it."""
+    return [
+        Report(f"{prefix}_balance", "Independence of arm and user attributes", segments.balance_test(mart, by)),
+        Report(f"{prefix}_intervals", "Rates per arm with Wilson intervals", readout.wilson_intervals(mart, by)),
+        Report(f"{prefix}_segments", "Exploratory click rates by segment", segments.segment_click_rates(mart, by)),
+    ]
+
+
 def ab_test_evaluation(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Take the layout test from raw events to a decision, and store its balance, intervals and segments."""
     warehouse = Warehouse(spark, target)
     _, mart = lineage.build(Sources(spark, source), warehouse, lineage.AUTOPARTS_EVENTS, lineage.AB_TEST)
-    warehouse.store_report("ab_test_balance", "Independence of arm and user attributes", segments.balance_test(mart))
-    warehouse.store_report("ab_test_intervals", "Rates per arm with Wilson intervals", readout.wilson_intervals(mart))
-    warehouse.store_report("ab_test_segments", "Exploratory click rates by segment", segments.segment_click_rates(mart))
-    return readout.evaluate(readout.arm_counts(mart), LAYOUT_TEST.mde_relative).select(
-        "n_control", "n_treatment", "srm_p_value",
-        "ctr_control", "ctr_treatment", "lift_pct", "z", "p_value", "ci_low", "ci_high",
-        "contact_rate_control", "contact_rate_treatment", "guardrail_p_value",
-        "decision",
+    warehouse.store_reports(*_side_reports("ab_test", mart, []))
+    return readout.evaluate(readout.arm_counts(mart), LAYOUT_TEST.mde_relative).select(*_SCORECARD, "decision")
+
+
+def experiment_report(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Store the units of all experiments once and every routine report from them; return the scorecard.
+
+    This is the job to schedule: the single readouts below each go back to the events.
+    """
+    warehouse = Warehouse(spark, target)
+    mart = warehouse.store(tables.EXPERIMENT_UNITS, _units(spark, source))
+    scorecard, *_ = warehouse.store_reports(
+        Report("experiment_scorecard", "Tests and decision", _scorecard(mart, Sources(spark, source).experiments)),
+        *_side_reports("experiment", mart, PER_EXPERIMENT),
     )
+    return scorecard
+
+
+def registered_only_readout(spark: SparkSession, source: str) -> DataFrame:
+    """Give the scorecard for registered users alone, whose arm no cookie reset can change."""
+    return _scorecard(_units(spark, source).where("is_registered = 1"), Sources(spark, source).experiments)
 
 
 def experiment_units(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -94,6 +125,11 @@ def segment_ctr_table(spark: SparkSession, source: str) -> DataFrame:
     return segments.segment_click_rates(_units(spark, source), PER_EXPERIMENT)
 
 
+def segment_lift_tests(spark: SparkSession, source: str) -> DataFrame:
+    """Test the lift within every segment, allowing for the false alarms that so many tests produce."""
+    return segments.segment_lift_tests(_units(spark, source), PER_EXPERIMENT)
+
+
 def segment_effect_test(spark: SparkSession, source: str) -> DataFrame:
     """Test whether treatment works more strongly on unregistered than on registered users."""
     return segments.registration_effect_gap(_units(spark, source), PER_EXPERIMENT)
@@ -156,6 +192,12 @@ def cumulative_daily_readout(spark: SparkSession, source: str) -> DataFrame:
     return timeline.cumulative_readout(*_inputs(spark, source))
 
 
+def sequential_readout(spark: SparkSession, source: str) -> DataFrame:
+    """Give each day a p-value that stays valid however often it is looked at, and say when a test may stop."""
+    events, assignments, experiments = _inputs(spark, source)
+    return timeline.sequential_test(timeline.cumulative_readout(events, assignments, experiments), experiments)
+
+
 def post_exposure_effect(spark: SparkSession, source: str) -> DataFrame:
     """Measure click rates from each user's logged first exposure on, and show how much came before it."""
     return timeline.post_exposure_rates(*_inputs(spark, source))

@@ -43,6 +43,8 @@ _COLUMNS: dict[str, tuple[T.DataType, str]] = {
     "received_at": (_TIME, "When the line arrived, UTC"),
     "payload": (_TEXT, "The line as it was received"),
     "reason": (_TEXT, "Why the row was set aside"),
+    "table_name": (_TEXT, "The table under test"),
+    "column_name": (_TEXT, "The column under test"),
     # Visitors and sessions
     "visitor_no": (_COUNT, "The row of the visitor pool"),
     "analysis_id": (_TEXT, "The user: the account if there is one, else the cookie"),

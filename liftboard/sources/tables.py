@@ -151,6 +151,14 @@ REFRESHED_RETENTION = TableSpec(
 
 # Tables that streams keep current
 
+STREAMED_EVENTS = TableSpec("streamed_events", RAW_EVENTS.comment, RAW_EVENTS.schema)
+CLICK_CONTACTS = TableSpec(
+    "click_contacts",
+    "Clicks with the seller contacts that belong to them",
+    schema_of(
+        "section", "session_id", "listing_id", "click_event_id", "clicked_at", "contact_event_id", "contacted_at"
+    ),
+)
 LIVE_DASHBOARD = TableSpec(
     "live_realty_dashboard", MART_DASHBOARD.comment, MART_DASHBOARD.schema, _SLICE, partition_by="event_date"
 )

@@ -11,8 +11,12 @@ must have one writer at a time.
 import hashlib
 import re
 import uuid
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from typing import NamedTuple
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -38,14 +42,23 @@ class TableSpec:
     partition_by: str | None = None
 
 
+class Report(NamedTuple):
+    """A table whose schema is simply that of the query behind it."""
+
+    name: str
+    comment: str
+    rows: DataFrame
+
+
 class StoredTable:
     """One table of a :class:`Warehouse`. Opening it registers what earlier runs have stored."""
 
     def __init__(self, warehouse: "Warehouse", spec: TableSpec):
         self.spark = warehouse.spark
         self.spec = spec
-        self.name = f"{warehouse.database}.{spec.name}"
-        self.folder = f"{warehouse.root}/{spec.name}"
+        self.name = warehouse.full_name(spec.name)
+        self.folder = warehouse.folder(spec)
+        self._warehouse = warehouse
         self._versions = [
             entry.name
             for entry in files.entries(self.spark, self.folder)
@@ -133,25 +146,7 @@ class StoredTable:
         return {name.partition("=")[2]: self._path(version, name) for name in names if "=" in name}
 
     def _register(self) -> None:
-        """Drop and recreate the catalog entry. The table is external, so dropping it keeps the files.
-
-        The new entry is completed under another name, so nobody can query it while it lacks partitions.
-        """
-        draft, column = f"{self.name}_next", self.spec.partition_by
-        partitioning = f"PARTITIONED BY ({column})" if column else ""
-        self.spark.sql(f"DROP TABLE IF EXISTS {draft}")
-        self.spark.sql(
-            f"CREATE TABLE {draft} ({self.spec.schema.toDDL()}) USING parquet {partitioning} "
-            f"COMMENT {_quoted(self.spec.comment)} LOCATION {_quoted(self._path(self._versions[-1]))}"
-        )
-        if self._partitions:
-            partitions = (
-                f"PARTITION ({column} = {_quoted(value)}) LOCATION {_quoted(path)}"
-                for value, path in self._partitions.items()
-            )
-            self.spark.sql(f"ALTER TABLE {draft} ADD {' '.join(partitions)}")
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
-        self.spark.sql(f"ALTER TABLE {draft} RENAME TO {self.name}")
+        self._warehouse.register(self.spec, self._path(self._versions[-1]), self._partitions)
 
 
 class Warehouse:
@@ -168,6 +163,12 @@ class Warehouse:
         self._tables: dict[str, StoredTable] = {}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {_quoted(self.root)}")
 
+    def full_name(self, name: str) -> str:
+        return f"{self.database}.{name}"
+
+    def folder(self, spec: TableSpec) -> str:
+        return f"{self.root}/{spec.name}"
+
     def table(self, spec: TableSpec) -> StoredTable:
         if spec.name not in self._tables:
             self._tables[spec.name] = StoredTable(self, spec)
@@ -185,11 +186,39 @@ class Warehouse:
         self.table(spec).replace(rows, label)
         return self.read(spec)
 
-    def store_report(self, name: str, comment: str, rows: DataFrame) -> DataFrame:
-        """Replace a table whose schema is simply that of the query behind it."""
-        return self.store(TableSpec(name, comment, rows.schema.toNullable()), rows)
+    def store_reports(self, *reports: Report) -> list[DataFrame]:
+        """Replace report tables and return them as stored. They are small, so they are written side by side."""
+        specs = (TableSpec(report.name, report.comment, report.rows.schema.toNullable()) for report in reports)
+        with ThreadPoolExecutor() as pool:
+            # Each wrapper hands its thread an own copy of the caller's job group and other local properties.
+            writes = [
+                pool.submit(inheritable_thread_target(self.spark)(self.store), spec, report.rows)
+                for spec, report in zip(specs, reports)
+            ]
+        return [write.result() for write in writes]
+
+    def register(self, spec: TableSpec, location: str, partitions: Mapping[str, str] | None = None) -> None:
+        """Drop and recreate a table's catalog entry. The table is external, so dropping it keeps the files.
+
+        The new entry is completed under another name, so nobody can query it while it lacks partitions.
+        """
+        name, draft = self.full_name(spec.name), self.full_name(f"{spec.name}_next")
+        partitioning = f"PARTITIONED BY ({spec.partition_by})" if spec.partition_by else ""
+        self.spark.sql(f"DROP TABLE IF EXISTS {draft}")
+        self.spark.sql(
+            f"CREATE TABLE {draft} ({spec.schema.toDDL()}) USING parquet {partitioning} "
+            f"COMMENT {_quoted(spec.comment)} LOCATION {_quoted(location)}"
+        )
+        if partitions:
+            clauses = (
+                f"PARTITION ({spec.partition_by} = {_quoted(value)}) LOCATION {_quoted(path)}"
+                for value, path in partitions.items()
+            )
+            self.spark.sql(f"ALTER TABLE {draft} ADD {' '.join(clauses)}")
+        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        self.spark.sql(f"ALTER TABLE {draft} RENAME TO {name}")
 
     def define_view(self, name: str, comment: str, query: str) -> DataFrame:
-        view = f"{self.database}.{name}"
+        view = self.full_name(name)
         self.spark.sql(f"CREATE OR REPLACE VIEW {view} COMMENT {_quoted(comment)} AS {query}")
         return self.spark.table(view)

@@ -10,7 +10,6 @@ from liftboard.functions.measures import SESSION_FLAGS, any_of, largest, merge,
 from liftboard.operators import cohorts, merging, readout, staging, units
 from liftboard.sources import tables
 from liftboard.sources.inputs import Sources
-from liftboard.sources.schemas import EVENT_COLUMNS
 from liftboard.sources.warehouse import TableSpec, Warehouse
 from liftboard.streaming import queries
 from liftboard.streaming.runner import append_once, keep_current
@@ -34,14 +33,13 @@ def _upsert_days(warehouse: Warehouse, spec: TableSpec, rows: DataFrame) -> Data
 
 def stream_load_events(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Append each newly arrived event file to the event table exactly once."""
-    folder = f"{Warehouse(spark, target).root}/streamed_events"
-    return append_once(_events(spark, source).select(*EVENT_COLUMNS), folder)
+    return append_once(Warehouse(spark, target), tables.STREAMED_EVENTS, _events(spark, source))
 
 
 def stream_click_contacts(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Pair clicks with the contacts that belong to them, whichever arrives first."""
-    folder = f"{Warehouse(spark, target).root}/click_contacts"
-    return append_once(queries.click_contact_pairs(_events(spark, source)), folder)
+    pairs = queries.click_contact_pairs(_events(spark, source))
+    return append_once(Warehouse(spark, target), tables.CLICK_CONTACTS, pairs)
 
 
 def stream_dashboard_mart(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

@@ -4,8 +4,9 @@ Events can arrive weeks late and must still count, so nothing here has a waterma
 No single state entry grows with traffic: distinct counts keep one small entry per member, not one set.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,12 +20,27 @@ from liftboard.vocabulary import CLICK, CONTACT, NO_ID
 SESSION_SPAN = (smallest("started_at", "event_timestamp"), largest("ended_at", "event_timestamp"))
 
 
+def _distinct(rows: DataFrame) -> DataFrame:
+    """Each row the first time the stream shows it.
+
+    Streaming deduplication has no step before its shuffle, so all the repeats that a crawler or a stuck
+    sender produces would land in one task. They are thinned out where they are read.
+    """
+
+    # Defined here so that Spark ships it by value: executors do not need this package.
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(thin, rows.schema).dropDuplicates()
+
+
 def _with_first_sightings(events: DataFrame, key: Sequence[str]) -> DataFrame:
     """The events, plus one row marked ``first_sighting`` whenever a value of the key is new.
 
     Streams cannot count distinct values. Counting these rows does it exactly, beside the other aggregates.
     """
-    sightings = events.select(*key).dropDuplicates().withColumn("first_sighting", F.lit(True))
+    sightings = _distinct(events.select(*key)).withColumn("first_sighting", F.lit(True))
     return events.unionByName(sightings, allowMissingColumns=True)
 
 
@@ -38,7 +54,7 @@ def dashboard_slices(events: DataFrame) -> DataFrame:
 def hourly_funnel(events: DataFrame) -> DataFrame:
     """Views, clicks and contacts per section and hour, each redelivered event counted once."""
     identity = ["event_id", "event_timestamp", "section", "event_type"]
-    hours = events.select(*identity).dropDuplicates().groupBy(
+    hours = _distinct(events.select(*identity)).groupBy(
         "section", hour_start(F.col("event_timestamp")).alias("hour_start")
     )
     return hours.agg(F.count("*").alias("n_events"), *take(FUNNEL_COUNTS)).withColumns(
@@ -67,7 +83,7 @@ def click_contact_pairs(events: DataFrame, max_gap_seconds: int = 300) -> DataFr
 
     def side(event_type: str, id_name: str, time_name: str) -> DataFrame:
         chosen = on_adverts.where(F.col("event_type") == event_type)
-        return chosen.selectExpr(*advert, f"event_id AS {id_name}", f"event_timestamp AS {time_name}").dropDuplicates()
+        return _distinct(chosen.selectExpr(*advert, f"event_id AS {id_name}", f"event_timestamp AS {time_name}"))
 
     def slot(moment: Column) -> Column:
         return F.floor(seconds_between(utc(EPOCH), moment) / (2 * max_gap_seconds + 1))

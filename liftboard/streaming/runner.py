@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from liftboard.sources.warehouse import StoredTable
+from liftboard.sources.warehouse import StoredTable, TableSpec, Warehouse
 
 # State never expires here, so it belongs on disk rather than on the heap.
 _STATE_DEFAULTS = {
@@ -41,11 +41,13 @@ def _run_available(spark: SparkSession, writer: DataStreamWriter, folder: str) -
         query.stop()
 
 
-def append_once(rows: DataFrame, folder: str) -> DataFrame:
-    """Append a stream to a Parquet folder and return all it holds. The file sink's log makes it exactly once."""
-    spark = rows.sparkSession
-    _run_available(spark, rows.writeStream.format("parquet").option("path", folder), folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+def append_once(warehouse: Warehouse, spec: TableSpec, rows: DataFrame) -> DataFrame:
+    """Append a stream to a table and return all it holds. The file sink's log makes it exactly once."""
+    folder = warehouse.folder(spec)
+    writer = rows.select(*spec.schema.names).writeStream.format("parquet").option("path", folder)
+    _run_available(warehouse.spark, writer, folder)
+    warehouse.register(spec, folder)
+    return warehouse.spark.table(warehouse.full_name(spec.name))
 
 
 def keep_current(table: StoredTable, rows: DataFrame, apply: Callable[[DataFrame, str], None]) -> DataFrame:

@@ -65,7 +65,8 @@ def test_exact_percentiles_across_bands(spark):
         "single": [7, None],
         "only nulls": [None],
     }
-    rows = spark.createDataFrame(pa.Table.from_pylist([{"g": g, "v": v} for g, values in groups.items() for v in values]))
+    members = [{"g": group, "v": value} for group, values in groups.items() for value in values]
+    rows = spark.createDataFrame(pa.Table.from_pylist(members))
     percents = {f"p{percent}": percent for percent in (1, 50, 51, 90, 100)}
     result = by_key(exact_percentiles(rows.groupBy("g", "v").count(), ["g"], "v", percents), "g")
     assert result.keys() == groups.keys() - {"only nulls"}
@@ -77,9 +78,8 @@ def test_exact_percentiles_across_bands(spark):
 
 def assert_at_the_optimum(row, units):
     """The penalised log-likelihood is strictly concave, so it is greatest where its gradient vanishes."""
-    x = np.array(
-        [[1, u["experiment_group"] == "treatment", u["is_registered"] == 1, u["device_type"] == "mobile"] for u in units]
-    )
+    terms = {"experiment_group": "treatment", "is_registered": 1, "device_type": "mobile"}
+    x = np.array([[1, *(unit[name] == value for name, value in terms.items())] for unit in units])
     odds = [row["base_odds"], row["odds_ratio_treatment"], row["odds_ratio_registered"], row["odds_ratio_mobile"]]
     beta = np.log(odds)
     gradient = x.T @ ([unit["had_click"] for unit in units] - 1 / (1 + np.exp(-x @ beta))) - beta
@@ -92,7 +92,8 @@ def test_odds_ratios_maximise_the_likelihood(spark, source):
     for unit in records(run_sql(source, sql_of("experiment_units"))):
         experiments[unit["experiment_id"]].append(unit)
     fitted = by_key(readout.adjusted_odds_ratio(spark, source), "experiment_id")
-    assert fitted.keys() == {key for key, units in experiments.items() if len({u["experiment_group"] for u in units}) == 2}
+    arms = {key: {unit["experiment_group"] for unit in units} for key, units in experiments.items()}
+    assert fitted.keys() == {key for key in arms if len(arms[key]) == 2}
     for experiment_id, row in fitted.items():
         assert_at_the_optimum(row, experiments[experiment_id])
 

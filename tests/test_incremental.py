@@ -41,7 +41,7 @@ def test_stops_and_reruns_change_nothing(spark, awkward_source, tmp_path, name):
     assert data_files(target) == written
 
 
-@pytest.mark.parametrize("name", ["upsert_events", "refresh_ab_mart", "refresh_dashboard_mart", "refresh_retention_mart"])
+@pytest.mark.parametrize("name", [name for name in WRITES_PER_LOAD if name != "upsert_first_assignments"])
 def test_a_load_needs_no_earlier_events(spark, awkward_source, tmp_path, name):
     tables = awkward_tables()
     for number in sorted({row["load_batch"] for row in tables["raw_events"]}):
@@ -60,7 +60,8 @@ def test_first_assignments_do_not_depend_on_how_the_log_is_divided(spark, awkwar
 
 
 def test_a_late_row_replaces_its_day_and_no_other(spark, tmp_path):
-    source = write_sources(tmp_path / "source", raw_events=[event("2026-03-02", cookie="a"), event("2026-03-03", cookie="a")])
+    first_load = [event("2026-03-02", cookie="a"), event("2026-03-03", cookie="a")]
+    source = write_sources(tmp_path / "source", raw_events=first_load)
 
     def days():
         mart = refresh.refresh_dashboard_mart(spark, source, str(tmp_path / "target"))
@@ -74,7 +75,8 @@ def test_a_late_row_replaces_its_day_and_no_other(spark, tmp_path):
 
 
 def test_a_late_first_visit_moves_the_user_and_empties_the_old_cohort(spark, tmp_path):
-    events = [event("2026-03-05", cookie="a"), event("2026-03-06", cookie="a"), event("2026-03-02", cookie="a", load_batch=2)]
+    loads = {"2026-03-05": 1, "2026-03-06": 1, "2026-03-02": 2}
+    events = [event(day, cookie="a", load_batch=number) for day, number in loads.items()]
     history = refresh.refresh_retention_mart(spark, write_sources(tmp_path, raw_events=events))
     assert sorted((row.load_batch, row.cohort_date, row.days_since_cohort) for row in history.collect()) == [
         (1, date(2026, 3, 5), 0),

@@ -86,7 +86,7 @@ def test_cleaning_quarantines_rows_unchanged_and_is_idempotent(spark, tmp_path):
     source = write_sources(tmp_path / "source", raw_events=[*kept, *rejected.values()])
     cleaned = clean_events(spark, source, str(tmp_path / "target"))
 
-    assert [(row.event_id, row.cookie_id, row.region, row.os) for row in cleaned.collect()] == [("e1", "ab", "Край", None)]
+    assert cleaned.select("event_id", "cookie_id", "region", "os").collect() == [("e1", "ab", "Край", None)]
     assert_same_rows(cleaning.clean_events(cleaned), cleaned)
     quarantine = Warehouse(spark, str(tmp_path / "target")).read(tables.REJECTED_EVENTS)
     assert_same_rows(quarantine, [{**row, "reason": reason} for reason, row in rejected.items()])

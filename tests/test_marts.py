@@ -9,7 +9,11 @@ from liftboard.settings import LAYOUT_TEST
 from liftboard.vocabulary import NO_ID
 from tests.support import AS_IF_LARGE, assert_same_rows, assignment, by_key, event, experiment, frame, settings
 
-ASSIGNMENTS = [assignment("control", "u1", "c1"), assignment("treatment", cookie="c2"), assignment("control", cookie="c3")]
+ASSIGNMENTS = [
+    assignment("control", "u1", "c1"),
+    assignment("treatment", cookie="c2"),
+    assignment("control", cookie="c3"),
+]
 
 AUTOPARTS_CASES = {
     "before the window": ("control", event("2026-03-29 23:59:59", "listing_click", "u1", "c1")),

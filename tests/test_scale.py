@@ -73,7 +73,8 @@ def test_spark_can_split_the_join_of_an_id_that_is_shared_by_many_browsers(spark
     events = [event(user=f"u{n}", cookie="kiosk") for n in range(5000)]
     events += [event(user="bot", cookie=f"c{n}") for n in range(5000)]
     log = [assignment("control", cookie="kiosk"), assignment("treatment", user="bot")]
-    sources = Sources(spark, write_sources(tmp_path, raw_events=events, experiment_assignments=log, experiments=[experiment()]))
+    source = write_sources(tmp_path, raw_events=events, experiment_assignments=log, experiments=[experiment()])
+    sources = Sources(spark, source)
     tiny_partitions = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",

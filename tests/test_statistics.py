@@ -1,11 +1,14 @@
 """Statistical results against values that were worked out independently."""
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from liftboard.functions import distributions, inference
-from liftboard.operators import estimators, readout, segments
+from liftboard.operators import estimators, readout, segments, timeline
 from liftboard.settings import DESIGN, Design
+from tests.support import experiment, frame
 
 
 def close(value):
@@ -155,3 +158,22 @@ def test_ratio_test_is_undefined_when_clicks_are_proportional_to_views(spark):
     kinds = [(3, arm, clicks, 49 * clicks) for arm in ("control", "treatment") for clicks in (1, 7)]
     row = estimators.ratio_test(units(spark, "n_clicks, n_page_views", *kinds)).first()
     assert (row.std_error, row.z) == (0.0, None)
+
+
+def test_looking_every_day_raises_false_alarms_unless_the_test_is_sequential(spark):
+    n_tests, n_days, daily_users = 400, 28, 500
+    clickers = np.random.default_rng(0).binomial(daily_users, 0.35, (n_tests, n_days, 2)).cumsum(axis=1)
+    days = [
+        {"experiment_id": str(test), "as_of_date": day, "n": (day + 1) * daily_users, "a": a, "b": b}
+        for test in range(n_tests)
+        for day, (a, b) in enumerate(clickers[test])
+    ]
+    cumulative = (
+        spark.createDataFrame(pa.Table.from_pylist(days))
+        .selectExpr("*", "n AS n_control", "n AS n_treatment", "a AS clickers_control", "b AS clickers_treatment")
+        .withColumn("z", inference.pooled_z(*readout.click_shares()))
+    )
+    registry = frame(spark, "experiments", [experiment(str(test)) for test in range(n_tests)])
+    rows = timeline.sequential_test(cumulative, registry).collect()
+    assert len({row.experiment_id for row in rows if abs(row.z) > DESIGN.z_alpha}) > 0.2 * n_tests
+    assert len({row.experiment_id for row in rows if row.may_stop}) < DESIGN.alpha * n_tests

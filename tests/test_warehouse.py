@@ -81,7 +81,9 @@ def test_a_failed_write_changes_nothing(spark, root, spec):
 
 
 @pytest.mark.parametrize(
-    "spec, expected", [(WHOLE, [(2, 21), (3, 30)]), (PARTITIONED, [(1, 10), (2, 21), (3, 30)])], ids=["whole", "partitioned"]
+    "spec, expected",
+    [(WHOLE, [(2, 21), (3, 30)]), (PARTITIONED, [(1, 10), (2, 21), (3, 30)])],
+    ids=["whole", "partitioned"],
 )
 def test_a_replaced_table_needs_no_superseded_file_and_no_catalog(spark, root, spec, expected):
     warehouse = Warehouse(spark, root)
@@ -146,7 +148,7 @@ def test_failed_model_tests_keep_their_evidence(spark, tmp_path, root):
 
 def test_a_rebuild_refuses_sources_that_break_their_schema(spark, tmp_path, root):
     pq.write_table(pa.table({"event_id": [1]}), tmp_path / "raw_events.parquet")
-    with pytest.raises(SchemaMismatch, match="event_id should be string, is bigint.*region should be string, is missing"):
+    with pytest.raises(SchemaMismatch, match="event_id should be string, is bigint.*region .* is missing"):
         models.warehouse_rebuild(spark, str(tmp_path), root)
     assert not data_files(root)
 
