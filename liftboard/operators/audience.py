@@ -5,7 +5,7 @@ A user is a trackable visitor's account, else their cookie. Anonymous visitors a
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from liftboard.functions.dates import day_bit, event_date, period_start, periods_of
@@ -74,19 +74,20 @@ def rolling_users(events: DataFrame, windows: Mapping[str, int] = ROLLING_WINDOW
     gap = F.least(F.datediff("following", "event_date"), F.lit(max(windows.values())))
     stays = visits.groupBy("event_date", gap.alias("gap")).count()
 
-    exits = ", ".join(f"date_add(event_date, least(gap, {days})), '{name}'" for name, days in windows.items())
-    moves = stays.selectExpr("count", f"stack({len(windows) + 1}, event_date, '', {exits}) AS (day, leaves)")
-    daily = moves.groupBy(F.col("day").alias("event_date")).agg(
-        F.expr("sum(IF(leaves = '', count, 0)) AS entries"),
-        *(F.expr(f"sum(IF(leaves = '{name}', count, 0)) AS {name}_exits") for name in windows),
+    def move(kind: str, days_later: Column) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), F.date_add("event_date", days_later).alias("event_date"))
+
+    moves = [move("entries", F.lit(0)), *(move(name, F.least("gap", F.lit(days))) for name, days in windows.items())]
+    daily = stays.select("count", F.inline(F.array(*moves))).groupBy("event_date").agg(
+        *(F.expr(f"sum(IF(kind = '{kind}', count, 0)) AS {kind}") for kind in ("entries", *windows))
     )
     so_far = Window.orderBy("event_date")
     running = fill_calendar(daily, "event_date").select(
         "event_date",
-        *(F.expr(f"sum(entries - {name}_exits)").over(so_far).alias(name) for name in windows),
-        F.sum("entries").over(Window.orderBy(F.desc("event_date"))).alias("visits_from_here"),
+        *(F.expr(f"sum(entries - {exits})").over(so_far).alias(exits) for exits in windows),
+        F.expr("max(IF(entries > 0, event_date, NULL))").over(Window.partitionBy()).alias("last_visit"),
     )
-    return running.where("visits_from_here > 0").drop("visits_from_here")
+    return running.where("event_date <= last_visit").drop("last_visit")
 
 
 def weekly_flows(events: DataFrame) -> DataFrame:

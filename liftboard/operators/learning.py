@@ -1,8 +1,10 @@
 """The logistic model behind the predictions: fitted by MLlib, applied as a plain column expression."""
 
+import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import compress
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -18,23 +20,35 @@ MAX_LEVELS = 500
 SCORE_DECIMALS = 6
 
 
-def _common_levels(cells: DataFrame, features: Sequence[str]) -> dict[str, list[str]]:
+def _common_levels(cells: DataFrame, features: Sequence[str], n_examples: int) -> dict[str, list[str]]:
+    """Per text feature, the values that get a weight. A value that every example has would tell nothing."""
     levels = defaultdict(list)
     if features:
-        counts = cells.select("count", F.inline(levels_of(features))).dropna().groupBy("dimension", "level").sum()
-        for row in counts.orderBy(F.desc("sum(count)"), "dimension", "level").limit(MAX_LEVELS).collect():
+        values = cells.select("count", F.inline(levels_of(features))).dropna()
+        counts = values.groupBy("dimension", "level").agg(F.sum("count").alias("n")).where(F.col("n") < n_examples)
+        for row in counts.orderBy(F.desc("n"), "dimension", "level").limit(MAX_LEVELS).collect():
             levels[row.dimension].append(row.level)
     return dict(levels)
 
 
+def _number(feature: str) -> Column:
+    return F.expr(f"coalesce(double({feature}), 0)")
+
+
+def _feature_vector(numeric: Sequence[str], levels: Mapping[str, list[str]]) -> Column:
+    indicators = (F.transform(F.lit(values), F.col(name).eqNullSafe) for name, values in levels.items())
+    parts = (part.cast("array<double>") for part in (F.array(*map(_number, numeric)), *indicators))
+    return array_to_vector(F.concat(*parts))
+
+
 @dataclass(frozen=True)
 class ProbabilityModel:
     """Log-odds: an intercept, a weight per numeric or boolean feature, and one per value of a text feature.
 
-    A model that has seen no example answers one half.
+    Where outcomes or features never vary, the model is just the smoothed share of positives.
     """
 
-    intercept: float = 0.0
+    intercept: float
     weights: Mapping[str, float] = field(default_factory=dict)
     level_weights: Mapping[str, Mapping[str, float]] = field(default_factory=dict)
 
@@ -47,21 +61,19 @@ class ProbabilityModel:
         """
         share = F.avg(F.col(label).cast("double")).alias("label")
         cells = materialize(examples.groupBy(*features).agg(share, F.count("*").alias("count")))
-        n_examples = cells.agg(F.sum("count")).first()[0]
-        if not n_examples:
-            return cls()
-        types = dict(cells.dtypes)
-        numeric = [name for name in features if types[name] != "string"]
-        levels = _common_levels(cells, [name for name in features if name not in numeric])
-
-        numbers = F.array(*(F.expr(f"coalesce(double({name}), 0)") for name in numeric))
-        indicators = (
-            F.transform(F.lit(values), F.col(name).eqNullSafe).cast("array<double>") for name, values in levels.items()
-        )
-        vectors = cells.withColumn("features", array_to_vector(F.concat(numbers, *indicators)))
-        learner = GeneralizedLinearRegression(family="binomial", weightCol="count", regParam=penalty / n_examples)
-        fitted = learner.fit(vectors)
+        text = [name for name, kind in cells.dtypes if kind == "string"]
+        numbers = [name for name in features if name not in text]
+        n_examples, n_positive, *varies = cells.agg(
+            F.expr("coalesce(sum(count), 0)"),
+            F.expr("coalesce(sum(count * label), 0)"),
+            *(F.min(_number(name)) < F.max(_number(name)) for name in numbers),
+        ).first()
+        numeric, levels = list(compress(numbers, varies)), _common_levels(cells, text, n_examples)
+        if n_positive in (0, n_examples) or not (numeric or levels):
+            return cls(intercept=math.log((n_positive + 0.5) / (n_examples - n_positive + 0.5)))
 
+        learner = GeneralizedLinearRegression(family="binomial", weightCol="count", regParam=penalty / n_examples)
+        fitted = learner.fit(cells.withColumn("features", _feature_vector(numeric, levels)))
         coefficients = iter(fitted.coefficients.toArray().tolist())
         return cls(
             fitted.intercept,
@@ -71,7 +83,7 @@ class ProbabilityModel:
 
     def probability(self) -> Column:
         """For rows that have the features. Nulls and unknown values add nothing to the log-odds."""
-        terms = [F.col(name).cast("double") * weight for name, weight in self.weights.items()]
+        terms = [_number(name) * weight for name, weight in self.weights.items()]
         for name, weights in self.level_weights.items():
             lookup = F.map_from_arrays(F.lit(list(weights)), F.lit(list(weights.values())))
             terms.append(F.try_element_at(lookup, F.col(name)))

@@ -25,8 +25,9 @@ def _incomplete(key: Sequence[Column | str]) -> Column:
 def hot_keys(rows: DataFrame, *keys: Sequence[Column | str]) -> list[int]:
     """Hashes of the values with too many rows for one task, for one or more join keys.
 
-    This runs a job over the key columns, unless the input is too small to matter. A value that misses the
-    list holds under 1 / ``MAX_HOT_KEYS`` of the rows per key and is simply joined without salt.
+    Each key lists its columns in the order of the join. This runs a job over them, unless the input is too
+    small to matter. A value that misses the list holds under 1 / ``MAX_HOT_KEYS`` of the rows per key and is
+    simply joined without salt.
     """
     if reads_little(rows):
         return []

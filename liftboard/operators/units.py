@@ -11,12 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liftboard.functions.dates import SECONDS_PER_DAY, add_seconds
-from liftboard.functions.ids import analysis_id, or_no_id, real_id
-from liftboard.functions.measures import CLICKED, FUNNEL_COUNTS, Measure, merge, take
+from liftboard.functions.ids import or_no_id, real_id
+from liftboard.functions.measures import CLICKED, FUNNEL_COUNTS, Measure, merge, names, take
 from liftboard.operators.bounds import broadcast_if_small
 from liftboard.operators.marts import UNIT_ATTRIBUTES, with_outcomes
 from liftboard.operators.skew import hot_keys, salted_join
-from liftboard.operators.staging import BROWSER, MATCH_IDS
+from liftboard.operators.staging import BROWSER
 from liftboard.vocabulary import ARMS, CONTROL, TREATMENT
 
 UNIT_KEY = ("analysis_id", "experiment_id")
@@ -40,22 +40,18 @@ def events_before(events: DataFrame, experiments: DataFrame, days: int) -> DataF
     return section_events(events, experiments).where(leading_up)
 
 
-def enrol(rows: DataFrame, assignments: DataFrame, spread_by: Sequence[str], hot: Sequence[int] = ()) -> DataFrame:
-    """Keep the rows that match an assignment and add ``analysis_id``, ``treated`` and ``assigned_at``."""
+def _arms_by(assignments: DataFrame, id_column: str) -> DataFrame:
+    """One row per experiment and account, or cookie, however often the log repeats it."""
     valid = assignments.where(F.col("experiment_group").isin(*ARMS))
-    matched = rows.withColumns({"analysis_id": analysis_id(), **{name: real_id(name) for name in MATCH_IDS}})
-    for name in MATCH_IDS:
-        lookup = valid.groupBy(real_id(name).alias(name), "experiment_id").agg(
-            F.expr(f"bool_and(experiment_group = '{TREATMENT}') AS treated_by_{name}"),
-            F.expr(f"min(assigned_at) AS assigned_by_{name}"),
-        )
-        matched = salted_join(matched, lookup, [name, "experiment_id"], spread_by, hot)
-    return matched.select(
-        *(or_no_id(F.col(name)).alias(name) if name in MATCH_IDS else name for name in rows.columns),
-        "analysis_id",
-        F.coalesce(*(f"treated_by_{name}" for name in MATCH_IDS)).alias("treated"),
-        F.coalesce(*(f"assigned_by_{name}" for name in MATCH_IDS)).alias("assigned_at"),
-    ).where("treated IS NOT NULL")
+    return valid.groupBy(real_id(id_column).alias(id_column), "experiment_id").agg(
+        F.expr(f"bool_and(experiment_group = '{TREATMENT}') AS treated_by_{id_column}"),
+        F.expr(f"min(assigned_at) AS assigned_by_{id_column}"),
+    )
+
+
+def hot_ids(events: DataFrame) -> list[int]:
+    """The busiest accounts and cookies of each experiment, for :func:`enrolled_browsers`."""
+    return hot_keys(events, *([real_id(name), "experiment_id"] for name in BROWSER))
 
 
 def enrolled_browsers(
@@ -65,12 +61,29 @@ def enrolled_browsers(
     by: Sequence[str] = (),
     hot: Sequence[int] = (),
 ) -> DataFrame:
-    """Measures per experiment, account, cookie and ``by``, for the browsers that are enrolled.
+    """Measures per experiment, account, cookie and ``by``, with ``analysis_id``, ``treated`` and ``assigned_at``.
 
-    Summing before the joins turns a crawler's events into one row per value of ``by``.
+    Summing before the joins turns a crawler's events into one row per value of ``by``; where those can
+    still be many, pass :func:`hot_ids`. An id that many browsers share is split by Spark's adaptive joins.
     """
-    browsers = events.groupBy(*BROWSER_KEY, *by).agg(*take(measures))
-    return enrol(browsers, assignments, [*BROWSER, *by], hot)
+
+    def look_up(rows: DataFrame, id_column: str) -> DataFrame:
+        return salted_join(rows, _arms_by(assignments, id_column), [id_column, "experiment_id"], [*BROWSER, *by], hot)
+
+    known = events.withColumns({name: real_id(name) for name in BROWSER})
+    browsers = known.groupBy(*BROWSER_KEY, *by).agg(*take(measures))
+    # Most browsers are signed out. Their cookie settles it, and the unmatched are spared the second join.
+    candidates = look_up(browsers, "cookie_id").where("treated_by_cookie_id IS NOT NULL OR user_id IS NOT NULL")
+    matched = look_up(candidates, "user_id").select(
+        "experiment_id",
+        *(or_no_id(F.col(name)).alias(name) for name in BROWSER),
+        *by,
+        *names(measures),
+        F.expr("coalesce(user_id, cookie_id) AS analysis_id"),
+        F.expr("coalesce(treated_by_user_id, treated_by_cookie_id) AS treated"),
+        F.expr("coalesce(assigned_by_user_id, assigned_by_cookie_id) AS assigned_at"),
+    )
+    return matched.where("treated IS NOT NULL")
 
 
 def arm_name(treated: Column) -> Column:
@@ -98,9 +111,8 @@ def session_units(events: DataFrame, assignments: DataFrame, experiments: DataFr
     """One row per unit with its arm, ``n_sessions`` and ``n_clicked_sessions``."""
     during = events_during(events, experiments)
     # A crawler can open a session per request, so summing per session does not tame it: salt it.
-    hot = hot_keys(during, *([F.col("experiment_id"), real_id(name)] for name in MATCH_IDS))
     sessions = (
-        enrolled_browsers(during, assignments, [CLICKED], ["session_id"], hot)
+        enrolled_browsers(during, assignments, [CLICKED], ["session_id"], hot_ids(during))
         .groupBy(*UNIT_KEY, "session_id")
         .agg(F.bool_and("treated").alias("treated"), *merge([CLICKED]))
     )

@@ -65,8 +65,10 @@ def ingest_collector_lines(spark: SparkSession, source: str, target: str | None
     Both tables record file and line, so a rerun loads nothing twice and still picks up a file's late lines.
     """
     warehouse = Warehouse(spark, target)
-    lines = materialize(collector.parse_lines(Sources(spark, source).read("collector_lines")))
+    parsed = collector.parse_lines(Sources(spark, source).read("collector_lines"))
     valid = F.col("status") == collector.OK
+    # Parsing is the costly step, so it is done once for both tables. Only the quarantine needs payloads.
+    lines = materialize(parsed.withColumn("payload", F.when(~valid, F.col("payload"))))
     _append_new(warehouse.table(tables.COLLECTED_EVENTS), lines.where(valid))
     _append_new(warehouse.table(tables.QUARANTINED_LINES), lines.where(~valid).withColumnRenamed("status", "reason"))
     return lines.select("line_id", "status", *EVENT_COLUMNS)

@@ -152,14 +152,14 @@ class StoredTable:
 class Warehouse:
     """A folder of tables and the catalog database that names them.
 
-    Without ``root``, a new folder in the cluster's shared working space is used. Without ``database``,
-    the name is derived from the folder, so that warehouses never take each other's names.
+    Without ``root``, a new folder in the cluster's shared working space is used. The name of the
+    ``database`` is derived from the folder, so that a warehouse never drops anybody else's tables.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None, database: str | None = None):
+    def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = files.absolute(spark, root or scratch.new_folder(spark))
-        self.database = database or f"liftboard_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}"
+        self.database = f"liftboard_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}"
         self._tables: dict[str, StoredTable] = {}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {_quoted(self.root)}")
 

@@ -1,3 +1,6 @@
+import re
+from pathlib import Path
+
 import pytest
 
 from liftboard.__main__ import main
@@ -21,3 +24,8 @@ def test_a_job_stores_its_tables_and_its_result(spark, awkward_source, tmp_path)
 def test_a_prediction_takes_its_date_and_is_shown(spark, awkward_source, capsys):
     main(["dau_forecast", "--source", awkward_source, "--as-of", "2026-04-01"])
     assert "2026-04-0" in capsys.readouterr().out
+
+
+def test_every_job_is_documented():
+    listed = re.findall(r"^\| `(\w+)`", (Path(__file__).parents[1] / "JOBS.md").read_text(), re.MULTILINE)
+    assert listed == list(JOBS)

@@ -69,7 +69,7 @@ def test_every_due_row_gets_a_valid_score(spark, awkward_source, job):
     [(jobs.churn_prediction, "2026-05-03", "churned"), (jobs.dau_forecast, "2026-05-17", "actual_users")],
     ids=["churn", "forecast"],
 )
-def test_neither_later_events_nor_partitioning_change_the_scores(spark, awkward_source, tmp_path, job, cut_off, outcome):
+def test_later_events_and_partitioning_change_no_score(spark, awkward_source, tmp_path, job, cut_off, outcome):
     past = [row for row in awkward_tables()["raw_events"] if row["event_timestamp"] < at(cut_off)]
     with settings(spark, AS_IF_LARGE):
         blind = records(job(spark, write_sources(tmp_path, raw_events=past[::-1])).drop(outcome))
@@ -130,10 +130,10 @@ def test_uplift_finds_the_users_for_whom_an_effect_was_planted(spark, tmp_path):
     assert targeted["treatment"] - targeted["control"] > 0.2
 
 
-@pytest.mark.parametrize("labels, expected", [([], 0.5), ([True] * 50, 1), ([False], 0)], ids=["none", "all", "one"])
-def test_a_model_copes_with_examples_that_teach_little(spark, labels, expected):
+@pytest.mark.parametrize("labels", [[], [True] * 50, [False], [True, False, False]], ids=len)
+def test_examples_that_all_look_alike_give_their_smoothed_share(spark, labels):
     columns = {"y": pa.array(labels, pa.bool_()), "x": pa.array([1.0] * len(labels), pa.float64())}
     examples = spark.createDataFrame(pa.table(columns)).selectExpr("*", "string(NULL) AS kind")
     model = ProbabilityModel.fit(examples, "y", ["x", "kind"])
     score = spark.sql("SELECT 1.0 AS x, 'new' AS kind").select(model.probability()).first()[0]
-    assert score == pytest.approx(expected, abs=0.01)
+    assert score == pytest.approx((sum(labels) + 0.5) / (len(labels) + 1), abs=1e-6)

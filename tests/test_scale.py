@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from liftboard.catalog import JOBS
+from liftboard.functions.measures import CLICKED
 from liftboard.operators import bounds, skew, staging, units
 from liftboard.sources.inputs import Sources
 from tests.support import AS_IF_LARGE, assert_same_rows, assignment, event, experiment, settings, write_sources
@@ -69,6 +70,18 @@ def test_staging_spreads_crawlers_and_anonymous_visitors(spark, tmp_path):
         assert largest_task_share(staging.stage_experiment_events(sources.events, sources.assignments, "realty")) < 0.22
 
 
+def test_the_sessions_of_a_crawler_are_spread(spark, tmp_path):
+    events = [event(user="bot", cookie="crawler", session_id=f"s{n}") for n in range(3000)]
+    log = [assignment("control", cookie="crawler")]
+    source = write_sources(tmp_path, raw_events=events, experiment_assignments=log, experiments=[experiment()])
+    sources = Sources(spark, source)
+    with settings(spark, AS_IF_LARGE):
+        during = units.events_during(sources.events, sources.experiments)
+        hot = units.hot_ids(during)
+        sessions = units.enrolled_browsers(during, sources.assignments, [CLICKED], ["session_id"], hot)
+        assert largest_task_share(sessions) < 0.3
+
+
 def test_spark_can_split_the_join_of_an_id_that_is_shared_by_many_browsers(spark, tmp_path):
     events = [event(user=f"u{n}", cookie="kiosk") for n in range(5000)]
     events += [event(user="bot", cookie=f"c{n}") for n in range(5000)]
