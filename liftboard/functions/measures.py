@@ -84,3 +84,6 @@ FOLLOW_UP_EVENTS = {
 SESSION_FLAGS = tuple(any_of(flag, event_type) for flag, event_type in FOLLOW_UP_EVENTS.items())
 
 CLICKED = any_of("clicked", CLICK)
+FIRST_EVENT = smallest("first_event_at", "event_timestamp")
+LAST_EVENT = largest("last_event_at", "event_timestamp")
+EVENT_SPAN = (FIRST_EVENT, LAST_EVENT)

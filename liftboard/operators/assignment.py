@@ -1,35 +1,12 @@
-"""Putting visitors into arms, and checking the log that records it."""
+"""Putting visitors into arms."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from liftboard.functions.distributions import chi2_p_value
-from liftboard.functions.ids import (
-    is_trackable,
-    key_text,
-    known_analysis_id,
-    md5_number,
-    or_no_id,
-    real_id,
-    stable_uuid,
-)
-from liftboard.functions.inference import pearson_term
-from liftboard.operators.bounds import broadcast_if_small, distinct_values
-from liftboard.operators.units import UNIT_KEY, events_during
-from liftboard.vocabulary import ARMS, CONTROL, COOKIE, REGISTERED, TREATMENT, UNASSIGNED
-
-
-def mask_ids(visitors: DataFrame) -> DataFrame:
-    """Blank the ids that a visitor's type does not allow, so that left-overs cannot identify anybody."""
-    registered, trackable = F.col("user_type") == REGISTERED, is_trackable()
-    allowed = {"user_id": registered, "cookie_id": trackable, "fingerprint_id": trackable}
-    return visitors.select(
-        "visitor_no",
-        "user_type",
-        registered.cast("int").alias("is_registered"),
-        trackable.alias("is_trackable"),
-        *(or_no_id(F.when(keep, F.col(name))).alias(name) for name, keep in allowed.items()),
-    )
+from liftboard.functions.ids import key_text, md5_number, or_no_id, real_id, stable_uuid
+from liftboard.operators.bounds import distinct_values
+from liftboard.operators.units import first_events
+from liftboard.vocabulary import CONTROL, COOKIE, REGISTERED, TREATMENT, UNASSIGNED
 
 
 def _visitor_unit() -> Column:
@@ -53,15 +30,6 @@ def assign_variants(visitors: DataFrame, experiments: DataFrame, treatment_share
     return candidates.select("*", _arm(treatment_share))
 
 
-def _first_events(events: DataFrame, experiments: DataFrame) -> DataFrame:
-    """When each user first came to each experiment's section while it ran."""
-    return (
-        events_during(events, experiments)
-        .groupBy("experiment_id", known_analysis_id().alias("analysis_id"))
-        .agg(F.min("event_timestamp").alias("first_event_at"))
-    )
-
-
 def assignment_log(
     visitors: DataFrame, events: DataFrame, experiments: DataFrame, treatment_share: float = 0.5
 ) -> DataFrame:
@@ -70,7 +38,8 @@ def assignment_log(
         F.bool_or(F.col("user_type") == REGISTERED).alias("registered"),
         F.min(real_id("cookie_id")).alias("first_cookie"),
     )
-    return _first_events(events, experiments).join(pool, "analysis_id").select(
+    enrolled = first_events(events, experiments).join(pool, "analysis_id")
+    return enrolled.select(
         stable_uuid(F.lit("assignment"), F.col("experiment_id"), F.col("analysis_id")).alias("assignment_id"),
         "experiment_id",
         "analysis_id",
@@ -79,74 +48,3 @@ def assignment_log(
         _arm(treatment_share),
         F.col("first_event_at").alias("assigned_at"),
     )
-
-
-def audit_log(assignments: DataFrame, events: DataFrame, experiments: DataFrame) -> DataFrame:
-    """Per experiment in the log: unknown groups and repeated, conflicting, mistimed and never-seen units."""
-    windows = broadcast_if_small(experiments).select("experiment_id", "starts_at", "ends_at")
-    group = F.col("experiment_group")
-    logged = (
-        assignments.join(windows, "experiment_id", "left")
-        .groupBy("experiment_id", known_analysis_id().alias("analysis_id"))
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count_if(~group.isin(*ARMS)).alias("n_bad_group"),
-            (F.bool_or(group == CONTROL) & F.bool_or(group == TREATMENT)).alias("conflicting"),
-            F.expr("bool_or(starts_at IS NOT NULL) AS in_registry"),
-            F.expr("count_if(assigned_at NOT BETWEEN starts_at AND ends_at) AS n_outside_window"),
-        )
-    )
-    in_registry = F.bool_or("in_registry")
-
-    def units_where(condition: str) -> Column:
-        return F.expr(f"count_if(analysis_id IS NOT NULL AND {condition})")
-
-    return logged.join(_first_events(events, experiments), list(UNIT_KEY), "left").groupBy("experiment_id").agg(
-        F.sum("n_rows").alias("n_rows"),
-        F.sum("n_bad_group").alias("n_bad_group"),
-        F.count("analysis_id").alias("n_units"),
-        units_where("n_rows > 1").alias("n_repeated_units"),
-        units_where("conflicting").alias("n_conflicting_units"),
-        in_registry.alias("in_registry"),
-        F.when(in_registry, F.sum("n_outside_window")).alias("n_outside_window"),
-        F.when(in_registry, units_where("first_event_at IS NULL")).alias("n_inactive_units"),
-    )
-
-
-def overlap_tests(assignments: DataFrame) -> DataFrame:
-    """For every two experiments that share units, test whether they drew their arms independently."""
-    memberships = (
-        assignments.where(F.col("experiment_group").isin(*ARMS))
-        .groupBy("experiment_id", known_analysis_id().alias("analysis_id"))
-        .agg(F.bool_and(F.col("experiment_group") == TREATMENT).alias("treated"))
-        .where("analysis_id IS NOT NULL")
-    )
-    # Units with the same arms in the same experiments are counted together before experiments are paired,
-    # so the pairing depends on the number of experiments and not on the number of users.
-    patterns = (
-        memberships.groupBy("analysis_id")
-        .agg(F.sort_array(F.collect_list(F.struct("experiment_id", "treated"))).alias("arms"))
-        .where("size(arms) > 1")
-        .groupBy("arms")
-        .count()
-    )
-    pairs = patterns.selectExpr("count", "arms", "posexplode(arms) AS (position, a)").selectExpr(
-        "count", "a", "explode(slice(arms, position + 2, size(arms))) AS b"
-    )
-    letters = {"c": "false", "t": "true"}
-    cells = [(a, b) for a in letters for b in letters]
-    tables = pairs.groupBy(F.expr("a.experiment_id AS experiment_a"), F.expr("b.experiment_id AS experiment_b")).agg(
-        *(
-            F.expr(f"sum(IF(a.treated = {letters[a]} AND b.treated = {letters[b]}, count, 0)) AS n_{a}{b}")
-            for a, b in cells
-        )
-    )
-    chi2 = sum(
-        pearson_term(
-            F.col(f"n_{a}{b}"),
-            F.expr(f"(n_{a}c + n_{a}t) / (n_cc + n_ct + n_tc + n_tt) * (n_c{b} + n_t{b})"),
-            corrected=F.lit(True),
-        )
-        for a, b in cells
-    )
-    return tables.withColumn("chi2", chi2).withColumn("p_value", chi2_p_value(F.col("chi2"), 1))

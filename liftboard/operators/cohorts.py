@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from liftboard.functions.dates import period_start, seconds_between
-from liftboard.functions.measures import any_of, first_time_of, smallest, take
+from liftboard.functions.measures import FIRST_EVENT, any_of, first_time_of, names, smallest, take
 from liftboard.operators.audience import user_events
 from liftboard.operators.quantiles import exact_percentiles
 from liftboard.vocabulary import CLICK, CONTACT
@@ -87,7 +87,7 @@ def user_cohorts(events: DataFrame, days: Sequence[int] = HEADLINE_DAYS) -> Data
 def segment_retention(events: DataFrame, days: Sequence[int] = HEADLINE_DAYS) -> DataFrame:
     """Retention by the user type and device of the first day, and by whether that day had a click."""
     first_impression = [smallest("user_type"), smallest("device_type"), any_of("clicked_first_day", CLICK)]
-    segment = [measure.name for measure in first_impression]
+    segment = names(first_impression)
     visits = user_events(events).groupBy("user", "event_date").agg(*take(first_impression))
     first_visit = F.first(F.struct(F.col("event_date").alias("cohort_date"), *segment))
     dated = visits.select(
@@ -107,7 +107,7 @@ def segment_retention(events: DataFrame, days: Sequence[int] = HEADLINE_DAYS) ->
 
 def time_to_first_contact(events: DataFrame) -> DataFrame:
     """Per section and weekly cohort: who reaches a seller, and the exact median and 90th percentile wait."""
-    firsts = [smallest("first_event_at", "event_timestamp"), first_time_of("first_contact_at", CONTACT)]
+    firsts = [FIRST_EVENT, first_time_of("first_contact_at", CONTACT)]
     users = user_events(events).groupBy("section", "user").agg(*take(firsts))
     arrived = F.col("first_event_at")
     waits = users.groupBy(

@@ -121,7 +121,7 @@ def earlier_click_days(events: DataFrame, experiments: DataFrame, days: int) ->
     """Per experiment and user, ``x``: on how many dates they clicked in the ``days`` before it began."""
     clicks = events_before(events.where(F.col("event_type") == CLICK), experiments, days)
     dates = F.bit_count(F.bit_or(day_bit(event_date(), days + 1)))
-    return clicks.groupBy("experiment_id", analysis_id().alias("analysis_id")).agg(dates.alias("x"))
+    return clicks.groupBy(analysis_id().alias("analysis_id"), "experiment_id").agg(dates.alias("x"))
 
 
 def covariate_adjusted_effect(units: DataFrame, covariate: DataFrame) -> DataFrame:

@@ -1,13 +1,13 @@
-"""Recognising a person behind changing cookies."""
+"""Which ids may identify a visitor, and which person is behind changing cookies."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from liftboard.functions.ids import real_id
+from liftboard.functions.ids import is_trackable, or_no_id, real_id
 from liftboard.operators.components import connected_components
 from liftboard.operators.skew import hot_keys, salted_join
 from liftboard.sources.scratch import materialize
-from liftboard.vocabulary import ARMS, CONTROL, NO_ID, TREATMENT
+from liftboard.vocabulary import ARMS, CONTROL, NO_ID, REGISTERED, TREATMENT
 
 # A fingerprint seen with more cookies than this is a common device model, not a person.
 MAX_COOKIES_PER_FINGERPRINT = 10
@@ -15,6 +15,19 @@ MAX_COOKIES_PER_FINGERPRINT = 10
 _IDS = ("user_id", "cookie_id", "fingerprint_id")
 
 
+def mask_ids(visitors: DataFrame) -> DataFrame:
+    """Blank the ids that a visitor's type does not allow, so that left-overs cannot identify anybody."""
+    registered, trackable = F.col("user_type") == REGISTERED, is_trackable()
+    allowed = {"user_id": registered, "cookie_id": trackable, "fingerprint_id": trackable}
+    return visitors.select(
+        "visitor_no",
+        "user_type",
+        registered.cast("int").alias("is_registered"),
+        trackable.alias("is_trackable"),
+        *(or_no_id(F.when(keep, F.col(name))).alias(name) for name, keep in allowed.items()),
+    )
+
+
 def resolve_by_fingerprint(events: DataFrame) -> DataFrame:
     """For each combination of ids: the account, else the device's smallest cookie, else the own cookie."""
     combinations = events.groupBy(*_IDS).agg(F.count("*").alias("n_events"))

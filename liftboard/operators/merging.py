@@ -1,4 +1,4 @@
-"""How a stored table and one new load combine. Each function returns the rows to store next."""
+"""How a stored table and one new load combine."""
 
 from collections.abc import Sequence
 
@@ -74,7 +74,8 @@ def merge_first_assignments(stored: DataFrame, load: DataFrame) -> DataFrame:
     logged = load.withColumns({"analysis_id": known_analysis_id(), "conflicting": F.lit(False)})
     valid = logged.where(F.col("experiment_group").isin(*ARMS) & F.col("analysis_id").isNotNull())
     both_arms = F.min("experiment_group") != F.max("experiment_group")
-    merged = stored.unionByName(valid.select(*stored.columns)).groupBy("experiment_id", "analysis_id").agg(
+    candidates = stored.unionByName(valid.select(*stored.columns))
+    merged = candidates.groupBy("analysis_id", "experiment_id").agg(
         F.min(F.struct("assigned_at", "assignment_id", "experiment_group")).alias("earliest"),
         (F.bool_or("conflicting") | both_arms).alias("conflicting"),
     )

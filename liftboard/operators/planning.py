@@ -10,7 +10,7 @@ from liftboard.functions.dates import SECONDS_PER_DAY, day_bit, event_date, seco
 from liftboard.functions.distributions import normal_p_value
 from liftboard.functions.ids import tracked_user
 from liftboard.functions.inference import Proportion
-from liftboard.functions.measures import CLICKED, FUNNEL_COUNTS, count_of, merge, take
+from liftboard.functions.measures import CLICKED, EVENT_SPAN, FUNNEL_COUNTS, count_of, merge, take
 from liftboard.operators.units import events_before
 from liftboard.settings import DESIGN, ECONOMICS, Design, Economics, Experiment
 from liftboard.vocabulary import CONTACT
@@ -125,17 +125,17 @@ def payback(
 
 def audit_windows(windows: DataFrame, events: DataFrame) -> DataFrame:
     """For each candidate period (its end date excluded): weekdays, length, and what the data covers."""
-    daily = events.groupBy(F.col("section").alias("event_section"), event_date().alias("event_date")).agg(
-        F.count("*").alias("n_events"),
-        F.min("event_timestamp").alias("first_event_at"),
-        F.max("event_timestamp").alias("last_event_at"),
-    )
+    day = [F.col("section").alias("event_section"), event_date().alias("event_date")]
+    daily = events.groupBy(*day).agg(F.count("*").alias("n_events"), *take(EVENT_SPAN))
     inside = F.expr("section = event_section AND event_date >= start_date AND event_date < end_date")
-    covered = windows.join(daily, inside, "left").groupBy("window_id", "start_date", "end_date").agg(
-        F.expr("coalesce(sum(n_events), 0) AS n_events"),
-        F.count("event_date").cast("int").alias("days_covered"),
-        F.min("first_event_at").alias("first_event_at"),
-        F.max("last_event_at").alias("last_event_at"),
+    covered = (
+        windows.join(daily, inside, "left")
+        .groupBy("window_id", "start_date", "end_date")
+        .agg(
+            F.expr("coalesce(sum(n_events), 0) AS n_events"),
+            F.count("event_date").cast("int").alias("days_covered"),
+            *merge(EVENT_SPAN),
+        )
     )
     return covered.withColumn("n_days", F.datediff("end_date", "start_date")).select(
         "window_id",

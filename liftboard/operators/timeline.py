@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from liftboard.functions.dates import SECONDS_PER_DAY, seconds_between
 from liftboard.functions.inference import is_significant, pooled_rate, pooled_variance, pooled_z
-from liftboard.functions.measures import CLICKED, first_time_of, largest, last_time_of, merge, smallest
+from liftboard.functions.measures import CLICKED, FIRST_EVENT, LAST_EVENT, first_time_of, largest, last_time_of, merge
 from liftboard.operators import units
 from liftboard.operators.bounds import broadcast_if_small
 from liftboard.operators.readout import click_rate_test, click_shares, count_per_arm
@@ -75,7 +75,7 @@ def cumulative_readout(events: DataFrame, assignments: DataFrame, experiments: D
 
     A unit is counted on the day it first appears and on the day it first clicks; running sums do the rest.
     """
-    firsts = [smallest("first_event_at", "event_timestamp"), first_time_of("first_click_at", CLICK)]
+    firsts = [FIRST_EVENT, first_time_of("first_click_at", CLICK)]
     milestones = units.measure_units(units.events_during(events, experiments), assignments, firsts).selectExpr(
         "experiment_id",
         "experiment_group",
@@ -121,9 +121,8 @@ def sequential_test(cumulative: DataFrame, experiments: DataFrame, design: Desig
 def post_exposure_rates(events: DataFrame, assignments: DataFrame, experiments: DataFrame) -> DataFrame:
     """Click rate from each unit's logged first exposure on, and the number of events that came before it."""
     during = units.events_during(events, experiments)
-    latest = [largest("last_event_at", "event_timestamp"), last_time_of("last_click_at", CLICK)]
-    spans = [smallest("first_event_at", "event_timestamp"), *latest]
-    browsers = materialize(units.enrolled_browsers(during, assignments, spans))
+    latest = [LAST_EVENT, last_time_of("last_click_at", CLICK)]
+    browsers = materialize(units.enrolled_browsers(during, assignments, [FIRST_EVENT, *latest]))
     exposures = browsers.groupBy(*UNIT_KEY).agg(
         units.unit_arm(), F.min("assigned_at").alias("exposed_at"), *merge(latest)
     )

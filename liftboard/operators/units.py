@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liftboard.functions.dates import SECONDS_PER_DAY, add_seconds
-from liftboard.functions.ids import or_no_id, real_id
-from liftboard.functions.measures import CLICKED, FUNNEL_COUNTS, Measure, merge, names, take
+from liftboard.functions.ids import known_analysis_id, or_no_id, real_id
+from liftboard.functions.measures import CLICKED, FIRST_EVENT, FUNNEL_COUNTS, Measure, merge, names, take
 from liftboard.operators.bounds import broadcast_if_small
 from liftboard.operators.marts import UNIT_ATTRIBUTES, with_outcomes
 from liftboard.operators.skew import hot_keys, salted_join
@@ -40,6 +40,12 @@ def events_before(events: DataFrame, experiments: DataFrame, days: int) -> DataF
     return section_events(events, experiments).where(leading_up)
 
 
+def first_events(events: DataFrame, experiments: DataFrame) -> DataFrame:
+    """When each user, assigned or not, first came to each experiment's section while it ran."""
+    users = events_during(events, experiments).groupBy(known_analysis_id().alias("analysis_id"), "experiment_id")
+    return users.agg(*take([FIRST_EVENT]))
+
+
 def _arms_by(assignments: DataFrame, id_column: str) -> DataFrame:
     """One row per experiment and account, or cookie, however often the log repeats it."""
     valid = assignments.where(F.col("experiment_group").isin(*ARMS))

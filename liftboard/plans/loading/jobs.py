@@ -2,11 +2,12 @@
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftboard.functions.dates import period_start
 from liftboard.functions.ids import analysis_id
+from liftboard.functions.measures import EVENT_SPAN, take
 from liftboard.operators import assignment, collector, merging, sessions
 from liftboard.operators.bounds import distinct_values
 from liftboard.plans.loads import split_loads, unapplied_loads
@@ -17,7 +18,6 @@ from liftboard.sources.scratch import materialize
 from liftboard.sources.warehouse import StoredTable, Warehouse
 
 _LOG = logging.getLogger(__name__)
-_PROGRESS = schema_of("load_batch", "n_rows", "n_rows_total", "first_event_at", "last_event_at")
 
 
 def _append_new(table: StoredTable, rows: DataFrame) -> None:
@@ -27,21 +27,18 @@ def _append_new(table: StoredTable, rows: DataFrame) -> None:
 
 def load_raw_events(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Recreate the event table and append the clickstream load by load; return the progress per load."""
-    table = Warehouse(spark, target).table(tables.RAW_EVENTS)
-    loads = split_loads(Sources(spark, source).events)
+    events, table = Sources(spark, source).events, Warehouse(spark, target).table(tables.RAW_EVENTS)
+    loads = split_loads(events)
     table.recreate()
-    measured = (
-        F.count("*").alias("n_rows"),
-        F.min("event_timestamp").alias("first_event_at"),
-        F.max("event_timestamp").alias("last_event_at"),
-    )
-    progress = []
+    progress, stored_before = [], 0
     for load in loads:
-        appended = Observation()
-        table.append(load.rows.observe(appended, *measured))
-        progress.append({"load_batch": load.number, "n_rows_total": table.read().count(), **appended.get})
-        _LOG.info("Load %(load_batch)s: %(n_rows)s rows appended, %(n_rows_total)s stored", progress[-1])
-    return local_table(spark, progress, _PROGRESS)
+        table.append(load.rows)
+        stored = table.read().count()
+        _LOG.info("Load %s: %s rows appended, %s stored", load.number, stored - stored_before, stored)
+        progress.append({"load_batch": load.number, "n_rows": stored - stored_before, "n_rows_total": stored})
+        stored_before = stored
+    spans = events.groupBy("load_batch").agg(*take(EVENT_SPAN))
+    return local_table(spark, progress, schema_of("load_batch", "n_rows", "n_rows_total")).join(spans, "load_batch")
 
 
 def load_session_events(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -90,13 +87,13 @@ def upsert_events(spark: SparkSession, source: str, target: str | None = None) -
 def upsert_first_assignments(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Keep one permanent arm per experiment and user by merging the log; the earliest assignment wins.
 
-    The log is merged a month at a time. A month that has grown since it was merged is merged again.
+    The log is merged a month at a time. A month that has changed since it was merged is merged again.
     """
     table = Warehouse(spark, target).table(tables.FIRST_ASSIGNMENTS)
     month = period_start(F.col("assigned_at").cast("date"), "month")
     log = Sources(spark, source).assignments.withColumn("month", month)
-    for first_day, n_rows in distinct_values(log.groupBy("month").count(), F.struct("month", "count")):
-        label = f"{first_day}.{n_rows}"
+    months = log.groupBy("month").agg(F.expr("concat_ws('.', month, count(*), sum(hash(*))) AS label"))
+    for first_day, label in distinct_values(months, F.struct("month", "label")):
         if label not in table.labels:
             load = log.where(F.col("month") == first_day)
             table.replace(merging.merge_first_assignments(table.read(), load), label)

@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from liftboard.operators import assignment, identity
+from liftboard.operators import identity
 from liftboard.sources.inputs import Sources
 
 
 def mask_visitor_ids(spark: SparkSession, source: str) -> DataFrame:
     """Blank the ids that do not apply to a visitor's type, so that they cannot identify or enrol anyone."""
-    return assignment.mask_ids(Sources(spark, source).read("visitors"))
+    return identity.mask_ids(Sources(spark, source).read("visitors"))
 
 
 def fingerprint_identity(spark: SparkSession, source: str) -> DataFrame:

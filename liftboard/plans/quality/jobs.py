@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftboard.operators import assignment, quality
+from liftboard.operators import assignment_checks, quality
 from liftboard.plans.models import lineage
 from liftboard.sources.inputs import Sources
 from liftboard.sources.schemas import local_table, schema_of
@@ -38,11 +38,15 @@ def _summary(test_name: str, columns: dict[str, tuple[str, ...]], failures: Data
 
 
 def model_tests(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Run uniqueness and not-null tests on sources and models; store what fails and return a row per test."""
+    """Run uniqueness and not-null tests on sources and models; store what fails and return a row per test.
+
+    Models are tested as they are stored. Those that the warehouse lacks are built first.
+    """
     sources, warehouse = Sources(spark, source), Warehouse(spark, target)
     models = (*lineage.STAGING, lineage.AB_TEST)
+    lineage.build(sources, warehouse, *(model for model in models if not warehouse.table(model.table).exists))
     tested = {spec.name: sources.read(spec.name) for spec in lineage.RAW}
-    tested.update(zip((model.table.name for model in models), lineage.build(sources, warehouse, *models)))
+    tested |= {model.table.name: warehouse.read(model.table) for model in models}
     required = {table: (key, *ALSO_NOT_NULL.get(table, ())) for table, key in KEYS.items()}
 
     repeats = _stack({table: quality.repeated_values(tested[table], key) for table, key in KEYS.items()})
@@ -78,9 +82,9 @@ def crawler_impact(spark: SparkSession, source: str) -> DataFrame:
 def assignment_audit(spark: SparkSession, source: str) -> DataFrame:
     """Count repeated, conflicting, mistimed and never-seen units in each experiment's assignment log."""
     sources = Sources(spark, source)
-    return assignment.audit_log(sources.assignments, sources.events, sources.experiments)
+    return assignment_checks.audit_log(sources.assignments, sources.events, sources.experiments)
 
 
 def experiment_overlap(spark: SparkSession, source: str) -> DataFrame:
     """Check that experiments which share users assigned their arms independently of each other."""
-    return assignment.overlap_tests(Sources(spark, source).assignments)
+    return assignment_checks.overlap_tests(Sources(spark, source).assignments)

@@ -34,8 +34,6 @@ _COLUMNS: dict[str, tuple[T.DataType, str]] = {
     "refreshed_batch": (_INT, "Last load that brought events of this date"),
     "n_rows": (_COUNT, "Rows that the load appended"),
     "n_rows_total": (_COUNT, "Rows stored after the load"),
-    "first_event_at": (_TIME, "Earliest event of the load, UTC"),
-    "last_event_at": (_TIME, "Latest event of the load, UTC"),
     "n_deliveries": (_COUNT, "Times the event was delivered"),
     "inserted_in": (_INT, "Table version that added the key; the row stays in that partition"),
     "line_id": (_COUNT, "The line of the collector's output"),

@@ -27,7 +27,7 @@ RAW_EVENTS = TableSpec(
     "raw_events",
     "The clickstream as it was delivered. Arms are kept apart, in experiment_assignments",
     schema_of(*EVENT_COLUMNS),
-    order_by=_EVENT_ORDER,
+    sort_files_by=_EVENT_ORDER,
 )
 ASSIGNMENTS = TableSpec(
     "experiment_assignments",
@@ -40,14 +40,14 @@ SESSION_EVENTS = TableSpec(
     "Events unfolded from wide session rows",
     schema_of(*EVENT_COLUMNS),
     key=("event_id",),
-    order_by=_EVENT_ORDER,
+    sort_files_by=_EVENT_ORDER,
 )
 COLLECTED_EVENTS = TableSpec(
     "collected_events",
     "Valid events from the collector, with the line that each came from",
     schema_of("line_id", "file_name", *EVENT_COLUMNS),
     key=("file_name", "line_id"),
-    order_by=_EVENT_ORDER,
+    sort_files_by=_EVENT_ORDER,
 )
 QUARANTINED_LINES = TableSpec(
     "quarantined_lines",

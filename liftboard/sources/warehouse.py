@@ -32,13 +32,18 @@ def _quoted(text: str) -> str:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """The declaration of a table. ``partition_by`` names a date or integer column that is never null."""
+    """The declaration of a table.
+
+    ``order_by`` orders the rows across files and costs a shuffle; ``sort_files_by`` orders each file by
+    itself and costs none. ``partition_by`` names a date or integer column that is never null.
+    """
 
     name: str
     comment: str
     schema: StructType
     key: tuple[str, ...] = ()
     order_by: tuple[str, ...] = ()
+    sort_files_by: tuple[str, ...] = ()
     partition_by: str | None = None
 
 
@@ -67,9 +72,13 @@ class StoredTable:
         self._partitions: dict[str, str] = {}
         for version in self._versions:
             self._partitions.update(self._partitions_in(version))
-        if self._versions:
+        if self.exists:
             self._register()
 
+    @property
+    def exists(self) -> bool:
+        return bool(self._versions)
+
     @property
     def labels(self) -> list[str]:
         """The labels of all finished writes, oldest first."""
@@ -77,15 +86,15 @@ class StoredTable:
 
     @property
     def next_version(self) -> int:
-        return int(self._versions[-1][:8]) + 1 if self._versions else 1
+        return int(self._versions[-1][:8]) + 1 if self.exists else 1
 
     def read(self) -> DataFrame:
         """The current rows; none if the table has never been written."""
-        return self.spark.table(self.name).select(*self.spec.schema.names) if self._versions else self._empty()
+        return self.spark.table(self.name).select(*self.spec.schema.names) if self.exists else self._empty()
 
     def history(self) -> DataFrame:
         """The rows of every version of an unpartitioned table that is still stored."""
-        if not self._versions:
+        if not self.exists:
             return self._empty()
         return self.spark.read.schema(self.spec.schema).parquet(*map(self._path, self._versions))
 
@@ -94,9 +103,7 @@ class StoredTable:
         version = f"{self.next_version:08d}_{label}_{uuid.uuid4().hex[:8]}"
         if not _VERSION.fullmatch(version):
             raise ValueError(f"a label consists of letters, digits, dots and hyphens, unlike {label!r}")
-        rows = self._typed(rows)
-        writer = (rows.orderBy(*self.spec.order_by) if self.spec.order_by else rows).write
-        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer = self._laid_out(rows).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(self._path(version), partitionBy=self.spec.partition_by)
 
         self._versions.append(version)
@@ -108,13 +115,10 @@ class StoredTable:
         self.replace(self._empty())
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows to an unpartitioned table. Each file is sorted by itself, so nothing is shuffled."""
-        if not self._versions:
+        """Add rows to the current folder of an unpartitioned table."""
+        if not self.exists:
             self.recreate()
-        rows = self._typed(rows)
-        if self.spec.order_by:
-            rows = rows.sortWithinPartitions(*self.spec.order_by)
-        rows.write.insertInto(self.name)
+        self._laid_out(rows).write.insertInto(self.name)
 
     def superseded(self) -> list[str]:
         """Files and folders that the current table no longer reads. Markers are left out: keep those."""
@@ -134,9 +138,12 @@ class StoredTable:
         # The limit lets the optimiser see that there are no rows.
         return self.spark.createDataFrame([], self.spec.schema).limit(0)
 
-    def _typed(self, rows: DataFrame) -> DataFrame:
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
         # Selecting first makes a missing column an error; `to` alone would fill it with nulls.
-        return rows.select(*self.spec.schema.names).to(self.spec.schema)
+        rows = rows.select(*self.spec.schema.names).to(self.spec.schema)
+        if self.spec.order_by:
+            return rows.orderBy(*self.spec.order_by)
+        return rows.sortWithinPartitions(*self.spec.sort_files_by) if self.spec.sort_files_by else rows
 
     def _partitions_in(self, version: str) -> dict[str, str]:
         """The partition values that a version holds, with their folders."""
@@ -177,7 +184,7 @@ class Warehouse:
     def read(self, spec: TableSpec) -> DataFrame:
         """A table that must have been built already."""
         table = self.table(spec)
-        if not table.labels:
+        if not table.exists:
             raise LookupError(f"{spec.name} has not been built in {self.root}")
         return table.read()
 
@@ -190,7 +197,7 @@ class Warehouse:
         """Replace report tables and return them as stored. They are small, so they are written side by side."""
         specs = (TableSpec(report.name, report.comment, report.rows.schema.toNullable()) for report in reports)
         with ThreadPoolExecutor() as pool:
-            # Each wrapper hands its thread an own copy of the caller's job group and other local properties.
+            # Each wrapper hands its thread a copy of the caller's job group and other local properties.
             writes = [
                 pool.submit(inheritable_thread_target(self.spark)(self.store), spec, report.rows)
                 for spec, report in zip(specs, reports)

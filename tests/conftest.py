@@ -7,6 +7,17 @@ from pyspark.sql import SparkSession
 from tests.awkward import awkward_tables
 from tests.support import write_sources
 
+# These only shorten the fixed cost of thousands of tiny queries.
+QUICK_START = {
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.ui.retainedExecutions": "20",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.buffer.pageSize": "256k",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -18,9 +29,7 @@ def spark(tmp_path_factory):
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
         .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.ui.retainedExecutions", "20")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(map=QUICK_START)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

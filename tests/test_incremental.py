@@ -12,6 +12,7 @@ from tests.support import (
     Stopped,
     add_file,
     assert_matches_sql,
+    assignment,
     data_files,
     event,
     stop_before_write,
@@ -85,3 +86,10 @@ def test_a_late_first_visit_moves_the_user_and_empties_the_old_cohort(spark, tmp
         (2, date(2026, 3, 2), 3),
         (2, date(2026, 3, 2), 4),
     ]
+
+
+def test_another_log_of_the_same_month_and_size_is_merged_too(spark, tmp_path):
+    for arm, when in [("control", "2026-04-02"), ("treatment", "2026-04-01")]:
+        source = write_sources(tmp_path / arm, experiment_assignments=[assignment(arm, cookie="a", when=when)])
+        merged = JOBS["upsert_first_assignments"](spark, source, str(tmp_path / "target"))
+    assert merged.select("experiment_group", "conflicting").collect() == [("treatment", True)]
