@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from liftboard.functions.dates import event_date, is_weekend, iso_weekday
 from liftboard.functions.ids import analysis_id, is_trackable, known_analysis_id
-from liftboard.functions.measures import DASHBOARD_COUNTS, FUNNEL_COUNTS, merge, smallest, take
-from liftboard.operators.staging import BROWSER, attach_arms, in_test_window
+from liftboard.functions.measures import DASHBOARD_COUNTS, FUNNEL_COUNTS, merge, names, smallest, take
+from liftboard.operators.staging import BROWSER, in_test_window, match_arms
 from liftboard.settings import Experiment
 from liftboard.vocabulary import ARMS
 
@@ -50,8 +50,9 @@ def ab_mart_from_raw(events: DataFrame, assignments: DataFrame, test: Experiment
     just as they would multiply the events, and a crawler is a single row in the join.
     """
     browsers = events_of_test(events, test).groupBy(*BROWSER).agg(*take([*UNIT_ATTRIBUTES, *FUNNEL_COUNTS]))
-    enrolled = attach_arms(browsers, assignments).where(F.col("experiment_group").isin(*ARMS))
-    return with_outcomes(enrolled.groupBy(analysis_id().alias("analysis_id")).agg(*merge(AB_MART_MEASURES)))
+    enrolled = match_arms(browsers, assignments).where(F.col("experiment_group").isin(*ARMS))
+    multiplied = enrolled.withColumns({name: F.col(name) * F.col("n_matches") for name in names(FUNNEL_COUNTS)})
+    return with_outcomes(multiplied.groupBy(analysis_id().alias("analysis_id")).agg(*merge(AB_MART_MEASURES)))
 
 
 def preview(rows: DataFrame, key: str, n: int = 5) -> DataFrame:

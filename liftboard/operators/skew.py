@@ -48,14 +48,16 @@ def salted_join(
 ) -> DataFrame:
     """The same result as ``rows.join(lookup, on, how)``, for a left or inner join.
 
-    Rows with a key from :func:`hot_keys` are spread over all tasks by their ``spread_by`` columns, and
-    only the lookup rows of those keys are copied. Rows with a null key are spread too; they match nothing
-    and need no copies. The salt comes from the row's content, so a retried task sends it the same way.
+    Rows with a key from :func:`hot_keys` are spread over all tasks, and only the lookup rows of those keys
+    are copied. Rows with a null key are spread too; they match nothing and need no copies.
+
+    The salt comes from the ``spread_by`` columns and, to part exact copies of a hot row, from the partition
+    that the row is read in. Neither changes when a task is retried.
     """
     salts = SALTS_PER_PARTITION * shuffle_partitions(rows)
     is_hot = F.xxhash64(*on).isin(*hot)
-    spread = is_hot | _incomplete(on)
-    salt = F.when(spread, F.pmod(F.hash(*spread_by), F.lit(salts))).otherwise(0)
+    draw = F.hash(*spread_by, F.spark_partition_id()) if hot else F.hash(*spread_by)
+    salt = F.when(is_hot | _incomplete(on), F.pmod(draw, F.lit(salts))).otherwise(0)
     every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     copies = lookup.withColumn("_salt", F.explode(every_salt))
     return rows.withColumn("_salt", salt).join(copies, [*on, "_salt"], how).drop("_salt")

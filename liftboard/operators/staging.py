@@ -13,9 +13,8 @@ from liftboard.settings import Experiment
 from liftboard.sources.schemas import STAGED_COLUMNS
 from liftboard.vocabulary import TREATMENT, UNASSIGNED
 
-# The ids by which an event finds its assignment, the stronger first.
-MATCH_IDS = ("user_id", "cookie_id")
-# The same ids as a key. Spark sorts by a prefix of the first column, so the more varied one leads.
+# The ids by which an event finds its assignment. Spark sorts by a prefix of the first column of a key, so the
+# more varied one leads.
 BROWSER = ("cookie_id", "user_id")
 
 
@@ -24,29 +23,32 @@ def stage_section(events: DataFrame, section: str) -> DataFrame:
     return events.where(F.col("section") == section).select(*STAGED_COLUMNS)
 
 
-def attach_arms(rows: DataFrame, assignments: DataFrame, hot: Sequence[int] = ()) -> DataFrame:
+def match_arms(rows: DataFrame, assignments: DataFrame, hot: Sequence[int] = ()) -> DataFrame:
     """Add ``experiment_group`` and ``experiment_id`` from the account's assignment, else the cookie's.
 
-    No row is lost: without an assignment that names a group, the group is ``none``. A row comes out once
-    per combination of account match and cookie match, so repeats in the log show up as repeats here.
+    No row is lost: without an assignment that names a group, the group is ``none``. A row stands for every
+    combination of an account match and a cookie match. Combinations that differ give a row each; those that
+    only repeat are counted in ``n_matches``.
     """
     arm = F.when(F.col("experiment_group") != "", F.struct("experiment_group", "experiment_id"))
     matched = rows
-    for name in MATCH_IDS:
-        lookup = assignments.select(real_id(name).alias("match_id"), arm.alias(f"by_{name}"))
+    for name in BROWSER:
+        logged = assignments.groupBy(real_id(name).alias("match_id"), arm.alias(f"by_{name}"))
+        lookup = logged.agg(F.count("*").alias(f"n_by_{name}"))
         matched = salted_join(matched.withColumn("match_id", real_id(name)), lookup, ["match_id"], BROWSER, hot)
-    winner = F.coalesce(*(f"by_{name}" for name in MATCH_IDS))
+    winner = F.coalesce("by_user_id", "by_cookie_id")
     return matched.select(
         *rows.columns,
         F.coalesce(winner["experiment_group"], F.lit(UNASSIGNED)).alias("experiment_group"),
         or_no_id(winner["experiment_id"]).alias("experiment_id"),
+        F.expr("coalesce(n_by_user_id, 1) * coalesce(n_by_cookie_id, 1) AS n_matches"),
     )
 
 
 def stage_experiment_events(
     events: DataFrame, assignments: DataFrame, section: str, experiment_id: str | None = None
 ) -> DataFrame:
-    """One section's events with their arm, whenever they happened.
+    """One section's events, whenever they happened, once per combination of account and cookie match.
 
     Every assignment can match unless ``experiment_id`` narrows the log to one experiment. A log that is too
     large to broadcast is matched per browser first, so that the wide event rows are shuffled only once.
@@ -55,11 +57,13 @@ def stage_experiment_events(
         assignments = assignments.where(F.col("experiment_id") == experiment_id)
     staged = stage_section(events, section)
     if reads_little(assignments):
-        return attach_arms(staged, assignments)
-    hot = hot_keys(staged, BROWSER, *([real_id(name)] for name in MATCH_IDS))
-    arms = attach_arms(staged.select(*BROWSER).distinct(), assignments, hot)
-    matched = salted_join(staged, arms, BROWSER, ["event_id", "event_timestamp"], hot)
-    return matched.select(*STAGED_COLUMNS, "experiment_group", "experiment_id")
+        matched = match_arms(staged, assignments)
+    else:
+        hot = hot_keys(staged, BROWSER, *([real_id(name)] for name in BROWSER))
+        arms = match_arms(staged.select(*BROWSER).distinct(), assignments, hot)
+        matched = salted_join(staged, arms, BROWSER, ["event_id"], hot)
+    repeated = matched.withColumn("repeat", F.expr("explode(array_repeat(true, int(n_matches)))"))
+    return repeated.select(*STAGED_COLUMNS, "experiment_group", "experiment_id")
 
 
 def in_test_window(test: Experiment) -> Column:

@@ -58,6 +58,14 @@ def test_a_salted_join_equals_the_plain_one_and_is_balanced(spark, how):
         assert largest_task_share(joined) < 0.22 < 0.33 < largest_task_share(rows.join(lookup, "key", how))
 
 
+def test_exact_copies_of_a_row_are_spread_too(spark):
+    copies = spark.range(6400, numPartitions=64).selectExpr("id DIV 6400 AS key", "'same' AS content")
+    with settings(spark, AS_IF_LARGE):
+        hot = skew.hot_keys(copies, ["key"])
+        joined = skew.salted_join(copies, spark.range(5).toDF("key"), ["key"], ["content"], hot)
+        assert largest_task_share(joined) < 0.3
+
+
 def test_staging_spreads_crawlers_and_anonymous_visitors(spark, tmp_path):
     visitors = [{"cookie": "crawler"}] * 2000 + [{}] * 2000 + [{"cookie": f"c{n}"} for n in range(2000)]
     source = write_sources(
