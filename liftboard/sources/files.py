@@ -21,6 +21,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    file_system, hadoop_path = _locate(spark, path)
+    return file_system.isFile(hadoop_path)
+
+
 def absolute(spark: SparkSession, path: str) -> str:
     """The path with its scheme, so that the catalog and the writers agree on what it means."""
     file_system, hadoop_path = _locate(spark, path)

@@ -30,10 +30,15 @@ class Sources:
 
     def stream(self, name: str) -> DataFrame:
         """The table's files as they arrive, in micro-batches of bounded size."""
-        limit = self.spark.conf.get(BYTES_PER_TRIGGER, str(64 * 2**30))
-        reader = self.spark.readStream.schema(SOURCE_SCHEMAS[name]).option("maxBytesPerTrigger", limit)
-        # The file source rejects the plain path of a single file, but takes a glob that matches it.
-        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
+        reader = self.spark.readStream.schema(SOURCE_SCHEMAS[name]).options(
+            maxBytesPerTrigger=self.spark.conf.get(BYTES_PER_TRIGGER, str(64 * 2**30)),
+            # By default Spark skips a file whose modification time is a week behind the newest it has seen.
+            maxFileAge="36500d",
+        )
+        if files.is_file(self.spark, self.path(name)):
+            # The file source rejects the plain path of a single file, but takes a glob that matches it.
+            return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
+        return reader.parquet(self.path(name))
 
     def check(self, name: str) -> None:
         """Fail early: reading by the declared schema would silently fill a missing column with nulls."""

@@ -81,7 +81,9 @@ def add_file(source, name, rows):
     folder = Path(source) / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     table = pa.Table.from_pylist(list(rows), to_arrow_schema(SOURCE_SCHEMAS[name]))
-    pq.write_table(table, folder / f"part-{next(_serial)}.parquet")
+    path = folder / f"part-{next(_serial)}.parquet"
+    pq.write_table(table, path)
+    return path
 
 
 def write_sources(folder, **tables):

@@ -1,5 +1,6 @@
 """Streams must give the batch result however files arrive and wherever they are stopped."""
 
+import os
 import random
 
 import pytest
@@ -45,6 +46,13 @@ def test_restarts_replays_and_late_files(spark, tmp_path, name):
         assert data_files(target) == written
 
 
+def test_a_file_that_kept_an_old_modification_time_is_still_loaded(spark, tmp_path):
+    source, target = write_sources(tmp_path / "source", raw_events=[event()]), str(tmp_path / "target")
+    jobs.stream_load_events(spark, source, target)
+    os.utime(add_file(source, "raw_events", [event()]), (0, 0))
+    assert jobs.stream_load_events(spark, source, target).count() == 2
+
+
 def test_the_monitor_survives_a_stop_between_its_two_tables(spark, awkward_source, tmp_path):
     with stop_before_write(2), pytest.raises(StreamingQueryException):
         jobs.stream_experiment_monitor(spark, awkward_source, str(tmp_path))
