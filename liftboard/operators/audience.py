@@ -12,6 +12,7 @@ from liftboard.functions.dates import day_bit, event_date, period_start, periods
 from liftboard.functions.ids import tracked_user
 from liftboard.operators.marts import DIMENSIONS
 from liftboard.operators.reshape import fill_calendar, levels_of
+from liftboard.operators.windows import date_of
 
 ROLLING_WINDOWS = {"dau": 1, "wau": 7, "mau": 30}
 ACTIVITY_QUANTILES = {"p50_events": 0.5, "p90_events": 0.9, "p99_events": 0.99}
@@ -21,7 +22,7 @@ SKETCH_PRECISION = 14
 
 def user_events(events: DataFrame) -> DataFrame:
     """The events that belong to somebody, with ``user`` and ``event_date``."""
-    return events.withColumns({"user": tracked_user(), "event_date": event_date()}).where("user IS NOT NULL")
+    return events.withColumns({"user": tracked_user(), "event_date": date_of(events)}).where("user IS NOT NULL")
 
 
 def daily_users(events: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> DataFrame:

@@ -11,7 +11,8 @@ from liftboard.functions.ids import analysis_id, md5_number
 from liftboard.functions.inference import Sample, welch
 from liftboard.functions.measures import FUNNEL_COUNTS, merge
 from liftboard.operators.reshape import arms_side_by_side
-from liftboard.operators.units import UNIT_KEY, events_before
+from liftboard.operators.units import UNIT_KEY
+from liftboard.operators.windows import events_before
 from liftboard.vocabulary import ARMS, CLICK
 
 

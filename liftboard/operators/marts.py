@@ -11,15 +11,16 @@ from pyspark.sql import functions as F
 from liftboard.functions.dates import event_date, is_weekend, iso_weekday
 from liftboard.functions.ids import analysis_id, is_trackable, known_analysis_id
 from liftboard.functions.measures import DASHBOARD_COUNTS, FUNNEL_COUNTS, merge, names, smallest, take
-from liftboard.operators.staging import BROWSER, in_test_window, match_arms
+from liftboard.operators.staging import BROWSER, match_arms
+from liftboard.operators.windows import events_of_test, in_test_window
 from liftboard.settings import Experiment
 from liftboard.vocabulary import ARMS
 
 DIMENSIONS = ("category", "region", "device_type", "user_type")
+ATTRIBUTES = ("is_registered", "user_type", "device_type", "os", "region")
 
 # A user's attributes rarely change; where they do, the smallest value keeps reruns in agreement.
-UNIT_ATTRIBUTES = tuple(map(smallest, ("is_registered", "user_type", "device_type", "os", "region")))
-AB_MART_MEASURES = (smallest("experiment_group"), *UNIT_ATTRIBUTES, *FUNNEL_COUNTS)
+AB_MART_MEASURES = (smallest("experiment_group"), *map(smallest, ATTRIBUTES), *FUNNEL_COUNTS)
 
 
 def with_outcomes(units: DataFrame) -> DataFrame:
@@ -39,17 +40,13 @@ def ab_mart(staged: DataFrame, test: Experiment) -> DataFrame:
     return with_outcomes(enrolled.groupBy(analysis_id().alias("analysis_id")).agg(*take(AB_MART_MEASURES)))
 
 
-def events_of_test(events: DataFrame, test: Experiment) -> DataFrame:
-    return events.where((F.col("section") == test.section) & in_test_window(test))
-
-
 def ab_mart_from_raw(events: DataFrame, assignments: DataFrame, test: Experiment) -> DataFrame:
     """The same rows as :func:`ab_mart`, without staging every event.
 
     Events are summed per browser before they meet the assignments. Several matches then multiply the sums
     just as they would multiply the events, and a crawler is a single row in the join.
     """
-    browsers = events_of_test(events, test).groupBy(*BROWSER).agg(*take([*UNIT_ATTRIBUTES, *FUNNEL_COUNTS]))
+    browsers = events_of_test(events, test).groupBy(*BROWSER, *ATTRIBUTES).agg(*take(FUNNEL_COUNTS))
     enrolled = match_arms(browsers, assignments).where(F.col("experiment_group").isin(*ARMS))
     multiplied = enrolled.withColumns({name: F.col(name) * F.col("n_matches") for name in names(FUNNEL_COUNTS)})
     return with_outcomes(multiplied.groupBy(analysis_id().alias("analysis_id")).agg(*merge(AB_MART_MEASURES)))

@@ -6,22 +6,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from liftboard.functions import inference
-from liftboard.functions.dates import SECONDS_PER_DAY, day_bit, event_date, seconds_between, utc, weekday_name
+from liftboard.functions.dates import SECONDS_PER_DAY, day_bit, event_date, seconds_between, weekday_name
 from liftboard.functions.distributions import normal_p_value
 from liftboard.functions.ids import tracked_user
 from liftboard.functions.inference import Proportion
 from liftboard.functions.measures import CLICKED, EVENT_SPAN, FUNNEL_COUNTS, count_of, merge, take
-from liftboard.operators.units import events_before
+from liftboard.operators.windows import baseline_events, events_before
 from liftboard.settings import DESIGN, ECONOMICS, Design, Economics, Experiment
 from liftboard.vocabulary import CONTACT
 
 
-def baseline_events(events: DataFrame, test: Experiment, design: Design = DESIGN) -> DataFrame:
-    """The events of all sections in the weeks before a test."""
-    moment = F.col("event_timestamp")
-    return events.where((moment >= utc(test.baseline_start(design))) & (moment < utc(test.starts_at)))
-
-
 def _users(events: DataFrame, by: Sequence[str], *more: Column) -> DataFrame:
     """Whether each user clicked. Events that belong to nobody share the row whose ``user`` is null."""
     return events.groupBy(*by, tracked_user().alias("user")).agg(*take([CLICKED]), *more)

@@ -14,6 +14,7 @@ from liftboard.vocabulary import ARMS
 
 BALANCE_DIMENSIONS = ("device_type", "region", "is_registered", "user_type")
 EXPLORED_DIMENSIONS = ("is_registered", "device_type")
+TESTED_DIMENSIONS = (*EXPLORED_DIMENSIONS, "region")
 
 
 def _unit_levels(units: DataFrame, dimensions: Sequence[str]) -> DataFrame:
@@ -84,7 +85,7 @@ def segment_click_rates(
 def segment_lift_tests(
     units: DataFrame,
     by: Sequence[str] = (),
-    dimensions: Sequence[str] = (*EXPLORED_DIMENSIONS, "region"),
+    dimensions: Sequence[str] = TESTED_DIMENSIONS,
     design: Design = DESIGN,
 ) -> DataFrame:
     """The click-rate test in each segment, with a ``q_value`` by Benjamini and Hochberg (1995).

@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from liftboard.functions.dates import utc
 from liftboard.functions.ids import analysis_id, or_no_id, real_id
 from liftboard.operators.bounds import reads_little
 from liftboard.operators.skew import hot_keys, salted_join
+from liftboard.operators.windows import in_test_window
 from liftboard.settings import Experiment
 from liftboard.sources.schemas import STAGED_COLUMNS
 from liftboard.vocabulary import TREATMENT, UNASSIGNED
@@ -66,11 +66,6 @@ def stage_experiment_events(
     return repeated.select(*STAGED_COLUMNS, "experiment_group", "experiment_id")
 
 
-def in_test_window(test: Experiment) -> Column:
-    """Compares instants, not dates: a test that ends at midnight has nothing else of its last day."""
-    return F.col("event_timestamp").between(utc(test.starts_at), utc(test.ends_at))
-
-
 def flag_exposure(staged: DataFrame, test: Experiment) -> DataFrame:
     """Mark the events on which the visitor saw the new variant."""
     in_window = in_test_window(test)

@@ -11,6 +11,7 @@ from liftboard.operators.bounds import broadcast_if_small
 from liftboard.operators.readout import click_rate_test, click_shares, count_per_arm
 from liftboard.operators.skew import hot_keys, salted_join
 from liftboard.operators.units import BROWSER_KEY, UNIT_KEY
+from liftboard.operators.windows import events_during, section_events
 from liftboard.settings import DESIGN, Design
 from liftboard.sources.scratch import materialize
 from liftboard.vocabulary import ARMS, CLICK
@@ -40,7 +41,7 @@ def before_during_after(events: DataFrame, assignments: DataFrame, experiments:
     )
     by = ["experiment_id", "period"]
     counts = (
-        units.enrolled_browsers(units.section_events(events, experiments), assignments, clicked)
+        units.enrolled_browsers(section_events(events, experiments), assignments, clicked)
         .groupBy(*UNIT_KEY)
         .agg(F.array(*outcomes).alias("periods"))
         .select("experiment_id", F.inline("periods"))
@@ -56,7 +57,7 @@ def weekly_lift(events: DataFrame, assignments: DataFrame, experiments: DataFram
     # The closing instant belongs to the last week instead of opening one more.
     moment = F.expr("least(event_timestamp, ends_at - INTERVAL 1 MICROSECOND)")
     week_no = F.floor(seconds_between(F.col("starts_at"), moment) / (7 * SECONDS_PER_DAY)).cast("int") + 1
-    dated = units.events_during(events, experiments).withColumn("week_no", week_no)
+    dated = events_during(events, experiments).withColumn("week_no", week_no)
     unit_weeks = (
         units.enrolled_browsers(dated, assignments, [CLICKED], ["week_no"])
         .groupBy(*UNIT_KEY, "week_no")
@@ -76,7 +77,7 @@ def cumulative_readout(events: DataFrame, assignments: DataFrame, experiments: D
     A unit is counted on the day it first appears and on the day it first clicks; running sums do the rest.
     """
     firsts = [FIRST_EVENT, first_time_of("first_click_at", CLICK)]
-    milestones = units.measure_units(units.events_during(events, experiments), assignments, firsts).selectExpr(
+    milestones = units.measure_units(events_during(events, experiments), assignments, firsts).selectExpr(
         "experiment_id",
         "experiment_group",
         "stack(2, false, date(first_event_at), true, date(first_click_at)) AS (is_click, as_of_date)",
@@ -120,7 +121,7 @@ def sequential_test(cumulative: DataFrame, experiments: DataFrame, design: Desig
 
 def post_exposure_rates(events: DataFrame, assignments: DataFrame, experiments: DataFrame) -> DataFrame:
     """Click rate from each unit's logged first exposure on, and the number of events that came before it."""
-    during = units.events_during(events, experiments)
+    during = events_during(events, experiments)
     latest = [LAST_EVENT, last_time_of("last_click_at", CLICK)]
     browsers = materialize(units.enrolled_browsers(during, assignments, [FIRST_EVENT, *latest]))
     exposures = browsers.groupBy(*UNIT_KEY).agg(

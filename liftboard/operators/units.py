@@ -10,36 +10,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from liftboard.functions.dates import SECONDS_PER_DAY, add_seconds
 from liftboard.functions.ids import known_analysis_id, or_no_id, real_id
-from liftboard.functions.measures import CLICKED, FIRST_EVENT, FUNNEL_COUNTS, Measure, merge, names, take
-from liftboard.operators.bounds import broadcast_if_small
-from liftboard.operators.marts import UNIT_ATTRIBUTES, with_outcomes
+from liftboard.functions.measures import CLICKED, FIRST_EVENT, FUNNEL_COUNTS, Measure, merge, names, smallest, take
+from liftboard.operators.marts import ATTRIBUTES, with_outcomes
 from liftboard.operators.skew import hot_keys, salted_join
 from liftboard.operators.staging import BROWSER
+from liftboard.operators.windows import events_during
 from liftboard.vocabulary import ARMS, CONTROL, TREATMENT
 
 UNIT_KEY = ("analysis_id", "experiment_id")
 BROWSER_KEY = (*BROWSER, "experiment_id")
 
 
-def section_events(events: DataFrame, experiments: DataFrame) -> DataFrame:
-    """Each event once per experiment of its section, with that experiment's id and window."""
-    windows = broadcast_if_small(experiments).select("experiment_id", "section", "starts_at", "ends_at")
-    return events.join(windows, "section")
-
-
-def events_during(events: DataFrame, experiments: DataFrame) -> DataFrame:
-    return section_events(events, experiments).where("event_timestamp BETWEEN starts_at AND ends_at")
-
-
-def events_before(events: DataFrame, experiments: DataFrame, days: int) -> DataFrame:
-    """The events of the ``days`` that lead up to each experiment, its first instant excluded."""
-    moment, start = F.col("event_timestamp"), F.col("starts_at")
-    leading_up = (moment >= add_seconds(start, -days * SECONDS_PER_DAY)) & (moment < start)
-    return section_events(events, experiments).where(leading_up)
-
-
 def first_events(events: DataFrame, experiments: DataFrame) -> DataFrame:
     """When each user, assigned or not, first came to each experiment's section while it ran."""
     users = events_during(events, experiments).groupBy(known_analysis_id().alias("analysis_id"), "experiment_id")
@@ -101,16 +83,23 @@ def unit_arm() -> Column:
     return arm_name(F.bool_and("treated"))
 
 
-def measure_units(events: DataFrame, assignments: DataFrame, measures: Sequence[Measure]) -> DataFrame:
-    """One row per unit with its arm and measures. ``events`` come from :func:`events_during`."""
-    browsers = enrolled_browsers(events, assignments, measures)
-    return browsers.groupBy(*UNIT_KEY).agg(unit_arm(), *merge(measures))
+def measure_units(
+    events: DataFrame, assignments: DataFrame, measures: Sequence[Measure], attributes: Sequence[str] = ()
+) -> DataFrame:
+    """One row per unit: its arm, the smallest value of each attribute, and its measures.
 
+    ``events`` come from :func:`events_during`. They are grouped by the attributes first, because Spark would
+    have to sort them all to take the minimum of a text.
+    """
+    browsers = enrolled_browsers(events, assignments, measures, attributes)
+    return browsers.groupBy(*UNIT_KEY).agg(unit_arm(), *merge([*map(smallest, attributes), *measures]))
 
-def experiment_units(events: DataFrame, assignments: DataFrame, experiments: DataFrame) -> DataFrame:
-    """The per-user mart of all experiments. Spark computes only the columns that a readout goes on to use."""
-    during = events_during(events, experiments)
-    return with_outcomes(measure_units(during, assignments, [*UNIT_ATTRIBUTES, *FUNNEL_COUNTS]))
+
+def experiment_units(
+    events: DataFrame, assignments: DataFrame, experiments: DataFrame, attributes: Sequence[str] = ATTRIBUTES
+) -> DataFrame:
+    """The per-user mart of all experiments."""
+    return with_outcomes(measure_units(events_during(events, experiments), assignments, FUNNEL_COUNTS, attributes))
 
 
 def session_units(events: DataFrame, assignments: DataFrame, experiments: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ that stopped between the two writes therefore just repeats the first.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftboard.operators import marts, merging
+from liftboard.operators import marts, merging, windows
 from liftboard.plans.loads import unapplied_loads
 from liftboard.settings import LAYOUT_TEST
 from liftboard.sources import tables
@@ -48,7 +48,7 @@ def refresh_ab_mart(spark: SparkSession, source: str, target: str | None = None)
     """Keep the layout test's per-user mart current by merging each load's outcomes into it."""
     sources = Sources(spark, source)
     mart = Warehouse(spark, target).table(tables.REFRESHED_AB_TEST)
-    for load in unapplied_loads(marts.events_of_test(sources.events, LAYOUT_TEST), mart):
+    for load in unapplied_loads(windows.events_of_test(sources.events, LAYOUT_TEST), mart):
         added = marts.ab_mart_from_raw(load.rows, sources.assignments, LAYOUT_TEST)
         mart.replace(merging.merge_ab_mart(mart.read(), added, load.number), load.label)
     return mart.read()

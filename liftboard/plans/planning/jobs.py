@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftboard.operators import assignment, planning
+from liftboard.operators import assignment, planning, windows
 from liftboard.settings import LAYOUT_TEST
 from liftboard.sources.inputs import Sources
 
@@ -15,7 +15,7 @@ def ab_test_design(spark: SparkSession, source: str) -> DataFrame:
 
 def segment_sample_sizes(spark: SparkSession, source: str) -> DataFrame:
     """Work out the users per arm that a test needs in each category, for lifts of 1, 2, 5 and 10%."""
-    history = planning.baseline_events(Sources(spark, source).events, LAYOUT_TEST)
+    history = windows.baseline_events(Sources(spark, source).events, LAYOUT_TEST)
     return planning.sample_sizes(history, ["section", "category"])
 
 
@@ -38,7 +38,7 @@ def test_window_audit(spark: SparkSession, source: str) -> DataFrame:
 
 def aa_test(spark: SparkSession, source: str) -> DataFrame:
     """Split the users from before the layout test a hundred times, to see if false alarms stay near 5%."""
-    history = planning.baseline_events(Sources(spark, source).events, LAYOUT_TEST)
+    history = windows.baseline_events(Sources(spark, source).events, LAYOUT_TEST)
     return planning.aa_tests(history.where(F.col("section") == LAYOUT_TEST.section))
 
 

@@ -1,9 +1,11 @@
 """Jobs that read out tests. All but :func:`ab_test_evaluation` cover every registered experiment at once."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftboard.operators import bootstrap, estimators, odds, readout, segments, timeline, units
+from liftboard.operators import bootstrap, estimators, marts, odds, readout, segments, timeline, units
 from liftboard.plans.models import lineage
 from liftboard.settings import DESIGN, LAYOUT_TEST
 from liftboard.sources import tables
@@ -23,13 +25,12 @@ def _inputs(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame, Dat
     return sources.events, sources.assignments, sources.experiments
 
 
-def _units(spark: SparkSession, source: str) -> DataFrame:
-    return units.experiment_units(*_inputs(spark, source))
+def _units(spark: SparkSession, source: str, attributes: Sequence[str] = ()) -> DataFrame:
+    return units.experiment_units(*_inputs(spark, source), attributes)
 
 
 def _counts(spark: SparkSession, source: str) -> DataFrame:
-    events, assignments, experiments = _inputs(spark, source)
-    return readout.counts_per_experiment(units.experiment_units(events, assignments, experiments), experiments)
+    return readout.counts_per_experiment(_units(spark, source), Sources(spark, source).experiments)
 
 
 def _scorecard(mart: DataFrame, experiments: DataFrame) -> DataFrame:
@@ -60,7 +61,7 @@ def experiment_report(spark: SparkSession, source: str, target: str | None = Non
     This is the job to schedule: the single readouts below each go back to the events.
     """
     warehouse = Warehouse(spark, target)
-    mart = warehouse.store(tables.EXPERIMENT_UNITS, _units(spark, source))
+    mart = warehouse.store(tables.EXPERIMENT_UNITS, _units(spark, source, marts.ATTRIBUTES))
     scorecard, *_ = warehouse.store_reports(
         Report("experiment_scorecard", "Tests and decision", _scorecard(mart, Sources(spark, source).experiments)),
         *_side_reports("experiment", mart, PER_EXPERIMENT),
@@ -70,12 +71,13 @@ def experiment_report(spark: SparkSession, source: str, target: str | None = Non
 
 def registered_only_readout(spark: SparkSession, source: str) -> DataFrame:
     """Give the scorecard for registered users alone, whose arm no cookie reset can change."""
-    return _scorecard(_units(spark, source).where("is_registered = 1"), Sources(spark, source).experiments)
+    registered = _units(spark, source, ["is_registered"]).where("is_registered = 1")
+    return _scorecard(registered, Sources(spark, source).experiments)
 
 
 def experiment_units(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store the per-user mart of all experiments, each with its own section, window and assignments."""
-    return Warehouse(spark, target).store(tables.EXPERIMENT_UNITS, _units(spark, source))
+    return Warehouse(spark, target).store(tables.EXPERIMENT_UNITS, _units(spark, source, marts.ATTRIBUTES))
 
 
 def srm_test(spark: SparkSession, source: str) -> DataFrame:
@@ -112,27 +114,27 @@ def wilson_intervals(spark: SparkSession, source: str) -> DataFrame:
 
 def arm_composition(spark: SparkSession, source: str) -> DataFrame:
     """Tabulate how each arm is made up by device, region, registration and user type."""
-    return segments.arm_composition(_units(spark, source), PER_EXPERIMENT)
+    return segments.arm_composition(_units(spark, source, segments.BALANCE_DIMENSIONS), PER_EXPERIMENT)
 
 
 def balance_test(spark: SparkSession, source: str) -> DataFrame:
     """Test whether arm is independent of device, region, registration and user type."""
-    return segments.balance_test(_units(spark, source), PER_EXPERIMENT)
+    return segments.balance_test(_units(spark, source, segments.BALANCE_DIMENSIONS), PER_EXPERIMENT)
 
 
 def segment_ctr_table(spark: SparkSession, source: str) -> DataFrame:
     """Break each arm's click rate down by registration and by device, for exploration after a test."""
-    return segments.segment_click_rates(_units(spark, source), PER_EXPERIMENT)
+    return segments.segment_click_rates(_units(spark, source, segments.EXPLORED_DIMENSIONS), PER_EXPERIMENT)
 
 
 def segment_lift_tests(spark: SparkSession, source: str) -> DataFrame:
     """Test the lift within every segment, allowing for the false alarms that so many tests produce."""
-    return segments.segment_lift_tests(_units(spark, source), PER_EXPERIMENT)
+    return segments.segment_lift_tests(_units(spark, source, segments.TESTED_DIMENSIONS), PER_EXPERIMENT)
 
 
 def segment_effect_test(spark: SparkSession, source: str) -> DataFrame:
     """Test whether treatment works more strongly on unregistered than on registered users."""
-    return segments.registration_effect_gap(_units(spark, source), PER_EXPERIMENT)
+    return segments.registration_effect_gap(_units(spark, source, ["is_registered"]), PER_EXPERIMENT)
 
 
 def event_ratio_metrics(spark: SparkSession, source: str) -> DataFrame:
@@ -157,14 +159,14 @@ def winsorized_clicks_test(spark: SparkSession, source: str) -> DataFrame:
 
 def pre_period_adjusted_effect(spark: SparkSession, source: str) -> DataFrame:
     """Sharpen each estimate by adjusting for how much its users clicked before the experiment began."""
-    events, assignments, experiments = _inputs(spark, source)
-    covariate = estimators.earlier_click_days(events, experiments, DESIGN.baseline_days)
-    return estimators.covariate_adjusted_effect(units.experiment_units(events, assignments, experiments), covariate)
+    sources = Sources(spark, source)
+    covariate = estimators.earlier_click_days(sources.events, sources.experiments, DESIGN.baseline_days)
+    return estimators.covariate_adjusted_effect(_units(spark, source), covariate)
 
 
 def adjusted_odds_ratio(spark: SparkSession, source: str) -> DataFrame:
     """Estimate the effect on the odds of clicking, corrected for imbalance in registration and device."""
-    return odds.adjusted_odds_ratios(_units(spark, source))
+    return odds.adjusted_odds_ratios(_units(spark, source, ["is_registered", "device_type"]))
 
 
 def session_vs_user_rate(spark: SparkSession, source: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftboard.functions.measures import SESSION_FLAGS, any_of, largest, merge, smallest
-from liftboard.operators import cohorts, merging, readout, staging, units
+from liftboard.operators import cohorts, merging, readout, staging, units, windows
 from liftboard.sources import tables
 from liftboard.sources.inputs import Sources
 from liftboard.sources.warehouse import TableSpec, Warehouse
@@ -88,7 +88,7 @@ def stream_experiment_monitor(spark: SparkSession, source: str, target: str | No
     outcomes = [any_of("had_click", CLICK), any_of("had_contact", CONTACT)]
 
     def apply(events: DataFrame, label: str) -> None:
-        seen = units.measure_units(units.events_during(events, sources.experiments), sources.assignments, outcomes)
+        seen = units.measure_units(windows.events_during(events, sources.experiments), sources.assignments, outcomes)
         # "control" sorts first, so a later event in that arm moves the unit there.
         both = known_units.read().unionByName(seen).groupBy(*known_units.spec.key)
         known_units.replace(both.agg(*merge([smallest("experiment_group"), *outcomes])), label)

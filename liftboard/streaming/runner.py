@@ -1,4 +1,8 @@
-"""Running a stream over the files that have arrived, and stopping. The next run resumes from its checkpoint."""
+"""Running a stream from its checkpoint.
+
+A run takes the files that have arrived and ends. If the session sets ``spark.liftboard.triggerInterval``, such as
+``1 minute``, it keeps looking for more until the query is stopped.
+"""
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -8,6 +12,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from liftboard.sources.warehouse import StoredTable, TableSpec, Warehouse
 
+TRIGGER_INTERVAL = "spark.liftboard.triggerInterval"
+
 # State never expires here, so it belongs on disk rather than on the heap.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -31,10 +37,12 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(key)
 
 
-def _run_available(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
+def _run(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
     """The checkpoint lies inside the table's folder, so that neither outlives the other."""
+    interval = spark.conf.get(TRIGGER_INTERVAL, None)
+    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     with _state_defaults(spark):
-        query = writer.option("checkpointLocation", f"{folder}/_checkpoint").trigger(availableNow=True).start()
+        query = writer.option("checkpointLocation", f"{folder}/_checkpoint").start()
     try:
         query.awaitTermination()
     finally:
@@ -45,7 +53,7 @@ def append_once(warehouse: Warehouse, spec: TableSpec, rows: DataFrame) -> DataF
     """Append a stream to a table and return all it holds. The file sink's log makes it exactly once."""
     folder = warehouse.folder(spec)
     writer = rows.select(*spec.schema.names).writeStream.format("parquet").option("path", folder)
-    _run_available(warehouse.spark, writer, folder)
+    _run(warehouse.spark, writer, folder)
     warehouse.register(spec, folder)
     return warehouse.spark.table(warehouse.full_name(spec.name))
 
@@ -64,5 +72,5 @@ def keep_current(table: StoredTable, rows: DataFrame, apply: Callable[[DataFrame
         finally:
             changes.unpersist()
 
-    _run_available(table.spark, rows.writeStream.outputMode("update").foreachBatch(on_batch), table.folder)
+    _run(table.spark, rows.writeStream.outputMode("update").foreachBatch(on_batch), table.folder)
     return table.read()

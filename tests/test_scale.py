@@ -3,14 +3,27 @@
 import inspect
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from liftboard.catalog import JOBS
 from liftboard.functions.measures import CLICKED
-from liftboard.operators import bounds, skew, staging, units
+from liftboard.operators import bounds, skew, staging, units, windows
 from liftboard.sources.inputs import Sources
-from tests.support import AS_IF_LARGE, assert_same_rows, assignment, event, experiment, settings, write_sources
+from tests.awkward import awkward_tables
+from tests.support import (
+    AS_IF_LARGE,
+    add_file,
+    assert_matches_sql,
+    assert_same_rows,
+    assignment,
+    event,
+    experiment,
+    run_sql,
+    settings,
+    write_sources,
+)
 
 REPORTS = [name for name, job in JOBS.items() if "target" not in inspect.signature(job).parameters]
 
@@ -46,6 +59,26 @@ def test_the_section_filter_reaches_the_scan_and_rankings_are_cut_before_the_shu
     assert re.search(r"WindowGroupLimit .* Partial", plan)
 
 
+@pytest.fixture(scope="module")
+def source_with_an_unreadable_old_day(awkward_source, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("partitioned")
+    for name in ("experiments", "experiment_assignments"):
+        add_file(folder, name, awkward_tables()[name])
+    events = run_sql(awkward_source, "SELECT *, event_timestamp::DATE AS event_date FROM raw_events")
+    pq.write_to_dataset(events, folder / "raw_events.parquet", ["event_date"])
+    old_day = folder / "raw_events.parquet" / "event_date=2020-01-01"
+    old_day.mkdir()
+    (old_day / "part-0.parquet").write_text("made up for the test: reading this file fails")
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    "name", ["ab_test_design", "preview_ab_mart", "click_rate_ztest", "experiment_duration", "post_exposure_effect"]
+)
+def test_only_the_days_of_a_window_are_read(spark, awkward_source, source_with_an_unreadable_old_day, name):
+    assert_matches_sql(JOBS[name](spark, source_with_an_unreadable_old_day), name, awkward_source)
+
+
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_a_salted_join_equals_the_plain_one_and_is_balanced(spark, how):
     rows = spark.range(6000).selectExpr("CASE id % 3 WHEN 0 THEN 1 WHEN 1 THEN id END AS key", "id")
@@ -84,7 +117,7 @@ def test_the_sessions_of_a_crawler_are_spread(spark, tmp_path):
     source = write_sources(tmp_path, raw_events=events, experiment_assignments=log, experiments=[experiment()])
     sources = Sources(spark, source)
     with settings(spark, AS_IF_LARGE):
-        during = units.events_during(sources.events, sources.experiments)
+        during = windows.events_during(sources.events, sources.experiments)
         hot = units.hot_ids(during)
         sessions = units.enrolled_browsers(during, sources.assignments, [CLICKED], ["session_id"], hot)
         assert largest_task_share(sessions) < 0.3

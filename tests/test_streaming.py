@@ -2,6 +2,8 @@
 
 import os
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from liftboard.catalog import JOBS
 from liftboard.sources.inputs import BYTES_PER_TRIGGER
 from liftboard.streaming import jobs
+from liftboard.streaming.runner import TRIGGER_INTERVAL
 from tests.awkward import awkward_tables
 from tests.support import add_file, assert_matches_sql, data_files, event, settings, stop_before_write, write_sources
 
@@ -53,6 +56,23 @@ def test_a_file_that_kept_an_old_modification_time_is_still_loaded(spark, tmp_pa
     assert jobs.stream_load_events(spark, source, target).count() == 2
 
 
+def test_with_an_interval_a_stream_runs_until_it_is_stopped(spark, tmp_path):
+    source = write_sources(tmp_path, raw_events=[event(cookie="a")])
+    with settings(spark, {TRIGGER_INTERVAL: "100 milliseconds"}), ThreadPoolExecutor() as pool:
+        running = pool.submit(jobs.stream_user_cohorts, spark, source)
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            staged = add_file(tmp_path / "elsewhere", "raw_events", [event(cookie="b")])
+            staged.rename(tmp_path / "raw_events.parquet" / staged.name)
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_matches_sql(running.result(), "stream_user_cohorts", source)
+
+
 def test_the_monitor_survives_a_stop_between_its_two_tables(spark, awkward_source, tmp_path):
     with stop_before_write(2), pytest.raises(StreamingQueryException):
         jobs.stream_experiment_monitor(spark, awkward_source, str(tmp_path))
