@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -30,6 +31,8 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
     name, output = options.pop("job"), options.pop("output", None)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("liftboard").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"liftboard {name}").getOrCreate()
     result = JOBS[name](spark, **options)
     if output:

@@ -1 +1,4 @@
-"""Transformations from DataFrames to DataFrames. They know nothing of paths or stored tables."""
+"""Transformations from DataFrames to DataFrames. They know nothing of source folders or stored tables.
+
+Most are lazy. Those that measure skew, iterate, fit a model or keep an intermediate result run jobs when called.
+"""

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from liftboard.functions.dates import day_bit, event_date, period_start, periods_of
 from liftboard.functions.ids import tracked_user
-from liftboard.operators.marts import DIMENSIONS
 from liftboard.operators.reshape import fill_calendar, levels_of
 from liftboard.operators.windows import date_of
+from liftboard.sources.schemas import DIMENSIONS
 
 ROLLING_WINDOWS = {"dau": 1, "wau": 7, "mau": 30}
 ACTIVITY_QUANTILES = {"p50_events": 0.5, "p90_events": 0.9, "p99_events": 0.99}

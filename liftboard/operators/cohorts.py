@@ -12,6 +12,7 @@ from liftboard.functions.dates import period_start, seconds_between
 from liftboard.functions.measures import FIRST_EVENT, any_of, first_time_of, names, smallest, take
 from liftboard.operators.audience import user_events
 from liftboard.operators.quantiles import exact_percentiles
+from liftboard.sources.scratch import materialize
 from liftboard.vocabulary import CLICK, CONTACT
 
 HEADLINE_DAYS = (7, 30)
@@ -110,11 +111,9 @@ def time_to_first_contact(events: DataFrame) -> DataFrame:
     firsts = [FIRST_EVENT, first_time_of("first_contact_at", CONTACT)]
     users = user_events(events).groupBy("section", "user").agg(*take(firsts))
     arrived = F.col("first_event_at")
-    waits = users.groupBy(
-        "section",
-        period_start(arrived.cast("date"), "week").alias("cohort_week"),
-        seconds_between(arrived, F.col("first_contact_at")).alias("wait"),
-    ).count()
+    week = period_start(arrived.cast("date"), "week").alias("cohort_week")
+    wait = seconds_between(arrived, F.col("first_contact_at")).alias("wait")
+    waits = materialize(users.groupBy("section", week, wait).count())
     cohort = ["section", "cohort_week"]
     sizes = waits.groupBy(*cohort).agg(
         F.expr("sum(count) AS n_users"), F.expr("sum(IF(wait IS NULL, 0, count)) AS n_contacted")

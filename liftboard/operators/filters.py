@@ -11,7 +11,7 @@ from liftboard.functions.ids import tracked_user
 from liftboard.functions.measures import DASHBOARD_COUNTS, merge, take
 from liftboard.operators.audience import user_events
 from liftboard.operators.bounds import broadcast_if_small
-from liftboard.operators.marts import DIMENSIONS
+from liftboard.sources.schemas import DIMENSIONS
 
 MAX_COMPARED_SLICES = 16
 

@@ -30,10 +30,10 @@ def mask_ids(visitors: DataFrame) -> DataFrame:
 
 def resolve_by_fingerprint(events: DataFrame) -> DataFrame:
     """For each combination of ids: the account, else the device's smallest cookie, else the own cookie."""
-    combinations = events.groupBy(*_IDS).agg(F.count("*").alias("n_events"))
-    combinations = combinations.withColumn("device", real_id("fingerprint_id"))
+    counted = materialize(events.groupBy(*_IDS).agg(F.count("*").alias("n_events")))
+    combinations = counted.withColumn("device", real_id("fingerprint_id"))
     devices = combinations.groupBy("device").agg(F.min(real_id("cookie_id")).alias("device_cookie"))
-    hot = hot_keys(events, [real_id("fingerprint_id")])
+    hot = hot_keys(combinations, ["device"])
     resolved = F.coalesce(real_id("user_id"), "device_cookie", "cookie_id").alias("resolved_id")
     return salted_join(combinations, devices, ["device"], _IDS, hot).select(*_IDS, resolved, "n_events")
 

@@ -14,11 +14,9 @@ from liftboard.functions.measures import DASHBOARD_COUNTS, FUNNEL_COUNTS, merge,
 from liftboard.operators.staging import BROWSER, match_arms
 from liftboard.operators.windows import events_of_test, in_test_window
 from liftboard.settings import Experiment
+from liftboard.sources.schemas import ATTRIBUTES, DIMENSIONS
 from liftboard.vocabulary import ARMS
 
-DIMENSIONS = ("category", "region", "device_type", "user_type")
-ATTRIBUTES = ("is_registered", "user_type", "device_type", "os", "region")
-
 # A user's attributes rarely change; where they do, the smallest value keeps reruns in agreement.
 AB_MART_MEASURES = (smallest("experiment_group"), *map(smallest, ATTRIBUTES), *FUNNEL_COUNTS)
 

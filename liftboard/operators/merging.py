@@ -10,7 +10,7 @@ from liftboard.functions.measures import DASHBOARD_COUNTS, largest, merge
 from liftboard.operators import marts
 from liftboard.operators.bounds import distinct_values
 from liftboard.operators.skew import shuffle_partitions
-from liftboard.sources.schemas import EVENT_COLUMNS
+from liftboard.sources.schemas import DIMENSIONS, EVENT_COLUMNS
 from liftboard.sources.scratch import materialize
 from liftboard.vocabulary import ARMS
 
@@ -91,7 +91,7 @@ def merge_ab_mart(stored: DataFrame, added: DataFrame, load_number: int) -> Data
 
 def recount_slices(user_slices: DataFrame) -> DataFrame:
     """Whole days of the dashboard mart from the per-user counts of several loads, in which users recur."""
-    slices = user_slices.groupBy("event_date", *marts.DIMENSIONS).agg(
+    slices = user_slices.groupBy("event_date", *DIMENSIONS).agg(
         F.count_distinct("analysis_id").alias("n_unique_users"),
         *merge([*DASHBOARD_COUNTS, largest("load_batch")]),
     )

@@ -148,7 +148,7 @@ def audit_windows(windows: DataFrame, events: DataFrame) -> DataFrame:
 def aa_tests(events: DataFrame, splits: int = 100, design: Design = DESIGN) -> DataFrame:
     """Split untreated users in many ways and test each split. About ``alpha`` of them should be significant."""
     salts = F.explode(F.sequence(F.lit(1), F.lit(splits))).alias("salt")
-    # The copies of a user are summed in the task that makes them; only one row per salt is shuffled.
+    # The copies of a user are summed in the task that makes them; only counts per salt are shuffled.
     counts = (
         _users(events, [])
         .where("user IS NOT NULL")

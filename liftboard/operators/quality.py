@@ -80,14 +80,13 @@ def late_arrivals(events: DataFrame, schedule: LoadSchedule = LOAD_SCHEDULE) ->
 
 
 def heavy_cookies(events: DataFrame, sections: Sequence[str] = SECTIONS, one_in: int = 500) -> DataFrame:
-    """The cookies behind at least one in ``one_in`` of a section's events."""
-    counts = events.where(F.col("section").isin(*sections)).groupBy("section", "cookie_id").count()
-    totals = counts.groupBy("section").agg(F.sum("count").alias("n_section_rows"))
+    """The cookies behind at least one in ``one_in`` of a section's events. The counts are exact."""
+    chosen = events.where(F.col("section").isin(*sections))
+    counts = chosen.where(F.col("cookie_id") != NO_ID).groupBy("section", "cookie_id").count()
+    totals = chosen.groupBy("section").agg(F.count("*").alias("n_section_rows"))
     # The totals have one row per named section.
     heavy = counts.join(F.broadcast(totals), "section").where(F.col("count") * one_in >= F.col("n_section_rows"))
-    return heavy.where(F.col("cookie_id") != NO_ID).select(
-        "section", "cookie_id", F.col("count").alias("approx_rows"), "n_section_rows"
-    )
+    return heavy.withColumnRenamed("count", "approx_rows")
 
 
 def crawler_impact(events: DataFrame, sections: Sequence[str] = SECTIONS, one_in: int = 500) -> DataFrame:

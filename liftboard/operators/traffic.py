@@ -10,8 +10,8 @@ from liftboard.functions.ids import tracked_user
 from liftboard.functions.measures import DASHBOARD_COUNTS, FUNNEL_COUNTS, any_of, count_of, take
 from liftboard.operators.audience import monthly_users, user_events
 from liftboard.operators.cohorts import HEADLINE_DAYS, retention_at
-from liftboard.operators.marts import DIMENSIONS
 from liftboard.operators.reshape import fill_calendar, levels_of
+from liftboard.sources.schemas import DIMENSIONS
 from liftboard.vocabulary import CLICK, CONTACT, FAVORITE, NO_ID, PAGE_VIEW
 
 

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from liftboard.functions.ids import known_analysis_id, or_no_id, real_id
 from liftboard.functions.measures import CLICKED, FIRST_EVENT, FUNNEL_COUNTS, Measure, merge, names, smallest, take
-from liftboard.operators.marts import ATTRIBUTES, with_outcomes
+from liftboard.operators.marts import with_outcomes
 from liftboard.operators.skew import hot_keys, salted_join
 from liftboard.operators.staging import BROWSER
 from liftboard.operators.windows import events_during
+from liftboard.sources.schemas import ATTRIBUTES
 from liftboard.vocabulary import ARMS, CONTROL, TREATMENT
 
 UNIT_KEY = ("analysis_id", "experiment_id")

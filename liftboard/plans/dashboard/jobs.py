@@ -7,6 +7,7 @@ from liftboard.operators import audience, cohorts, filters, marts, sessions, sta
 from liftboard.plans.models import lineage
 from liftboard.sources import tables
 from liftboard.sources.inputs import Sources
+from liftboard.sources.schemas import DIMENSIONS
 from liftboard.sources.warehouse import Report, Warehouse
 from liftboard.vocabulary import REALTY
 
@@ -87,7 +88,7 @@ def conversion_rates(spark: SparkSession, source: str) -> DataFrame:
 
 def visit_distribution(spark: SparkSession, source: str) -> DataFrame:
     """Show how page views are spread over categories, regions, devices, user types and weekdays."""
-    return traffic.visit_distribution(traffic.daily_counts(_realty(spark, source), marts.DIMENSIONS))
+    return traffic.visit_distribution(traffic.daily_counts(_realty(spark, source), DIMENSIONS))
 
 
 def session_funnel(spark: SparkSession, source: str) -> DataFrame:

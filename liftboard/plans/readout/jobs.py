@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftboard.operators import bootstrap, estimators, marts, odds, readout, segments, timeline, units
+from liftboard.operators import bootstrap, estimators, odds, readout, segments, timeline, units
 from liftboard.plans.models import lineage
 from liftboard.settings import DESIGN, LAYOUT_TEST
 from liftboard.sources import tables
 from liftboard.sources.inputs import Sources
+from liftboard.sources.schemas import ATTRIBUTES
 from liftboard.sources.warehouse import Report, Warehouse
 
 PER_EXPERIMENT = ["experiment_id"]
@@ -61,7 +62,7 @@ def experiment_report(spark: SparkSession, source: str, target: str | None = Non
     This is the job to schedule: the single readouts below each go back to the events.
     """
     warehouse = Warehouse(spark, target)
-    mart = warehouse.store(tables.EXPERIMENT_UNITS, _units(spark, source, marts.ATTRIBUTES))
+    mart = warehouse.store(tables.EXPERIMENT_UNITS, _units(spark, source, ATTRIBUTES))
     scorecard, *_ = warehouse.store_reports(
         Report("experiment_scorecard", "Tests and decision", _scorecard(mart, Sources(spark, source).experiments)),
         *_side_reports("experiment", mart, PER_EXPERIMENT),
@@ -77,7 +78,7 @@ def registered_only_readout(spark: SparkSession, source: str) -> DataFrame:
 
 def experiment_units(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store the per-user mart of all experiments, each with its own section, window and assignments."""
-    return Warehouse(spark, target).store(tables.EXPERIMENT_UNITS, _units(spark, source, marts.ATTRIBUTES))
+    return Warehouse(spark, target).store(tables.EXPERIMENT_UNITS, _units(spark, source, ATTRIBUTES))
 
 
 def srm_test(spark: SparkSession, source: str) -> DataFrame:

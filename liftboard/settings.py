@@ -4,6 +4,8 @@ from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 from statistics import NormalDist
 
+from liftboard.vocabulary import AUTOPARTS
+
 
 @dataclass(frozen=True)
 class Design:
@@ -64,4 +66,4 @@ ECONOMICS = Economics()
 LOAD_SCHEDULE = LoadSchedule()
 
 # Adverts as a grid of photos instead of a list: four weeks from Monday to Monday.
-LAYOUT_TEST = Experiment("autoparts", datetime(2026, 3, 30), datetime(2026, 4, 27), mde_relative=0.05)
+LAYOUT_TEST = Experiment(AUTOPARTS, datetime(2026, 3, 30), datetime(2026, 4, 27), mde_relative=0.05)

@@ -133,6 +133,9 @@ EVENT_COLUMNS = (
 )
 STAGED_COLUMNS = tuple(name for name in EVENT_COLUMNS if name != "section")
 EVENT_ID_COLUMNS = tuple(name for name in EVENT_COLUMNS if name.endswith("_id"))
+# What the dashboard is sliced by, and what describes the user of an experiment.
+DIMENSIONS = ("category", "region", "device_type", "user_type")
+ATTRIBUTES = ("is_registered", "user_type", "device_type", "os", "region")
 ASSIGNMENT_COLUMNS = (
     "assignment_id", "experiment_id", "user_id", "cookie_id", "experiment_group", "assigned_at",
 )

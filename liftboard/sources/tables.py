@@ -2,22 +2,23 @@
 
 from pyspark.sql.types import IntegerType
 
-from liftboard.sources.schemas import ASSIGNMENT_COLUMNS, EVENT_COLUMNS, STAGED_COLUMNS, schema_of
+from liftboard.functions.measures import DASHBOARD_COUNTS, FUNNEL_COUNTS, SESSION_FLAGS, names
+from liftboard.sources.schemas import (
+    ASSIGNMENT_COLUMNS,
+    ATTRIBUTES,
+    DIMENSIONS,
+    EVENT_COLUMNS,
+    STAGED_COLUMNS,
+    schema_of,
+)
 from liftboard.sources.warehouse import TableSpec
 
 _EVENT_ORDER = ("section", "event_timestamp", "event_type")
-_UNIT = (
-    "analysis_id", "experiment_group", "is_registered", "user_type", "device_type", "os", "region",
-    "had_click", "had_contact", "n_page_views", "n_clicks", "n_contacts",
-)
+_UNIT = ("analysis_id", "experiment_group", *ATTRIBUTES, "had_click", "had_contact", *names(FUNNEL_COUNTS))
 # Per-user marts hold outcomes as 0 or 1, so that they can be summed and averaged.
 _NUMERIC_OUTCOMES = {"had_click": IntegerType(), "had_contact": IntegerType()}
-_DIMENSIONS = ("category", "region", "device_type", "user_type")
-_SLICE = ("event_date", *_DIMENSIONS)
-_EVENT_COUNTS = (
-    "n_page_views", "n_listing_clicks", "n_contacts", "n_favorites", "n_searches", "n_filters", "n_publishes",
-)
-_DASHBOARD = ("event_date", "day_of_week", "is_weekend", *_DIMENSIONS, "n_unique_users", *_EVENT_COUNTS)
+_SLICE = ("event_date", *DIMENSIONS)
+_DASHBOARD = ("event_date", "day_of_week", "is_weekend", *DIMENSIONS, "n_unique_users", *names(DASHBOARD_COUNTS))
 _COHORT_DAY = ("cohort_date", "days_since_cohort")
 _RETENTION = (*_COHORT_DAY, "n_active_users", "cohort_size", "retention_rate")
 
@@ -46,14 +47,14 @@ COLLECTED_EVENTS = TableSpec(
     "collected_events",
     "Valid events from the collector, with the line that each came from",
     schema_of("line_id", "file_name", *EVENT_COLUMNS),
-    key=("file_name", "line_id"),
+    key=("line_id", "file_name"),
     sort_files_by=_EVENT_ORDER,
 )
 QUARANTINED_LINES = TableSpec(
     "quarantined_lines",
     "Collector lines that hold no valid event",
     schema_of("line_id", "file_name", "received_at", "payload", "reason"),
-    key=("file_name", "line_id"),
+    key=("line_id", "file_name"),
 )
 UNIQUE_EVENTS = TableSpec(
     "unique_events",
@@ -68,7 +69,7 @@ FIRST_ASSIGNMENTS = TableSpec(
     schema_of(
         "experiment_id", "analysis_id", "assignment_id", "experiment_group", "assigned_at", "conflicting"
     ),
-    key=("experiment_id", "analysis_id"),
+    key=("analysis_id", "experiment_id"),
 )
 
 # Staging layer
@@ -130,7 +131,7 @@ REFRESHED_AB_TEST = TableSpec(
 USER_SLICES = TableSpec(
     "realty_user_slices",
     "Event counts per load, dashboard slice and user, from which users are recounted",
-    schema_of(*_SLICE, "analysis_id", *_EVENT_COUNTS, "load_batch"),
+    schema_of(*_SLICE, "analysis_id", *names(DASHBOARD_COUNTS), "load_batch"),
     partition_by="load_batch",
 )
 REFRESHED_DASHBOARD = TableSpec(
@@ -165,21 +166,15 @@ LIVE_DASHBOARD = TableSpec(
 LIVE_HOURLY_FUNNEL = TableSpec(
     "live_hourly_funnel",
     "Views, clicks and contacts per section and hour, without redeliveries",
-    schema_of(
-        "section", "hour_start", "n_events", "n_page_views", "n_clicks", "n_contacts", "ctr", "contact_rate",
-        "event_date",
-    ),
+    schema_of("section", "hour_start", "n_events", *names(FUNNEL_COUNTS), "ctr", "contact_rate", "event_date"),
     key=("event_date", "section", "hour_start"),
     partition_by="event_date",
 )
 LIVE_SESSIONS = TableSpec(
     "live_sessions",
     "One row per session with its span and the steps it reached",
-    schema_of(
-        "section", "session_id", "started_at", "ended_at", "n_events", "had_click", "had_contact",
-        "had_favorite", "had_search", "had_filter", "had_publish", "inserted_in",
-    ),
-    key=("section", "session_id"),
+    schema_of("section", "session_id", "started_at", "ended_at", "n_events", *names(SESSION_FLAGS), "inserted_in"),
+    key=("session_id", "section"),
     partition_by="inserted_in",
 )
 LIVE_USER_COHORTS = TableSpec(
@@ -192,7 +187,7 @@ LIVE_UNITS = TableSpec(
     "live_experiment_units",
     "Arm and outcomes so far of every user in every experiment",
     schema_of("experiment_id", "analysis_id", "experiment_group", "had_click", "had_contact"),
-    key=("experiment_id", "analysis_id"),
+    key=("analysis_id", "experiment_id"),
 )
 LIVE_ARMS = TableSpec(
     "live_experiment_arms",

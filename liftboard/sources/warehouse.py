@@ -9,6 +9,7 @@ must have one writer at a time.
 """
 
 import hashlib
+import logging
 import re
 import uuid
 from collections.abc import Mapping
@@ -22,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from liftboard.sources import files, scratch
 
+_LOG = logging.getLogger(__name__)
 _VERSION = re.compile(r"\d{8}_(?P<label>[A-Za-z0-9.-]+)_[0-9a-f]{8}")
 _MARKER = "_SUCCESS"
 
@@ -109,6 +111,7 @@ class StoredTable:
         self._versions.append(version)
         self._partitions.update(self._partitions_in(version))
         self._register()
+        _LOG.info("Stored %s in %s", self.name, self._path(version))
 
     def recreate(self) -> None:
         """Start an unpartitioned table again without rows."""

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from liftboard.functions.dates import EPOCH, add_seconds, event_date, hour_start, seconds_between, utc
 from liftboard.functions.ids import analysis_id
 from liftboard.functions.measures import DASHBOARD_COUNTS, FUNNEL_COUNTS, SESSION_FLAGS, largest, smallest, take
-from liftboard.operators.marts import DIMENSIONS, with_weekday
+from liftboard.operators.marts import with_weekday
 from liftboard.operators.sessions import in_sessions
+from liftboard.sources.schemas import DIMENSIONS
 from liftboard.vocabulary import CLICK, CONTACT, NO_ID
 
 SESSION_SPAN = (smallest("started_at", "event_timestamp"), largest("ended_at", "event_timestamp"))
