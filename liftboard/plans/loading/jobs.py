@@ -10,7 +10,7 @@ from liftboard.functions.ids import analysis_id
 from liftboard.functions.measures import EVENT_SPAN, take
 from liftboard.operators import assignment, collector, merging, sessions
 from liftboard.operators.bounds import distinct_values
-from liftboard.plans.loads import split_loads, unapplied_loads
+from liftboard.plans.loads import pending_loads
 from liftboard.sources import tables
 from liftboard.sources.inputs import Sources
 from liftboard.sources.schemas import EVENT_COLUMNS, local_table, schema_of
@@ -28,7 +28,7 @@ def _append_new(table: StoredTable, rows: DataFrame) -> None:
 def load_raw_events(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Recreate the event table and append the clickstream load by load; return the progress per load."""
     events, table = Sources(spark, source).events, Warehouse(spark, target).table(tables.RAW_EVENTS)
-    loads = split_loads(events)
+    loads = pending_loads(events)
     table.recreate()
     progress, stored_before = [], 0
     for load in loads:
@@ -78,7 +78,7 @@ def upsert_events(spark: SparkSession, source: str, target: str | None = None) -
     a load rewrites only a few partitions.
     """
     table = Warehouse(spark, target).table(tables.UNIQUE_EVENTS)
-    for load in unapplied_loads(Sources(spark, source).events, table):
+    for load in pending_loads(Sources(spark, source).events, table.labels):
         known, others = merging.split_affected(table.read(), load.rows, table.spec.key, table.spec.partition_by)
         table.replace(merging.merge_deliveries(known, load.rows, table.next_version).unionByName(others), load.label)
     return table.read().drop(table.spec.partition_by)

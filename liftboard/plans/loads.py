@@ -1,30 +1,40 @@
 """Walking through the clickstream one load at a time. A load is taken to be complete once it is visible."""
 
+from collections.abc import Collection
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from liftboard.operators.bounds import distinct_values
-from liftboard.sources.warehouse import StoredTable
+from liftboard.operators.bounds import distinct_values, reads_little
+from liftboard.sources.scratch import materialize
+
+# Beyond this many scans of the source, it is copied once instead, so the cost stops growing with the loads.
+SCANS_PER_COPY = 4
 
 
 class Load(NamedTuple):
     number: int
+    label: str
     rows: DataFrame
 
-    @property
-    def label(self) -> str:
-        return f"load{self.number}"
 
+def _scans_needed(events: DataFrame) -> float:
+    """How often the average input split would be read if each load were read by itself."""
+    placements = events.select("load_batch", F.spark_partition_id().alias("split")).distinct()
+    return placements.agg(F.count("*") / F.count_distinct("split")).first()[0]
 
-def split_loads(events: DataFrame) -> list[Load]:
-    """In ascending order. Events are stored as they arrive, so Parquet skips the other loads' row groups."""
-    batch = F.col("load_batch")
-    return [Load(number, events.where(batch == number)) for number in distinct_values(events, batch)]
 
+def pending_loads(events: DataFrame, applied: Collection[str] = ()) -> list[Load]:
+    """The loads in ascending order, without those whose label is among a table's ``applied`` labels.
 
-def unapplied_loads(events: DataFrame, table: StoredTable) -> list[Load]:
-    """The loads for which the table has no finished write. Data and label are committed together."""
-    applied = set(table.labels)
-    return [load for load in split_loads(events) if load.label not in applied]
+    Events that are stored as they arrive let Parquet skip the other loads. Where loads are mixed throughout
+    the files, they are first sorted into folders in one pass. Pass only the columns that are needed.
+    """
+    batch = F.col("load_batch")
+    labels = {number: f"load{number}" for number in distinct_values(events, batch)}
+    pending = {number: label for number, label in labels.items() if label not in applied}
+    events = events.where(batch.isin(*pending))
+    if len(pending) > SCANS_PER_COPY and not reads_little(events) and _scans_needed(events) > SCANS_PER_COPY:
+        events = materialize(events, partition_by="load_batch")
+    return [Load(number, label, events.where(batch == number)) for number, label in pending.items()]

@@ -8,20 +8,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftboard.operators import marts, merging, windows
-from liftboard.plans.loads import unapplied_loads
+from liftboard.plans.loads import pending_loads
 from liftboard.settings import LAYOUT_TEST
 from liftboard.sources import tables
 from liftboard.sources.inputs import Sources
+from liftboard.sources.schemas import ATTRIBUTES, DIMENSIONS
 from liftboard.sources.warehouse import Warehouse
 from liftboard.vocabulary import REALTY
 
+_VISIT = ("load_batch", "section", "event_timestamp", "user_id", "cookie_id")
+
 
 def refresh_dashboard_mart(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Keep the daily realty mart current, replacing only the days that a load's new or late rows touch."""
     warehouse = Warehouse(spark, target)
     per_user, mart = warehouse.table(tables.USER_SLICES), warehouse.table(tables.REFRESHED_DASHBOARD)
     realty = Sources(spark, source).events.where(F.col("section") == REALTY)
-    for load in unapplied_loads(realty, mart):
+    for load in pending_loads(realty.select(*_VISIT, "event_type", *DIMENSIONS), mart.labels):
         added = marts.user_slices(load.rows).withColumn("load_batch", F.lit(load.number))
         per_user.replace(added, load.label)
         known = per_user.read()
@@ -34,7 +37,7 @@ def refresh_retention_mart(spark: SparkSession, source: str, target: str | None
     """Keep the cohort mart current as late rows move users to earlier cohorts; return it after each load."""
     warehouse = Warehouse(spark, target)
     visits, mart = warehouse.table(tables.USER_DAYS), warehouse.table(tables.REFRESHED_RETENTION)
-    for load in unapplied_loads(Sources(spark, source).events, mart):
+    for load in pending_loads(Sources(spark, source).events.select(*_VISIT, "user_type"), mart.labels):
         number = F.lit(load.number)
         added = marts.user_days(load.rows.where(F.col("section") == REALTY))
         visits.replace(added.withColumn("load_batch", number), load.label)
@@ -48,7 +51,8 @@ def refresh_ab_mart(spark: SparkSession, source: str, target: str | None = None)
     """Keep the layout test's per-user mart current by merging each load's outcomes into it."""
     sources = Sources(spark, source)
     mart = Warehouse(spark, target).table(tables.REFRESHED_AB_TEST)
-    for load in unapplied_loads(windows.events_of_test(sources.events, LAYOUT_TEST), mart):
+    during = windows.events_of_test(sources.events, LAYOUT_TEST)
+    for load in pending_loads(during.select(*_VISIT, "event_type", *ATTRIBUTES), mart.labels):
         added = marts.ab_mart_from_raw(load.rows, sources.assignments, LAYOUT_TEST)
         mart.replace(merging.merge_ab_mart(mart.read(), added, load.number), load.label)
     return mart.read()

@@ -26,7 +26,7 @@ def new_folder(spark: SparkSession) -> str:
     return f"{_shared_folder(spark)}/liftboard/{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute the rows once and continue from a written copy.
 
     This cuts the lineage and survives lost executors. Unlike ``checkpoint()``, Parquet also tells the
@@ -34,5 +34,5 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = new_folder(spark)
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(folder)

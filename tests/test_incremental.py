@@ -6,15 +6,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from liftboard.catalog import JOBS
+from liftboard.plans.loads import pending_loads
 from liftboard.plans.models import refresh
+from liftboard.sources.inputs import Sources
 from tests.awkward import awkward_tables
 from tests.support import (
+    AS_IF_LARGE,
     Stopped,
     add_file,
     assert_matches_sql,
     assignment,
     data_files,
     event,
+    settings,
     stop_before_write,
     write_sources,
 )
@@ -93,3 +97,14 @@ def test_another_log_of_the_same_month_and_size_is_merged_too(spark, tmp_path):
         source = write_sources(tmp_path / arm, experiment_assignments=[assignment(arm, cookie="a", when=when)])
         merged = JOBS["upsert_first_assignments"](spark, source, str(tmp_path / "target"))
     assert merged.select("experiment_group", "conflicting").collect() == [("treatment", True)]
+
+
+@pytest.mark.parametrize("mixed", [False, True], ids=["a file per load", "loads mixed in one file"])
+def test_loads_are_copied_apart_only_when_they_are_mixed(spark, tmp_path, mixed):
+    events = [event(load_batch=number) for number in range(7) for _ in range(number + 1)]
+    for rows in [events] if mixed else [[row for row in events if row["load_batch"] == n] for n in range(7)]:
+        add_file(tmp_path, "raw_events", rows)
+    with settings(spark, {**AS_IF_LARGE, "spark.sql.files.minPartitionNum": "8"}):
+        loads = pending_loads(Sources(spark, str(tmp_path)).events, applied=["load2"])
+    assert [(load.number, load.rows.count()) for load in loads] == [(n, n + 1) for n in (0, 1, 3, 4, 5, 6)]
+    assert all((str(tmp_path) not in path) == mixed for path in loads[0].rows.inputFiles())

@@ -140,6 +140,16 @@ def test_spark_can_split_the_join_of_an_id_that_is_shared_by_many_browsers(spark
         assert plan_of(result).count("SortMergeJoin(skew=true)") == 2
 
 
+@pytest.mark.parametrize("name", ["identity_graph", "post_exposure_effect", "stream_user_cohorts"])
+def test_results_outlive_everything_that_executors_hold(spark, awkward_source, name):
+    result = JOBS[name](spark, awkward_source)
+    executor = spark._jvm.org.apache.spark.SparkEnv.get()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    for cached in spark._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+    assert_matches_sql(result, name, awkward_source)
+
+
 def test_a_large_registry_is_not_broadcast(spark):
     def hinted(rows):
         return "broadcast" in bounds.broadcast_if_small(rows)._jdf.queryExecution().analyzed().toString()
