@@ -32,6 +32,7 @@ def _propose_representatives(edges: DataFrame, tasks: int, seed: int) -> DataFra
         batches = list(batches)
         if not batches:
             return
+        # Number the task's nodes in order of rank.
         table = pa.Table.from_batches(batches)
         ends = pc.dictionary_encode(pa.concat_arrays(table["a"].chunks + table["b"].chunks))
         codes, nodes = ends.indices.to_numpy(), ends.dictionary
@@ -41,6 +42,7 @@ def _propose_representatives(edges: DataFrame, tasks: int, seed: int) -> DataFra
         nodes, ranks = nodes.take(by_rank), ranks[by_rank]
         a, b = np.split(np.argsort(by_rank)[codes], 2)
 
+        # Hang each root under its lowest neighbour and flatten the trees, until no edge joins two of them.
         root = np.arange(len(nodes))
         while len(a):
             np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
