@@ -37,6 +37,11 @@ def weekday_name(day: Column | str) -> Column:
     return F.date_format(day, "EEEE")
 
 
+def week_number(day: Column) -> Column:
+    """Weeks from Monday to Sunday, counted from the one that holds Thursday, 1 January 1970."""
+    return F.floor((F.unix_date(day) + 3) / 7)
+
+
 def period_start(day: Column, grain: str) -> Column:
     """The day itself, the Monday of its week or the first day of its month."""
     if grain not in GRAINS:

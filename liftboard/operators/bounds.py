@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_REGISTRY_BYTES = 16 * 2**20
+MAX_REGISTRY_ROWS = 500_000
 MAX_COLLECTED_VALUES = 100_000
 
 
@@ -18,9 +19,17 @@ def reads_little(rows: DataFrame) -> bool:
     return _input_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def broadcast_if_small(registry: DataFrame) -> DataFrame:
-    """Ask for a broadcast if the files behind a registry are small; else Spark plans a shuffled join."""
-    return F.broadcast(registry) if _input_bytes(registry) <= MAX_REGISTRY_BYTES else registry
+def broadcast_if_small(registry: DataFrame, copies: int = 1) -> DataFrame:
+    """Ask for a broadcast if a registry is small, and for a shuffled join if it is not.
+
+    ``copies`` is the most rows that the query makes of one stored row, which Spark's estimates ignore. Rows are
+    counted only where the size of the files does not settle the matter.
+    """
+    stored = _input_bytes(registry)
+    surely_small = stored * copies <= MAX_REGISTRY_BYTES
+    if surely_small or (stored <= MAX_REGISTRY_BYTES and registry.count() <= MAX_REGISTRY_ROWS):
+        return F.broadcast(registry)
+    return registry.hint("merge")
 
 
 def distinct_values(rows: DataFrame, value: Column | str, limit: int = MAX_COLLECTED_VALUES) -> list:

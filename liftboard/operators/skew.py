@@ -12,6 +12,8 @@ from liftboard.operators.bounds import reads_little
 HOT_KEY_ROWS = "spark.liftboard.hotKeyRows"
 MAX_HOT_KEYS = 500
 SALTS_PER_PARTITION = 8
+# How often a key of just the hot size is expected in the probe; that sizes it to within about 7%.
+PROBED_ROWS_PER_HOT_KEY = 200
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -25,16 +27,20 @@ def _incomplete(key: Sequence[Column | str]) -> Column:
 def hot_keys(rows: DataFrame, *keys: Sequence[Column | str]) -> list[int]:
     """Hashes of the values with too many rows for one task, for one or more join keys.
 
-    Each key lists its columns in the order of the join. This runs a job over them, unless the input is too
-    small to matter. A value that misses the list holds under 1 / ``MAX_HOT_KEYS`` of the rows per key and is
-    simply joined without salt.
+    Each key lists its columns in the order of the join. Unless the input is too small to matter, this runs a
+    job that estimates their sizes from a random probe, where exact counts would shuffle every id once more.
+
+    The list only decides in which task a row is joined, never whether: a value that misses it is about the hot
+    size at most, or holds under 1 / ``MAX_HOT_KEYS`` of the rows per key, and is joined in full without salt.
     """
     if reads_little(rows):
         return []
     min_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, "100000"))
+    min_probed = min(min_rows, PROBED_ROWS_PER_HOT_KEY)
     hashes = F.array(*(F.when(~_incomplete(key), F.xxhash64(*key)) for key in keys))
-    counts = rows.select(F.explode(hashes).alias("key_hash")).dropna().groupBy("key_hash").count()
-    hottest = counts.where(F.col("count") >= min_rows).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
+    probe = rows.sample(min_probed / min_rows, seed=0)
+    counts = probe.select(F.explode(hashes).alias("key_hash")).dropna().groupBy("key_hash").count()
+    hottest = counts.where(F.col("count") >= min_probed).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
     return [row.key_hash for row in hottest.collect()]
 
 

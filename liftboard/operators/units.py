@@ -17,7 +17,7 @@ from liftboard.operators.skew import hot_keys, salted_join
 from liftboard.operators.staging import BROWSER
 from liftboard.operators.windows import events_during
 from liftboard.sources.schemas import ATTRIBUTES
-from liftboard.vocabulary import ARMS, CONTROL, TREATMENT
+from liftboard.vocabulary import ARMS, CONTROL, NO_ID, TREATMENT
 
 UNIT_KEY = ("analysis_id", "experiment_id")
 BROWSER_KEY = (*BROWSER, "experiment_id")
@@ -43,6 +43,22 @@ def hot_ids(events: DataFrame) -> list[int]:
     return hot_keys(events, *([real_id(name), "experiment_id"] for name in BROWSER))
 
 
+def _look_up(
+    rows: DataFrame, assignments: DataFrame, id_column: str, by: Sequence[str], hot: Sequence[int]
+) -> DataFrame:
+    return salted_join(rows, _arms_by(assignments, id_column), [id_column, "experiment_id"], [*BROWSER, *by], hot)
+
+
+def _candidates(
+    events: DataFrame, assignments: DataFrame, measures: Sequence[Measure], by: Sequence[str], hot: Sequence[int] = ()
+) -> DataFrame:
+    """Measures per browser with the arm of its cookie. Only the signed-in can do without one."""
+    known = events.withColumns({name: real_id(name) for name in BROWSER})
+    browsers = known.groupBy(*BROWSER_KEY, *by).agg(*take(measures))
+    matched = _look_up(browsers, assignments, "cookie_id", by, hot)
+    return matched.where("treated_by_cookie_id IS NOT NULL OR user_id IS NOT NULL")
+
+
 def enrolled_browsers(
     events: DataFrame,
     assignments: DataFrame,
@@ -55,15 +71,8 @@ def enrolled_browsers(
     Summing before the joins turns a crawler's events into one row per value of ``by``; where those can
     still be many, pass :func:`hot_ids`. An id that many browsers share is split by Spark's adaptive joins.
     """
-
-    def look_up(rows: DataFrame, id_column: str) -> DataFrame:
-        return salted_join(rows, _arms_by(assignments, id_column), [id_column, "experiment_id"], [*BROWSER, *by], hot)
-
-    known = events.withColumns({name: real_id(name) for name in BROWSER})
-    browsers = known.groupBy(*BROWSER_KEY, *by).agg(*take(measures))
-    # Most browsers are signed out. Their cookie settles it, and the unmatched are spared the second join.
-    candidates = look_up(browsers, "cookie_id").where("treated_by_cookie_id IS NOT NULL OR user_id IS NOT NULL")
-    matched = look_up(candidates, "user_id").select(
+    candidates = _candidates(events, assignments, measures, by, hot)
+    matched = _look_up(candidates, assignments, "user_id", by, hot).select(
         "experiment_id",
         *(or_no_id(F.col(name)).alias(name) for name in BROWSER),
         *by,
@@ -91,9 +100,37 @@ def measure_units(
 
     ``events`` come from :func:`events_during`. They are grouped by the attributes first, because Spark would
     have to sort them all to take the minimum of a text.
+
+    An account's assignments have the key of its unit, so they are aggregated together with its browsers
+    instead of being joined to them. Each task thus reduces an account to one row, however many cookies it has.
     """
-    browsers = enrolled_browsers(events, assignments, measures, attributes)
-    return browsers.groupBy(*UNIT_KEY).agg(unit_arm(), *merge([*map(smallest, attributes), *measures]))
+    outcomes = [*map(smallest, attributes), *measures]
+    browsers = _candidates(events, assignments, measures, attributes).selectExpr(
+        "coalesce(user_id, cookie_id) AS analysis_id",
+        "experiment_id",
+        "user_id IS NOT NULL AS signed_in",
+        "treated_by_cookie_id",
+        *names(outcomes),
+    )
+    accounts = assignments.where(F.col("experiment_group").isin(*ARMS) & (F.col("user_id") != NO_ID)).selectExpr(
+        "user_id AS analysis_id", "experiment_id", f"experiment_group = '{TREATMENT}' AS treated_by_user_id"
+    )
+
+    def choose(name: str, by_account: str, by_cookies: str) -> Column:
+        return F.expr(f"IF(bool_or(signed_in) AND count(treated_by_user_id) > 0, {by_account}, {by_cookies}) AS {name}")
+
+    # An assigned account overrules the cookies of its signed-in browsers, and all of them count.
+    # Otherwise a unit has only the browsers whose cookie is assigned.
+    overruled = "coalesce(treated_by_user_id, IF(signed_in, NULL, treated_by_cookie_id))"
+    totals = {outcome.name: f"{outcome.merged_by}({outcome.name})" for outcome in outcomes}
+    resolved = browsers.unionByName(accounts, allowMissingColumns=True).groupBy(*UNIT_KEY).agg(
+        choose("treated", f"bool_and({overruled})", "bool_and(treated_by_cookie_id)"),
+        *(
+            choose(name, total, f"{total} FILTER (WHERE treated_by_cookie_id IS NOT NULL)")
+            for name, total in totals.items()
+        ),
+    )
+    return resolved.where("treated IS NOT NULL").select(*UNIT_KEY, arm_name(F.col("treated")), *totals)
 
 
 def experiment_units(

@@ -9,11 +9,13 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from liftboard.functions.dates import SECONDS_PER_DAY, add_seconds, event_date, period_start, utc
+from liftboard.functions.dates import SECONDS_PER_DAY, add_seconds, event_date, utc, week_number
 from liftboard.operators.bounds import broadcast_if_small
 from liftboard.settings import DESIGN, Design, Experiment
 
 _WINDOW = ("experiment_id", "section", "starts_at", "ends_at")
+# Week numbers repeat after about ten years, so even a test without a real end date has no more than these.
+WEEKS_PER_CYCLE = 512
 
 
 def date_of(events: DataFrame) -> Column:
@@ -47,17 +49,19 @@ def section_events(events: DataFrame, experiments: DataFrame) -> DataFrame:
 
 
 def _in_weeks(events: DataFrame, experiments: DataFrame, first: Column, last: Column) -> DataFrame:
-    """Like :func:`section_events`, but only for the calendar weeks from ``first`` to ``last`` of each experiment.
+    """Like :func:`section_events`, but only for the week numbers from ``first`` to ``last`` of each experiment.
 
     With the week in the key, an event meets only the experiments of its time, however many the registry holds,
-    and Spark can prune partitions by the join.
+    and Spark can prune partitions by the join. The caller still has to compare the instants.
     """
-    first_monday, last_monday = (period_start(moment.cast("date"), "week") for moment in (first, last))
-    mondays = F.sequence(first_monday, last_monday, F.expr("INTERVAL 7 DAYS"))
+    first_week, last_week = (week_number(moment.cast("date")) for moment in (first, last))
+    spanned = F.sequence(first_week, F.least(last_week, first_week + WEEKS_PER_CYCLE - 1))
+    in_cycle = F.pmod("week", F.lit(WEEKS_PER_CYCLE))
     # Besides dropping impossible windows, this filter is what makes Spark consider pruning.
-    weeks = experiments.where(first <= last).select(*_WINDOW, F.explode(mondays).alias("monday"))
-    dated = events.withColumn("monday", period_start(date_of(events), "week"))
-    return dated.join(broadcast_if_small(weeks), ["section", "monday"]).drop("monday")
+    weeks = experiments.where(first <= last).select(*_WINDOW, F.explode(spanned).alias("week"))
+    lookup = broadcast_if_small(weeks.withColumn("week", in_cycle), copies=WEEKS_PER_CYCLE)
+    dated = events.withColumn("week", week_number(date_of(events))).withColumn("week", in_cycle)
+    return dated.join(lookup, ["section", "week"]).drop("week")
 
 
 def events_during(events: DataFrame, experiments: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 import inspect
 import re
+from datetime import timedelta
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -18,8 +20,10 @@ from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     assignment,
+    at,
     event,
     experiment,
+    frame,
     run_sql,
     settings,
     write_sources,
@@ -123,21 +127,61 @@ def test_the_sessions_of_a_crawler_are_spread(spark, tmp_path):
         assert largest_task_share(sessions) < 0.3
 
 
-def test_spark_can_split_the_join_of_an_id_that_is_shared_by_many_browsers(spark, tmp_path):
+@pytest.fixture
+def shared_ids(spark, tmp_path):
+    """One cookie with thousands of accounts, and one account with thousands of cookies."""
     events = [event(user=f"u{n}", cookie="kiosk") for n in range(5000)]
     events += [event(user="bot", cookie=f"c{n}") for n in range(5000)]
     log = [assignment("control", cookie="kiosk"), assignment("treatment", user="bot")]
     source = write_sources(tmp_path, raw_events=events, experiment_assignments=log, experiments=[experiment()])
-    sources = Sources(spark, source)
     tiny_partitions = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
     }
     with settings(spark, {**AS_IF_LARGE, **tiny_partitions}):
-        result = units.experiment_units(sources.events, sources.assignments, sources.experiments)
-        assert len(result.collect()) == 5001
-        assert plan_of(result).count("SortMergeJoin(skew=true)") == 2
+        yield Sources(spark, source)
+
+
+def shuffled_joins(result):
+    """The joins of the plan as it was run."""
+    return re.findall(r"SortMergeJoin\S*", plan_of(result).partition("== Initial Plan ==")[0])
+
+
+def test_spark_can_split_the_join_of_an_id_that_is_shared_by_many_browsers(shared_ids):
+    during = windows.events_during(shared_ids.events, shared_ids.experiments)
+    browsers = units.enrolled_browsers(during, shared_ids.assignments, [CLICKED])
+    assert len(browsers.collect()) == 10_000
+    assert shuffled_joins(browsers) == ["SortMergeJoin(skew=true)"] * 2
+
+
+def test_units_need_no_join_on_the_account_and_the_one_on_the_cookie_is_split(shared_ids):
+    result = units.experiment_units(shared_ids.events, shared_ids.assignments, shared_ids.experiments)
+    found = {row.analysis_id: (row.experiment_group, row.n_page_views) for row in result.collect()}
+    assert found == {"bot": ("treatment", 5000), **{f"u{n}": ("control", 1) for n in range(5000)}}
+    assert shuffled_joins(result) == ["SortMergeJoin(skew=true)"]
+
+
+def test_a_probe_finds_the_hot_keys_and_the_join_keeps_every_row(spark):
+    rows = spark.range(900_000).selectExpr("IF(id % 3 = 0, -1, IF(id % 6 = 1, -2, id)) AS key", "id")
+    with settings(spark, {**AS_IF_LARGE, skew.HOT_KEY_ROWS: "100000"}):
+        hot = skew.hot_keys(rows, ["key"])
+        assert set(hot) == {row[0] for row in spark.range(-2, 0).select(F.xxhash64("id")).collect()}
+        joined = skew.salted_join(rows, spark.range(-2, 3).toDF("key"), ["key"], ["id"], hot, "inner")
+        assert dict(joined.groupBy("key").count().collect()) == {-1: 300_000, -2: 150_000, 2: 1}
+
+
+def test_an_endless_experiment_keeps_all_its_events_and_a_small_registry(spark):
+    cycle = timedelta(weeks=windows.WEEKS_PER_CYCLE)
+    moments = [at("1969-12-28"), *(at("2026-04-01") + laps * cycle for laps in (-1, 0, 1, 7))]
+    events = frame(spark, "raw_events", map(event, moments))
+    endless = experiment("endless", starts="1960-01-01", ends="9999-12-31")
+    registry = frame(spark, "experiments", [endless, experiment()])
+    with mock.patch.object(windows, "broadcast_if_small", wraps=bounds.broadcast_if_small) as broadcast:
+        during = windows.events_during(events, registry)
+    found = sorted((row.experiment_id, row.event_timestamp) for row in during.collect())
+    assert found == [*(("endless", moment) for moment in moments), ("x1", at("2026-04-01"))]
+    assert broadcast.call_args.args[0].count() == windows.WEEKS_PER_CYCLE + 5
 
 
 @pytest.mark.parametrize("name", ["identity_graph", "post_exposure_effect", "stream_user_cohorts"])
@@ -151,10 +195,12 @@ def test_results_outlive_everything_that_executors_hold(spark, awkward_source, n
 
 
 def test_a_large_registry_is_not_broadcast(spark):
-    def hinted(rows):
-        return "broadcast" in bounds.broadcast_if_small(rows)._jdf.queryExecution().analyzed().toString()
+    def hinted(rows, copies=1):
+        return "broadcast" in bounds.broadcast_if_small(rows, copies)._jdf.queryExecution().analyzed().toString()
 
     assert hinted(spark.range(10)) and not hinted(spark.range(10**9))
+    few, many = (spark.range(10**4).selectExpr(f"explode(sequence(1, {length}))") for length in (5, 500))
+    assert hinted(few, copies=500) and not hinted(many, copies=500)
 
 
 def test_collecting_too_many_values_fails_instead_of_losing_some(spark):
