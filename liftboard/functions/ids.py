@@ -35,6 +35,11 @@ def tracked_user() -> Column:
     return F.when(is_trackable(), known_analysis_id())
 
 
+def experiment_hash() -> Column:
+    """A number that can name an experiment's partition, whatever text its id is. Collisions do no harm."""
+    return F.hash("experiment_id")
+
+
 def key_text(*parts: Column) -> Column:
     """Join text parts so that different keys never give the same text, whatever they contain."""
     return F.concat_ws(":", *(piece for part in parts for piece in (F.length(part), part)))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftboard.functions.dates import period_start
-from liftboard.functions.ids import analysis_id
+from liftboard.functions.ids import analysis_id, experiment_hash
 from liftboard.functions.measures import EVENT_SPAN, take
 from liftboard.operators import assignment, collector, merging, sessions
 from liftboard.operators.bounds import distinct_values
@@ -87,14 +87,18 @@ def upsert_events(spark: SparkSession, source: str, target: str | None = None) -
 def upsert_first_assignments(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Keep one permanent arm per experiment and user by merging the log; the earliest assignment wins.
 
-    The log is merged a month at a time. A month that has changed since it was merged is merged again.
+    The log is merged a month at a time, rewriting only that month's experiments. A month that has changed
+    since it was merged is merged again.
     """
     table = Warehouse(spark, target).table(tables.FIRST_ASSIGNMENTS)
+    partition = table.spec.partition_by
     month = period_start(F.col("assigned_at").cast("date"), "month")
     log = Sources(spark, source).assignments.withColumn("month", month)
     months = log.groupBy("month").agg(F.expr("concat_ws('.', month, count(*), sum(hash(*))) AS label"))
     for first_day, label in distinct_values(months, F.struct("month", "label")):
         if label not in table.labels:
-            load = log.where(F.col("month") == first_day)
-            table.replace(merging.merge_first_assignments(table.read(), load), label)
-    return table.read()
+            load = log.where(F.col("month") == first_day).withColumn(partition, experiment_hash())
+            touched = merging.sharing_values(table.read(), load, partition)
+            merged = merging.merge_first_assignments(touched, load)
+            table.replace(merged.withColumn(partition, experiment_hash()), label)
+    return table.read().drop(partition)

@@ -52,8 +52,9 @@ class Sources:
             raise SchemaMismatch(f"{name}: {'; '.join(problems)}")
 
     def fingerprint(self, *names: str) -> str:
-        """Text that changes whenever a file of these tables is added, removed or rewritten."""
-        listing = [(self.path(name), files.entries(self.spark, self.path(name))) for name in names]
+        """Text that changes whenever these tables gain or lose a file, or one outside partitions is rewritten."""
+        # Object stores keep no times for folders, so the files inside partitions have to be named as well.
+        listing = [(files.entries(self.spark, self.path(name)), sorted(self.read(name).inputFiles())) for name in names]
         return hashlib.sha256(repr(listing).encode()).hexdigest()[:16]
 
     @property

@@ -62,6 +62,7 @@ _COLUMNS: dict[str, tuple[T.DataType, str]] = {
     # Experiments
     "assignment_id": (_TEXT, "The entry of the assignment log"),
     "experiment_id": (_TEXT, "The experiment"),
+    "experiment_hash": (_INT, "Hash of experiment_id, by which a merge leaves other experiments alone"),
     "experiment_name": (_TEXT, "What the team calls the experiment"),
     "experiment_group": (_TEXT, "The arm: control or treatment; none if not assigned"),
     "assigned_at": (_TIME, "First exposure to the experiment, UTC"),

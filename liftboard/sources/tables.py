@@ -67,9 +67,11 @@ FIRST_ASSIGNMENTS = TableSpec(
     "first_assignments",
     "The earliest assignment of every user in every experiment",
     schema_of(
-        "experiment_id", "analysis_id", "assignment_id", "experiment_group", "assigned_at", "conflicting"
+        "experiment_id", "analysis_id", "assignment_id", "experiment_group", "assigned_at", "conflicting",
+        "experiment_hash",
     ),
     key=("analysis_id", "experiment_id"),
+    partition_by="experiment_hash",
 )
 
 # Staging layer
@@ -132,6 +134,8 @@ USER_SLICES = TableSpec(
     "realty_user_slices",
     "Event counts per load, dashboard slice and user, from which users are recounted",
     schema_of(*_SLICE, "analysis_id", *names(DASHBOARD_COUNTS), "load_batch"),
+    # Lets Parquet skip the days that a later load does not touch.
+    sort_files_by=("load_batch", "event_date"),
     partition_by="load_batch",
 )
 REFRESHED_DASHBOARD = TableSpec(
@@ -186,8 +190,9 @@ LIVE_USER_COHORTS = TableSpec(
 LIVE_UNITS = TableSpec(
     "live_experiment_units",
     "Arm and outcomes so far of every user in every experiment",
-    schema_of("experiment_id", "analysis_id", "experiment_group", "had_click", "had_contact"),
+    schema_of("experiment_id", "analysis_id", "experiment_group", "had_click", "had_contact", "experiment_hash"),
     key=("analysis_id", "experiment_id"),
+    partition_by="experiment_hash",
 )
 LIVE_ARMS = TableSpec(
     "live_experiment_arms",

@@ -108,9 +108,14 @@ class StoredTable:
         writer = self._laid_out(rows).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(self._path(version), partitionBy=self.spec.partition_by)
 
+        registered = self.exists
         self._versions.append(version)
         self._partitions.update(self._partitions_in(version))
-        self._register()
+        if registered and not self.spec.partition_by:
+            # One step in the catalog: a reader finds the old rows or the new, and never no table.
+            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {_quoted(self._path(version))}")
+        else:
+            self._register()
         _LOG.info("Stored %s in %s", self.name, self._path(version))
 
     def recreate(self) -> None:

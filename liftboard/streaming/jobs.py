@@ -6,8 +6,10 @@ Results do not depend on how events are divided into files or ordered, and no ev
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from liftboard.functions.ids import experiment_hash
 from liftboard.functions.measures import SESSION_FLAGS, any_of, largest, merge, smallest
 from liftboard.operators import cohorts, merging, readout, staging, units, windows
+from liftboard.operators.bounds import distinct_values
 from liftboard.sources import tables
 from liftboard.sources.inputs import Sources
 from liftboard.sources.warehouse import TableSpec, Warehouse
@@ -82,17 +84,27 @@ def stream_session_summaries(spark: SparkSession, source: str, target: str | Non
 
 
 def stream_experiment_monitor(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Watch every experiment's arm sizes, click rate and guardrail as the events come in."""
+    """Watch every experiment's arm sizes, click rate and guardrail as the events come in.
+
+    A micro-batch reads and rewrites the units of the experiments that it has events for, so finished ones
+    cost nothing.
+    """
     sources, warehouse = Sources(spark, source), Warehouse(spark, target)
     known_units, arms = warehouse.table(tables.LIVE_UNITS), warehouse.table(tables.LIVE_ARMS)
+    partition = known_units.spec.partition_by
     outcomes = [any_of("had_click", CLICK), any_of("had_contact", CONTACT)]
 
     def apply(events: DataFrame, label: str) -> None:
-        seen = units.measure_units(windows.events_during(events, sources.experiments), sources.assignments, outcomes)
+        during = windows.events_during(events, sources.experiments)
+        running = distinct_values(during, experiment_hash())
+        touched = F.col(partition).isin(running)
+        seen = units.measure_units(during, sources.assignments, outcomes).withColumn(partition, experiment_hash())
         # "control" sorts first, so a later event in that arm moves the unit there.
-        both = known_units.read().unionByName(seen).groupBy(*known_units.spec.key)
+        both = known_units.read().where(touched).unionByName(seen).groupBy(*known_units.spec.key, partition)
         known_units.replace(both.agg(*merge([smallest("experiment_group"), *outcomes])), label)
-        arms.replace(readout.arm_totals(known_units.read(), ["experiment_id"]), label)
+
+        totals = readout.arm_totals(known_units.read().where(touched), ["experiment_id"])
+        arms.replace(arms.read().where(~experiment_hash().isin(running)).unionByName(totals), label)
 
     needed = ("section", "event_timestamp", "event_type", "user_id", "cookie_id")
     return keep_current(arms, _events(spark, source).select(*needed), apply)

@@ -2,6 +2,7 @@
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,6 +10,7 @@ from liftboard.catalog import JOBS
 from liftboard.plans.loads import pending_loads
 from liftboard.plans.models import refresh
 from liftboard.sources.inputs import Sources
+from liftboard.sources.tables import FIRST_ASSIGNMENTS, USER_SLICES
 from tests.awkward import awkward_tables
 from tests.support import (
     AS_IF_LARGE,
@@ -108,3 +110,17 @@ def test_loads_are_copied_apart_only_when_they_are_mixed(spark, tmp_path, mixed)
         loads = pending_loads(Sources(spark, str(tmp_path)).events, applied=["load2"])
     assert [(load.number, load.rows.count()) for load in loads] == [(n, n + 1) for n in (0, 1, 3, 4, 5, 6)]
     assert all((str(tmp_path) not in path) == mixed for path in loads[0].rows.inputFiles())
+
+
+def test_remembered_slices_are_stored_by_day(spark, awkward_source, tmp_path):
+    refresh.refresh_dashboard_mart(spark, awkward_source, str(tmp_path))
+    files = [pq.read_table(path)["event_date"].to_pylist() for path in data_files(tmp_path / USER_SLICES.name)]
+    assert files and all(days == sorted(days) for days in files)
+
+
+def test_a_month_of_the_log_rewrites_only_its_own_experiments(spark, tmp_path):
+    log = [assignment("control", cookie="a", experiment=day, when=day) for day in ("2026-03-02", "2026-04-06")]
+    source = write_sources(tmp_path / "source", experiment_assignments=log)
+    assert JOBS["upsert_first_assignments"](spark, source, str(tmp_path)).count() == 2
+    rewritten = spark.read.parquet(str(max((tmp_path / FIRST_ASSIGNMENTS.name).iterdir())))
+    assert rewritten.select("experiment_id").collect() == [("2026-04-06",)]

@@ -10,10 +10,21 @@ from pyspark.errors import StreamingQueryException
 
 from liftboard.catalog import JOBS
 from liftboard.sources.inputs import BYTES_PER_TRIGGER
+from liftboard.sources.tables import LIVE_UNITS
 from liftboard.streaming import jobs
 from liftboard.streaming.runner import TRIGGER_INTERVAL
 from tests.awkward import awkward_tables
-from tests.support import add_file, assert_matches_sql, data_files, event, settings, stop_before_write, write_sources
+from tests.support import (
+    add_file,
+    assert_matches_sql,
+    assignment,
+    data_files,
+    event,
+    experiment,
+    settings,
+    stop_before_write,
+    write_sources,
+)
 
 STREAMS = [name for name in JOBS if name.startswith("stream_")]
 ONE_FILE_PER_BATCH = {BYTES_PER_TRIGGER: "1"}
@@ -80,6 +91,21 @@ def test_the_monitor_survives_a_stop_between_its_two_tables(spark, awkward_sourc
     assert_matches_sql(result, "stream_experiment_monitor", awkward_source)
 
 
+def test_the_monitor_keeps_but_does_not_rewrite_a_finished_experiment(spark, tmp_path):
+    source = write_sources(
+        tmp_path / "source",
+        raw_events=[event("2026-03-05", cookie="a"), event(cookie="a")],
+        experiments=[experiment("finished", starts="2026-03-02", ends="2026-03-09"), experiment("running")],
+        experiment_assignments=[assignment("control", cookie="a", experiment=name) for name in ("finished", "running")],
+    )
+    target = tmp_path / "target"
+    jobs.stream_experiment_monitor(spark, source, str(target))
+    add_file(source, "raw_events", [event(kind="listing_click", cookie="a")])
+    assert_matches_sql(jobs.stream_experiment_monitor(spark, source, str(target)), "stream_experiment_monitor", source)
+    rewritten = spark.read.parquet(str(max((target / LIVE_UNITS.name).iterdir())))
+    assert rewritten.select("experiment_id", "had_click").collect() == [("running", True)]
+
+
 def test_a_stream_leaves_the_session_settings_as_they_were(spark, tmp_path):
     before = spark.conf.getAll
     jobs.stream_user_cohorts(spark, write_sources(tmp_path, raw_events=[event(cookie="a")]))

@@ -60,6 +60,17 @@ def test_a_table_is_typed_commented_and_filled_by_name(spark, root):
     ]
 
 
+def test_a_table_stays_in_the_catalog_while_its_rows_are_replaced(spark, root):
+    table = Warehouse(spark, root).table(WHOLE)
+    table.replace(rows(spark, (1, 10)))
+    assert content(table.read()) == [(1, 10)]
+    with mock.patch.object(Warehouse, "register") as drop_and_recreate:
+        table.replace(rows(spark, (2, 20)))
+    drop_and_recreate.assert_not_called()
+    table.append(rows(spark, (3, 30)))
+    assert content(spark.table(table.name)) == content(Warehouse(spark, root).read(WHOLE)) == [(2, 20), (3, 30)]
+
+
 def test_missing_columns_and_missing_tables_are_errors(spark, root):
     warehouse = Warehouse(spark, root)
     with pytest.raises(AnalysisException):
