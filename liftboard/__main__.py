@@ -1,15 +1,70 @@
-"""Command line: ``python -m liftboard JOB --source FOLDER [--target FOLDER] [--output FOLDER]``."""
+"""Command line: ``python -m liftboard JOB --source FOLDER [OPTIONS]``.
+
+A job's options are its keyword parameters. A group of settings, such as a design, gives one option per field.
+"""
 
 import argparse
+import dataclasses
 import inspect
 import logging
-from collections.abc import Sequence
-from datetime import date
+from collections.abc import Callable, Sequence
+from datetime import UTC, date, datetime
 
 from pyspark.sql import SparkSession
 
 from liftboard.catalog import JOBS
 
+_MEANINGS = {
+    "target": "warehouse folder; give the same one again to resume",
+    "as_of": "first day to predict",
+    "section": "section of the site",
+    "starts_at": "first instant of the test, UTC unless it has an offset",
+    "ends_at": "last instant of the test, UTC unless it has an offset",
+    "mde_relative": "smallest relative lift worth shipping",
+    "alpha": "significance level; intervals cover 1 - alpha",
+    "power": "wanted chance of finding the smallest useful lift",
+    "arm_share": "share of the traffic that each arm is planned to get",
+    "min_weeks": "shortest test to plan",
+    "baseline_days": "days of history to measure before a test",
+    "cost": "cost of the change",
+    "value_per_contact": "revenue from one contact with a seller",
+    "max_payback_days": "longest acceptable payback",
+    "first_day": "first day of load 1",
+    "days_per_load": "days that one load closes",
+}
+
+
+def instant(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
+
+
+def spark_setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
+_READERS = {datetime: instant, date: date.fromisoformat, float: float, int: int}
+
+
+def _settings_of(job: Callable) -> list[inspect.Parameter]:
+    return [setting for setting in inspect.signature(job).parameters.values() if setting.default is not setting.empty]
+
+
+def _add_option(command: argparse.ArgumentParser, name: str, kind: type, default: object) -> None:
+    if dataclasses.is_dataclass(kind):
+        for field in dataclasses.fields(kind):
+            _add_option(command, field.name, field.type, getattr(default, field.name))
+        return
+    meaning = _MEANINGS[name] if default is None else f"{_MEANINGS[name]} (default: {default})"
+    command.add_argument(f"--{name.replace('_', '-')}", type=_READERS.get(kind, str), default=default, help=meaning)
+
+
+def _chosen(options: argparse.Namespace, name: str, kind: type) -> object:
+    if dataclasses.is_dataclass(kind):
+        return kind(**{field.name: getattr(options, field.name) for field in dataclasses.fields(kind)})
+    return getattr(options, name)
+
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="liftboard", description="Run one product-analytics job on Spark.")
@@ -17,26 +72,33 @@ def _parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
-        command = commands.add_parser(name, help=summary, description=description, argument_default=argparse.SUPPRESS)
+        command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("--source", required=True, help="folder of the input tables")
         command.add_argument("--output", help="new folder for the result as Parquet, instead of showing it")
-        parameters = inspect.signature(job).parameters
-        if "target" in parameters:
-            command.add_argument("--target", help="warehouse folder; give the same one again to resume")
-        if "as_of" in parameters:
-            command.add_argument("--as-of", type=date.fromisoformat, help="first day to predict, YYYY-MM-DD")
+        command.add_argument(
+            "--conf", action="append", default=[], type=spark_setting, metavar="KEY=VALUE", help="a Spark setting"
+        )
+        for setting in _settings_of(job):
+            _add_option(command, setting.name, setting.annotation, setting.default)
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(_parser().parse_args(arguments))
-    name, output = options.pop("job"), options.pop("output", None)
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    job = JOBS[options.job]
+    try:
+        settings = {setting.name: _chosen(options, setting.name, setting.annotation) for setting in _settings_of(job)}
+    except ValueError as error:
+        parser.error(str(error))
+
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("liftboard").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"liftboard {name}").getOrCreate()
-    result = JOBS[name](spark, **options)
-    if output:
-        result.write.parquet(output)
+    session_settings = {"spark.ui.enabled": "false", **dict(options.conf)}
+    spark = SparkSession.builder.appName(f"liftboard {options.job}").config(map=session_settings).getOrCreate()
+    result = job(spark, options.source, **settings)
+    if options.output:
+        result.write.parquet(options.output)
     else:
         result.show(truncate=40)
 

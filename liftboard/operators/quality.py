@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from liftboard.functions.dates import event_date, period_start
 from liftboard.functions.measures import FUNNEL_COUNTS, take
+from liftboard.operators.reshape import levels_of
 from liftboard.settings import LOAD_SCHEDULE, LoadSchedule
 from liftboard.vocabulary import (
     ANONYMOUS,
@@ -35,6 +36,18 @@ def null_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return failing.select(F.explode(empty_columns).alias("column_name"), content.alias("row"))
 
 
+def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each column's values as text, null included, with their rows and share; the commonest come first."""
+    combinations = rows.groupBy(*columns).agg(F.count("*").alias("n_rows"))
+    return (
+        combinations.select("n_rows", F.inline(levels_of(columns)))
+        .groupBy(F.col("dimension").alias("column_name"), F.col("level").alias("value"))
+        .agg(F.sum("n_rows").alias("n_rows"))
+        .withColumn("share", F.try_divide("n_rows", rows.groupBy().count().scalar()))
+        .orderBy("column_name", F.desc("n_rows"), "value")
+    )
+
+
 def _tracking_rules() -> dict[str, Column]:
     """What must hold for every event, by the name under which breaches are reported."""
     section, event_type, user_type = F.col("section"), F.col("event_type"), F.col("user_type")

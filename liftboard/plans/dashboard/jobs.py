@@ -1,4 +1,4 @@
-"""Jobs behind the product-health dashboard. They cover realty unless they say otherwise."""
+"""Jobs behind the product-health dashboard. They cover one section, by default realty, unless they say otherwise."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +12,8 @@ from liftboard.sources.warehouse import Report, Warehouse
 from liftboard.vocabulary import REALTY
 
 
-def _realty(spark: SparkSession, source: str) -> DataFrame:
-    return staging.stage_section(Sources(spark, source).events, REALTY)
+def _staged(spark: SparkSession, source: str, section: str) -> DataFrame:
+    return staging.stage_section(Sources(spark, source).events, section)
 
 
 def realty_dashboard_feed(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -30,29 +30,30 @@ def realty_dashboard_feed(spark: SparkSession, source: str, target: str | None =
     return kpis
 
 
-def daily_active_users(spark: SparkSession, source: str) -> DataFrame:
+def daily_active_users(spark: SparkSession, source: str, section: str = REALTY) -> DataFrame:
     """Count daily users in total and by category, region, device and user type."""
-    return audience.daily_users(_realty(spark, source))
+    return audience.daily_users(_staged(spark, source, section))
 
 
-def mau_stickiness(spark: SparkSession, source: str) -> DataFrame:
+def mau_stickiness(spark: SparkSession, source: str, section: str = REALTY) -> DataFrame:
     """Report monthly users per region, and the share of them that comes on an average day."""
-    return audience.monthly_users(_realty(spark, source), ["region"]).where("mau > 0")
+    return audience.monthly_users(_staged(spark, source, section), ["region"]).where("mau > 0")
 
 
-def rolling_active_users(spark: SparkSession, source: str) -> DataFrame:
+def rolling_active_users(spark: SparkSession, source: str, section: str = REALTY) -> DataFrame:
     """Track the audience day by day over trailing windows of 1, 7 and 30 days."""
-    return audience.rolling_users(_realty(spark, source)).withColumn("stickiness", F.try_divide("dau", "mau"))
+    users = audience.rolling_users(_staged(spark, source, section))
+    return users.withColumn("stickiness", F.try_divide("dau", "mau"))
 
 
-def weekly_user_flows(spark: SparkSession, source: str) -> DataFrame:
+def weekly_user_flows(spark: SparkSession, source: str, section: str = REALTY) -> DataFrame:
     """Split each week's audience into new, retained and returning users, and count those lost."""
-    return audience.weekly_flows(_realty(spark, source))
+    return audience.weekly_flows(_staged(spark, source, section))
 
 
 def approx_active_users(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store a small sketch per day and category, and estimate weekly and monthly users from those alone."""
-    sketches = audience.daily_sketches(_realty(spark, source))
+    sketches = audience.daily_sketches(_staged(spark, source, REALTY))
     return audience.users_from_sketches(Warehouse(spark, target).store(tables.DAILY_USER_SKETCHES, sketches))
 
 
@@ -61,19 +62,19 @@ def approx_activity_quantiles(spark: SparkSession, source: str) -> DataFrame:
     return audience.activity_quantiles(Sources(spark, source).events)
 
 
-def retention_d7_d30(spark: SparkSession, source: str) -> DataFrame:
+def retention_d7_d30(spark: SparkSession, source: str, section: str = REALTY) -> DataFrame:
     """Give the headline day-7 and day-30 retention, over the cohorts old enough to have reached that day."""
-    return cohorts.headline_retention(marts.retention_mart(_realty(spark, source)))
+    return cohorts.headline_retention(marts.retention_mart(_staged(spark, source, section)))
 
 
-def churn_curve(spark: SparkSession, source: str) -> DataFrame:
+def churn_curve(spark: SparkSession, source: str, section: str = REALTY) -> DataFrame:
     """Give each cohort a gapless curve of the share of its users absent on each later day."""
-    return cohorts.churn_curve(marts.retention_mart(_realty(spark, source)))
+    return cohorts.churn_curve(marts.retention_mart(_staged(spark, source, section)))
 
 
-def segment_retention(spark: SparkSession, source: str) -> DataFrame:
+def segment_retention(spark: SparkSession, source: str, section: str = REALTY) -> DataFrame:
     """Compare day-7 and day-30 retention by how users first came and whether they clicked that day."""
-    return cohorts.segment_retention(_realty(spark, source))
+    return cohorts.segment_retention(_staged(spark, source, section))
 
 
 def time_to_first_contact(spark: SparkSession, source: str) -> DataFrame:
@@ -81,34 +82,36 @@ def time_to_first_contact(spark: SparkSession, source: str) -> DataFrame:
     return cohorts.time_to_first_contact(Sources(spark, source).events)
 
 
-def conversion_rates(spark: SparkSession, source: str) -> DataFrame:
+def conversion_rates(spark: SparkSession, source: str, section: str = REALTY) -> DataFrame:
     """Report weekly view-to-click and click-to-contact conversion for each category."""
-    return traffic.conversion_rates(traffic.daily_counts(_realty(spark, source), ["category"]), "week", ["category"])
+    daily = traffic.daily_counts(_staged(spark, source, section), ["category"])
+    return traffic.conversion_rates(daily, "week", ["category"])
 
 
-def visit_distribution(spark: SparkSession, source: str) -> DataFrame:
+def visit_distribution(spark: SparkSession, source: str, section: str = REALTY) -> DataFrame:
     """Show how page views are spread over categories, regions, devices, user types and weekdays."""
-    return traffic.visit_distribution(traffic.daily_counts(_realty(spark, source), DIMENSIONS))
+    return traffic.visit_distribution(traffic.daily_counts(_staged(spark, source, section), DIMENSIONS))
 
 
-def session_funnel(spark: SparkSession, source: str) -> DataFrame:
+def session_funnel(spark: SparkSession, source: str, section: str = REALTY) -> DataFrame:
     """Show how far sessions get from view to click to contact, by whether they used search and filters."""
-    return sessions.funnel(_realty(spark, source))
+    return sessions.funnel(_staged(spark, source, section))
 
 
-def top_listings(spark: SparkSession, source: str) -> DataFrame:
+def top_listings(spark: SparkSession, source: str, section: str = REALTY) -> DataFrame:
     """List each category's ten adverts that drew the most users to contact the seller."""
-    return traffic.top_listings(_realty(spark, source))
+    return traffic.top_listings(_staged(spark, source, section))
 
 
-def period_metrics(spark: SparkSession, source: str) -> DataFrame:
+def period_metrics(spark: SparkSession, source: str, section: str = REALTY) -> DataFrame:
     """Compute the dashboard's measures for every saved filter at its own grain."""
-    return filters.saved_filter_metrics(_realty(spark, source), Sources(spark, source).read("dashboard_filters"))
+    saved = Sources(spark, source).read("dashboard_filters")
+    return filters.saved_filter_metrics(_staged(spark, source, section), saved)
 
 
-def dashboard_filter_totals(spark: SparkSession, source: str) -> DataFrame:
+def dashboard_filter_totals(spark: SparkSession, source: str, section: str = REALTY) -> DataFrame:
     """Precompute monthly totals for every combination of the dashboard's four filters."""
-    return filters.monthly_cube(_realty(spark, source))
+    return filters.monthly_cube(_staged(spark, source, section))
 
 
 def traffic_seasonality(spark: SparkSession, source: str) -> DataFrame:
@@ -116,6 +119,6 @@ def traffic_seasonality(spark: SparkSession, source: str) -> DataFrame:
     return traffic.seasonality(Sources(spark, source).events)
 
 
-def kpi_alerts(spark: SparkSession, source: str) -> DataFrame:
+def kpi_alerts(spark: SparkSession, source: str, section: str = REALTY) -> DataFrame:
     """Flag the days on which users, views, clicks or contacts stray far from what is usual for that weekday."""
-    return traffic.kpi_alerts(_realty(spark, source))
+    return traffic.kpi_alerts(_staged(spark, source, section))

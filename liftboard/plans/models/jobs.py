@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from liftboard.operators import cleaning, marts, staging
 from liftboard.plans.models import lineage
-from liftboard.settings import LAYOUT_TEST
+from liftboard.settings import LAYOUT_TEST, Experiment
 from liftboard.sources import tables
 from liftboard.sources.inputs import Sources
 from liftboard.sources.schemas import EVENT_COLUMNS
@@ -31,9 +31,11 @@ def stg_realty_events(spark: SparkSession, source: str, target: str | None = Non
     return _build(spark, source, target, lineage.REALTY_EVENTS)
 
 
-def mart_ab_test(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def mart_ab_test(
+    spark: SparkSession, source: str, target: str | None = None, test: Experiment = LAYOUT_TEST
+) -> DataFrame:
     """Build the layout test's per-user mart: arm, attributes, outcomes and counts within the test window."""
-    return _build(spark, source, target, lineage.AUTOPARTS_EVENTS, lineage.AB_TEST)
+    return _build(spark, source, target, lineage.AUTOPARTS_EVENTS, lineage.ab_test(test))
 
 
 def mart_realty_dashboard(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -68,17 +70,17 @@ def staged_events_view(spark: SparkSession, source: str, target: str | None = No
     return warehouse.define_view("staged_events", "The staged events of all sections", query)
 
 
-def flag_exposure(spark: SparkSession, source: str) -> DataFrame:
+def flag_exposure(spark: SparkSession, source: str, test: Experiment = LAYOUT_TEST) -> DataFrame:
     """Mark the staged autoparts events on which the visitor saw the new layout."""
     sources = Sources(spark, source)
-    staged = staging.stage_experiment_events(sources.events, sources.assignments, LAYOUT_TEST.section)
-    return staging.flag_exposure(staged, LAYOUT_TEST)
+    staged = staging.stage_experiment_events(sources.events, sources.assignments, test.section)
+    return staging.flag_exposure(staged, test)
 
 
-def preview_ab_mart(spark: SparkSession, source: str) -> DataFrame:
+def preview_ab_mart(spark: SparkSession, source: str, test: Experiment = LAYOUT_TEST) -> DataFrame:
     """Show the first five rows of the layout test's mart together with its size."""
     sources = Sources(spark, source)
-    mart = marts.ab_mart_from_raw(sources.events, sources.assignments, LAYOUT_TEST)
+    mart = marts.ab_mart_from_raw(sources.events, sources.assignments, test)
     return marts.preview(materialize(mart), "analysis_id")
 
 

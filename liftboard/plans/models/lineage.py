@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from liftboard.operators import marts, staging
-from liftboard.settings import LAYOUT_TEST
+from liftboard.settings import LAYOUT_TEST, Experiment
 from liftboard.sources import tables
 from liftboard.sources.inputs import Sources
 from liftboard.sources.warehouse import TableSpec, Warehouse
@@ -20,13 +20,20 @@ class Model(NamedTuple):
     query: Callable[..., DataFrame]
 
 
+def ab_test(test: Experiment) -> Model:
+    """The per-user mart of a test. It is made from the autoparts staging table, the one that holds arms."""
+    if test.section != AUTOPARTS:
+        raise ValueError(f"only {AUTOPARTS} is staged with arms; experiment_report reads out tests in {test.section}")
+    return Model(tables.MART_AB_TEST, (tables.STG_AUTOPARTS,), partial(marts.ab_mart, test=test))
+
+
 RAW = (tables.RAW_EVENTS, tables.ASSIGNMENTS)
 
 AUTOPARTS_EVENTS = Model(tables.STG_AUTOPARTS, RAW, partial(staging.stage_experiment_events, section=AUTOPARTS))
 REALTY_EVENTS = Model(tables.STG_REALTY, (tables.RAW_EVENTS,), partial(staging.stage_section, section=REALTY))
 STAGING = (AUTOPARTS_EVENTS, REALTY_EVENTS)
 
-AB_TEST = Model(tables.MART_AB_TEST, (tables.STG_AUTOPARTS,), partial(marts.ab_mart, test=LAYOUT_TEST))
+AB_TEST = ab_test(LAYOUT_TEST)
 DASHBOARD = Model(tables.MART_DASHBOARD, (tables.STG_REALTY,), marts.dashboard_mart)
 RETENTION = Model(tables.MART_RETENTION, (tables.STG_REALTY,), marts.retention_mart)
 MARTS = (AB_TEST, DASHBOARD, RETENTION)

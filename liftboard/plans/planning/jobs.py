@@ -4,30 +4,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftboard.operators import assignment, planning, windows
-from liftboard.settings import LAYOUT_TEST
+from liftboard.settings import DESIGN, ECONOMICS, LAYOUT_TEST, Design, Economics, Experiment
 from liftboard.sources.inputs import Sources
 
 
-def ab_test_design(spark: SparkSession, source: str) -> DataFrame:
+def ab_test_design(
+    spark: SparkSession,
+    source: str,
+    test: Experiment = LAYOUT_TEST,
+    design: Design = DESIGN,
+    economics: Economics = ECONOMICS,
+) -> DataFrame:
     """Plan the layout test from the four weeks before it: baseline, sample size, duration and payback."""
-    return planning.plan_test(Sources(spark, source).events, LAYOUT_TEST)
+    return planning.plan_test(Sources(spark, source).events, test, design, economics)
 
 
-def segment_sample_sizes(spark: SparkSession, source: str) -> DataFrame:
+def segment_sample_sizes(
+    spark: SparkSession, source: str, test: Experiment = LAYOUT_TEST, design: Design = DESIGN
+) -> DataFrame:
     """Work out the users per arm that a test needs in each category, for lifts of 1, 2, 5 and 10%."""
-    history = windows.baseline_events(Sources(spark, source).events, LAYOUT_TEST)
-    return planning.sample_sizes(history, ["section", "category"])
+    history = windows.baseline_events(Sources(spark, source).events, test, design)
+    return planning.sample_sizes(history, ["section", "category"], design=design)
 
 
-def experiment_duration(spark: SparkSession, source: str) -> DataFrame:
+def experiment_duration(spark: SparkSession, source: str, design: Design = DESIGN) -> DataFrame:
     """Work out how long each registered experiment must run, and whether its window is long enough."""
     sources = Sources(spark, source)
-    return planning.experiment_durations(sources.events, sources.experiments)
+    return planning.experiment_durations(sources.events, sources.experiments, design)
 
 
-def redesign_payback(spark: SparkSession, source: str) -> DataFrame:
+def redesign_payback(
+    spark: SparkSession, source: str, mde_relative: float = LAYOUT_TEST.mde_relative, economics: Economics = ECONOMICS
+) -> DataFrame:
     """Estimate per section and device how soon a 5% rise in clicks would repay a redesign."""
-    return planning.payback(Sources(spark, source).events, LAYOUT_TEST.mde_relative, ["device_type"])
+    return planning.payback(Sources(spark, source).events, mde_relative, ["device_type"], economics)
 
 
 def test_window_audit(spark: SparkSession, source: str) -> DataFrame:
@@ -36,10 +46,10 @@ def test_window_audit(spark: SparkSession, source: str) -> DataFrame:
     return planning.audit_windows(sources.read("test_windows"), sources.events)
 
 
-def aa_test(spark: SparkSession, source: str) -> DataFrame:
+def aa_test(spark: SparkSession, source: str, test: Experiment = LAYOUT_TEST, design: Design = DESIGN) -> DataFrame:
     """Split the users from before the layout test a hundred times, to see if false alarms stay near 5%."""
-    history = windows.baseline_events(Sources(spark, source).events, LAYOUT_TEST)
-    return planning.aa_tests(history.where(F.col("section") == LAYOUT_TEST.section))
+    history = windows.baseline_events(Sources(spark, source).events, test, design)
+    return planning.aa_tests(history.where(F.col("section") == test.section), design=design)
 
 
 def assign_variants(spark: SparkSession, source: str) -> DataFrame:

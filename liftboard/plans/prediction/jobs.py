@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftboard.operators import churn, forecast, marts, propensity, uplift, windows
-from liftboard.settings import LAYOUT_TEST
+from liftboard.settings import LAYOUT_TEST, Experiment
 from liftboard.sources.inputs import Sources
 from liftboard.vocabulary import REALTY, SECTIONS
 
@@ -15,15 +15,19 @@ def _events(spark: SparkSession, source: str, *sections: str) -> DataFrame:
     return Sources(spark, source).events.where(F.col("section").isin(*sections))
 
 
-def churn_prediction(spark: SparkSession, source: str, as_of: date = date(2026, 5, 3)) -> DataFrame:
+def churn_prediction(
+    spark: SparkSession, source: str, as_of: date = date(2026, 5, 3), section: str = REALTY
+) -> DataFrame:
     """Predict which realty users of the last four weeks will stay away for the next four."""
-    return churn.predict_churn(_events(spark, source, REALTY), as_of)
+    return churn.predict_churn(_events(spark, source, section), as_of)
 
 
-def contact_propensity(spark: SparkSession, source: str, as_of: date = date(2026, 5, 1)) -> DataFrame:
+def contact_propensity(
+    spark: SparkSession, source: str, as_of: date = date(2026, 5, 1), section: str = REALTY
+) -> DataFrame:
     """Predict which realty sessions with a click lead to a contact with the seller."""
-    realty = _events(spark, source, REALTY)
-    return propensity.predict_contacts(realty, datetime(as_of.year, as_of.month, as_of.day))
+    events = _events(spark, source, section)
+    return propensity.predict_contacts(events, datetime(as_of.year, as_of.month, as_of.day))
 
 
 def dau_forecast(spark: SparkSession, source: str, as_of: date = date(2026, 5, 17)) -> DataFrame:
@@ -31,9 +35,9 @@ def dau_forecast(spark: SparkSession, source: str, as_of: date = date(2026, 5, 1
     return forecast.forecast_daily_users(_events(spark, source, *SECTIONS), as_of)
 
 
-def uplift_scores(spark: SparkSession, source: str) -> DataFrame:
+def uplift_scores(spark: SparkSession, source: str, test: Experiment = LAYOUT_TEST) -> DataFrame:
     """Score each user of the layout test for what they gain from the new layout, for a targeted rollout."""
     sources = Sources(spark, source)
-    units = marts.ab_mart_from_raw(sources.events, sources.assignments, LAYOUT_TEST)
-    earlier = windows.baseline_events(_events(spark, source, LAYOUT_TEST.section), LAYOUT_TEST)
+    units = marts.ab_mart_from_raw(sources.events, sources.assignments, test)
+    earlier = windows.baseline_events(_events(spark, source, test.section), test)
     return uplift.uplift_scores(units, earlier)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from liftboard.operators import assignment_checks, quality
 from liftboard.plans.models import lineage
+from liftboard.settings import LOAD_SCHEDULE, LoadSchedule
 from liftboard.sources.inputs import Sources
 from liftboard.sources.schemas import local_table, schema_of
 from liftboard.sources.warehouse import Report, Warehouse
@@ -20,6 +21,7 @@ KEYS = {
     "mart_ab_test": "analysis_id",
 }
 ALSO_NOT_NULL = {"raw_events": ("category", "device_type", "os", "region")}
+CODED_COLUMNS = ("section", "event_type", "user_type", "is_registered", "category", "device_type", "os", "region")
 
 
 def _stack(failures: dict[str, DataFrame]) -> DataFrame:
@@ -64,9 +66,14 @@ def event_rule_violations(spark: SparkSession, source: str) -> DataFrame:
     return quality.rule_violations(Sources(spark, source).events)
 
 
-def late_arrival_report(spark: SparkSession, source: str) -> DataFrame:
+def event_value_counts(spark: SparkSession, source: str) -> DataFrame:
+    """List the values of every coded event column, commonest first, so that stray spellings and nulls show."""
+    return quality.value_counts(Sources(spark, source).events, CODED_COLUMNS)
+
+
+def late_arrival_report(spark: SparkSession, source: str, schedule: LoadSchedule = LOAD_SCHEDULE) -> DataFrame:
     """Show how complete each day was when its load was due, and so how far back marts must be refreshed."""
-    return quality.late_arrivals(Sources(spark, source).events)
+    return quality.late_arrivals(Sources(spark, source).events, schedule)
 
 
 def heavy_cookies(spark: SparkSession, source: str) -> DataFrame:

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftboard.operators import bootstrap, estimators, odds, readout, segments, timeline, units
+from liftboard.operators import bootstrap, estimators, odds, readout, rollout, segments, timeline, units
 from liftboard.plans.models import lineage
-from liftboard.settings import DESIGN, LAYOUT_TEST
+from liftboard.settings import DESIGN, ECONOMICS, LAYOUT_TEST, Design, Economics, Experiment
 from liftboard.sources import tables
 from liftboard.sources.inputs import Sources
 from liftboard.sources.schemas import ATTRIBUTES
@@ -34,46 +34,52 @@ def _counts(spark: SparkSession, source: str) -> DataFrame:
     return readout.counts_per_experiment(_units(spark, source), Sources(spark, source).experiments)
 
 
-def _scorecard(mart: DataFrame, experiments: DataFrame) -> DataFrame:
-    evaluated = readout.evaluate(readout.counts_per_experiment(mart, experiments), F.col("mde_relative"))
+def _scorecard(mart: DataFrame, experiments: DataFrame, design: Design) -> DataFrame:
+    evaluated = readout.evaluate(readout.counts_per_experiment(mart, experiments), F.col("mde_relative"), design)
     return evaluated.select("experiment_id", *_SCORECARD, "reason", "decision")
 
 
-def _side_reports(prefix: str, mart: DataFrame, by: list[str]) -> list[Report]:
+def _side_reports(prefix: str, mart: DataFrame, by: list[str], design: Design) -> list[Report]:
     """What accompanies a decision without taking part in it."""
+    balance, intervals = segments.balance_test(mart, by, design=design), readout.wilson_intervals(mart, by, design)
     return [
-        Report(f"{prefix}_balance", "Independence of arm and user attributes", segments.balance_test(mart, by)),
-        Report(f"{prefix}_intervals", "Rates per arm with Wilson intervals", readout.wilson_intervals(mart, by)),
+        Report(f"{prefix}_balance", "Independence of arm and user attributes", balance),
+        Report(f"{prefix}_intervals", "Rates per arm with Wilson intervals", intervals),
         Report(f"{prefix}_segments", "Exploratory click rates by segment", segments.segment_click_rates(mart, by)),
     ]
 
 
-def ab_test_evaluation(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def ab_test_evaluation(
+    spark: SparkSession, source: str, target: str | None = None, test: Experiment = LAYOUT_TEST, design: Design = DESIGN
+) -> DataFrame:
     """Take the layout test from raw events to a decision, and store its balance, intervals and segments."""
     warehouse = Warehouse(spark, target)
-    _, mart = lineage.build(Sources(spark, source), warehouse, lineage.AUTOPARTS_EVENTS, lineage.AB_TEST)
-    warehouse.store_reports(*_side_reports("ab_test", mart, []))
-    return readout.evaluate(readout.arm_counts(mart), LAYOUT_TEST.mde_relative).select(*_SCORECARD, "decision")
+    _, mart = lineage.build(Sources(spark, source), warehouse, lineage.AUTOPARTS_EVENTS, lineage.ab_test(test))
+    warehouse.store_reports(*_side_reports("ab_test", mart, [], design))
+    return readout.evaluate(readout.arm_counts(mart), test.mde_relative, design).select(*_SCORECARD, "decision")
 
 
-def experiment_report(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def experiment_report(
+    spark: SparkSession, source: str, target: str | None = None, design: Design = DESIGN
+) -> DataFrame:
     """Store the units of all experiments once and every routine report from them; return the scorecard.
 
     This is the job to schedule: the single readouts below each go back to the events.
     """
     warehouse = Warehouse(spark, target)
     mart = warehouse.store(tables.EXPERIMENT_UNITS, _units(spark, source, ATTRIBUTES))
+    experiments = Sources(spark, source).experiments
     scorecard, *_ = warehouse.store_reports(
-        Report("experiment_scorecard", "Tests and decision", _scorecard(mart, Sources(spark, source).experiments)),
-        *_side_reports("experiment", mart, PER_EXPERIMENT),
+        Report("experiment_scorecard", "Tests and decision", _scorecard(mart, experiments, design)),
+        *_side_reports("experiment", mart, PER_EXPERIMENT, design),
     )
     return scorecard
 
 
-def registered_only_readout(spark: SparkSession, source: str) -> DataFrame:
+def registered_only_readout(spark: SparkSession, source: str, design: Design = DESIGN) -> DataFrame:
     """Give the scorecard for registered users alone, whose arm no cookie reset can change."""
     registered = _units(spark, source, ["is_registered"]).where("is_registered = 1")
-    return _scorecard(registered, Sources(spark, source).experiments)
+    return _scorecard(registered, Sources(spark, source).experiments, design)
 
 
 def experiment_units(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -81,36 +87,36 @@ def experiment_units(spark: SparkSession, source: str, target: str | None = None
     return Warehouse(spark, target).store(tables.EXPERIMENT_UNITS, _units(spark, source, ATTRIBUTES))
 
 
-def srm_test(spark: SparkSession, source: str) -> DataFrame:
+def srm_test(spark: SparkSession, source: str, design: Design = DESIGN) -> DataFrame:
     """Detect broken randomisation by testing the arm sizes against an even split."""
-    return readout.srm_test(_counts(spark, source), PER_EXPERIMENT)
+    return readout.srm_test(_counts(spark, source), PER_EXPERIMENT, design)
 
 
-def click_rate_ztest(spark: SparkSession, source: str) -> DataFrame:
+def click_rate_ztest(spark: SparkSession, source: str, design: Design = DESIGN) -> DataFrame:
     """Test the primary metric, the share of users who click, and give its lift and interval."""
-    return readout.click_rate_test(_counts(spark, source), PER_EXPERIMENT)
+    return readout.click_rate_test(_counts(spark, source), PER_EXPERIMENT, design)
 
 
-def guardrail_test(spark: SparkSession, source: str) -> DataFrame:
+def guardrail_test(spark: SparkSession, source: str, design: Design = DESIGN) -> DataFrame:
     """Check that the share of clickers who contact a seller has not fallen significantly."""
-    return readout.guardrail_test(_counts(spark, source), PER_EXPERIMENT)
+    return readout.guardrail_test(_counts(spark, source), PER_EXPERIMENT, design)
 
 
-def experiment_decisions(spark: SparkSession, source: str) -> DataFrame:
+def experiment_decisions(spark: SparkSession, source: str, design: Design = DESIGN) -> DataFrame:
     """Give every experiment a ship, hold or invalid verdict, with the reason."""
-    return readout.evaluate(_counts(spark, source), F.col("mde_relative")).selectExpr(
+    return readout.evaluate(_counts(spark, source), F.col("mde_relative"), design).selectExpr(
         "experiment_id", "n_control + n_treatment AS n_units", "lift_pct", "reason", "decision"
     )
 
 
-def power_and_mde(spark: SparkSession, source: str) -> DataFrame:
+def power_and_mde(spark: SparkSession, source: str, design: Design = DESIGN) -> DataFrame:
     """Tell which lift each experiment could detect at the size it reached, and its power for the planned one."""
-    return readout.power_and_mde(_counts(spark, source), F.col("mde_relative"), PER_EXPERIMENT)
+    return readout.power_and_mde(_counts(spark, source), F.col("mde_relative"), PER_EXPERIMENT, design)
 
 
-def wilson_intervals(spark: SparkSession, source: str) -> DataFrame:
+def wilson_intervals(spark: SparkSession, source: str, design: Design = DESIGN) -> DataFrame:
     """Give each arm's click rate and contact rate with 95% intervals and error-bar lengths."""
-    return readout.wilson_intervals(_units(spark, source), PER_EXPERIMENT)
+    return readout.wilson_intervals(_units(spark, source), PER_EXPERIMENT, design)
 
 
 def arm_composition(spark: SparkSession, source: str) -> DataFrame:
@@ -118,9 +124,9 @@ def arm_composition(spark: SparkSession, source: str) -> DataFrame:
     return segments.arm_composition(_units(spark, source, segments.BALANCE_DIMENSIONS), PER_EXPERIMENT)
 
 
-def balance_test(spark: SparkSession, source: str) -> DataFrame:
+def balance_test(spark: SparkSession, source: str, design: Design = DESIGN) -> DataFrame:
     """Test whether arm is independent of device, region, registration and user type."""
-    return segments.balance_test(_units(spark, source, segments.BALANCE_DIMENSIONS), PER_EXPERIMENT)
+    return segments.balance_test(_units(spark, source, segments.BALANCE_DIMENSIONS), PER_EXPERIMENT, design=design)
 
 
 def segment_ctr_table(spark: SparkSession, source: str) -> DataFrame:
@@ -128,9 +134,9 @@ def segment_ctr_table(spark: SparkSession, source: str) -> DataFrame:
     return segments.segment_click_rates(_units(spark, source, segments.EXPLORED_DIMENSIONS), PER_EXPERIMENT)
 
 
-def segment_lift_tests(spark: SparkSession, source: str) -> DataFrame:
+def segment_lift_tests(spark: SparkSession, source: str, design: Design = DESIGN) -> DataFrame:
     """Test the lift within every segment, allowing for the false alarms that so many tests produce."""
-    return segments.segment_lift_tests(_units(spark, source, segments.TESTED_DIMENSIONS), PER_EXPERIMENT)
+    return segments.segment_lift_tests(_units(spark, source, segments.TESTED_DIMENSIONS), PER_EXPERIMENT, design=design)
 
 
 def segment_effect_test(spark: SparkSession, source: str) -> DataFrame:
@@ -158,10 +164,10 @@ def winsorized_clicks_test(spark: SparkSession, source: str) -> DataFrame:
     return estimators.winsorized_clicks_test(_units(spark, source), PER_EXPERIMENT)
 
 
-def pre_period_adjusted_effect(spark: SparkSession, source: str) -> DataFrame:
+def pre_period_adjusted_effect(spark: SparkSession, source: str, design: Design = DESIGN) -> DataFrame:
     """Sharpen each estimate by adjusting for how much its users clicked before the experiment began."""
     sources = Sources(spark, source)
-    covariate = estimators.earlier_click_days(sources.events, sources.experiments, DESIGN.baseline_days)
+    covariate = estimators.earlier_click_days(sources.events, sources.experiments, design.baseline_days)
     return estimators.covariate_adjusted_effect(_units(spark, source), covariate)
 
 
@@ -175,9 +181,9 @@ def session_vs_user_rate(spark: SparkSession, source: str) -> DataFrame:
     return estimators.session_and_user_rates(units.session_units(*_inputs(spark, source)), PER_EXPERIMENT)
 
 
-def bootstrap_lift_interval(spark: SparkSession, source: str) -> DataFrame:
+def bootstrap_lift_interval(spark: SparkSession, source: str, design: Design = DESIGN) -> DataFrame:
     """Put a 95% interval on the lift in click rate per session by resampling whole users."""
-    return bootstrap.session_lift_interval(units.session_units(*_inputs(spark, source)))
+    return bootstrap.session_lift_interval(units.session_units(*_inputs(spark, source)), design=design)
 
 
 def before_after_check(spark: SparkSession, source: str) -> DataFrame:
@@ -195,12 +201,24 @@ def cumulative_daily_readout(spark: SparkSession, source: str) -> DataFrame:
     return timeline.cumulative_readout(*_inputs(spark, source))
 
 
-def sequential_readout(spark: SparkSession, source: str) -> DataFrame:
+def sequential_readout(spark: SparkSession, source: str, design: Design = DESIGN) -> DataFrame:
     """Give each day a p-value that stays valid however often it is looked at, and say when a test may stop."""
     events, assignments, experiments = _inputs(spark, source)
-    return timeline.sequential_test(timeline.cumulative_readout(events, assignments, experiments), experiments)
+    return timeline.sequential_test(timeline.cumulative_readout(events, assignments, experiments), experiments, design)
 
 
 def post_exposure_effect(spark: SparkSession, source: str) -> DataFrame:
     """Measure click rates from each user's logged first exposure on, and show how much came before it."""
     return timeline.post_exposure_rates(*_inputs(spark, source))
+
+
+def experiment_coverage(spark: SparkSession, source: str) -> DataFrame:
+    """Show how much of its section's traffic each experiment speaks for, and why the rest took no part."""
+    return rollout.coverage(*_inputs(spark, source))
+
+
+def rollout_payback(
+    spark: SparkSession, source: str, design: Design = DESIGN, economics: Economics = ECONOMICS
+) -> DataFrame:
+    """Turn each experiment's measured effect on seller contacts into revenue per day and a payback time."""
+    return rollout.measured_payback(*_inputs(spark, source), design, economics)

@@ -1,9 +1,10 @@
-"""Statistical and business assumptions. Operators take them as arguments; these are the defaults."""
+"""Statistical and business assumptions. Jobs and operators take them as arguments; these are the defaults."""
 
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 from statistics import NormalDist
 
+from liftboard.functions.dates import DAYS_PER_MASK
 from liftboard.vocabulary import AUTOPARTS
 
 
@@ -21,6 +22,13 @@ class Design:
     min_weeks: int = 4
     baseline_days: int = 28
 
+    def __post_init__(self) -> None:
+        for name in ("alpha", "power", "arm_share"):
+            if not 0 < getattr(self, name) < 1:
+                raise ValueError(f"{name} must lie between 0 and 1, unlike {getattr(self, name)}")
+        if not 1 <= self.baseline_days < DAYS_PER_MASK:
+            raise ValueError(f"baseline_days must be from 1 to {DAYS_PER_MASK - 1}, unlike {self.baseline_days}")
+
     @property
     def z_alpha(self) -> float:
         """The critical value of a two-sided test."""
@@ -34,10 +42,11 @@ class Design:
 
 @dataclass(frozen=True)
 class Economics:
-    """What a redesign costs and what one contact with a seller earns, in the same currency."""
+    """What a redesign costs and what one contact with a seller earns, and how soon the cost must be repaid."""
 
     cost: float = 600_000
     value_per_contact: float = 10
+    max_payback_days: float = 90
 
 
 @dataclass(frozen=True)
@@ -49,6 +58,10 @@ class Experiment:
     ends_at: datetime
     mde_relative: float
 
+    def __post_init__(self) -> None:
+        if self.ends_at < self.starts_at:
+            raise ValueError(f"ends_at ({self.ends_at}) lies before starts_at ({self.starts_at})")
+
     def baseline_start(self, design: Design) -> datetime:
         return self.starts_at - timedelta(days=design.baseline_days)
 

@@ -5,7 +5,7 @@ import pytest
 
 from liftboard.__main__ import main
 from liftboard.catalog import JOBS
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assignment, event, write_sources
 
 
 def test_help_lists_every_job(capsys):
@@ -26,6 +26,56 @@ def test_a_prediction_takes_its_date_and_is_shown(spark, awkward_source, capsys)
     assert "2026-04-0" in capsys.readouterr().out
 
 
+@pytest.fixture
+def run(spark, tmp_path_factory):
+    def run_job(name, source, *options):
+        output = str(tmp_path_factory.mktemp("result") / name)
+        main([name, "--source", source, "--output", output, *options])
+        return spark.read.parquet(output).collect()
+
+    return run_job
+
+
+def test_a_dashboard_report_takes_another_section(run, tmp_path):
+    events = [event(section="autoparts"), event(section="autoparts", kind="listing_click"), event(), event()]
+    (week,) = run("conversion_rates", write_sources(tmp_path, raw_events=events), "--section", "autoparts")
+    assert (week.n_page_views, week.n_listing_clicks) == (1, 1)
+
+
+def test_an_evaluation_takes_another_window_and_significance_level(run, tmp_path):
+    events, log = [], []
+    for arm, clickers in {"control": 30, "treatment": 45}.items():
+        for n in range(100):
+            kind = "listing_click" if n < clickers else "page_view"
+            events.append(event("2026-05-31 22:00", kind, cookie=f"{arm}{n}", section="autoparts"))
+            log.append(assignment(arm, cookie=f"{arm}{n}"))
+    source = write_sources(tmp_path, raw_events=events, experiment_assignments=log)
+    window = ("--starts-at", "2026-06-01T00:00+03:00", "--ends-at", "2026-06-29")
+    (usual,) = run("ab_test_evaluation", source, *window)
+    (strict,) = run("ab_test_evaluation", source, *window, "--alpha", "0.01")
+    assert (usual.n_control, usual.decision, strict.decision) == (100, "ship", "hold")
+    assert strict.ci_low < 0 < usual.ci_low
+
+
+@pytest.mark.parametrize(
+    "option, complaint",
+    [
+        ("--alpha=5", "alpha must lie between 0 and 1"),
+        ("--baseline-days=70", "baseline_days must be from 1 to 63"),
+        ("--starts-at=2026-05-04", "lies before starts_at"),
+    ],
+)
+def test_impossible_settings_are_refused(run, awkward_source, capsys, option, complaint):
+    with pytest.raises(SystemExit):
+        run("ab_test_design", awkward_source, option)
+    assert complaint in capsys.readouterr().err
+
+
+def test_the_stored_mart_is_refused_for_a_section_that_is_staged_without_arms(run, awkward_source):
+    with pytest.raises(ValueError, match="experiment_report"):
+        run("mart_ab_test", awkward_source, "--section", "realty")
+
+
 def test_every_job_is_documented():
     listed = re.findall(r"^\| `(\w+)`", (Path(__file__).parents[1] / "JOBS.md").read_text(), re.MULTILINE)
     assert listed == list(JOBS)
