@@ -20,14 +20,15 @@ def reads_little(rows: DataFrame) -> bool:
 
 
 def broadcast_if_small(registry: DataFrame, copies: int = 1) -> DataFrame:
-    """Ask for a broadcast if a registry is small, and for a shuffled join if it is not.
+    """Ask for a broadcast if a registry is small. One with large files, or of unknown size, is left to Spark.
 
-    ``copies`` is the most rows that the query makes of one stored row, which Spark's estimates ignore. Rows are
-    counted only where the size of the files does not settle the matter.
+    ``copies`` is the most rows that the query makes of one stored row. Spark's estimates ignore those, so where
+    they could be too many, the rows are counted, and beyond the limit a shuffled join is asked for.
     """
     stored = _input_bytes(registry)
-    surely_small = stored * copies <= MAX_REGISTRY_BYTES
-    if surely_small or (stored <= MAX_REGISTRY_BYTES and registry.count() <= MAX_REGISTRY_ROWS):
+    if stored > MAX_REGISTRY_BYTES:
+        return registry
+    if stored * copies <= MAX_REGISTRY_BYTES or registry.count() <= MAX_REGISTRY_ROWS:
         return F.broadcast(registry)
     return registry.hint("merge")
 

@@ -35,7 +35,7 @@ def hot_keys(rows: DataFrame, *keys: Sequence[Column | str]) -> list[int]:
     """
     if reads_little(rows):
         return []
-    min_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, "100000"))
+    min_rows = max(int(rows.sparkSession.conf.get(HOT_KEY_ROWS, "100000")), 1)
     min_probed = min(min_rows, PROBED_ROWS_PER_HOT_KEY)
     hashes = F.array(*(F.when(~_incomplete(key), F.xxhash64(*key)) for key in keys))
     probe = rows.sample(min_probed / min_rows, seed=0)
