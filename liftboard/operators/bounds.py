@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 MAX_REGISTRY_BYTES = 16 * 2**20
 MAX_REGISTRY_ROWS = 500_000
+MAX_BROADCAST_ROWS = 1_000_000
 MAX_COLLECTED_VALUES = 100_000
 
 
@@ -33,6 +34,11 @@ def broadcast_if_small(registry: DataFrame, copies: int = 1) -> DataFrame:
     return registry.hint("merge")
 
 
+def broadcast_if_few(rows: DataFrame, count: int | None = None) -> DataFrame:
+    """Ask for a broadcast of narrow, stored rows if they are few. More are left to a shuffled join."""
+    return F.broadcast(rows) if (rows.count() if count is None else count) <= MAX_BROADCAST_ROWS else rows
+
+
 def distinct_values(rows: DataFrame, value: Column | str, limit: int = MAX_COLLECTED_VALUES) -> list:
     """The sorted values of something that has few, such as load numbers or dates. More is an error."""
     found = rows.select(value).toDF("value").distinct().orderBy("value").limit(limit + 1).collect()

@@ -56,7 +56,8 @@ def _propose_representatives(edges: DataFrame, tasks: int, seed: int) -> DataFra
     ranked = edges.repartition(tasks, "a", "b").withColumns(
         {f"rank_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"}
     )
-    return ranked.mapInArrow(propose, "node string, rank long, label string")
+    node_type = dict(edges.dtypes)["a"]
+    return ranked.mapInArrow(propose, f"node {node_type}, rank long, label {node_type}")
 
 
 def _relabel(rows: DataFrame, labels: DataFrame, *columns: str) -> DataFrame:
@@ -74,7 +75,7 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame, max_edges_per_task: int = MAX_EDGES_PER_TASK) -> DataFrame:
-    """``node`` and ``label`` for the text nodes in columns ``a`` and ``b``. The label is one of the members.
+    """``node`` and ``label`` for the nodes in columns ``a`` and ``b``. The label is one of the members.
 
     Nodes that are only linked to themselves have no row.
     """

@@ -7,10 +7,10 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from liftboard.operators.bounds import reads_little
+from liftboard.operators.bounds import broadcast_if_few, reads_little
+from liftboard.sources.scratch import materialize
 
 HOT_KEY_ROWS = "spark.liftboard.hotKeyRows"
-MAX_HOT_KEYS = 500
 SALTS_PER_PARTITION = 8
 # How often a key of just the hot size is expected in the probe; that sizes it to within about 7%.
 PROBED_ROWS_PER_HOT_KEY = 200
@@ -24,24 +24,32 @@ def _incomplete(key: Sequence[Column | str]) -> Column:
     return reduce(or_, map(F.isnull, key))
 
 
-def hot_keys(rows: DataFrame, *keys: Sequence[Column | str]) -> list[int]:
-    """Hashes of the values with too many rows for one task, for one or more join keys.
+def hot_keys(rows: DataFrame, *keys: Sequence[Column | str], weight: str | None = None) -> DataFrame | None:
+    """A table with the hashes of all values that have too many rows for one task, or None if there are none.
 
-    Each key lists its columns in the order of the join. Unless the input is too small to matter, this runs a
-    job that estimates their sizes from a random probe, where exact counts would shuffle every id once more.
+    Each key lists its columns in the order of the join. Unless the input is too small to matter, this runs a job.
+    Rows that are already aggregated say in ``weight`` how many they stand for. Otherwise sizes are estimated from
+    a random probe, where exact counts would shuffle every id once more.
 
-    The list only decides in which task a row is joined, never whether: a value that misses it is about the hot
-    size at most, or holds under 1 / ``MAX_HOT_KEYS`` of the rows per key, and is joined in full without salt.
+    The table only decides in which task a row is joined, never whether.
     """
-    if reads_little(rows):
-        return []
     min_rows = max(int(rows.sparkSession.conf.get(HOT_KEY_ROWS, "100000")), 1)
-    min_probed = min(min_rows, PROBED_ROWS_PER_HOT_KEY)
+    if weight is None:
+        if reads_little(rows):
+            return None
+        min_probed = min(min_rows, PROBED_ROWS_PER_HOT_KEY)
+        rows, min_rows = rows.sample(min_probed / min_rows, seed=0), min_probed
     hashes = F.array(*(F.when(~_incomplete(key), F.xxhash64(*key)) for key in keys))
-    probe = rows.sample(min_probed / min_rows, seed=0)
-    counts = probe.select(F.explode(hashes).alias("key_hash")).dropna().groupBy("key_hash").count()
-    hottest = counts.where(F.col("count") >= min_probed).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
-    return [row.key_hash for row in hottest.collect()]
+    hashed = rows.select(F.explode(hashes).alias("_hot_hash"), (F.col(weight) if weight else F.lit(1)).alias("n"))
+    sizes = hashed.dropna().groupBy("_hot_hash").agg(F.sum("n").alias("n"))
+    hot = materialize(sizes.where(F.col("n") >= min_rows).select("_hot_hash"))
+    found = hot.count()
+    return broadcast_if_few(hot, found) if found else None
+
+
+def _flagged(rows: DataFrame, on: Sequence[str], hot: DataFrame) -> DataFrame:
+    joined = rows.join(hot, F.xxhash64(*on) == F.col("_hot_hash"), "left")
+    return joined.withColumn("_hot", F.col("_hot_hash").isNotNull()).drop("_hot_hash")
 
 
 def salted_join(
@@ -49,7 +57,7 @@ def salted_join(
     lookup: DataFrame,
     on: Sequence[str],
     spread_by: Sequence[str],
-    hot: Sequence[int] = (),
+    hot: DataFrame | None = None,
     how: str = "left",
 ) -> DataFrame:
     """The same result as ``rows.join(lookup, on, how)``, for a left or inner join.
@@ -61,9 +69,20 @@ def salted_join(
     that the row is read in. Neither changes when a task is retried.
     """
     salts = SALTS_PER_PARTITION * shuffle_partitions(rows)
-    is_hot = F.xxhash64(*on).isin(*hot)
-    draw = F.hash(*spread_by, F.spark_partition_id()) if hot else F.hash(*spread_by)
-    salt = F.when(is_hot | _incomplete(on), F.pmod(draw, F.lit(salts))).otherwise(0)
-    every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-    copies = lookup.withColumn("_salt", F.explode(every_salt))
-    return rows.withColumn("_salt", salt).join(copies, [*on, "_salt"], how).drop("_salt")
+    if hot is None:
+        salt = F.when(_incomplete(on), F.pmod(F.hash(*spread_by), F.lit(salts))).otherwise(0)
+        salted, copies = rows.withColumn("_salt", salt), lookup.withColumn("_salt", F.explode(F.array(F.lit(0))))
+    else:
+        drawn = rows.withColumn("_salt", F.pmod(F.hash(*spread_by, F.spark_partition_id()), F.lit(salts)))
+        salt = F.when(F.col("_hot") | _incomplete(on), F.col("_salt")).otherwise(0)
+        every_salt = F.sequence(F.lit(0), F.when(F.col("_hot"), salts - 1).otherwise(0))
+        salted = _flagged(drawn, on, hot).withColumn("_salt", salt).drop("_hot")
+        copies = _flagged(lookup, on, hot).withColumn("_salt", F.explode(every_salt)).drop("_hot")
+    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+
+
+def balanced_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Find the hot keys of ``rows`` and join with them salted. The rows are read twice, so they should be stored."""
+    return salted_join(rows, lookup, on, spread_by, hot_keys(rows, on), how)

@@ -1,7 +1,5 @@
 """The staging layer: one table per section, with the experiment arm where the section has a test."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +21,7 @@ def stage_section(events: DataFrame, section: str) -> DataFrame:
     return events.where(F.col("section") == section).select(*STAGED_COLUMNS)
 
 
-def match_arms(rows: DataFrame, assignments: DataFrame, hot: Sequence[int] = ()) -> DataFrame:
+def match_arms(rows: DataFrame, assignments: DataFrame, hot: DataFrame | None = None) -> DataFrame:
     """Add ``experiment_group`` and ``experiment_id`` from the account's assignment, else the cookie's.
 
     No row is lost: without an assignment that names a group, the group is ``none``. A row stands for every

@@ -38,19 +38,23 @@ def _arms_by(assignments: DataFrame, id_column: str) -> DataFrame:
     )
 
 
-def hot_ids(events: DataFrame) -> list[int]:
+def hot_ids(events: DataFrame) -> DataFrame | None:
     """The busiest accounts and cookies of each experiment, for :func:`enrolled_browsers`."""
     return hot_keys(events, *([real_id(name), "experiment_id"] for name in BROWSER))
 
 
 def _look_up(
-    rows: DataFrame, assignments: DataFrame, id_column: str, by: Sequence[str], hot: Sequence[int]
+    rows: DataFrame, assignments: DataFrame, id_column: str, by: Sequence[str], hot: DataFrame | None
 ) -> DataFrame:
     return salted_join(rows, _arms_by(assignments, id_column), [id_column, "experiment_id"], [*BROWSER, *by], hot)
 
 
 def _candidates(
-    events: DataFrame, assignments: DataFrame, measures: Sequence[Measure], by: Sequence[str], hot: Sequence[int] = ()
+    events: DataFrame,
+    assignments: DataFrame,
+    measures: Sequence[Measure],
+    by: Sequence[str],
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Measures per browser with the arm of its cookie. Only the signed-in can do without one."""
     known = events.withColumns({name: real_id(name) for name in BROWSER})
@@ -64,7 +68,7 @@ def enrolled_browsers(
     assignments: DataFrame,
     measures: Sequence[Measure],
     by: Sequence[str] = (),
-    hot: Sequence[int] = (),
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Measures per experiment, account, cookie and ``by``, with ``analysis_id``, ``treated`` and ``assigned_at``.
 

@@ -1,5 +1,6 @@
-"""Read-only access to whatever file system a path names, through Spark's Hadoop client."""
+"""Access to whatever file system a path names, through Spark's Hadoop client."""
 
+from contextlib import closing
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -32,6 +33,13 @@ def absolute(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toString()
 
 
+def create(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small new file. An existing one is an error."""
+    file_system, hadoop_path = _locate(spark, path)
+    with closing(file_system.create(hadoop_path, False)) as stream:
+        stream.write(content)
+
+
 def entries(spark: SparkSession, path: str) -> list[Entry]:
     """What a folder holds, by name. A file lists itself, and a missing path lists nothing."""
     file_system, hadoop_path = _locate(spark, path)

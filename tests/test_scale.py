@@ -90,11 +90,19 @@ def test_a_salted_join_equals_the_plain_one_and_is_balanced(spark, how):
     with settings(spark, AS_IF_LARGE):
         hot = skew.hot_keys(rows, ["key"])
         joined = skew.salted_join(rows, lookup, ["key"], ["id"], hot, how)
-        assert len(hot) == 1
+        assert hot.count() == 1
         assert_same_rows(joined, rows.join(lookup, "key", how))
         assert largest_task_share(joined) < 0.22 < 0.33 < largest_task_share(rows.join(lookup, "key", how))
 
 
+def test_every_one_of_600_hot_keys_is_salted(spark):
+    rows = spark.range(600 * 50).selectExpr("id % 600 AS key", "id")
+    with settings(spark, AS_IF_LARGE):
+        joined = skew.balanced_join(rows, spark.range(600).toDF("key"), ["key"], ["id"])
+        tasks = joined.select("key", F.spark_partition_id()).distinct().groupBy("key").count()
+        assert tasks.where("count > 3").count() == 600
+
+
 def test_exact_copies_of_a_row_are_spread_too(spark):
     copies = spark.range(6400, numPartitions=64).selectExpr("id DIV 6400 AS key", "'same' AS content")
     with settings(spark, AS_IF_LARGE):
@@ -166,7 +174,7 @@ def test_a_probe_finds_the_hot_keys_and_the_join_keeps_every_row(spark):
     rows = spark.range(900_000).selectExpr("IF(id % 3 = 0, -1, IF(id % 6 = 1, -2, id)) AS key", "id")
     with settings(spark, {**AS_IF_LARGE, skew.HOT_KEY_ROWS: "100000"}):
         hot = skew.hot_keys(rows, ["key"])
-        assert set(hot) == {row[0] for row in spark.range(-2, 0).select(F.xxhash64("id")).collect()}
+        assert set(hot.collect()) == set(spark.range(-2, 0).select(F.xxhash64("id")).collect())
         joined = skew.salted_join(rows, spark.range(-2, 3).toDF("key"), ["key"], ["id"], hot, "inner")
         assert dict(joined.groupBy("key").count().collect()) == {-1: 300_000, -2: 150_000, 2: 1}
 
