@@ -149,7 +149,8 @@ def _links_through_midpoints(fingerprints: DataFrame, distance: int) -> DataFram
     Two fingerprints are near exactly if some value lies within half the distance of one and the rest of the
     distance of the other. All that gather around such a value are near each inner one, and link to the least.
     """
-    around = fingerprints.select("fingerprint", F.explode(_masks(_flips(list(range(BITS)), distance))).alias("flip"))
+    flips = _masks(_flips(list(range(BITS)), distance - distance // 2))
+    around = fingerprints.select("fingerprint", F.explode(flips).alias("flip"))
     inner = F.when(F.bit_count("flip") <= distance // 2, F.col("fingerprint"))
     hub = F.min(inner).over(Window.partitionBy(F.col("fingerprint").bitwiseXOR(F.col("flip"))))
     return around.select(F.col("fingerprint").alias("a"), hub.alias("b")).where("a != b")
