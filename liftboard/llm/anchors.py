@@ -20,8 +20,8 @@ from liftboard.llm import packets
 from liftboard.llm.arrays import changes, mix, runs, scale
 from liftboard.llm.workers import gathered, map_batches, sliced_batches, task_count
 
-# An anchor is a hash at ``position`` that stands for ``count`` consecutive windows, of which the first begins
-# ``lead`` places earlier. The join fills in the last three fields.
+# An anchor is a hash at ``position``. In ``lead`` and ``count`` the caller notes the stretch of text that it stands
+# for. The join fills in the last three fields.
 ANCHOR = np.dtype(
     [
         ("key", "u8"),

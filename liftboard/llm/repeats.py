@@ -53,7 +53,10 @@ def _string_hashes(data: np.ndarray, length: int, seed: int) -> np.ndarray:
 
 
 def _minimizers(window: int, anchor_bytes: int, seed: int, pieces: pa.RecordBatch) -> np.ndarray:
-    """One anchor for each run of windows in a cell whose least substring of ``anchor_bytes`` is the same."""
+    """One anchor for each run of windows in a cell whose least substring of ``anchor_bytes`` is the same.
+
+    It lies at the first of its ``count`` windows, ``lead`` places into what its piece has of the cell.
+    """
     data, bounds = buffers(pieces["data"])
     least, reach = _string_hashes(data, anchor_bytes, seed), 1
     while (step := min(reach, window - anchor_bytes + 1 - reach)) > 0:
@@ -77,16 +80,17 @@ def _minimizers(window: int, anchor_bytes: int, seed: int, pieces: pa.RecordBatc
         key=anchor_keys(least[starts], seed),
         doc_id=pieces["doc_id"].to_numpy()[piece],
         position=starts - bounds[piece] + origins[piece],
+        lead=(starts - bounds[piece]) % CELL,
         count=np.diff(edges)[whole],
     )
 
 
 def _stretches(anchors: np.ndarray) -> pa.Table:
-    """Join neighbouring anchors of a cell that lead to the same cell of the same first holder."""
+    """Join neighbouring anchors of a piece and cell that lead to the same cell of the same first holder."""
     position, counts = anchors["position"], anchors["count"].astype(np.int32)
     first_cell = anchors["first_position"] // CELL
     skipped = position + counts - np.cumsum(counts)
-    starts = run_starts(anchors["doc_id"], position // CELL, skipped, anchors["first_doc_id"], first_cell)
+    starts = run_starts(anchors["doc_id"], position - anchors["lead"], skipped, anchors["first_doc_id"], first_cell)
     return pa.table(
         {
             "doc_id": anchors["doc_id"][starts],
