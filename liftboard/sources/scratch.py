@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,13 +28,28 @@ def new_folder(spark: SparkSession) -> str:
     return f"{_shared_folder(spark)}/liftboard/{uuid.uuid4().hex}"
 
 
+@contextmanager
+def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Fill in the settings that the session leaves open, for the length of a block."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute the rows once and continue from a written copy.
 
     This cuts the lineage and survives lost executors. Unlike ``checkpoint()``, Parquet also tells the
-    optimiser the true size and lets later steps read only the columns they need.
+    optimiser the true size and lets later steps read only the columns they need. Spark is asked to release the
+    shuffle files behind the copy at once, so a job of many steps needs the disk of its largest, not of all.
     """
     spark = rows.sparkSession
     folder = new_folder(spark)
-    rows.write.parquet(folder, partitionBy=partition_by)
+    with session_defaults(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        rows.write.parquet(folder, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -4,12 +4,12 @@ A run takes the files that have arrived and ends. If the session sets ``spark.li
 ``1 minute``, it keeps looking for more until the query is stopped.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from liftboard.sources.scratch import session_defaults
 from liftboard.sources.warehouse import StoredTable, TableSpec, Warehouse
 
 TRIGGER_INTERVAL = "spark.liftboard.triggerInterval"
@@ -24,24 +24,11 @@ _STATE_DEFAULTS = {
 }
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the settings that the session leaves open, for as long as it takes to start a query."""
-    unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_DEFAULTS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
 def _run(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
     """The checkpoint lies inside the table's folder, so that neither outlives the other."""
     interval = spark.conf.get(TRIGGER_INTERVAL, None)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    with _state_defaults(spark):
+    with session_defaults(spark, _STATE_DEFAULTS):
         query = writer.option("checkpointLocation", f"{folder}/_checkpoint").start()
     try:
         query.awaitTermination()
