@@ -27,7 +27,6 @@ from liftboard.llm.arrays import GOLDEN, buffers, changes, mix, places, run_star
 from liftboard.llm.packets import records_of
 from liftboard.llm.run_index import RunLengthIndex
 from liftboard.llm.workers import byte_sizes, map_batches, slices
-from liftboard.operators.bounds import broadcast_if_few
 from liftboard.operators.skew import balanced_join
 from liftboard.sources.scratch import materialize
 
@@ -36,7 +35,7 @@ CELL = 512
 # Longer documents are searched in overlapping pieces. A multiple of the cell.
 PIECE_BYTES = 2**18
 # A minimizer's share of its window: shorter ones are fewer, longer ones are less often shared by chance.
-MINIMIZER_SHARE = 0.6
+MINIMIZER_SHARE = 0.7
 _GROUP = ["first_doc_id", "first_cell"]
 
 
@@ -138,7 +137,7 @@ def _one_pass(pieces: DataFrame, size: int, window: int, anchor_bytes: int, seed
     def region(position: str) -> Column:
         return F.floor(F.col(position) / (CELL if seed else PIECE_BYTES))
 
-    wanted = broadcast_if_few(wanted).withColumn("region", region("start"))
+    wanted = wanted.withColumn("region", region("start"))
     offset = F.col("start") - F.col("origin")
     located = pieces.withColumn("region", region("origin")).join(wanted, ["doc_id", "region"])
     located = located.where(offset.between(0, F.length("data") - window))

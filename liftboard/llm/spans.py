@@ -22,10 +22,10 @@ def identified(docs: DataFrame) -> tuple[DataFrame, int]:
     return docs, size or 0
 
 
-def with_spans(docs: DataFrame, marks: DataFrame, *totals: Column) -> DataFrame:
-    """Add ``spans``: a document's stored marks (doc_id, start, stop) in order, joined where they overlap or touch.
+def with_spans(docs: DataFrame, marks: DataFrame, *lists: Column) -> DataFrame:
+    """Add ``spans``: a document's marks (doc_id, start, stop) in order, joined where they overlap or touch.
 
-    ``totals`` are further aggregates of a document's marks.
+    ``lists`` are further arrays aggregated from a document's marks.
     """
     in_order = Window.partitionBy("doc_id").orderBy("start", "stop")
     reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
@@ -36,8 +36,9 @@ def with_spans(docs: DataFrame, marks: DataFrame, *totals: Column) -> DataFrame:
     stops = F.sort_array(F.collect_list(F.when(opens & (F.col("reached") >= 0), F.col("reached"))))
     spans = F.arrays_zip(starts.alias("start"), F.array_append(stops, F.max("stop")).alias("stop"))
     span_list = "array<struct<start:int,stop:int>>"
-    per_document = flagged.groupBy("doc_id").agg(spans.cast(span_list).alias("spans"), *totals)
-    joined = docs.join(broadcast_if_few(per_document, marks.count()), "doc_id", "left")
+    per_document = materialize(flagged.groupBy("doc_id").agg(spans.cast(span_list).alias("spans"), *lists))
+    entries = per_document.agg(F.sum(sum(map(F.size, per_document.columns[1:])))).first()[0] or 0
+    joined = docs.join(broadcast_if_few(per_document, entries), "doc_id", "left")
     return joined.withColumn("spans", F.coalesce("spans", F.array().cast(span_list)))
 
 
