@@ -13,7 +13,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liftboard.llm import spans
@@ -22,11 +22,12 @@ from liftboard.llm.arrays import bounds_of, changes, mix, places, true_runs
 from liftboard.llm.packets import records_of
 from liftboard.llm.words import SPACE, WORD, Words, ngram_hashes, within_one_text
 from liftboard.llm.workers import map_batches, sliced_batches
-from liftboard.operators.bounds import MAX_BROADCAST_ROWS
 from liftboard.operators.skew import balanced_join
 from liftboard.sources.scratch import materialize
 
 _BYTES_PER_WORD = 6
+# Passages are fetched in cells, so that a long source is not copied whole for each of its borrowers.
+_CELL_WORDS = 128
 _CANDIDATE = ["doc_id", "start", "stop", "source_id", "shift"]
 
 
@@ -132,18 +133,20 @@ def _with_passages(candidates: DataFrame, docs: DataFrame) -> DataFrame:
             named_struct('own', false, 'holder', source_id, 'begin', greatest(start + shift, 0), 'end', stop + shift)
         ))"""
     )
-    requests = candidates.select("*", sides)
-    words = docs.select(F.col("doc_id").alias("holder"), F.regexp_extract_all("text", F.lit(WORD), 0).alias("words"))
-    if 2 * candidates.count() <= MAX_BROADCAST_ROWS:
-        located = words.join(F.broadcast(requests), "holder")
-    else:
-        located = balanced_join(requests, words, ["holder"], ["doc_id", "start"], "inner")
-    excerpts = located.selectExpr(
-        *_CANDIDATE, "own", "array_join(slice(words, int(begin + 1), int(end - begin)), ' ') AS excerpt"
-    )
-    return excerpts.groupBy(*_CANDIDATE).agg(
-        F.max_by("excerpt", "own").alias("passage"), F.min_by("excerpt", "own").alias("source")
-    )
+    touched = F.expr(f"explode(sequence(int(begin DIV {_CELL_WORDS}), int((end - 1) DIV {_CELL_WORDS})))")
+    requests = candidates.select("*", sides).withColumn("cell", touched)
+    in_cells = F.regexp_extract_all("text", F.lit(f"(?:{WORD}+{SPACE}*+){{1,{_CELL_WORDS}}}"), 0)
+    cells = docs.select(F.col("doc_id").alias("holder"), F.posexplode(in_cells).alias("cell", "text"))
+
+    begin, end = (F.expr(f"int(greatest({name} - cell * {_CELL_WORDS}, 0))") for name in ("begin", "end"))
+    words = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(WORD), 0), begin + 1, end - begin), " ")
+    parts = balanced_join(requests, cells, ["holder", "cell"], ["doc_id", "start"], "inner")
+    parts = parts.select(*_CANDIDATE, "own", F.struct("cell", words.alias("words")).alias("part"))
+
+    def side(wanted: Column) -> Column:
+        return F.array_join(F.sort_array(F.collect_list(F.when(wanted, F.col("part"))))["words"], " ")
+
+    return parts.groupBy(*_CANDIDATE).agg(side(F.col("own")).alias("passage"), side(~F.col("own")).alias("source"))
 
 
 def _distinct_per_window(shingle: np.ndarray, place: np.ndarray, width: int, size: int) -> np.ndarray:
@@ -210,7 +213,7 @@ def remove_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataF
     """
     docs, size = spans.identified(docs)
     sources = F.sort_array(F.collect_set("source_id")).alias("source_ids")
-    marked = spans.with_spans(docs, materialize(_matches(docs, size, rule)), sources)
+    marked = spans.with_spans(docs, _matches(docs, size, rule), sources)
     spaced_words = F.regexp_extract_all("text", F.lit(rf"(?:\A{SPACE}*+)?{WORD}{SPACE}*"), 0)
     remainder = F.transform(
         F.array(spaced_words),

@@ -16,6 +16,7 @@ import regex
 
 from liftboard.llm.segments import SPLIT_PATTERN, safe_cuts
 
+# What is a letter follows the Unicode version of this package; older libraries split the newest letters otherwise.
 _PIECES = regex.compile(SPLIT_PATTERN)
 _REMEMBERED_PAIRS = 2**18
 
