@@ -51,8 +51,7 @@ def _labelled(rows: pa.RecordBatch, block: int | np.ndarray, waits: bool) -> pa.
 
 
 def _ask(find: Callable, column: str, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for parts in gathered(map(find, sliced_batches(batches, column, _SLICE_BYTES)), ANCHORS_PER_BLOCK):
-        anchors = np.concatenate(parts)
+    for anchors in gathered(map(find, sliced_batches(batches, column, _SLICE_BYTES)), ANCHORS_PER_BLOCK):
         name = mix(anchors["doc_id"][:1].astype(np.uint64), int(anchors["position"][0]))
         anchors = anchors.take(np.argsort(anchors["key"], kind="stable"))
         starts, sizes = runs(anchors["key"])

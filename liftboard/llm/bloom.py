@@ -15,6 +15,8 @@ from liftboard.llm.arrays import mix, scale
 # With filters half full, one level in 2**7 that is absent seems to be present.
 HASHES = 7
 MAX_LEVEL = 63
+# Few enough for the working arrays to stay in the processor's cache.
+_KEYS_AT_ONCE = 2**15
 # The middle of the counts that each level stands for.
 LEVEL_COUNTS = np.append(0, 1.5 * 2.0 ** np.arange(MAX_LEVEL) - 0.5)
 
@@ -49,6 +51,9 @@ class LogFrequencyFilter:
     bounds: np.ndarray
 
     def levels(self, keys: np.ndarray) -> np.ndarray:
+        return np.concatenate([self._levels(some) for some in np.array_split(keys, len(keys) // _KEYS_AT_ONCE + 1)])
+
+    def _levels(self, keys: np.ndarray) -> np.ndarray:
         shard = scale(keys, len(self.bounds) - 1)
         first_bit, width = 8 * self.bounds[shard], 8 * np.diff(self.bounds).astype(np.uint64)[shard]
         levels, present = np.zeros(len(keys), np.int8), np.arange(len(keys))

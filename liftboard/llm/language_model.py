@@ -35,7 +35,7 @@ MAX_BROADCAST_BYTES = 128 * 2**20
 # The exact counts of at most so many common, short words are broadcast. All other words are joined.
 MAX_COMMON_WORDS = 500_000
 MAX_COMMON_WORD_BYTES = 32
-NGRAMS_AT_ONCE = 2_000_000
+NGRAMS_AT_ONCE = 1_000_000
 TEXT_BYTES_PER_BLOCK = 8 * 2**20
 # The low bits of an n-gram's key hold n.
 _ORDERS = 8
@@ -103,15 +103,15 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = Words.of(pc.ascii_lower(batch["text"]))
         return pa.table({"word": words.vocabulary, "count": np.bincount(words.codes)})
 
-    for parts in gathered(map(counted, sliced_batches(batches, "text")), NGRAMS_AT_ONCE // 2):
-        summed = pa.concat_tables(parts).group_by("word", use_threads=False).aggregate([("count", "sum")])
+    for counts in gathered(map(counted, sliced_batches(batches, "text")), NGRAMS_AT_ONCE, pa.concat_tables):
+        summed = counts.group_by("word", use_threads=False).aggregate([("count", "sum")])
         yield from summed.select(["word", "count_sum"]).rename_columns(["word", "count"]).to_batches()
 
 
 def _count_ngrams(order: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     found = (_Ngrams(batch["text"], order).all_keys() for batch in sliced_batches(batches, "text"))
-    for parts in gathered(found, NGRAMS_AT_ONCE):
-        keys = np.sort(np.concatenate(parts))
+    for keys in gathered(found, NGRAMS_AT_ONCE):
+        keys.sort()
         starts, counts = runs(keys)
         yield packets.pack(packets.records_of(_COUNTED, key=keys[starts], count=counts), scale(keys[starts], shards))
 
@@ -230,9 +230,13 @@ def _score_by_broadcast(texts: DataFrame, model: LanguageModel, score: Callable)
     shards = [bytes(8)] * model.shard_count
     for row in model.shards.toArrow().to_pylist():
         shards[row["bucket"]] = row["bits"]
-    whole = LogFrequencyFilter(np.frombuffer(b"".join(shards), np.uint8), bounds_of(list(map(len, shards))))
-    shared = texts.sparkSession.sparkContext.broadcast(whole)
-    return map_batches(texts, lambda batches: score(shared.value.levels, batches), _SCORED)
+    # Unlike an array, plain bytes are unpickled without a second copy.
+    bits, bounds = texts.sparkSession.sparkContext.broadcast(b"".join(shards)), bounds_of(list(map(len, shards)))
+
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return score(LogFrequencyFilter(np.frombuffer(bits.value, np.uint8), bounds).levels, batches)
+
+    return map_batches(texts, scored, _SCORED)
 
 
 def _score_at_shards(texts: DataFrame, model: LanguageModel, score: Callable) -> DataFrame:

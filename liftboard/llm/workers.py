@@ -62,23 +62,36 @@ def sliced_batches(
         yield from slices(batch, byte_sizes(batch[column]), limit)
 
 
-def gathered(parts: Iterable, min_rows: int) -> Iterator[list]:
-    """Consecutive parts in lists that reach ``min_rows`` together; the last may have fewer, but not none."""
+def gathered(parts: Iterable, min_rows: int, join: Callable = np.concatenate) -> Iterator:
+    """Consecutive parts joined until they have ``min_rows``; the last may have fewer, but not none."""
+
+    def drained():
+        joined = join(held)
+        held.clear()
+        return joined
+
     held, rows = [], 0
     for part in parts:
         held.append(part)
         rows += len(part)
         if rows >= min_rows:
-            yield held
-            held, rows = [], 0
+            rows = 0
+            yield drained()
     if rows:
-        yield held
+        yield drained()
 
 
 def map_batches(rows: DataFrame, function: Callable, schema: str) -> DataFrame:
     """``mapInArrow`` for a function that uses this library."""
     ship_package(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+
+    def tidily(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Arrow's allocator keeps what it has freed, where NumPy cannot reuse it, and workers outlive their tasks.
+        pa.default_memory_pool().release_unused()
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(tidily, schema)
 
 
 def map_text(
