@@ -4,6 +4,7 @@ Spark's ``date_trunc`` and ``timestamp_diff`` pass such columns through the sess
 wrong around daylight-saving changes. Nothing here does.
 """
 
+import math
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -68,13 +69,25 @@ def seconds_between(start: Column, end: Column) -> Column:
     return (end - start).cast("long")
 
 
-def day_bit(day: Column, span_days: int) -> Column:
-    """One bit per date, for dates that lie within ``span_days`` consecutive days.
+def _masks(span_days: int) -> range:
+    return range(math.ceil(span_days / DAYS_PER_MASK))
 
-    ``bit_or`` of these is an exact set of dates in eight bytes, and ``bit_count`` is its size. It saves
-    the second shuffle that a distinct count would need.
+
+def date_set(day: Column, span_days: int) -> Column:
+    """Aggregates dates that lie within ``span_days`` consecutive days into an exact set, at one bit per day.
+
+    This saves the second shuffle that a distinct count would need.
     """
-    if span_days > DAYS_PER_MASK:
-        raise ValueError(f"a day mask holds {DAYS_PER_MASK} days, not {span_days}")
-    position = F.pmod(F.unix_date(day), F.lit(DAYS_PER_MASK))
-    return F.call_function("shiftleft", F.expr("1L"), position)
+    masks = _masks(span_days)
+    position = F.pmod(F.unix_date(day), F.lit(len(masks) * DAYS_PER_MASK))
+    bit = F.call_function("shiftleft", F.expr("1L"), position % DAYS_PER_MASK)
+    return F.array(*(F.bit_or(F.when(F.floor(position / DAYS_PER_MASK) == mask, bit).otherwise(0)) for mask in masks))
+
+
+def date_union(sets: Column, span_days: int) -> Column:
+    """Aggregates sets from :func:`date_set`."""
+    return F.array(*(F.bit_or(sets[mask]) for mask in _masks(span_days)))
+
+
+def date_count(dates: Column, span_days: int) -> Column:
+    return sum(F.bit_count(dates[mask]) for mask in _masks(span_days))

@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liftboard.functions.ids import key_text, md5_number, or_no_id, real_id, stable_uuid
-from liftboard.operators.bounds import distinct_values
 from liftboard.operators.units import first_events
 from liftboard.vocabulary import CONTROL, COOKIE, REGISTERED, TREATMENT, UNASSIGNED
 
@@ -25,8 +24,8 @@ def _arm(treatment_share: float) -> Column:
 
 def assign_variants(visitors: DataFrame, experiments: DataFrame, treatment_share: float = 0.5) -> DataFrame:
     """Every visitor's arm in every experiment; ``none`` for those who cannot be tracked."""
-    experiment_ids = F.lit(distinct_values(experiments, "experiment_id")).cast("array<string>")
-    candidates = visitors.select(F.explode(experiment_ids).alias("experiment_id"), "visitor_no", _visitor_unit())
+    listed = visitors.withColumn("experiment_ids", experiments.agg(F.collect_set("experiment_id")).scalar())
+    candidates = listed.select(F.explode("experiment_ids").alias("experiment_id"), "visitor_no", _visitor_unit())
     return candidates.select("*", _arm(treatment_share))
 
 

@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from liftboard.functions.dates import day_bit, event_date, period_start, periods_of
+from liftboard.functions.dates import date_set, event_date, period_start, periods_of
 from liftboard.functions.ids import tracked_user
 from liftboard.operators.reshape import fill_calendar, levels_of
 from liftboard.operators.windows import date_of
@@ -46,7 +46,7 @@ def monthly_users(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """
     month = period_start(event_date(), "month").alias("month")
     users = events.groupBy(month, *by, tracked_user().alias("user")).agg(
-        F.bit_or(day_bit(event_date(), span_days=31)).alias("dates")
+        date_set(event_date(), span_days=31)[0].alias("dates")
     )
     segments = users.groupBy("month", *by).agg(
         F.count("user").alias("mau"),

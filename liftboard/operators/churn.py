@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from liftboard.functions.dates import day_bit
+from liftboard.functions.dates import date_count, date_set
 from liftboard.operators.audience import user_events
 from liftboard.operators.learning import ProbabilityModel
 from liftboard.vocabulary import CLICK, CONTACT, REGISTERED
@@ -25,12 +25,12 @@ def _recent_users(events: DataFrame, as_of: date, horizon_days: int) -> DataFram
         .withColumn("days_ago", F.datediff(F.lit(as_of), "event_date"))
         .where(F.col("days_ago").between(1 - horizon_days, horizon_days))
     )
-    past_dates = F.bit_or(F.when(F.col("days_ago") > 0, day_bit(F.col("event_date"), horizon_days)))
+    past_dates = date_set(F.when(F.col("days_ago") > 0, F.col("event_date")), horizon_days)
     users = nearby.groupBy(F.col("user").alias("analysis_id")).agg(
         F.expr("min(days_ago) FILTER (WHERE days_ago > 0) AS days_inactive"),
         F.expr("max(days_ago) AS first_seen_days_ago"),
         F.expr("min(days_ago) > 0 AS churned"),
-        F.log(F.bit_count(past_dates)).alias("log_active_days"),
+        F.log(date_count(past_dates, horizon_days)).alias("log_active_days"),
         *(F.expr(f"bool_or(days_ago > 0 AND {holds}) AS {name}") for name, holds in _TRAITS.items()),
     )
     return users.where("days_inactive IS NOT NULL").selectExpr(
@@ -46,5 +46,5 @@ def predict_churn(events: DataFrame, as_of: date, horizon_days: int = 28) -> Dat
     """
     examples = _recent_users(events, as_of - timedelta(days=horizon_days), horizon_days)
     model = ProbabilityModel.fit(examples, "churned", _FEATURES)
-    scored = _recent_users(events, as_of, horizon_days).withColumn("churn_probability", model.probability())
+    scored = model.score(_recent_users(events, as_of, horizon_days), "churn_probability")
     return scored.select("analysis_id", "days_inactive", "churned", "churn_probability")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from liftboard.functions.dates import day_bit, event_date
+from liftboard.functions.dates import date_count, date_set, event_date
 from liftboard.functions.distributions import normal_p_value, t_p_value
 from liftboard.functions.ids import analysis_id, md5_number
 from liftboard.functions.inference import Sample, welch
@@ -121,7 +121,7 @@ def winsorized_clicks_test(units: DataFrame, by: Sequence[str] = (), percent: in
 def earlier_click_days(events: DataFrame, experiments: DataFrame, days: int) -> DataFrame:
     """Per experiment and user, ``x``: on how many dates they clicked in the ``days`` before it began."""
     clicks = events_before(events.where(F.col("event_type") == CLICK), experiments, days)
-    dates = F.bit_count(F.bit_or(day_bit(event_date(), days + 1)))
+    dates = date_count(date_set(event_date(), days + 1), days + 1)
     return clicks.groupBy(analysis_id().alias("analysis_id"), "experiment_id").agg(dates.alias("x"))
 
 

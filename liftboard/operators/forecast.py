@@ -1,40 +1,48 @@
 """Forecasting daily users per section and category.
 
 Single categories are too noisy to show their own rhythm. The weekly pattern and the trend are therefore
-learned from the section's total, which is then divided by each category's recent share.
+learned from the section's total, which is then divided by each category's recent share. Every earlier day
+counts, with a weight that halves as it ages.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from liftboard.operators.audience import user_events
 from liftboard.sources.scratch import materialize
 
-RHYTHM_DAYS = 56
-SHARE_DAYS = 28
-# A day this far from the median of its weekday is taken for a tracking fault and not learned from.
+# A day this far from the median of its weekday in the weeks around it is taken for a tracking fault.
 FAULT_TOLERANCE = 0.4
+WEEKS_AROUND = 4
 # Growth tends to level off, so only this part of the trend is carried into the future.
 TREND_DAMPING = 0.5
 
 
 def _section_models(daily: DataFrame) -> DataFrame:
     """Per section and weekday: the mean ``level``, the mean day it refers to, and the growth per day."""
-    weekday = Window.partitionBy("section", "weekday")
-    totals = daily.where(F.col("day").between(-RHYTHM_DAYS, -1)).groupBy("section", "day").sum("users")
+    weekday, section = Window.partitionBy("section", "weekday"), Window.partitionBy("section")
+
+    def mean(value: str, over: WindowSpec) -> Column:
+        return F.try_divide(F.expr(f"sum(weight * {value})").over(over), F.sum("weight").over(over))
+
+    totals = daily.where("day < 0").groupBy("section", "day", "weight").agg(F.sum("users").alias("total"))
+    around = weekday.orderBy("day").rowsBetween(-WEEKS_AROUND, WEEKS_AROUND)
     sound = (
-        totals.selectExpr("section", "day", "pmod(day, 7) AS weekday", "`sum(users)` AS total")
-        .withColumn("usual", F.percentile_approx("total", 0.5).over(weekday))
+        totals.withColumn("weekday", F.expr("pmod(day, 7)"))
+        .withColumn("usual", F.percentile_approx("total", 0.5).over(around))
         .where(F.abs(F.col("total") / F.col("usual") - 1) <= FAULT_TOLERANCE)
-        .withColumns({"level": F.avg("total").over(weekday), "level_day": F.avg("day").over(weekday)})
+        .withColumns({"level": mean("total", weekday), "level_day": F.round(mean("day", weekday), 6)})
     )
-    growth = F.expr("regr_slope(total / level, day - level_day)").over(Window.partitionBy("section"))
+    covariance = mean("(total / level - 1) * (day - level_day)", section)
+    growth = F.try_divide(covariance, mean("pow(day - level_day, 2)", section))
     return sound.select("section", "weekday", "level", "level_day", growth.alias("growth")).distinct()
 
 
-def forecast_daily_users(events: DataFrame, first_day: date, horizon_days: int = 14) -> DataFrame:
+def forecast_daily_users(
+    events: DataFrame, first_day: date, horizon_days: int = 14, half_life_days: float = 28
+) -> DataFrame:
     """Forecast ``horizon_days`` from ``first_day`` on, using only earlier events.
 
     ``actual_users`` is what happened and ``naive_users`` repeats the last week; both are for evaluation.
@@ -45,10 +53,11 @@ def forecast_daily_users(events: DataFrame, first_day: date, horizon_days: int =
         .where(day < horizon_days)
         .groupBy("section", "category", day.alias("day"))
         .agg(F.count_distinct("user").alias("users"))
+        .withColumn("weight", F.when(F.col("day") < 0, F.pow(2, F.col("day") / half_life_days)))
     )
     series = daily.groupBy("section", "category").agg(
         F.expr("min(day) AS first_seen"),
-        F.expr(f"sum(IF(day BETWEEN -{SHARE_DAYS} AND -1, users, 0)) AS recent_users"),
+        F.expr("sum(weight * users) AS recent_users"),
         F.expr("map_from_entries(collect_list(struct(day, users)) FILTER (WHERE day >= -7)) AS users_on"),
     )
     share = F.try_divide("recent_users", F.sum("recent_users").over(Window.partitionBy("section")))

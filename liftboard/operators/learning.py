@@ -1,91 +1,64 @@
-"""The logistic model behind the predictions: fitted by MLlib, applied as a plain column expression."""
+"""The logistic model behind the predictions, fitted and applied by MLlib."""
 
 import math
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
-from itertools import compress
+from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from liftboard.operators.reshape import levels_of
 from liftboard.sources.scratch import materialize
 
-# The commonest values of text features get a weight of their own; the rest share the baseline.
-MAX_LEVELS = 500
-# Distributed sums differ in their last digits between runs; rounding keeps that out of the scores.
+# Every value of a text feature is hashed to one of so many weights, so none has to be listed or left out.
+HASHED_WEIGHTS = 2**17
+CELLS_PER_TASK = 500_000
 SCORE_DECIMALS = 6
 
 
-def _common_levels(cells: DataFrame, features: Sequence[str], n_examples: int) -> dict[str, list[str]]:
-    """Per text feature, the values that get a weight. A value that every example has would tell nothing."""
-    levels = defaultdict(list)
-    if features:
-        values = cells.select("count", F.inline(levels_of(features))).dropna()
-        counts = values.groupBy("dimension", "level").agg(F.sum("count").alias("n")).where(F.col("n") < n_examples)
-        for row in counts.orderBy(F.desc("n"), "dimension", "level").limit(MAX_LEVELS).collect():
-            levels[row.dimension].append(row.level)
-    return dict(levels)
-
-
-def _number(feature: str) -> Column:
-    return F.expr(f"coalesce(double({feature}), 0)")
-
-
-def _feature_vector(numeric: Sequence[str], levels: Mapping[str, list[str]]) -> Column:
-    indicators = (F.transform(F.lit(values), F.col(name).eqNullSafe) for name, values in levels.items())
-    parts = (part.cast("array<double>") for part in (F.array(*map(_number, numeric)), *indicators))
-    return array_to_vector(F.concat(*parts))
+def _with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    return FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASHED_WEIGHTS).transform(rows)
 
 
 @dataclass(frozen=True)
 class ProbabilityModel:
-    """Log-odds: an intercept, a weight per numeric or boolean feature, and one per value of a text feature.
+    """Log-odds from an intercept, a weight per numeric feature and one per value of a text or boolean feature.
 
-    Where outcomes or features never vary, the model is just the smoothed share of positives.
+    Where outcomes or features never vary, there is no regression, only the smoothed ``share`` of positives.
     """
 
-    intercept: float
-    weights: Mapping[str, float] = field(default_factory=dict)
-    level_weights: Mapping[str, Mapping[str, float]] = field(default_factory=dict)
+    features: Sequence[str]
+    share: float
+    regression: LogisticRegressionModel | None = None
 
     @classmethod
-    def fit(cls, examples: DataFrame, label: str, features: Sequence[str], penalty: float = 20.0) -> "ProbabilityModel":
-        """``penalty`` shrinks the weights. It is spread over the examples, so it fades as the data grows.
+    def fit(cls, examples: DataFrame, label: str, features: Sequence[str], penalty: float = 4.0) -> "ProbabilityModel":
+        """``penalty`` shrinks the weights, those of rare values most. It fades as the data grows.
 
-        Examples with equal features are first reduced to their number and their share of positives. Features
-        are coarse, so every iteration reads that small table instead of all the examples.
+        Examples with equal features and outcome are first reduced to their number. Features are coarse, so every
+        iteration reads that small table instead of all the examples.
         """
-        share = F.avg(F.col(label).cast("double")).alias("label")
-        cells = materialize(examples.groupBy(*features).agg(share, F.count("*").alias("count")))
-        text = [name for name, kind in cells.dtypes if kind == "string"]
-        numbers = [name for name in features if name not in text]
-        n_examples, n_positive, *varies = cells.agg(
+        cells = materialize(examples.groupBy(*features, F.col(label).cast("double").alias("label")).count())
+        n_cells, n_examples, n_positive, varies = cells.agg(
+            F.count("*"),
             F.expr("coalesce(sum(count), 0)"),
             F.expr("coalesce(sum(count * label), 0)"),
-            *(F.min(_number(name)) < F.max(_number(name)) for name in numbers),
+            F.min(F.struct(*features)) < F.max(F.struct(*features)),
         ).first()
-        numeric, levels = list(compress(numbers, varies)), _common_levels(cells, text, n_examples)
-        if n_positive in (0, n_examples) or not (numeric or levels):
-            return cls(intercept=math.log((n_positive + 0.5) / (n_examples - n_positive + 0.5)))
-
-        learner = GeneralizedLinearRegression(family="binomial", weightCol="count", regParam=penalty / n_examples)
-        fitted = learner.fit(cells.withColumn("features", _feature_vector(numeric, levels)))
-        coefficients = iter(fitted.coefficients.toArray().tolist())
-        return cls(
-            fitted.intercept,
-            {name: next(coefficients) for name in numeric},
-            {name: {value: next(coefficients) for value in values} for name, values in levels.items()},
-        )
-
-    def probability(self) -> Column:
-        """For rows that have the features. Nulls and unknown values add nothing to the log-odds."""
-        terms = [_number(name) * weight for name, weight in self.weights.items()]
-        for name, weights in self.level_weights.items():
-            lookup = F.map_from_arrays(F.lit(list(weights)), F.lit(list(weights.values())))
-            terms.append(F.try_element_at(lookup, F.col(name)))
-        log_odds = sum((F.zeroifnull(term) for term in terms), F.lit(self.intercept))
-        return F.round(1 / (1 + F.exp(-log_odds)), SCORE_DECIMALS)
+        share = (n_positive + 0.5) / (n_examples + 1)
+        if n_positive in (0, n_examples) or not varies:
+            return cls(features, share)
+
+        # Sums in a fixed order keep the scores independent of how the input was partitioned.
+        ordered = cells.repartition(math.ceil(n_cells / CELLS_PER_TASK), *features).sortWithinPartitions(cells.columns)
+        learner = LogisticRegression(weightCol="count", regParam=penalty / n_examples, standardization=False)
+        return cls(features, share, learner.fit(_with_vector(ordered, features)))
+
+    def score(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the probability as column ``name``. Nulls add nothing to the log-odds."""
+        if self.regression is None:
+            return rows.withColumn(name, F.lit(round(self.share, SCORE_DECIMALS)))
+        scored = self.regression.transform(_with_vector(rows, self.features))
+        return scored.select(*rows.columns, F.round(vector_to_array(F.col("probability"))[1], SCORE_DECIMALS).alias(name))

@@ -6,7 +6,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from liftboard.functions import inference
-from liftboard.functions.dates import SECONDS_PER_DAY, day_bit, event_date, seconds_between, weekday_name
+from liftboard.functions.dates import (
+    SECONDS_PER_DAY,
+    date_count,
+    date_set,
+    date_union,
+    event_date,
+    seconds_between,
+    weekday_name,
+)
 from liftboard.functions.distributions import normal_p_value
 from liftboard.functions.ids import tracked_user
 from liftboard.functions.inference import Proportion
@@ -48,10 +56,11 @@ def plan_test(
 ) -> DataFrame:
     """One row: baseline, sample size and duration of a test, and the payback of its smallest useful lift."""
     history = baseline_events(events, test, design).where(F.col("section") == test.section)
-    dates = F.bit_or(day_bit(event_date(), design.baseline_days + 1)).alias("dates")
+    span = design.baseline_days + 1
+    dates, active_days = date_set(event_date(), span).alias("dates"), date_count(F.col("dates"), span)
     traffic = _users(history, [], dates, *take([count_of("n_contacts", CONTACT)])).agg(
         *_baseline(),
-        F.expr("coalesce(sum(bit_count(dates)) FILTER (WHERE user IS NOT NULL), 0) AS user_days"),
+        F.zeroifnull(F.sum(F.when(F.isnotnull("user"), active_days))).alias("user_days"),
         F.expr("coalesce(sum(n_contacts), 0) AS n_contacts"),
     )
     sized = _with_size(traffic, test.mde_relative, design)
@@ -72,12 +81,14 @@ def sample_sizes(
 def experiment_durations(events: DataFrame, experiments: DataFrame, design: Design = DESIGN) -> DataFrame:
     """How long each experiment must run at the traffic measured before it, and whether its window suffices."""
     history = events_before(events, experiments, design.baseline_days)
-    dates = F.bit_or(day_bit(event_date(), design.baseline_days + 1)).alias("dates")
+    span = design.baseline_days + 1
+    dates, active_days = date_set(event_date(), span).alias("dates"), date_count(F.col("dates"), span)
+    days_with_users = date_count(date_union(F.col("dates"), span), span)
     traffic = (
         _users(history, ["experiment_id"], dates)
         .where("user IS NOT NULL")
         .groupBy("experiment_id")
-        .agg(*_baseline(), F.expr("sum(bit_count(dates)) / bit_count(bit_or(dates)) AS mean_daily_users"))
+        .agg(*_baseline(), (F.sum(active_days) / days_with_users).alias("mean_daily_users"))
     )
     sized = _with_size(experiments.join(traffic, "experiment_id", "left"), F.col("mde_relative"), design)
     window_days = seconds_between(F.col("starts_at"), F.col("ends_at")) / SECONDS_PER_DAY

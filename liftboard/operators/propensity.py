@@ -29,5 +29,5 @@ def predict_contacts(events: DataFrame, scored_from: datetime) -> DataFrame:
 
     earlier = F.col("started_at") < utc(scored_from)
     model = ProbabilityModel.fit(sessions.where(earlier), "had_contact", _FEATURES)
-    scored = sessions.where(~earlier).withColumn("contact_probability", model.probability())
+    scored = model.score(sessions.where(~earlier), "contact_probability")
     return scored.select("session_id", "had_contact", "contact_probability")

@@ -44,9 +44,9 @@ def uplift_scores(units: DataFrame, earlier_events: DataFrame, folds: int = 2) -
     def score_fold(fold: int) -> DataFrame:
         held_out = F.col("fold") == fold
         examples = _in_arm(users.where(~held_out), F.col("experiment_group") == TREATMENT)
-        probability = ProbabilityModel.fit(examples, "had_click", _FEATURES).probability()
-        untreated = _in_arm(users.where(held_out), F.lit(False)).withColumn("p_control", probability)
-        return _in_arm(untreated, F.lit(True)).withColumn("p_treatment", probability)
+        model = ProbabilityModel.fit(examples, "had_click", _FEATURES)
+        untreated = model.score(_in_arm(users.where(held_out), F.lit(False)), "p_control")
+        return model.score(_in_arm(untreated, F.lit(True)), "p_treatment")
 
     return reduce(DataFrame.unionByName, map(score_fold, range(folds))).select(
         "analysis_id",

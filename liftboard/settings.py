@@ -4,7 +4,6 @@ from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 from statistics import NormalDist
 
-from liftboard.functions.dates import DAYS_PER_MASK
 from liftboard.vocabulary import AUTOPARTS
 
 
@@ -26,8 +25,8 @@ class Design:
         for name in ("alpha", "power", "arm_share"):
             if not 0 < getattr(self, name) < 1:
                 raise ValueError(f"{name} must lie between 0 and 1, unlike {getattr(self, name)}")
-        if not 1 <= self.baseline_days < DAYS_PER_MASK:
-            raise ValueError(f"baseline_days must be from 1 to {DAYS_PER_MASK - 1}, unlike {self.baseline_days}")
+        if self.baseline_days < 1:
+            raise ValueError(f"baseline_days must be at least 1, unlike {self.baseline_days}")
 
     @property
     def z_alpha(self) -> float:

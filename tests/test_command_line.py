@@ -61,7 +61,7 @@ def test_an_evaluation_takes_another_window_and_significance_level(run, tmp_path
     "option, complaint",
     [
         ("--alpha=5", "alpha must lie between 0 and 1"),
-        ("--baseline-days=70", "baseline_days must be from 1 to 63"),
+        ("--baseline-days=0", "baseline_days must be at least 1"),
         ("--starts-at=2026-05-04", "lies before starts_at"),
     ],
 )

@@ -110,6 +110,28 @@ def test_the_forecast_keeps_the_weekly_rhythm_and_ignores_a_tracking_fault(spark
     assert forecast.forecast_users.tolist() == pytest.approx(forecast.actual_users.tolist())
 
 
+def test_the_forecast_remembers_a_category_that_has_been_quiet_for_ten_weeks(spark, tmp_path):
+    steady = [event(at("2026-03-02") + timedelta(days=day), cookie=f"c{n}") for day in range(76) for n in range(20)]
+    old = [event("2026-03-02", cookie=f"old{n}", category="old") for n in range(6)]
+    days = table(jobs.dau_forecast(spark, write_sources(tmp_path, raw_events=steady + old)))
+    assert (days[days.category == "old"].forecast_users > 0).all()
+    sunday, monday, tuesday = days.groupby("event_date").forecast_users.sum().iloc[:3]
+    assert sunday < monday > tuesday
+
+
+def test_an_effect_in_the_600th_commonest_category_moves_its_score(spark, tmp_path):
+    def session(name, category, when, contacted=False):
+        kinds = ["listing_click", "contact_seller"][: 1 + contacted]
+        return [event(when, kind, session_id=name, category=f"k{category}") for kind in kinds]
+
+    common = [session(f"{k}-{n}", k, "2026-04-01", n < 4) for k in range(599) for n in range(20)]
+    rarest = [session(f"599-{n}", 599, "2026-04-01", True) for n in range(19)]
+    scored = [session("usual", 0, "2026-05-02"), session("planted", 599, "2026-05-02")]
+    source = write_sources(tmp_path, raw_events=[row for rows in common + rarest + scored for row in rows])
+    scores = table(jobs.contact_propensity(spark, source)).set_index("session_id").contact_probability
+    assert scores["usual"] == pytest.approx(0.2, abs=0.01) and scores["planted"] > 0.5
+
+
 def test_uplift_finds_the_users_for_whom_an_effect_was_planted(spark, tmp_path):
     rng, events, assignments, devices = random.Random(4), [], [], {}
     for number in range(8000):
@@ -135,5 +157,5 @@ def test_examples_that_all_look_alike_give_their_smoothed_share(spark, labels):
     columns = {"y": pa.array(labels, pa.bool_()), "x": pa.array([1.0] * len(labels), pa.float64())}
     examples = spark.createDataFrame(pa.table(columns)).selectExpr("*", "string(NULL) AS kind")
     model = ProbabilityModel.fit(examples, "y", ["x", "kind"])
-    score = spark.sql("SELECT 1.0 AS x, 'new' AS kind").select(model.probability()).first()[0]
+    score = model.score(spark.sql("SELECT 1.0 AS x, 'new' AS kind"), "score").first().score
     assert score == pytest.approx((sum(labels) + 0.5) / (len(labels) + 1), abs=1e-6)
