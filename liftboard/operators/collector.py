@@ -1,5 +1,6 @@
 """Parsing the tracker's JSON lines against the event schema. A bad line gets a status, never an error."""
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
@@ -21,25 +22,28 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "error",
 }
-# Fields are read as variants because these keep the JSON type: 1 and "1" must be told apart.
-_FIELDS = ", ".join(f"{name} variant" for name in EVENT_COLUMNS)
-_ENVELOPE = f"items array<struct<seal variant, {_FIELDS}>>, error string"
-_INTACT = """
-    parsed.error IS NULL AND size(parsed.items) = 3 AND get(parsed.items, 1) IS NOT NULL
-    AND try_cast(get(parsed.items, 0).seal AS BIGINT) = xxhash64(payload)
-    AND try_cast(get(parsed.items, 2).seal AS BIGINT) = xxhash64(payload)
-"""
+# These fields are read as variants, which keep the JSON type: 1 and "1" must be told apart.
+_TYPED_FIELDS = (*EVENT_ID_COLUMNS, "event_timestamp", "is_registered")
+_SEAL = "event_id"
 
 
-def _open_envelope(payload: Column) -> Column:
+def _open_envelope(payload: Column, typed: Sequence[str]) -> Column:
     """Parse the line as the middle of a list, between two seals made from its own hash.
 
     Spark's parser stops after the first value and would accept whatever trails it. Here, anything besides
-    one object makes another item, a syntax error, or a list that lacks a seal.
+    one object makes another item, a syntax error, or a list that lacks a seal. Seals borrow a field of the event,
+    so that no further name is special.
     """
-    seal = F.concat(F.lit('{"seal":'), F.xxhash64(payload), F.lit("}"))
+    seal = F.concat(F.lit(f'{{"{_SEAL}":'), F.xxhash64(payload), F.lit("}"))
     sealed = F.concat(F.lit('{"items":['), seal, F.lit(","), payload, F.lit(","), seal, F.lit("]}"))
-    return F.from_json(sealed, _ENVELOPE, _STRICT_JSON)
+    fields = ", ".join(f"{name} {'variant' if name in typed else 'string'}" for name in EVENT_COLUMNS)
+    return F.from_json(sealed, f"items array<struct<{fields}>>, error string", _STRICT_JSON)
+
+
+def _intact(envelope: str) -> str:
+    seals = (f"try_cast(get({envelope}.items, {end}).{_SEAL} AS BIGINT) = xxhash64(payload)" for end in (0, 2))
+    one_object = f"size({envelope}.items) = 3 AND get({envelope}.items, 1) IS NOT NULL"
+    return f"(({envelope}.error IS NULL AND {one_object} AND {' AND '.join(seals)}) IS TRUE)"
 
 
 def _event_time() -> Column:
@@ -58,14 +62,22 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     The other statuses, in order of precedence: ``malformed`` (not exactly one JSON object),
     ``missing_field`` and ``bad_value``. Optional ids that are absent become the "no id" value.
     """
-    typed = (*EVENT_ID_COLUMNS, "event_timestamp", "is_registered")
-    fields = lines.withColumn("parsed", _open_envelope(F.col("payload"))).selectExpr(
+    parsed = lines.withColumn("parsed", _open_envelope(F.col("payload"), _TYPED_FIELDS))
+    parsed = parsed.withColumn("typed", F.expr(_intact("parsed")))
+    # A variant cannot hold an object with a repeated key. Reading a failed line as text tells that from bad syntax.
+    parsed = parsed.withColumn("retried", _open_envelope(F.when(~F.col("typed"), F.col("payload")), ()))
+    fields = parsed.selectExpr(
         *lines.columns,
-        f"{_INTACT} AS well_formed",
-        *(f"CAST(get(parsed.items, 1).{name} AS STRING) AS {name}" for name in EVENT_COLUMNS),
-        *(f"schema_of_variant(get(parsed.items, 1).{name}) AS {name}_kind" for name in typed),
+        "typed",
+        f"typed OR {_intact('retried')} AS well_formed",
+        *(
+            f"IF(typed, CAST(get(parsed.items, 1).{name} AS STRING), get(retried.items, 1).{name}) AS {name}"
+            for name in EVENT_COLUMNS
+        ),
+        *(f"schema_of_variant(get(parsed.items, 1).{name}) AS {name}_kind" for name in _TYPED_FIELDS),
     )
     faults = [
+        "NOT typed",
         "event_time IS NULL",
         "is_registered_kind != 'BIGINT' OR is_registered NOT IN ('0', '1')",
         *(
@@ -74,7 +86,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         ),
     ]
     status = (
-        F.when(F.expr("well_formed IS NOT TRUE"), "malformed")
+        F.when(~F.col("well_formed"), "malformed")
         .when(reduce(or_, map(F.isnull, REQUIRED_FIELDS)), "missing_field")
         .when(reduce(or_, map(F.expr, faults)), "bad_value")
         .otherwise(OK)

@@ -41,6 +41,7 @@ CASES = {
         payload(user_id="🏠" * 36),
         payload(client={"event_id": "inner", "screen": [1, {}]}, error="x", seal=1, Section=5),
         payload()[:-1] + ', "extra": 1, "extra": {"a": 1, "a": 2}}',
+        payload()[:-1] + ', "seal": {"a": 1, "a": 2}}',
         payload().replace("section", "\\u0073ection"),
     ],
     "malformed": [
@@ -70,6 +71,7 @@ CASES = {
         json.dumps({"event": VALID}),
     ],
     "bad_value": [
+        payload()[:-1] + ', "user_id": {"a": 1, "a": 2}}',
         *(payload(is_registered=value) for value in (2, -1, "1", 1.0, True, [1], 10**30)),
         *(payload(cookie_id=value) for value in ("", "undefined", NO_ID + "0", 10**35, False, {}, ["x" * 32])),
         *(
