@@ -24,9 +24,11 @@ SESSION_SPAN = (smallest("started_at", "event_timestamp"), largest("ended_at", "
 def _distinct(rows: DataFrame) -> DataFrame:
     """Each row the first time the stream shows it.
 
-    Streaming deduplication has no step before its shuffle, so all the repeats that a crawler or a stuck
-    sender produces would land in one task. They are thinned out where they are read.
+    Streaming deduplication has no step before its shuffle. Rows with an event id seldom repeat, but without one
+    all events of a crawler look alike and would land in one task. Those are thinned out where they are read.
     """
+    if any(name.endswith("event_id") for name in rows.columns):
+        return rows.dropDuplicates()
 
     # Defined here so that Spark ships it by value: executors do not need this package.
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
