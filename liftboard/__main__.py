@@ -16,6 +16,8 @@ from liftboard.catalog import JOBS
 
 _MEANINGS = {
     "target": "warehouse folder; give the same one again to resume",
+    "events_from": "event tables of the target to stage in place of the source's, separated by commas",
+    "stored_in": "warehouse folder whose stored mart is read in place of the events; a stale one is refused",
     "as_of": "first day to predict",
     "section": "section of the site",
     "starts_at": "first instant of the test, UTC unless it has an offset",

@@ -52,6 +52,11 @@ def merge(measures: Iterable[Measure]) -> list[Column]:
     return [F.expr(f"{measure.merged_by}({measure.name}) AS {measure.name}") for measure in measures]
 
 
+def remeasured(measures: Iterable[Measure]) -> list[Measure]:
+    """The same measures for an operator that is given partly aggregated rows in place of events."""
+    return [Measure(measure.name, f"{measure.merged_by}({measure.name})", measure.merged_by) for measure in measures]
+
+
 def names(measures: Iterable[Measure]) -> list[str]:
     return [measure.name for measure in measures]
 
@@ -83,6 +88,7 @@ FOLLOW_UP_EVENTS = {
 }
 SESSION_FLAGS = tuple(any_of(flag, event_type) for flag, event_type in FOLLOW_UP_EVENTS.items())
 
+EVENT_COUNT = Measure("n_events", "count(*)", "sum")
 CLICKED = any_of("clicked", CLICK)
 FIRST_EVENT = smallest("first_event_at", "event_timestamp")
 LAST_EVENT = largest("last_event_at", "event_timestamp")

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from liftboard.functions.dates import event_date, is_weekend, iso_weekday
 from liftboard.functions.ids import analysis_id, is_trackable, known_analysis_id
 from liftboard.functions.measures import DASHBOARD_COUNTS, FUNNEL_COUNTS, merge, names, smallest, take
-from liftboard.operators.staging import BROWSER, match_arms
-from liftboard.operators.windows import events_of_test, in_test_window
+from liftboard.operators.staging import BROWSER, arm_lookups, match_arms
+from liftboard.operators.windows import events_of_test, within_test
 from liftboard.settings import Experiment
 from liftboard.sources.schemas import ATTRIBUTES, DIMENSIONS
 from liftboard.vocabulary import ARMS
@@ -33,9 +33,14 @@ def with_outcomes(units: DataFrame) -> DataFrame:
 
 
 def ab_mart(staged: DataFrame, test: Experiment) -> DataFrame:
-    """One row per user in control or treatment who has a staged event during the test."""
-    enrolled = staged.where(in_test_window(test) & F.col("experiment_group").isin(*ARMS))
-    return with_outcomes(enrolled.groupBy(analysis_id().alias("analysis_id")).agg(*take(AB_MART_MEASURES)))
+    """One row per user in control or treatment who has a staged event during the test.
+
+    Events are grouped by the attributes first, because Spark would have to sort them all to take the minimum of
+    a text.
+    """
+    enrolled = within_test(staged, test).where(F.col("experiment_group").isin(*ARMS))
+    variants = enrolled.groupBy(analysis_id().alias("analysis_id"), "experiment_group", *ATTRIBUTES)
+    return with_outcomes(variants.agg(*take(FUNNEL_COUNTS)).groupBy("analysis_id").agg(*merge(AB_MART_MEASURES)))
 
 
 def ab_mart_from_raw(events: DataFrame, assignments: DataFrame, test: Experiment) -> DataFrame:
@@ -44,8 +49,13 @@ def ab_mart_from_raw(events: DataFrame, assignments: DataFrame, test: Experiment
     Events are summed per browser before they meet the assignments. Several matches then multiply the sums
     just as they would multiply the events, and a crawler is a single row in the join.
     """
-    browsers = events_of_test(events, test).groupBy(*BROWSER, *ATTRIBUTES).agg(*take(FUNNEL_COUNTS))
-    enrolled = match_arms(browsers, assignments).where(F.col("experiment_group").isin(*ARMS))
+    return ab_mart_by_lookups(events_of_test(events, test), arm_lookups(assignments))
+
+
+def ab_mart_by_lookups(events: DataFrame, lookups: Sequence[DataFrame]) -> DataFrame:
+    """:func:`ab_mart_from_raw` for events that all belong to the test, and a log that is already grouped."""
+    browsers = events.groupBy(*BROWSER, *ATTRIBUTES).agg(*take(FUNNEL_COUNTS))
+    enrolled = match_arms(browsers, lookups).where(F.col("experiment_group").isin(*ARMS))
     multiplied = enrolled.withColumns({name: F.col(name) * F.col("n_matches") for name in names(FUNNEL_COUNTS)})
     return with_outcomes(multiplied.groupBy(analysis_id().alias("analysis_id")).agg(*merge(AB_MART_MEASURES)))
 

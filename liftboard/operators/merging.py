@@ -11,7 +11,6 @@ from liftboard.operators import marts
 from liftboard.operators.bounds import distinct_values
 from liftboard.operators.skew import shuffle_partitions
 from liftboard.sources.schemas import DIMENSIONS, EVENT_COLUMNS
-from liftboard.sources.scratch import materialize
 from liftboard.vocabulary import ARMS
 
 
@@ -20,20 +19,6 @@ def sharing_values(stored: DataFrame, changes: DataFrame, column: str) -> DataFr
     return stored.where(F.col(column).isin(distinct_values(changes, column)))
 
 
-def split_affected(
-    stored: DataFrame, changes: DataFrame, key: Sequence[str], partition: str
-) -> tuple[DataFrame, DataFrame]:
-    """Of the stored partitions that hold a changed key: the rows with such a key, and their other rows.
-
-    The search reads only keys. Its result is written down, so Spark knows its size: when few rows change,
-    it is broadcast and the other rows pass from scan to write without a shuffle.
-    """
-    key = list(key)
-    known = materialize(stored.select(*key, partition).join(changes.select(*key).distinct(), key, "left_semi"))
-    affected = sharing_values(stored, known, partition)
-    return affected.join(known, key, "left_semi"), affected.join(known, key, "left_anti")
-
-
 def one_task_per(rows: DataFrame, column: str) -> DataFrame:
     """Lay out aggregated rows so that each partition of a table becomes one file, written in parallel."""
     return rows.repartition(shuffle_partitions(rows), column)
@@ -50,23 +35,9 @@ def not_yet_stored(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> Da
     return rows.join(stored.select(*key), list(key), "left_anti")
 
 
-def merge_deliveries(stored: DataFrame, load: DataFrame, version: int) -> DataFrame:
-    """One row per event, taken whole from its latest load; within a load the greatest row wins."""
-    content = [name for name in EVENT_COLUMNS if name != "event_id"]
-    delivered = load.select(
-        *EVENT_COLUMNS,
-        F.col("load_batch").alias("first_batch"),
-        F.col("load_batch").alias("last_batch"),
-        F.lit(1).alias("n_deliveries"),
-        F.lit(version).alias("inserted_in"),
-    )
-    merged = stored.unionByName(delivered).groupBy("event_id").agg(
-        F.max(F.struct("last_batch", *content)).alias("latest"),
-        F.min("first_batch").alias("first_batch"),
-        F.sum("n_deliveries").alias("n_deliveries"),
-        F.min("inserted_in").alias("inserted_in"),
-    )
-    return merged.select("event_id", "latest.*", "first_batch", "n_deliveries", "inserted_in")
+def as_deliveries(load: DataFrame) -> DataFrame:
+    """Each row as one delivery of its event."""
+    return load.selectExpr(*EVENT_COLUMNS, "load_batch AS first_batch", "load_batch AS last_batch", "1L AS n_deliveries")
 
 
 def merge_first_assignments(stored: DataFrame, load: DataFrame) -> DataFrame:
@@ -82,13 +53,6 @@ def merge_first_assignments(stored: DataFrame, load: DataFrame) -> DataFrame:
     return merged.select("experiment_id", "analysis_id", "earliest.*", "conflicting")
 
 
-def merge_ab_mart(stored: DataFrame, added: DataFrame, load_number: int) -> DataFrame:
-    """Combine the per-user mart with the same mart built from one load."""
-    both = stored.unionByName(added.withColumn("last_batch", F.lit(load_number)))
-    measures = [*marts.AB_MART_MEASURES, largest("last_batch")]
-    return marts.with_outcomes(both.groupBy("analysis_id").agg(*merge(measures)))
-
-
 def recount_slices(user_slices: DataFrame) -> DataFrame:
     """Whole days of the dashboard mart from the per-user counts of several loads, in which users recur."""
     slices = user_slices.groupBy("event_date", *DIMENSIONS).agg(
@@ -112,16 +76,21 @@ def _cohort_cells(days: str, weight: int) -> Column:
     )
 
 
-def merge_retention(stored: DataFrame, known_days: DataFrame, new_days: DataFrame) -> DataFrame:
-    """Correct the cohort mart for the users of one load.
+def active_dates(events: DataFrame) -> DataFrame:
+    """One row per trackable user with the dates of their events."""
+    dates = F.sort_array(F.collect_set("event_date")).alias("active_dates")
+    return marts.user_days(events).groupBy("analysis_id").agg(dates)
+
+
+def merge_retention(stored: DataFrame, known_dates: DataFrame, new_dates: DataFrame) -> DataFrame:
+    """Correct the cohort mart for the users of one load, given :func:`active_dates` before it and in it.
 
     Each of them leaves the cells that their known days put them in and enters those that follow from all
     their days. This also moves a user whose real first visit arrives late. Emptied cells disappear.
     """
-    before = known_days.join(new_days, "analysis_id", "left_semi").withColumn("known_date", F.col("event_date"))
-    users = before.unionByName(new_days, allowMissingColumns=True).groupBy("analysis_id").agg(
-        F.sort_array(F.collect_set("known_date")).alias("days_before"),
-        F.sort_array(F.collect_set("event_date")).alias("days_now"),
+    known = known_dates.withColumnRenamed("active_dates", "known")
+    users = new_dates.join(known, "analysis_id", "left").selectExpr(
+        "coalesce(known, array()) AS days_before", "sort_array(array_union(days_before, active_dates)) AS days_now"
     )
     moves = users.select(F.inline(F.concat(_cohort_cells("days_before", -1), _cohort_cells("days_now", 1))))
     cells = (

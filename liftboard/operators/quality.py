@@ -9,6 +9,7 @@ from liftboard.functions.dates import event_date, period_start
 from liftboard.functions.measures import FUNNEL_COUNTS, take
 from liftboard.operators.reshape import levels_of
 from liftboard.settings import LOAD_SCHEDULE, LoadSchedule
+from liftboard.sources.scratch import materialize
 from liftboard.vocabulary import (
     ANONYMOUS,
     EVENTS_WITHOUT_LISTING,
@@ -21,6 +22,8 @@ from liftboard.vocabulary import (
     USER_TYPES,
 )
 
+HEAVY_ONE_IN = 500
+
 
 def repeated_values(rows: DataFrame, column: str) -> DataFrame:
     """The values that break uniqueness, each with its ``n_rows``. Nulls are left to :func:`null_rows`."""
@@ -38,12 +41,12 @@ def null_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each column's values as text, null included, with their rows and share; the commonest come first."""
-    combinations = rows.groupBy(*columns).agg(F.count("*").alias("n_rows"))
+    combinations = materialize(rows.groupBy(*columns).agg(F.count("*").alias("n_rows")))
     return (
         combinations.select("n_rows", F.inline(levels_of(columns)))
         .groupBy(F.col("dimension").alias("column_name"), F.col("level").alias("value"))
         .agg(F.sum("n_rows").alias("n_rows"))
-        .withColumn("share", F.try_divide("n_rows", rows.groupBy().count().scalar()))
+        .withColumn("share", F.try_divide("n_rows", combinations.agg(F.sum("n_rows")).scalar()))
         .orderBy("column_name", F.desc("n_rows"), "value")
     )
 
@@ -92,26 +95,35 @@ def late_arrivals(events: DataFrame, schedule: LoadSchedule = LOAD_SCHEDULE) ->
     )
 
 
-def heavy_cookies(events: DataFrame, sections: Sequence[str] = SECTIONS, one_in: int = 500) -> DataFrame:
-    """The cookies behind at least one in ``one_in`` of a section's events. The counts are exact."""
-    chosen = events.where(F.col("section").isin(*sections))
-    counts = chosen.where(F.col("cookie_id") != NO_ID).groupBy("section", "cookie_id").count()
-    totals = chosen.groupBy("section").agg(F.count("*").alias("n_section_rows"))
+def _heavy(per_cookie: DataFrame, one_in: int) -> DataFrame:
+    """From stored ``n_events`` by section and cookie: at most ``one_in`` cookies per section."""
+    counts = per_cookie.where(F.col("cookie_id") != NO_ID).groupBy("section", "cookie_id")
+    totals = per_cookie.groupBy("section").agg(F.sum("n_events").alias("n_section_rows"))
     # The totals have one row per named section.
-    heavy = counts.join(F.broadcast(totals), "section").where(F.col("count") * one_in >= F.col("n_section_rows"))
-    return heavy.withColumnRenamed("count", "approx_rows")
+    sized = counts.agg(F.sum("n_events").alias("approx_rows")).join(F.broadcast(totals), "section")
+    return sized.where(F.col("approx_rows") * one_in >= F.col("n_section_rows"))
+
+
+def heavy_cookies(events: DataFrame, sections: Sequence[str] = SECTIONS, one_in: int = HEAVY_ONE_IN) -> DataFrame:
+    """The cookies behind at least one in ``one_in`` of a section's events. The counts are exact."""
+    per_cookie = events.where(F.col("section").isin(*sections)).groupBy("section", "cookie_id")
+    return _heavy(materialize(per_cookie.agg(F.count("*").alias("n_events"))), one_in)
+
+
+def flag_heavy(rows: DataFrame, heavy: DataFrame) -> DataFrame:
+    """Add whether a row's cookie is among :func:`heavy_cookies`, whose share bounds their number."""
+    flags = F.broadcast(heavy.selectExpr("section", "cookie_id", "true AS heavy"))
+    return rows.join(flags, ["section", "cookie_id"], "left").fillna(False, ["heavy"])
 
 
-def crawler_impact(events: DataFrame, sections: Sequence[str] = SECTIONS, one_in: int = 500) -> DataFrame:
+def crawler_impact(events: DataFrame, sections: Sequence[str] = SECTIONS, one_in: int = HEAVY_ONE_IN) -> DataFrame:
     """Per section and week: the share of events from :func:`heavy_cookies`, and conversions with and without."""
-    # No more than `one_in` cookies per section can reach that share, which bounds the broadcast.
-    heavy = heavy_cookies(events, sections, one_in).selectExpr("section", "cookie_id", "true AS heavy")
-    weekly = (
+    per_cookie = materialize(
         events.where(F.col("section").isin(*sections))
-        .join(F.broadcast(heavy), ["section", "cookie_id"], "left")
-        .groupBy("section", period_start(event_date(), "week").alias("week_start"), "heavy")
+        .groupBy("section", "cookie_id", period_start(event_date(), "week").alias("week_start"))
         .agg(F.count("*").alias("n_events"), *take(FUNNEL_COUNTS))
     )
+    weekly = flag_heavy(per_cookie, _heavy(per_cookie, one_in))
     rates = {"ctr": ("n_clicks", "n_page_views"), "contact_rate": ("n_contacts", "n_clicks")}
     return weekly.groupBy("section", "week_start").agg(
         F.expr("sum(n_events) AS n_events"),
@@ -119,6 +131,6 @@ def crawler_impact(events: DataFrame, sections: Sequence[str] = SECTIONS, one_in
         *(
             F.expr(f"try_divide(sum({steps}) {among}, sum({chances}) {among}) AS {name}{suffix}")
             for name, (steps, chances) in rates.items()
-            for suffix, among in {"": "", "_without_heavy": "FILTER (WHERE heavy IS NULL)"}.items()
+            for suffix, among in {"": "", "_without_heavy": "FILTER (WHERE NOT heavy)"}.items()
         ),
     )

@@ -1,16 +1,18 @@
 """What a test's result means for a rollout: whom it speaks for, and what it would earn."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liftboard.functions.dates import SECONDS_PER_DAY, seconds_between
+from liftboard.functions.distributions import chi2_p_value
 from liftboard.functions.ids import known_analysis_id
-from liftboard.functions.inference import Proportion, wald_interval
-from liftboard.functions.measures import EVENT_SPAN, Measure, any_of, merge
-from liftboard.operators.readout import count_per_arm
-from liftboard.operators.units import measure_units
+from liftboard.functions.inference import Sample, even_split_chi2, is_significant
+from liftboard.functions.measures import EVENT_COUNT, EVENT_SPAN, largest, merge, remeasured, take
+from liftboard.operators.quality import HEAVY_ONE_IN, flag_heavy, heavy_cookies
+from liftboard.operators.units import BROWSER_KEY, UNIT_KEY, enrolled_browsers, hot_ids, measure_units, unit_arm
 from liftboard.operators.windows import events_during
 from liftboard.settings import DESIGN, ECONOMICS, Design, Economics
+from liftboard.sources.scratch import materialize
 from liftboard.vocabulary import ARMS, CONTACT
 
 
@@ -19,47 +21,68 @@ def coverage(events: DataFrame, assignments: DataFrame, experiments: DataFrame)
 
     Visitors without an id can never take part. Many unassigned ones point to a fault in the enrolment.
     """
-    during = events_during(events, experiments)
-    traffic = during.groupBy("experiment_id").agg(
-        F.count("*").alias("n_events"), F.count_if(known_analysis_id().isNull()).alias("n_anonymous")
-    )
-    units = measure_units(during, assignments, [Measure("n_events", "count(*)", "sum")])
+    browsers = materialize(events_during(events, experiments).groupBy(*BROWSER_KEY).agg(*take([EVENT_COUNT])))
+    anonymous = F.when(known_analysis_id().isNull(), F.col("n_events")).otherwise(0)
+    traffic = browsers.groupBy("experiment_id").agg(*merge([EVENT_COUNT]), F.sum(anonymous).alias("n_anonymous"))
+    units = measure_units(browsers, assignments, remeasured([EVENT_COUNT]))
     enrolled = units.groupBy("experiment_id").agg(F.sum("n_events").alias("n_enrolled"))
     return traffic.join(enrolled, "experiment_id", "left").fillna(0, ["n_enrolled"]).selectExpr(
         "*", "n_events - n_anonymous - n_enrolled AS n_unassigned", "n_enrolled / n_events AS enrolled_share"
     )
 
 
+def _unit_contacts(events: DataFrame, assignments: DataFrame, experiments: DataFrame, heavy_one_in: int) -> DataFrame:
+    """Per unit: its arm, its distinct contact events, the span of all its events, and whether it has a heavy cookie."""
+    contact = F.when(F.col("event_type") == CONTACT, F.col("event_id"))
+    during = events_during(events, experiments).withColumn("contact_id", contact)
+    flagged = flag_heavy(during, heavy_cookies(events, one_in=heavy_one_in))
+    measures = [*EVENT_SPAN, largest("heavy")]
+    browsers = enrolled_browsers(flagged, assignments, measures, ["contact_id"], hot_ids(during.where(contact.isNotNull())))
+    return browsers.groupBy(*UNIT_KEY).agg(unit_arm(), F.count_distinct("contact_id").alias("contacts"), *merge(measures))
+
+
+def _contact_samples(among: Column) -> list[Sample]:
+    contacts = (F.when(among & (F.col("experiment_group") == arm), F.col("contacts")) for arm in ARMS)
+    return [Sample(F.count(values), F.avg(values), F.var_samp(values)) for values in contacts]
+
+
 def measured_payback(
     events: DataFrame,
     assignments: DataFrame,
     experiments: DataFrame,
     design: Design = DESIGN,
     economics: Economics = ECONOMICS,
+    heavy_one_in: int = HEAVY_ONE_IN,
 ) -> DataFrame:
     """Per experiment with units: the daily revenue, with its interval, of treating all of them instead of none.
 
-    A user who contacts sellers counts as one contact. That errs on the low side and leaves crawlers no weight.
-    ``slowest_payback_days`` takes the interval's lower end. A payback is null where nothing is gained.
+    ``contact_effect`` is the change in contacts per unit; a contact that is delivered again counts once. Crawlers
+    can dominate it, so ``revenue_without_heavy`` leaves out the units with a heavy cookie. ``slowest_payback_days``
+    takes the interval's lower end. There is no payback where nothing is gained or the split is broken.
     """
-    units = measure_units(events_during(events, experiments), assignments, [any_of("contacted", CONTACT), *EVENT_SPAN])
-    counts = units.groupBy("experiment_id").agg(*count_per_arm(n="true", k="contacted"), *merge(EVENT_SPAN))
-
+    control, treatment = _contact_samples(F.lit(True))
+    light_control, light_treatment = _contact_samples(~F.col("heavy"))
     # The span of the events rather than the planned window, so that a running test is not understated.
-    days = seconds_between(F.col("first_event_at"), F.col("last_event_at")) / SECONDS_PER_DAY
-    worth = F.try_divide(F.expr("n_control + n_treatment"), days) * economics.value_per_contact
-    control, treatment = (Proportion.of(f"k_{arm}", f"n_{arm}") for arm in ARMS)
-    effect = treatment.rate - control.rate
-    revenue, low, high = (share * worth for share in (effect, *wald_interval(control, treatment, design)))
-    payback, slowest = (F.when(gain > 0, F.try_divide(F.lit(economics.cost), gain)) for gain in (revenue, low))
-    return counts.select(
-        "experiment_id",
+    days = seconds_between(F.min("first_event_at"), F.max("last_event_at")) / SECONDS_PER_DAY
+
+    def revenue(contacts_per_unit: Column, units: Column = control.n + treatment.n) -> Column:
+        return F.try_divide(contacts_per_unit * units * economics.value_per_contact, days)
+
+    def payback(gain: str) -> Column:
+        return F.when((F.col(gain) > 0) & ~F.col("split_mismatch"), F.try_divide(F.lit(economics.cost), gain))
+
+    effect, light_effect = treatment.mean - control.mean, light_treatment.mean - light_control.mean
+    margin = F.sqrt(control.variance_of_mean + treatment.variance_of_mean) * design.z_alpha
+    effects = _unit_contacts(events, assignments, experiments, heavy_one_in).groupBy("experiment_id").agg(
         days.alias("days_observed"),
         effect.alias("contact_effect"),
-        revenue.alias("extra_revenue_per_day"),
-        low.alias("revenue_low"),
-        high.alias("revenue_high"),
-        payback.alias("payback_days"),
-        slowest.alias("slowest_payback_days"),
-        F.coalesce(payback <= economics.max_payback_days, F.lit(False)).alias("pays_back"),
+        revenue(effect).alias("extra_revenue_per_day"),
+        revenue(effect - margin).alias("revenue_low"),
+        revenue(effect + margin).alias("revenue_high"),
+        revenue(light_effect, light_control.n + light_treatment.n).alias("revenue_without_heavy"),
+        is_significant(chi2_p_value(even_split_chi2(control.n, treatment.n), 1), design).alias("split_mismatch"),
+    )
+    timed = effects.withColumns(
+        {"payback_days": payback("extra_revenue_per_day"), "slowest_payback_days": payback("revenue_low")}
     )
+    return timed.withColumn("pays_back", F.coalesce(F.col("payback_days") <= economics.max_payback_days, F.lit(False)))

@@ -1,5 +1,7 @@
 """The staging layer: one table per section, with the experiment arm where the section has a test."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from liftboard.operators.skew import hot_keys, salted_join
 from liftboard.operators.windows import in_test_window
 from liftboard.settings import Experiment
 from liftboard.sources.schemas import STAGED_COLUMNS
+from liftboard.sources.scratch import materialize
 from liftboard.vocabulary import TREATMENT, UNASSIGNED
 
 # The ids by which an event finds its assignment. Spark sorts by a prefix of the first column of a key, so the
@@ -21,18 +24,22 @@ def stage_section(events: DataFrame, section: str) -> DataFrame:
     return events.where(F.col("section") == section).select(*STAGED_COLUMNS)
 
 
-def match_arms(rows: DataFrame, assignments: DataFrame, hot: DataFrame | None = None) -> DataFrame:
+def arm_lookups(assignments: DataFrame) -> list[DataFrame]:
+    """The log grouped by cookie and by account, for :func:`match_arms`."""
+    arm = F.when(F.col("experiment_group") != "", F.struct("experiment_group", "experiment_id"))
+    grouped = {name: assignments.groupBy(real_id(name).alias("match_id"), arm.alias(f"by_{name}")) for name in BROWSER}
+    return [logged.agg(F.count("*").alias(f"n_by_{name}")) for name, logged in grouped.items()]
+
+
+def match_arms(rows: DataFrame, lookups: Sequence[DataFrame], hot: DataFrame | None = None) -> DataFrame:
     """Add ``experiment_group`` and ``experiment_id`` from the account's assignment, else the cookie's.
 
     No row is lost: without an assignment that names a group, the group is ``none``. A row stands for every
     combination of an account match and a cookie match. Combinations that differ give a row each; those that
     only repeat are counted in ``n_matches``.
     """
-    arm = F.when(F.col("experiment_group") != "", F.struct("experiment_group", "experiment_id"))
     matched = rows
-    for name in BROWSER:
-        logged = assignments.groupBy(real_id(name).alias("match_id"), arm.alias(f"by_{name}"))
-        lookup = logged.agg(F.count("*").alias(f"n_by_{name}"))
+    for name, lookup in zip(BROWSER, lookups):
         matched = salted_join(matched.withColumn("match_id", real_id(name)), lookup, ["match_id"], BROWSER, hot)
     winner = F.coalesce("by_user_id", "by_cookie_id")
     return matched.select(
@@ -53,12 +60,13 @@ def stage_experiment_events(
     """
     if experiment_id is not None:
         assignments = assignments.where(F.col("experiment_id") == experiment_id)
-    staged = stage_section(events, section)
+    staged, lookups = stage_section(events, section), arm_lookups(assignments)
     if reads_little(assignments):
-        matched = match_arms(staged, assignments)
+        matched = match_arms(staged, lookups)
     else:
-        hot = hot_keys(staged, BROWSER, *([real_id(name)] for name in BROWSER))
-        arms = match_arms(staged.select(*BROWSER).distinct(), assignments, hot)
+        browsers = materialize(staged.groupBy(*BROWSER).count())
+        hot = hot_keys(browsers, BROWSER, *([real_id(name)] for name in BROWSER), weight="count")
+        arms = match_arms(browsers.drop("count"), lookups, hot)
         matched = salted_join(staged, arms, BROWSER, ["event_id"], hot)
     repeated = matched.withColumn("repeat", F.expr("explode(array_repeat(true, int(n_matches)))"))
     return repeated.select(*STAGED_COLUMNS, "experiment_group", "experiment_id")

@@ -5,11 +5,23 @@ from pyspark.sql import functions as F
 
 from liftboard.functions.dates import SECONDS_PER_DAY, seconds_between
 from liftboard.functions.inference import is_significant, pooled_rate, pooled_variance, pooled_z
-from liftboard.functions.measures import CLICKED, FIRST_EVENT, LAST_EVENT, first_time_of, largest, last_time_of, merge
+from liftboard.functions.measures import (
+    CLICKED,
+    EVENT_COUNT,
+    FIRST_EVENT,
+    LAST_EVENT,
+    first_time_of,
+    largest,
+    last_time_of,
+    merge,
+    remeasured,
+    take,
+)
 from liftboard.operators import units
 from liftboard.operators.bounds import broadcast_if_small
 from liftboard.operators.readout import click_rate_test, click_shares, count_per_arm
 from liftboard.operators.skew import hot_keys, salted_join
+from liftboard.operators.staging import BROWSER
 from liftboard.operators.units import BROWSER_KEY, UNIT_KEY
 from liftboard.operators.windows import events_during, section_events
 from liftboard.settings import DESIGN, Design
@@ -17,11 +29,8 @@ from liftboard.sources.scratch import materialize
 from liftboard.vocabulary import ARMS, CLICK
 
 _RATES = ("n_control", "n_treatment", "ctr_control", "ctr_treatment")
-_PERIODS = {
-    "before": "event_timestamp < starts_at",
-    "during": "event_timestamp BETWEEN starts_at AND ends_at",
-    "after": "event_timestamp >= starts_at AND event_timestamp > ends_at",
-}
+_PERIODS = ("before", "during", "after")
+_AFTER = "{0} >= starts_at AND {0} > ends_at"
 
 
 def before_during_after(events: DataFrame, assignments: DataFrame, experiments: DataFrame) -> DataFrame:
@@ -30,7 +39,15 @@ def before_during_after(events: DataFrame, assignments: DataFrame, experiments:
     A difference before the test reveals a biased split; one after it shows a lasting effect.
     """
     # One column per period keeps it at one row per browser in the joins: null if absent, else whether it clicked.
-    clicked = [largest(name, f"IF({inside}, event_type = '{CLICK}', NULL)") for name, inside in _PERIODS.items()]
+    # What lies outside a window follows from a browser's first and last times, so only those meet every experiment.
+    extremes = [FIRST_EVENT, LAST_EVENT, first_time_of("first_click_at", CLICK), last_time_of("last_click_at", CLICK)]
+    outside = section_events(events.groupBy("section", *BROWSER).agg(*take(extremes)), experiments).selectExpr(
+        *BROWSER_KEY,
+        "IF(first_event_at < starts_at, (first_click_at < starts_at) IS TRUE, NULL) AS before",
+        f"IF({_AFTER.format('last_event_at')}, ({_AFTER.format('last_click_at')}) IS TRUE, NULL) AS after",
+    )
+    inside = events_during(events, experiments).selectExpr(*BROWSER_KEY, f"event_type = '{CLICK}' AS during")
+    sightings = outside.unionByName(inside, allowMissingColumns=True)
     outcomes = (
         F.struct(
             F.lit(name).alias("period"),
@@ -41,7 +58,7 @@ def before_during_after(events: DataFrame, assignments: DataFrame, experiments:
     )
     by = ["experiment_id", "period"]
     counts = (
-        units.enrolled_browsers(section_events(events, experiments), assignments, clicked)
+        units.enrolled_browsers(sightings, assignments, [largest(name) for name in _PERIODS])
         .groupBy(*UNIT_KEY)
         .agg(F.array(*outcomes).alias("periods"))
         .select("experiment_id", F.inline("periods"))
@@ -123,7 +140,8 @@ def post_exposure_rates(events: DataFrame, assignments: DataFrame, experiments:
     """Click rate from each unit's logged first exposure on, and the number of events that came before it."""
     during = events_during(events, experiments)
     latest = [LAST_EVENT, last_time_of("last_click_at", CLICK)]
-    browsers = materialize(units.enrolled_browsers(during, assignments, [FIRST_EVENT, *latest]))
+    seen = materialize(during.groupBy(*BROWSER_KEY).agg(*take([EVENT_COUNT, FIRST_EVENT, *latest])))
+    browsers = materialize(units.enrolled_browsers(seen, assignments, remeasured([FIRST_EVENT, *latest])))
     exposures = browsers.groupBy(*UNIT_KEY).agg(
         units.unit_arm(), F.min("assigned_at").alias("exposed_at"), *merge(latest)
     )
@@ -133,15 +151,16 @@ def post_exposure_rates(events: DataFrame, assignments: DataFrame, experiments:
         F.expr("count_if(last_event_at >= exposed_at) AS n_exposed"),
         F.expr("count_if(last_click_at >= exposed_at) AS n_exposed_clickers"),
     )
-    early = _early_events(during, browsers, exposures).groupBy(*arm).agg(F.count("*").alias("n_early_events"))
+    busy = hot_keys(seen, BROWSER_KEY, weight="n_events")
+    early = _early_events(during, busy, browsers, exposures).groupBy(*arm).agg(F.count("*").alias("n_early_events"))
     rates = totals.withColumn("exposed_ctr", F.try_divide("n_exposed_clickers", "n_exposed"))
     return rates.join(early, arm, "left").fillna(0, ["n_early_events"])
 
 
-def _early_events(events: DataFrame, browsers: DataFrame, exposures: DataFrame) -> DataFrame:
+def _early_events(events: DataFrame, busy: DataFrame | None, browsers: DataFrame, exposures: DataFrame) -> DataFrame:
     """The events before their unit's exposure. Single events are joined here, so busy ids need salt."""
     busy_units = hot_keys(browsers, UNIT_KEY)
     timed = salted_join(browsers, exposures, UNIT_KEY, BROWSER_KEY, busy_units, "inner")
     began_early = timed.where("first_event_at < exposed_at")
-    matched = salted_join(events, began_early, BROWSER_KEY, ["event_timestamp"], hot_keys(events, BROWSER_KEY), "inner")
+    matched = salted_join(events, began_early, BROWSER_KEY, ["event_timestamp"], busy, "inner")
     return matched.where("event_timestamp < exposed_at")

@@ -144,6 +144,15 @@ def experiment_units(
     return with_outcomes(measure_units(events_during(events, experiments), assignments, FUNNEL_COUNTS, attributes))
 
 
+def account_units(events: DataFrame, assignments: DataFrame, experiments: DataFrame) -> DataFrame:
+    """The units that are accounts, with their signed-in events and their own assignments. No cookie plays a part."""
+    signed_in = events_during(events.where(F.col("user_id") != NO_ID), experiments)
+    key = ["user_id", "experiment_id"]
+    accounts = signed_in.groupBy(*key).agg(*take(FUNNEL_COUNTS)).join(_arms_by(assignments, "user_id"), key)
+    arm = arm_name(F.col("treated_by_user_id"))
+    return with_outcomes(accounts.select(F.col("user_id").alias("analysis_id"), "experiment_id", arm, *names(FUNNEL_COUNTS)))
+
+
 def session_units(events: DataFrame, assignments: DataFrame, experiments: DataFrame) -> DataFrame:
     """One row per unit with its arm, ``n_sessions`` and ``n_clicked_sessions``."""
     during = events_during(events, experiments)

@@ -1,10 +1,10 @@
 """Selecting the events of a test window or of the weeks before it.
 
-Spark cannot skip Parquet data by a ``timestamp_ntz`` filter. Where the events are partitioned by an
-``event_date`` column, these selections also go through that column, so only the window's folders are read.
+Spark cannot skip Parquet data by a ``timestamp_ntz`` filter. Where the events are partitioned by ``event_date``,
+or like the stored event tables by ``event_week``, selections also go through that column and read only its folders.
 """
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +24,8 @@ def date_of(events: DataFrame) -> Column:
 
 
 def _on_dates(events: DataFrame, first: datetime, last: datetime) -> DataFrame:
+    if "event_week" in events.columns:
+        events = events.where(F.col("event_week").between(first.date() - timedelta(first.weekday()), last.date()))
     return events.where(date_of(events).between(first.date(), last.date()))
 
 
@@ -32,9 +34,12 @@ def in_test_window(test: Experiment) -> Column:
     return F.col("event_timestamp").between(utc(test.starts_at), utc(test.ends_at))
 
 
+def within_test(events: DataFrame, test: Experiment) -> DataFrame:
+    return _on_dates(events, test.starts_at, test.ends_at).where(in_test_window(test))
+
+
 def events_of_test(events: DataFrame, test: Experiment) -> DataFrame:
-    in_section = events.where(F.col("section") == test.section)
-    return _on_dates(in_section, test.starts_at, test.ends_at).where(in_test_window(test))
+    return within_test(events.where(F.col("section") == test.section), test)
 
 
 def baseline_events(events: DataFrame, test: Experiment, design: Design = DESIGN) -> DataFrame:

@@ -16,6 +16,14 @@ def _staged(spark: SparkSession, source: str, section: str) -> DataFrame:
     return staging.stage_section(Sources(spark, source).events, section)
 
 
+def _retention(spark: SparkSession, source: str, section: str, stored_in: str | None) -> DataFrame:
+    if not stored_in:
+        return marts.retention_mart(_staged(spark, source, section))
+    if section != REALTY:
+        raise ValueError(f"only the cohorts of {REALTY} are stored, not those of {section}")
+    return lineage.read_current(Sources(spark, source), Warehouse(spark, stored_in), tables.MART_RETENTION)
+
+
 def realty_dashboard_feed(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Rebuild the realty marts and the tables of the dashboard's three tabs; return the monthly KPIs."""
     warehouse = Warehouse(spark, target)
@@ -62,14 +70,16 @@ def approx_activity_quantiles(spark: SparkSession, source: str) -> DataFrame:
     return audience.activity_quantiles(Sources(spark, source).events)
 
 
-def retention_d7_d30(spark: SparkSession, source: str, section: str = REALTY) -> DataFrame:
+def retention_d7_d30(
+    spark: SparkSession, source: str, section: str = REALTY, stored_in: str | None = None
+) -> DataFrame:
     """Give the headline day-7 and day-30 retention, over the cohorts old enough to have reached that day."""
-    return cohorts.headline_retention(marts.retention_mart(_staged(spark, source, section)))
+    return cohorts.headline_retention(_retention(spark, source, section, stored_in))
 
 
-def churn_curve(spark: SparkSession, source: str, section: str = REALTY) -> DataFrame:
+def churn_curve(spark: SparkSession, source: str, section: str = REALTY, stored_in: str | None = None) -> DataFrame:
     """Give each cohort a gapless curve of the share of its users absent on each later day."""
-    return cohorts.churn_curve(marts.retention_mart(_staged(spark, source, section)))
+    return cohorts.churn_curve(_retention(spark, source, section, stored_in))
 
 
 def segment_retention(spark: SparkSession, source: str, section: str = REALTY) -> DataFrame:

@@ -74,14 +74,13 @@ def ingest_collector_lines(spark: SparkSession, source: str, target: str | None
 def upsert_events(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Merge each load into a table with one row per event: redeliveries vanish and corrections win.
 
-    An event stays in the partition of the load that first brought it. Redeliveries are mostly recent, so
-    a load rewrites only a few partitions.
+    A load writes only its own rows and searches no stored ones. Deliveries of one event are combined when the
+    table is read, and for good when its layers are compacted.
     """
     table = Warehouse(spark, target).table(tables.UNIQUE_EVENTS)
     for load in pending_loads(Sources(spark, source).events, table.labels):
-        known, others = merging.split_affected(table.read(), load.rows, table.spec.key, table.spec.partition_by)
-        table.replace(merging.merge_deliveries(known, load.rows, table.next_version).unionByName(others), load.label)
-    return table.read().drop(table.spec.partition_by)
+        table.merge(merging.as_deliveries(load.rows), load.label)
+    return table.read()
 
 
 def upsert_first_assignments(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -95,10 +94,11 @@ def upsert_first_assignments(spark: SparkSession, source: str, target: str | Non
     month = period_start(F.col("assigned_at").cast("date"), "month")
     log = Sources(spark, source).assignments.withColumn("month", month)
     months = log.groupBy("month").agg(F.expr("concat_ws('.', month, count(*), sum(hash(*))) AS label"))
-    for first_day, label in distinct_values(months, F.struct("month", "label")):
-        if label not in table.labels:
-            load = log.where(F.col("month") == first_day).withColumn(partition, experiment_hash())
-            touched = merging.sharing_values(table.read(), load, partition)
-            merged = merging.merge_first_assignments(touched, load)
-            table.replace(merged.withColumn(partition, experiment_hash()), label)
+    pending = [row for row in distinct_values(months, F.struct("month", "label")) if row.label not in table.labels]
+    if pending:
+        log = materialize(log.where(F.col("month").isin([row.month for row in pending])), partition_by="month")
+    for first_day, label in pending:
+        load = log.where(F.col("month") == first_day).withColumn(partition, experiment_hash())
+        merged = merging.merge_first_assignments(merging.sharing_values(table.read(), load, partition), load)
+        table.replace(merged.withColumn(partition, experiment_hash()), label)
     return table.read().drop(partition)

@@ -1,9 +1,10 @@
 """Walking through the clickstream one load at a time. A load is taken to be complete once it is visible."""
 
 from collections.abc import Collection
+from itertools import groupby
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liftboard.operators.bounds import distinct_values, reads_little
@@ -11,6 +12,7 @@ from liftboard.sources.scratch import materialize
 
 # Beyond this many scans of the source, it is copied once instead, so the cost stops growing with the loads.
 SCANS_PER_COPY = 4
+_LABEL = "load"
 
 
 class Load(NamedTuple):
@@ -25,16 +27,25 @@ def _scans_needed(events: DataFrame) -> float:
     return placements.agg(F.count("*") / F.count_distinct("split")).first()[0]
 
 
+def _not_applied(applied: Collection[str]) -> Column:
+    """Excludes the applied loads as ranges, by which Parquet's statistics can skip their data unread."""
+    numbers = sorted({int(label.removeprefix(_LABEL)) for label in applied if label.startswith(_LABEL)})
+    batch, wanted = F.col("load_batch"), F.lit(True)
+    for _, run in groupby(enumerate(numbers), lambda entry: entry[1] - entry[0]):
+        consecutive = [number for _, number in run]
+        wanted &= (batch < consecutive[0]) | (batch > consecutive[-1])
+    return wanted
+
+
 def pending_loads(events: DataFrame, applied: Collection[str] = ()) -> list[Load]:
     """The loads in ascending order, without those whose label is among a table's ``applied`` labels.
 
     Events that are stored as they arrive let Parquet skip the other loads. Where loads are mixed throughout
-    the files, they are first sorted into folders in one pass. Pass only the columns that are needed.
+    the files, they are first sorted into folders in one pass. Pass only the columns that are needed, but all rows:
+    a load with nothing of interest must be applied too, or every run would search it again.
     """
-    batch = F.col("load_batch")
-    labels = {number: f"load{number}" for number in distinct_values(events, batch)}
-    pending = {number: label for number, label in labels.items() if label not in applied}
-    events = events.where(batch.isin(*pending))
+    batch, events = F.col("load_batch"), events.where(_not_applied(applied))
+    pending = {number: f"{_LABEL}{number}" for number in distinct_values(events, batch)}
     if len(pending) > SCANS_PER_COPY and not reads_little(events) and _scans_needed(events) > SCANS_PER_COPY:
         events = materialize(events, partition_by="load_batch")
     return [Load(number, label, events.where(batch == number)) for number, label in pending.items()]

@@ -1,4 +1,8 @@
-"""Jobs that rebuild staging tables and marts in full. A mart's job rebuilds its staging table first."""
+"""Jobs that rebuild staging tables and marts in full. A mart's job first brings its staging table up to date.
+
+``events_from`` names tables of the target that the loading jobs have filled, separated by commas. Their events are
+then staged in place of the source's.
+"""
 
 import uuid
 from functools import partial, reduce
@@ -17,35 +21,55 @@ from liftboard.sources.warehouse import TableSpec, Warehouse
 from liftboard.vocabulary import AUTOPARTS, PAGE_VIEW, REALTY
 
 
-def _build(spark: SparkSession, source: str, target: str | None, *models: lineage.Model) -> DataFrame:
-    return lineage.build(Sources(spark, source), Warehouse(spark, target), *models)[-1]
+def _build(
+    spark: SparkSession, source: str, target: str | None, events_from: str | None, *models: lineage.Model
+) -> DataFrame:
+    sources, warehouse = Sources(spark, source), Warehouse(spark, target)
+    if events_from:
+        names = events_from.split(",")
+        if not set(names) <= set(tables.LOADED_EVENTS):
+            raise ValueError(f"events can come from {', '.join(tables.LOADED_EVENTS)}, not from {events_from}")
+        sources = lineage.LoadedSources(spark, source, warehouse, tuple(map(tables.LOADED_EVENTS.get, names)))
+    return lineage.build(sources, warehouse, *models)[-1]
 
 
-def stg_autoparts_events(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def stg_autoparts_events(
+    spark: SparkSession, source: str, target: str | None = None, events_from: str | None = None
+) -> DataFrame:
     """Stage the autoparts events with the arm of their account or, failing that, of their cookie."""
-    return _build(spark, source, target, lineage.AUTOPARTS_EVENTS)
+    return _build(spark, source, target, events_from, lineage.AUTOPARTS_EVENTS)
 
 
-def stg_realty_events(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def stg_realty_events(
+    spark: SparkSession, source: str, target: str | None = None, events_from: str | None = None
+) -> DataFrame:
     """Stage the realty events, from which the dashboard's marts are built."""
-    return _build(spark, source, target, lineage.REALTY_EVENTS)
+    return _build(spark, source, target, events_from, lineage.REALTY_EVENTS)
 
 
 def mart_ab_test(
-    spark: SparkSession, source: str, target: str | None = None, test: Experiment = LAYOUT_TEST
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    test: Experiment = LAYOUT_TEST,
+    events_from: str | None = None,
 ) -> DataFrame:
     """Build the layout test's per-user mart: arm, attributes, outcomes and counts within the test window."""
-    return _build(spark, source, target, lineage.AUTOPARTS_EVENTS, lineage.ab_test(test))
+    return _build(spark, source, target, events_from, lineage.AUTOPARTS_EVENTS, lineage.ab_test(test))
 
 
-def mart_realty_dashboard(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def mart_realty_dashboard(
+    spark: SparkSession, source: str, target: str | None = None, events_from: str | None = None
+) -> DataFrame:
     """Build the daily realty mart of users and events by category, region, device and user type."""
-    return _build(spark, source, target, lineage.REALTY_EVENTS, lineage.DASHBOARD)
+    return _build(spark, source, target, events_from, lineage.REALTY_EVENTS, lineage.DASHBOARD)
 
 
-def mart_realty_retention(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def mart_realty_retention(
+    spark: SparkSession, source: str, target: str | None = None, events_from: str | None = None
+) -> DataFrame:
     """Build the cohort mart: how many realty users of each first day are active some days later."""
-    return _build(spark, source, target, lineage.REALTY_EVENTS, lineage.RETENTION)
+    return _build(spark, source, target, events_from, lineage.REALTY_EVENTS, lineage.RETENTION)
 
 
 def clean_events(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -86,7 +110,7 @@ def preview_ab_mart(spark: SparkSession, source: str, test: Experiment = LAYOUT_
 
 def _build_label(sources: Sources, warehouse: Warehouse) -> str:
     """The label of a rebuild of these very sources that stopped half-way, or else a new one."""
-    fingerprint = sources.fingerprint(*(spec.name for spec in lineage.RAW))
+    fingerprint = lineage.state_of(sources)
     started = warehouse.table(lineage.RAW[0]).labels[-1:]
     finished = warehouse.table(lineage.MARTS[-1].table).labels
     if started and started[0].startswith(fingerprint) and started[0] not in finished:
@@ -126,5 +150,5 @@ def warehouse_rebuild(spark: SparkSession, source: str, target: str | None = Non
     steps = [(layer, model) for layer, models in layers.items() for model in models]
     for _, model in steps:
         if warehouse.table(model.table).labels[-1:] != [label]:
-            warehouse.store(model.table, model.query(*map(warehouse.read, model.inputs)), label)
+            warehouse.store(model.table, model.query(*map(warehouse.scan, model.inputs)), label)
     return reduce(DataFrame.unionByName, (_measure(warehouse, model.table, layer) for layer, model in steps))

@@ -1,7 +1,8 @@
 """The staging tables and marts: what each is made from, in the order in which they can be built."""
 
 from collections.abc import Callable
-from functools import partial
+from dataclasses import dataclass
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,7 @@ from liftboard.operators import marts, staging
 from liftboard.settings import LAYOUT_TEST, Experiment
 from liftboard.sources import tables
 from liftboard.sources.inputs import Sources
+from liftboard.sources.schemas import EVENT_COLUMNS
 from liftboard.sources.warehouse import TableSpec, Warehouse
 from liftboard.vocabulary import AUTOPARTS, REALTY
 
@@ -39,13 +41,55 @@ RETENTION = Model(tables.MART_RETENTION, (tables.STG_REALTY,), marts.retention_m
 MARTS = (AB_TEST, DASHBOARD, RETENTION)
 
 
+class StaleTable(LookupError):
+    """A stored table was not built from the sources as they are now."""
+
+
+@dataclass(frozen=True)
+class LoadedSources(Sources):
+    """Sources whose events are those that the loading jobs have put into some tables of a warehouse."""
+
+    warehouse: Warehouse
+    event_tables: tuple[TableSpec, ...]
+
+    def read(self, name: str) -> DataFrame:
+        if name != tables.RAW_EVENTS.name:
+            return super().read(name)
+        return reduce(DataFrame.unionByName, (self.warehouse.read(spec).select(*EVENT_COLUMNS) for spec in self.event_tables))
+
+    def _listing(self, name: str) -> list:
+        return sorted(self.read(name).inputFiles()) if name == tables.RAW_EVENTS.name else super()._listing(name)
+
+
+def state_of(sources: Sources) -> str:
+    """The label of the tables that are built from the sources as they are now."""
+    return sources.fingerprint(*(spec.name for spec in RAW), "experiments")
+
+
+def _is_current(warehouse: Warehouse, spec: TableSpec, state: str) -> bool:
+    return any(label.startswith(state) for label in warehouse.table(spec).labels[-1:])
+
+
+def read_current(sources: Sources, warehouse: Warehouse, spec: TableSpec) -> DataFrame:
+    """A stored table, unless the sources have changed since it was built. Their files are listed, not read."""
+    rows = warehouse.read(spec)
+    if not _is_current(warehouse, spec, state_of(sources)):
+        raise StaleTable(f"{spec.name} in {warehouse.root} was not built from what {sources.folder} holds now")
+    return rows
+
+
 def build(sources: Sources, warehouse: Warehouse, *models: Model) -> list[DataFrame]:
     """Store the models in the given order and return them as stored.
 
-    Raw tables are read straight from the sources; every other input is read from the warehouse.
+    A model that a later one is made from is kept if it is current. Raw tables are read straight from the sources;
+    every other input is read from the warehouse.
     """
 
     def read(spec: TableSpec) -> DataFrame:
-        return sources.read(spec.name) if spec in RAW else warehouse.read(spec)
+        return sources.read(spec.name) if spec in RAW else warehouse.scan(spec)
 
-    return [warehouse.store(model.table, model.query(*map(read, model.inputs))) for model in models]
+    state, inputs = state_of(sources), [spec for model in models for spec in model.inputs]
+    for model in models:
+        if not (model.table in inputs and _is_current(warehouse, model.table, state)):
+            warehouse.table(model.table).replace(model.query(*map(read, model.inputs)), state)
+    return [warehouse.read(model.table) for model in models]

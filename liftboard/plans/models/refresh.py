@@ -1,31 +1,35 @@
 """Jobs that keep the marts current load by load. None of them reads the events of earlier loads again.
 
-Where a job also keeps a table of its own, that table is written first and has a partition per load. A run
-that stopped between the two writes therefore just repeats the first.
+Where a job writes several tables, a load counts as applied once the last has it. The writes before that can be
+repeated, or are skipped by their label, so a run may stop anywhere.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftboard.operators import marts, merging, windows
-from liftboard.plans.loads import pending_loads
+from liftboard.operators import marts, merging, staging, windows
+from liftboard.plans.loads import Load, pending_loads
 from liftboard.settings import LAYOUT_TEST
 from liftboard.sources import tables
 from liftboard.sources.inputs import Sources
 from liftboard.sources.schemas import ATTRIBUTES, DIMENSIONS
+from liftboard.sources.scratch import materialize
 from liftboard.sources.warehouse import Warehouse
 from liftboard.vocabulary import REALTY
 
 _VISIT = ("load_batch", "section", "event_timestamp", "user_id", "cookie_id")
 
 
+def _realty(load: Load) -> DataFrame:
+    return load.rows.where(F.col("section") == REALTY)
+
+
 def refresh_dashboard_mart(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Keep the daily realty mart current, replacing only the days that a load's new or late rows touch."""
     warehouse = Warehouse(spark, target)
     per_user, mart = warehouse.table(tables.USER_SLICES), warehouse.table(tables.REFRESHED_DASHBOARD)
-    realty = Sources(spark, source).events.where(F.col("section") == REALTY)
-    for load in pending_loads(realty.select(*_VISIT, "event_type", *DIMENSIONS), mart.labels):
-        added = marts.user_slices(load.rows).withColumn("load_batch", F.lit(load.number))
+    for load in pending_loads(Sources(spark, source).events.select(*_VISIT, "event_type", *DIMENSIONS), mart.labels):
+        added = marts.user_slices(_realty(load)).withColumn("load_batch", F.lit(load.number))
         per_user.replace(added, load.label)
         known = per_user.read()
         touched = merging.sharing_values(known, known.where(F.col("load_batch") == load.number), "event_date")
@@ -36,23 +40,26 @@ def refresh_dashboard_mart(spark: SparkSession, source: str, target: str | None
 def refresh_retention_mart(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Keep the cohort mart current as late rows move users to earlier cohorts; return it after each load."""
     warehouse = Warehouse(spark, target)
-    visits, mart = warehouse.table(tables.USER_DAYS), warehouse.table(tables.REFRESHED_RETENTION)
-    for load in pending_loads(Sources(spark, source).events.select(*_VISIT, "user_type"), mart.labels):
-        number = F.lit(load.number)
-        added = marts.user_days(load.rows.where(F.col("section") == REALTY))
-        visits.replace(added.withColumn("load_batch", number), load.label)
-        days, in_load = visits.read(), F.col("load_batch") == number
-        cells = merging.merge_retention(mart.read(), days.where(~in_load), days.where(in_load))
-        mart.replace(cells.withColumn("load_batch", number), load.label)
-    return mart.history()
+    snapshots, mart, dates = map(
+        warehouse.table, (tables.RETENTION_SNAPSHOTS, tables.REFRESHED_RETENTION, tables.USER_DAYS)
+    )
+    for load in pending_loads(Sources(spark, source).events.select(*_VISIT, "user_type"), dates.labels):
+        added = merging.active_dates(_realty(load))
+        if load.label not in snapshots.labels:
+            cells = merging.merge_retention(mart.read(), dates.read(), added)
+            snapshots.replace(cells.withColumn("load_batch", F.lit(load.number)), load.label)
+        mart.replace(snapshots.read().where(F.col("load_batch") == load.number), load.label)
+        dates.merge(added, load.label)
+    return snapshots.read()
 
 
 def refresh_ab_mart(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Keep the layout test's per-user mart current by merging each load's outcomes into it."""
     sources = Sources(spark, source)
     mart = Warehouse(spark, target).table(tables.REFRESHED_AB_TEST)
-    during = windows.events_of_test(sources.events, LAYOUT_TEST)
-    for load in pending_loads(during.select(*_VISIT, "event_type", *ATTRIBUTES), mart.labels):
-        added = marts.ab_mart_from_raw(load.rows, sources.assignments, LAYOUT_TEST)
-        mart.replace(merging.merge_ab_mart(mart.read(), added, load.number), load.label)
+    loads = pending_loads(sources.events.select(*_VISIT, "event_type", *ATTRIBUTES), mart.labels)
+    lookups = [materialize(lookup) for lookup in staging.arm_lookups(sources.assignments)] if loads else []
+    for load in loads:
+        added = marts.ab_mart_by_lookups(windows.events_of_test(load.rows, LAYOUT_TEST), lookups)
+        mart.merge(added.withColumn("last_batch", F.lit(load.number)), load.label)
     return mart.read()

@@ -1,4 +1,8 @@
-"""Jobs that read out tests. All but :func:`ab_test_evaluation` cover every registered experiment at once."""
+"""Jobs that read out tests. All but :func:`ab_test_evaluation` cover every registered experiment at once.
+
+With ``stored_in``, a readout takes the units that :func:`experiment_units` or :func:`experiment_report` has stored in
+that warehouse, and scans no events.
+"""
 
 from collections.abc import Sequence
 
@@ -10,7 +14,6 @@ from liftboard.plans.models import lineage
 from liftboard.settings import DESIGN, ECONOMICS, LAYOUT_TEST, Design, Economics, Experiment
 from liftboard.sources import tables
 from liftboard.sources.inputs import Sources
-from liftboard.sources.schemas import ATTRIBUTES
 from liftboard.sources.warehouse import Report, Warehouse
 
 PER_EXPERIMENT = ["experiment_id"]
@@ -26,12 +29,19 @@ def _inputs(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame, Dat
     return sources.events, sources.assignments, sources.experiments
 
 
-def _units(spark: SparkSession, source: str, attributes: Sequence[str] = ()) -> DataFrame:
+def _units(spark: SparkSession, source: str, stored_in: str | None, attributes: Sequence[str] = ()) -> DataFrame:
+    if stored_in:
+        return lineage.read_current(Sources(spark, source), Warehouse(spark, stored_in), tables.EXPERIMENT_UNITS)
     return units.experiment_units(*_inputs(spark, source), attributes)
 
 
-def _counts(spark: SparkSession, source: str) -> DataFrame:
-    return readout.counts_per_experiment(_units(spark, source), Sources(spark, source).experiments)
+def _store_units(source: str, warehouse: Warehouse) -> DataFrame:
+    state = lineage.state_of(Sources(warehouse.spark, source))
+    return warehouse.store(tables.EXPERIMENT_UNITS, units.experiment_units(*_inputs(warehouse.spark, source)), state)
+
+
+def _counts(spark: SparkSession, source: str, stored_in: str | None) -> DataFrame:
+    return readout.counts_per_experiment(_units(spark, source, stored_in), Sources(spark, source).experiments)
 
 
 def _scorecard(mart: DataFrame, experiments: DataFrame, design: Design) -> DataFrame:
@@ -62,12 +72,9 @@ def ab_test_evaluation(
 def experiment_report(
     spark: SparkSession, source: str, target: str | None = None, design: Design = DESIGN
 ) -> DataFrame:
-    """Store the units of all experiments once and every routine report from them; return the scorecard.
-
-    This is the job to schedule: the single readouts below each go back to the events.
-    """
+    """Store the units of all experiments once and every routine report from them; return the scorecard."""
     warehouse = Warehouse(spark, target)
-    mart = warehouse.store(tables.EXPERIMENT_UNITS, _units(spark, source, ATTRIBUTES))
+    mart = _store_units(source, warehouse)
     experiments = Sources(spark, source).experiments
     scorecard, *_ = warehouse.store_reports(
         Report("experiment_scorecard", "Tests and decision", _scorecard(mart, experiments, design)),
@@ -78,102 +85,115 @@ def experiment_report(
 
 def registered_only_readout(spark: SparkSession, source: str, design: Design = DESIGN) -> DataFrame:
     """Give the scorecard for registered users alone, whose arm no cookie reset can change."""
-    registered = _units(spark, source, ["is_registered"]).where("is_registered = 1")
-    return _scorecard(registered, Sources(spark, source).experiments, design)
+    return _scorecard(units.account_units(*_inputs(spark, source)), Sources(spark, source).experiments, design)
 
 
 def experiment_units(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store the per-user mart of all experiments, each with its own section, window and assignments."""
-    return Warehouse(spark, target).store(tables.EXPERIMENT_UNITS, _units(spark, source, ATTRIBUTES))
+    return _store_units(source, Warehouse(spark, target))
 
 
-def srm_test(spark: SparkSession, source: str, design: Design = DESIGN) -> DataFrame:
+def srm_test(spark: SparkSession, source: str, design: Design = DESIGN, stored_in: str | None = None) -> DataFrame:
     """Detect broken randomisation by testing the arm sizes against an even split."""
-    return readout.srm_test(_counts(spark, source), PER_EXPERIMENT, design)
+    return readout.srm_test(_counts(spark, source, stored_in), PER_EXPERIMENT, design)
 
 
-def click_rate_ztest(spark: SparkSession, source: str, design: Design = DESIGN) -> DataFrame:
+def click_rate_ztest(
+    spark: SparkSession, source: str, design: Design = DESIGN, stored_in: str | None = None
+) -> DataFrame:
     """Test the primary metric, the share of users who click, and give its lift and interval."""
-    return readout.click_rate_test(_counts(spark, source), PER_EXPERIMENT, design)
+    return readout.click_rate_test(_counts(spark, source, stored_in), PER_EXPERIMENT, design)
 
 
-def guardrail_test(spark: SparkSession, source: str, design: Design = DESIGN) -> DataFrame:
+def guardrail_test(
+    spark: SparkSession, source: str, design: Design = DESIGN, stored_in: str | None = None
+) -> DataFrame:
     """Check that the share of clickers who contact a seller has not fallen significantly."""
-    return readout.guardrail_test(_counts(spark, source), PER_EXPERIMENT, design)
+    return readout.guardrail_test(_counts(spark, source, stored_in), PER_EXPERIMENT, design)
 
 
-def experiment_decisions(spark: SparkSession, source: str, design: Design = DESIGN) -> DataFrame:
+def experiment_decisions(
+    spark: SparkSession, source: str, design: Design = DESIGN, stored_in: str | None = None
+) -> DataFrame:
     """Give every experiment a ship, hold or invalid verdict, with the reason."""
-    return readout.evaluate(_counts(spark, source), F.col("mde_relative"), design).selectExpr(
+    return readout.evaluate(_counts(spark, source, stored_in), F.col("mde_relative"), design).selectExpr(
         "experiment_id", "n_control + n_treatment AS n_units", "lift_pct", "reason", "decision"
     )
 
 
-def power_and_mde(spark: SparkSession, source: str, design: Design = DESIGN) -> DataFrame:
+def power_and_mde(spark: SparkSession, source: str, design: Design = DESIGN, stored_in: str | None = None) -> DataFrame:
     """Tell which lift each experiment could detect at the size it reached, and its power for the planned one."""
-    return readout.power_and_mde(_counts(spark, source), F.col("mde_relative"), PER_EXPERIMENT, design)
+    return readout.power_and_mde(_counts(spark, source, stored_in), F.col("mde_relative"), PER_EXPERIMENT, design)
 
 
-def wilson_intervals(spark: SparkSession, source: str, design: Design = DESIGN) -> DataFrame:
+def wilson_intervals(
+    spark: SparkSession, source: str, design: Design = DESIGN, stored_in: str | None = None
+) -> DataFrame:
     """Give each arm's click rate and contact rate with 95% intervals and error-bar lengths."""
-    return readout.wilson_intervals(_units(spark, source), PER_EXPERIMENT, design)
+    return readout.wilson_intervals(_units(spark, source, stored_in), PER_EXPERIMENT, design)
 
 
-def arm_composition(spark: SparkSession, source: str) -> DataFrame:
+def arm_composition(spark: SparkSession, source: str, stored_in: str | None = None) -> DataFrame:
     """Tabulate how each arm is made up by device, region, registration and user type."""
-    return segments.arm_composition(_units(spark, source, segments.BALANCE_DIMENSIONS), PER_EXPERIMENT)
+    return segments.arm_composition(_units(spark, source, stored_in, segments.BALANCE_DIMENSIONS), PER_EXPERIMENT)
 
 
-def balance_test(spark: SparkSession, source: str, design: Design = DESIGN) -> DataFrame:
+def balance_test(spark: SparkSession, source: str, design: Design = DESIGN, stored_in: str | None = None) -> DataFrame:
     """Test whether arm is independent of device, region, registration and user type."""
-    return segments.balance_test(_units(spark, source, segments.BALANCE_DIMENSIONS), PER_EXPERIMENT, design=design)
+    mart = _units(spark, source, stored_in, segments.BALANCE_DIMENSIONS)
+    return segments.balance_test(mart, PER_EXPERIMENT, design=design)
 
 
-def segment_ctr_table(spark: SparkSession, source: str) -> DataFrame:
+def segment_ctr_table(spark: SparkSession, source: str, stored_in: str | None = None) -> DataFrame:
     """Break each arm's click rate down by registration and by device, for exploration after a test."""
-    return segments.segment_click_rates(_units(spark, source, segments.EXPLORED_DIMENSIONS), PER_EXPERIMENT)
+    return segments.segment_click_rates(_units(spark, source, stored_in, segments.EXPLORED_DIMENSIONS), PER_EXPERIMENT)
 
 
-def segment_lift_tests(spark: SparkSession, source: str, design: Design = DESIGN) -> DataFrame:
+def segment_lift_tests(
+    spark: SparkSession, source: str, design: Design = DESIGN, stored_in: str | None = None
+) -> DataFrame:
     """Test the lift within every segment, allowing for the false alarms that so many tests produce."""
-    return segments.segment_lift_tests(_units(spark, source, segments.TESTED_DIMENSIONS), PER_EXPERIMENT, design=design)
+    mart = _units(spark, source, stored_in, segments.TESTED_DIMENSIONS)
+    return segments.segment_lift_tests(mart, PER_EXPERIMENT, design=design)
 
 
-def segment_effect_test(spark: SparkSession, source: str) -> DataFrame:
+def segment_effect_test(spark: SparkSession, source: str, stored_in: str | None = None) -> DataFrame:
     """Test whether treatment works more strongly on unregistered than on registered users."""
-    return segments.registration_effect_gap(_units(spark, source, ["is_registered"]), PER_EXPERIMENT)
+    return segments.registration_effect_gap(_units(spark, source, stored_in, ["is_registered"]), PER_EXPERIMENT)
 
 
-def event_ratio_metrics(spark: SparkSession, source: str) -> DataFrame:
+def event_ratio_metrics(spark: SparkSession, source: str, stored_in: str | None = None) -> DataFrame:
     """Report clicks per page view and contacts per click for each arm, counted in events."""
-    return estimators.event_ratios(_units(spark, source), PER_EXPERIMENT)
+    return estimators.event_ratios(_units(spark, source, stored_in), PER_EXPERIMENT)
 
 
-def ratio_metric_test(spark: SparkSession, source: str) -> DataFrame:
+def ratio_metric_test(spark: SparkSession, source: str, stored_in: str | None = None) -> DataFrame:
     """Test clicks per page view between the arms, with errors that respect randomisation by user."""
-    return estimators.ratio_test(_units(spark, source), PER_EXPERIMENT)
+    return estimators.ratio_test(_units(spark, source, stored_in), PER_EXPERIMENT)
 
 
-def bucketed_ttest(spark: SparkSession, source: str) -> DataFrame:
+def bucketed_ttest(spark: SparkSession, source: str, stored_in: str | None = None) -> DataFrame:
     """Compare the arms by a t-test on the click rates of a hundred user buckets."""
-    return estimators.bucketed_test(_units(spark, source), PER_EXPERIMENT)
+    return estimators.bucketed_test(_units(spark, source, stored_in), PER_EXPERIMENT)
 
 
-def winsorized_clicks_test(spark: SparkSession, source: str) -> DataFrame:
+def winsorized_clicks_test(spark: SparkSession, source: str, stored_in: str | None = None) -> DataFrame:
     """Compare clicks per user without letting crawlers and other extreme users decide the result."""
-    return estimators.winsorized_clicks_test(_units(spark, source), PER_EXPERIMENT)
+    return estimators.winsorized_clicks_test(_units(spark, source, stored_in), PER_EXPERIMENT)
 
 
-def pre_period_adjusted_effect(spark: SparkSession, source: str, design: Design = DESIGN) -> DataFrame:
+def pre_period_adjusted_effect(
+    spark: SparkSession, source: str, design: Design = DESIGN, stored_in: str | None = None
+) -> DataFrame:
     """Sharpen each estimate by adjusting for how much its users clicked before the experiment began."""
     sources = Sources(spark, source)
     covariate = estimators.earlier_click_days(sources.events, sources.experiments, design.baseline_days)
-    return estimators.covariate_adjusted_effect(_units(spark, source), covariate)
+    return estimators.covariate_adjusted_effect(_units(spark, source, stored_in), covariate)
 
 
-def adjusted_odds_ratio(spark: SparkSession, source: str) -> DataFrame:
+def adjusted_odds_ratio(spark: SparkSession, source: str, stored_in: str | None = None) -> DataFrame:
     """Estimate the effect on the odds of clicking, corrected for imbalance in registration and device."""
-    return odds.adjusted_odds_ratios(_units(spark, source, ["is_registered", "device_type"]))
+    return odds.adjusted_odds_ratios(_units(spark, source, stored_in, ["is_registered", "device_type"]))
 
 
 def session_vs_user_rate(spark: SparkSession, source: str) -> DataFrame:

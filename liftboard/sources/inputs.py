@@ -53,9 +53,13 @@ class Sources:
 
     def fingerprint(self, *names: str) -> str:
         """Text that changes whenever these tables gain or lose a file, or one outside partitions is rewritten."""
+        return hashlib.sha256(repr([self._listing(name) for name in names]).encode()).hexdigest()[:16]
+
+    def _listing(self, name: str) -> list:
+        entries = files.entries(self.spark, self.path(name))
         # Object stores keep no times for folders, so the files inside partitions have to be named as well.
-        listing = [(files.entries(self.spark, self.path(name)), sorted(self.read(name).inputFiles())) for name in names]
-        return hashlib.sha256(repr(listing).encode()).hexdigest()[:16]
+        partitioned = any("=" in entry.name for entry in entries)
+        return [*entries, *sorted(self.read(name).inputFiles())] if partitioned else entries
 
     @property
     def events(self) -> DataFrame:

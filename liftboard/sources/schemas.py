@@ -35,7 +35,9 @@ _COLUMNS: dict[str, tuple[T.DataType, str]] = {
     "n_rows": (_COUNT, "Rows that the load appended"),
     "n_rows_total": (_COUNT, "Rows stored after the load"),
     "n_deliveries": (_COUNT, "Times the event was delivered"),
-    "inserted_in": (_INT, "Table version that added the key; the row stays in that partition"),
+    "layer_no": (_INT, "Layer of changes that holds the row; later loads lie in higher layers"),
+    "event_week": (_DATE, "Monday of the week of the event, UTC"),
+    "active_dates": (T.ArrayType(_DATE), "Days with a visit, in order"),
     "line_id": (_COUNT, "The line of the collector's output"),
     "file_name": (_TEXT, "The collector file that held the line"),
     "received_at": (_TIME, "When the line arrived, UTC"),

@@ -21,6 +21,13 @@ _SLICE = ("event_date", *DIMENSIONS)
 _DASHBOARD = ("event_date", "day_of_week", "is_weekend", *DIMENSIONS, "n_unique_users", *names(DASHBOARD_COUNTS))
 _COHORT_DAY = ("cohort_date", "days_since_cohort")
 _RETENTION = (*_COHORT_DAY, "n_active_users", "cohort_size", "retention_rate")
+_EVENT_CONTENT = tuple(name for name in EVENT_COLUMNS if name != "event_id")
+
+
+def _by(**functions: list[str]) -> dict[str, str]:
+    """From the columns of each aggregate function to the SQL that merges each column."""
+    return {name: f"{function}({name})" for function, columns in functions.items() for name in columns}
+
 
 # Raw layer
 
@@ -28,7 +35,8 @@ RAW_EVENTS = TableSpec(
     "raw_events",
     "The clickstream as it was delivered. Arms are kept apart, in experiment_assignments",
     schema_of(*EVENT_COLUMNS),
-    sort_files_by=_EVENT_ORDER,
+    order_by=_EVENT_ORDER,
+    by_week=True,
 )
 ASSIGNMENTS = TableSpec(
     "experiment_assignments",
@@ -42,6 +50,7 @@ SESSION_EVENTS = TableSpec(
     schema_of(*EVENT_COLUMNS),
     key=("event_id",),
     sort_files_by=_EVENT_ORDER,
+    by_week=True,
 )
 COLLECTED_EVENTS = TableSpec(
     "collected_events",
@@ -49,6 +58,7 @@ COLLECTED_EVENTS = TableSpec(
     schema_of("line_id", "file_name", *EVENT_COLUMNS),
     key=("line_id", "file_name"),
     sort_files_by=_EVENT_ORDER,
+    by_week=True,
 )
 QUARANTINED_LINES = TableSpec(
     "quarantined_lines",
@@ -59,9 +69,11 @@ QUARANTINED_LINES = TableSpec(
 UNIQUE_EVENTS = TableSpec(
     "unique_events",
     "The latest delivery of every event",
-    schema_of(*EVENT_COLUMNS, "first_batch", "last_batch", "n_deliveries", "inserted_in"),
+    schema_of(*EVENT_COLUMNS, "first_batch", "last_batch", "n_deliveries"),
     key=("event_id",),
-    partition_by="inserted_in",
+    # An event is taken whole from its latest load, and within a load the greatest row wins.
+    merged_by={name: f"max(struct(last_batch, {', '.join(_EVENT_CONTENT)})).{name}" for name in _EVENT_CONTENT}
+    | _by(min=["first_batch"], max=["last_batch"], sum=["n_deliveries"]),
 )
 FIRST_ASSIGNMENTS = TableSpec(
     "first_assignments",
@@ -88,8 +100,9 @@ STG_AUTOPARTS = TableSpec(
     "stg_autoparts_events",
     "Autoparts events with the arm of their account or cookie",
     schema_of(*STAGED_COLUMNS, "experiment_group", "experiment_id"),
+    by_week=True,
 )
-STG_REALTY = TableSpec("stg_realty_events", "Realty events", schema_of(*STAGED_COLUMNS))
+STG_REALTY = TableSpec("stg_realty_events", "Realty events", schema_of(*STAGED_COLUMNS), by_week=True)
 
 # Marts that are rebuilt in full
 
@@ -129,13 +142,16 @@ REFRESHED_AB_TEST = TableSpec(
     MART_AB_TEST.comment,
     schema_of(*_UNIT, "last_batch", **_NUMERIC_OUTCOMES),
     key=("analysis_id",),
+    merged_by=_by(
+        min=["experiment_group", *ATTRIBUTES], max=[*_NUMERIC_OUTCOMES, "last_batch"], sum=names(FUNNEL_COUNTS)
+    ),
 )
 USER_SLICES = TableSpec(
     "realty_user_slices",
     "Event counts per load, dashboard slice and user, from which users are recounted",
     schema_of(*_SLICE, "analysis_id", *names(DASHBOARD_COUNTS), "load_batch"),
     # Lets Parquet skip the days that a later load does not touch.
-    sort_files_by=("load_batch", "event_date"),
+    sort_files_by=("event_date",),
     partition_by="load_batch",
 )
 REFRESHED_DASHBOARD = TableSpec(
@@ -146,12 +162,17 @@ REFRESHED_DASHBOARD = TableSpec(
 )
 USER_DAYS = TableSpec(
     "realty_user_days",
-    "The days on which each load shows each realty user",
-    schema_of("analysis_id", "event_date", "load_batch"),
-    partition_by="load_batch",
+    "The days on which each realty user was active",
+    schema_of("analysis_id", "active_dates"),
+    key=("analysis_id",),
+    merged_by={"active_dates": "sort_array(array_distinct(flatten(collect_list(active_dates))))"},
 )
-REFRESHED_RETENTION = TableSpec(
-    "refreshed_realty_retention", MART_RETENTION.comment, schema_of("load_batch", *_RETENTION)
+REFRESHED_RETENTION = TableSpec("refreshed_realty_retention", MART_RETENTION.comment, MART_RETENTION.schema)
+RETENTION_SNAPSHOTS = TableSpec(
+    "realty_retention_snapshots",
+    "The cohort mart as it stood after each load",
+    schema_of("load_batch", *_RETENTION),
+    partition_by="load_batch",
 )
 
 # Tables that streams keep current
@@ -177,15 +198,18 @@ LIVE_HOURLY_FUNNEL = TableSpec(
 LIVE_SESSIONS = TableSpec(
     "live_sessions",
     "One row per session with its span and the steps it reached",
-    schema_of("section", "session_id", "started_at", "ended_at", "n_events", *names(SESSION_FLAGS), "inserted_in"),
+    schema_of("section", "session_id", "started_at", "ended_at", "n_events", *names(SESSION_FLAGS)),
     key=("session_id", "section"),
-    partition_by="inserted_in",
+    merged_by=_by(min=["started_at"], max=["ended_at", "n_events", *names(SESSION_FLAGS)]),
 )
 LIVE_USER_COHORTS = TableSpec(
     "live_user_cohorts",
     "One row per realty user with cohort and returns",
     schema_of("analysis_id", "cohort_date", "last_active_date", "n_active_days", "returned_d7", "returned_d30"),
     key=("analysis_id",),
+    # A user's days only grow, so the row with the most is the latest.
+    merged_by={name: f"max_by({name}, n_active_days)" for name in ("returned_d7", "returned_d30")}
+    | _by(min=["cohort_date"], max=["last_active_date", "n_active_days"]),
 )
 LIVE_UNITS = TableSpec(
     "live_experiment_units",
@@ -202,3 +226,9 @@ LIVE_ARMS = TableSpec(
         "contact_rate",
     ),
 )
+
+# The tables that the loading jobs fill with events, and from which staging can read
+
+LOADED_EVENTS = {
+    spec.name: spec for spec in (RAW_EVENTS, SESSION_EVENTS, COLLECTED_EVENTS, STREAMED_EVENTS, UNIQUE_EVENTS, CLEAN_EVENTS)
+}

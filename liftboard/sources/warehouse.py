@@ -19,13 +19,19 @@ from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from liftboard.functions.dates import event_date, period_start
 from liftboard.sources import files, scratch
+from liftboard.sources.schemas import schema_of
 
 _LOG = logging.getLogger(__name__)
 _VERSION = re.compile(r"\d{8}_(?P<label>[A-Za-z0-9.-]+)_[0-9a-f]{8}")
 _MARKER = "_SUCCESS"
+_STREAM_LOG = "_spark_metadata"
+# A layer of a merged table is rewritten once the later ones hold this many times its bytes.
+_COMPACTION_RATIO = 4
 
 
 def _quoted(text: str) -> str:
@@ -36,8 +42,13 @@ def _quoted(text: str) -> str:
 class TableSpec:
     """The declaration of a table.
 
-    ``order_by`` orders the rows across files and costs a shuffle; ``sort_files_by`` orders each file by
-    itself and costs none. ``partition_by`` names a date or integer column that is never null.
+    ``order_by`` orders the rows across files and costs a shuffle; ``sort_files_by`` orders each file by itself and
+    costs none. At most one of the following applies:
+
+    - ``partition_by`` names a date or integer column that is never null. Partitions are replaced singly.
+    - ``by_week`` puts events into a folder per week, so that a time window reads only its weeks.
+    - ``merged_by`` has a SQL aggregate for every column outside the ``key``. A load only adds its own rows, which
+      are combined with the earlier ones of their key when the table is read.
     """
 
     name: str
@@ -47,6 +58,26 @@ class TableSpec:
     order_by: tuple[str, ...] = ()
     sort_files_by: tuple[str, ...] = ()
     partition_by: str | None = None
+    by_week: bool = False
+    merged_by: Mapping[str, str] | None = None
+
+    @property
+    def folders_by(self) -> str | None:
+        return "event_week" if self.by_week else "layer_no" if self.merged_by else self.partition_by
+
+    @property
+    def stored_schema(self) -> StructType:
+        added = schema_of(self.folders_by).fields if self.by_week or self.merged_by else []
+        return StructType([*self.schema.fields, *added])
+
+    @property
+    def stored_name(self) -> str:
+        """In the catalog, a merged table is a view of this one."""
+        return f"{self.name}_changes" if self.merged_by else self.name
+
+
+def _partition(spec: TableSpec, value: str) -> str:
+    return f"PARTITION ({spec.folders_by} = {_quoted(value)})"
 
 
 class Report(NamedTuple):
@@ -58,7 +89,7 @@ class Report(NamedTuple):
 
 
 class StoredTable:
-    """One table of a :class:`Warehouse`. Opening it registers what earlier runs have stored."""
+    """One table of a :class:`Warehouse`. Opening it registers it, unless the catalog is up to date already."""
 
     def __init__(self, warehouse: "Warehouse", spec: TableSpec):
         self.spark = warehouse.spark
@@ -73,8 +104,8 @@ class StoredTable:
         ]
         self._partitions: dict[str, str] = {}
         for version in self._versions:
-            self._partitions.update(self._partitions_in(version))
-        if self.exists:
+            self._adopt(version)
+        if self.exists and not warehouse.is_registered(spec, self._versions[-1]):
             self._register()
 
     @property
@@ -94,43 +125,50 @@ class StoredTable:
         """The current rows; none if the table has never been written."""
         return self.spark.table(self.name).select(*self.spec.schema.names) if self.exists else self._empty()
 
-    def history(self) -> DataFrame:
-        """The rows of every version of an unpartitioned table that is still stored."""
-        if not self.exists:
-            return self._empty()
-        return self.spark.read.schema(self.spec.schema).parquet(*map(self._path, self._versions))
-
     def replace(self, rows: DataFrame, label: str = "build") -> None:
-        """Replace the content or, in a partitioned table, only those partitions that ``rows`` reach."""
+        """Replace the content or, with ``partition_by``, only those partitions that ``rows`` reach."""
         version = f"{self.next_version:08d}_{label}_{uuid.uuid4().hex[:8]}"
         if not _VERSION.fullmatch(version):
             raise ValueError(f"a label consists of letters, digits, dots and hyphens, unlike {label!r}")
         writer = self._laid_out(rows).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(self._path(version), partitionBy=self.spec.partition_by)
+        writer.parquet(self._path(version), partitionBy=self.spec.folders_by)
 
-        registered = self.exists
+        registered, before = self.exists, self._partitions
         self._versions.append(version)
-        self._partitions.update(self._partitions_in(version))
-        if registered and not self.spec.partition_by:
-            # One step in the catalog: a reader finds the old rows or the new, and never no table.
-            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {_quoted(self._path(version))}")
+        self._adopt(version)
+        if registered and not self.spec.by_week and before.keys() <= self._partitions.keys():
+            self._warehouse.relocate(self.spec, self._path(version), before, self._partitions)
         else:
             self._register()
         _LOG.info("Stored %s in %s", self.name, self._path(version))
 
     def recreate(self) -> None:
-        """Start an unpartitioned table again without rows."""
+        """Start a table that is replaced whole again without rows."""
         self.replace(self._empty())
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows to the current folder of an unpartitioned table."""
+        """Add rows to the current folder of a table that is replaced whole."""
         if not self.exists:
             self.recreate()
         self._laid_out(rows).write.insertInto(self.name)
 
+    def merge(self, rows: DataFrame, label: str) -> None:
+        """Put a load on top of a merged table as a layer of its own.
+
+        Layers are combined when the later ones have outgrown an earlier. So both the number of layers and the
+        times that a row is rewritten grow only with the logarithm of the table's size.
+        """
+        self.replace(rows.withColumn("layer_no", F.lit(len(self._partitions))), label)
+        layers = (files.entries(self.spark, self._partitions[str(number)]) for number in range(len(self._partitions)))
+        sizes = [sum(entry.size for entry in layer) for layer in layers]
+        outgrown = [number for number, size in enumerate(sizes) if sum(sizes[number + 1 :]) >= _COMPACTION_RATIO * size]
+        if outgrown:
+            combined = self.spark.sql(self._warehouse.merged_query(self.spec, first_layer=outgrown[0]))
+            self.replace(combined.withColumn("layer_no", F.lit(outgrown[0])), "compaction")
+
     def superseded(self) -> list[str]:
         """Files and folders that the current table no longer reads. Markers are left out: keep those."""
-        outdated = self._versions if self.spec.partition_by else self._versions[:-1]
+        outdated = self._versions if self.spec.partition_by or self.spec.merged_by else self._versions[:-1]
         stored = {
             self._path(version, entry.name)
             for version in outdated
@@ -147,18 +185,25 @@ class StoredTable:
         return self.spark.createDataFrame([], self.spec.schema).limit(0)
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
+        spec = self.spec
+        if spec.by_week:
+            rows = rows.withColumn("event_week", period_start(event_date(), "week"))
         # Selecting first makes a missing column an error; `to` alone would fill it with nulls.
-        rows = rows.select(*self.spec.schema.names).to(self.spec.schema)
-        if self.spec.order_by:
-            return rows.orderBy(*self.spec.order_by)
-        return rows.sortWithinPartitions(*self.spec.sort_files_by) if self.spec.sort_files_by else rows
-
-    def _partitions_in(self, version: str) -> dict[str, str]:
-        """The partition values that a version holds, with their folders."""
-        if not self.spec.partition_by:
-            return {}
-        names = (entry.name for entry in files.entries(self.spark, self._path(version)))
-        return {name.partition("=")[2]: self._path(version, name) for name in names if "=" in name}
+        rows = rows.select(*spec.stored_schema.names).to(spec.stored_schema)
+        # Rows that are not in order of their folders would be sorted again by the writer.
+        folders = [spec.folders_by] if spec.folders_by else []
+        if spec.order_by:
+            return rows.orderBy(*folders, *spec.order_by)
+        return rows.sortWithinPartitions(*folders, *spec.sort_files_by) if spec.sort_files_by else rows
+
+    def _adopt(self, version: str) -> None:
+        """Let the folders of a version take the place of those that they replace."""
+        names = (entry.name for entry in files.entries(self.spark, self._path(version))) if self.spec.folders_by else ()
+        written = {name.partition("=")[2]: self._path(version, name) for name in names if "=" in name}
+        kept = {} if self.spec.by_week else self._partitions
+        if self.spec.merged_by and written:
+            kept = {layer: path for layer, path in kept.items() if int(layer) < int(min(written))}
+        self._partitions = kept | written
 
     def _register(self) -> None:
         self._warehouse.register(self.spec, self._path(self._versions[-1]), self._partitions)
@@ -189,12 +234,20 @@ class Warehouse:
             self._tables[spec.name] = StoredTable(self, spec)
         return self._tables[spec.name]
 
+    def scan(self, spec: TableSpec) -> DataFrame:
+        """A table that must have been built already, with ``event_week`` if it is stored by week."""
+        if not self.table(spec).exists:
+            # Spark's file sink keeps a log of its own instead of versions.
+            if not files.exists(self.spark, f"{self.folder(spec)}/{_STREAM_LOG}"):
+                raise LookupError(f"{spec.name} has not been built in {self.root}")
+            if not self.is_registered(spec):
+                self.register(spec, self.folder(spec))
+            self.spark.catalog.refreshTable(self.full_name(spec.name))
+        return self.spark.table(self.full_name(spec.name))
+
     def read(self, spec: TableSpec) -> DataFrame:
-        """A table that must have been built already."""
-        table = self.table(spec)
-        if not table.exists:
-            raise LookupError(f"{spec.name} has not been built in {self.root}")
-        return table.read()
+        """The declared columns of a table that must have been built already."""
+        return self.scan(spec).select(*spec.schema.names)
 
     def store(self, spec: TableSpec, rows: DataFrame, label: str = "build") -> DataFrame:
         """Replace a declared table and return it as stored."""
@@ -212,26 +265,50 @@ class Warehouse:
             ]
         return [write.result() for write in writes]
 
+    def is_registered(self, spec: TableSpec, version: str = "") -> bool:
+        """Whether the catalog has the table, pointing at this version."""
+        if not self.spark.catalog.tableExists(self.full_name(spec.name)):
+            return False
+        described = self.spark.sql(f"SHOW TABLE EXTENDED IN {self.database} LIKE {_quoted(spec.stored_name)}")
+        return any(version in row.information for row in described.collect())
+
     def register(self, spec: TableSpec, location: str, partitions: Mapping[str, str] | None = None) -> None:
         """Drop and recreate a table's catalog entry. The table is external, so dropping it keeps the files.
 
         The new entry is completed under another name, so nobody can query it while it lacks partitions.
         """
-        name, draft = self.full_name(spec.name), self.full_name(f"{spec.name}_next")
-        partitioning = f"PARTITIONED BY ({spec.partition_by})" if spec.partition_by else ""
+        name, draft = self.full_name(spec.stored_name), self.full_name(f"{spec.name}_next")
+        partitioning = f"PARTITIONED BY ({spec.folders_by})" if spec.folders_by else ""
         self.spark.sql(f"DROP TABLE IF EXISTS {draft}")
         self.spark.sql(
-            f"CREATE TABLE {draft} ({spec.schema.toDDL()}) USING parquet {partitioning} "
+            f"CREATE TABLE {draft} ({spec.stored_schema.toDDL()}) USING parquet {partitioning} "
             f"COMMENT {_quoted(spec.comment)} LOCATION {_quoted(location)}"
         )
-        if partitions:
-            clauses = (
-                f"PARTITION ({spec.partition_by} = {_quoted(value)}) LOCATION {_quoted(path)}"
-                for value, path in partitions.items()
-            )
-            self.spark.sql(f"ALTER TABLE {draft} ADD {' '.join(clauses)}")
+        self._add_partitions(draft, spec, partitions or {})
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
         self.spark.sql(f"ALTER TABLE {draft} RENAME TO {name}")
+        if spec.merged_by:
+            self.define_view(spec.name, spec.comment, self.merged_query(spec))
+
+    def relocate(self, spec: TableSpec, location: str, before: Mapping[str, str], now: Mapping[str, str]) -> None:
+        """Point the catalog at what has changed. A reader finds each partition old or new, and never no table."""
+        name = self.full_name(spec.stored_name)
+        self._add_partitions(name, spec, {value: path for value, path in now.items() if value not in before})
+        for value in before:
+            if now[value] != before[value]:
+                self.spark.sql(f"ALTER TABLE {name} {_partition(spec, value)} SET LOCATION {_quoted(now[value])}")
+        self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(location)}")
+
+    def _add_partitions(self, name: str, spec: TableSpec, partitions: Mapping[str, str]) -> None:
+        if partitions:
+            clauses = (f"{_partition(spec, value)} LOCATION {_quoted(path)}" for value, path in partitions.items())
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(clauses)}")
+
+    def merged_query(self, spec: TableSpec, first_layer: int = 0) -> str:
+        """SQL for one row per key of a merged table, from its layers from ``first_layer`` on."""
+        columns = ", ".join(f"{spec.merged_by.get(name, name)} AS {name}" for name in spec.schema.names)
+        layers = f"{self.full_name(spec.stored_name)} WHERE layer_no >= {first_layer}"
+        return f"SELECT {columns} FROM {layers} GROUP BY {', '.join(spec.key)}"
 
     def define_view(self, name: str, comment: str, query: str) -> DataFrame:
         view = self.full_name(name)

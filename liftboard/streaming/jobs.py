@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftboard.functions.ids import experiment_hash
-from liftboard.functions.measures import SESSION_FLAGS, any_of, largest, merge, smallest
+from liftboard.functions.measures import any_of, merge, smallest
 from liftboard.operators import cohorts, merging, readout, staging, units, windows
 from liftboard.operators.bounds import distinct_values
 from liftboard.sources import tables
@@ -59,35 +59,20 @@ def stream_hourly_funnel(spark: SparkSession, source: str, target: str | None =
 def stream_user_cohorts(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Keep each realty user's cohort and day-7 and day-30 return current, even if the first visit is late."""
     table = Warehouse(spark, target).table(tables.LIVE_USER_COHORTS)
-
-    def apply(changes: DataFrame, label: str) -> None:
-        table.replace(merging.overlay(table.read(), changes, table.spec.key), label)
-
-    return keep_current(table, cohorts.user_cohorts(staging.stage_section(_events(spark, source), REALTY)), apply)
+    users = cohorts.user_cohorts(staging.stage_section(_events(spark, source), REALTY))
+    return keep_current(table, users, table.merge)
 
 
 def stream_session_summaries(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Fold the events into one row per session, with its span and the funnel steps it reached.
-
-    A session stays in the partition of the micro-batch that first showed it, so old ones are left alone.
-    """
-    spec = tables.LIVE_SESSIONS
-    table = Warehouse(spark, target).table(spec)
-    measures = [*queries.SESSION_SPAN, largest("n_events"), *SESSION_FLAGS, smallest(spec.partition_by)]
-
-    def apply(changes: DataFrame, label: str) -> None:
-        known, others = merging.split_affected(table.read(), changes, spec.key, spec.partition_by)
-        both = known.unionByName(changes.withColumn(spec.partition_by, F.lit(table.next_version)))
-        table.replace(both.groupBy(*spec.key).agg(*merge(measures)).unionByName(others), label)
-
-    return keep_current(table, queries.session_summaries(_events(spark, source)), apply).drop(spec.partition_by)
+    """Fold the events into one row per session, with its span and the funnel steps it reached."""
+    table = Warehouse(spark, target).table(tables.LIVE_SESSIONS)
+    return keep_current(table, queries.session_summaries(_events(spark, source)), table.merge)
 
 
 def stream_experiment_monitor(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Watch every experiment's arm sizes, click rate and guardrail as the events come in.
 
-    A micro-batch reads and rewrites the units of the experiments that it has events for, so finished ones
-    cost nothing.
+    A micro-batch groups the assignments, and rewrites the units, of only those experiments that it has events for.
     """
     sources, warehouse = Sources(spark, source), Warehouse(spark, target)
     known_units, arms = warehouse.table(tables.LIVE_UNITS), warehouse.table(tables.LIVE_ARMS)
@@ -96,9 +81,10 @@ def stream_experiment_monitor(spark: SparkSession, source: str, target: str | No
 
     def apply(events: DataFrame, label: str) -> None:
         during = windows.events_during(events, sources.experiments)
-        running = distinct_values(during, experiment_hash())
+        hashes = dict(distinct_values(during, F.struct("experiment_id", experiment_hash())))
+        running, log = list(hashes.values()), sources.assignments.where(F.col("experiment_id").isin(*hashes))
         touched = F.col(partition).isin(running)
-        seen = units.measure_units(during, sources.assignments, outcomes).withColumn(partition, experiment_hash())
+        seen = units.measure_units(during, log, outcomes).withColumn(partition, experiment_hash())
         # "control" sorts first, so a later event in that arm moves the unit there.
         both = known_units.read().where(touched).unionByName(seen).groupBy(*known_units.spec.key, partition)
         known_units.replace(both.agg(*merge([smallest("experiment_group"), *outcomes])), label)

@@ -41,8 +41,7 @@ def append_once(warehouse: Warehouse, spec: TableSpec, rows: DataFrame) -> DataF
     folder = warehouse.folder(spec)
     writer = rows.select(*spec.schema.names).writeStream.format("parquet").option("path", folder)
     _run(warehouse.spark, writer, folder)
-    warehouse.register(spec, folder)
-    return warehouse.spark.table(warehouse.full_name(spec.name))
+    return warehouse.read(spec)
 
 
 def keep_current(table: StoredTable, rows: DataFrame, apply: Callable[[DataFrame, str], None]) -> DataFrame:

@@ -196,3 +196,18 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.liftboard.hotKeyRows": "40",
 }
+
+
+@contextmanager
+def rows_read(spark):
+    """Collects, by stage, the rows that the jobs of a block read from files."""
+    context, group, counts = spark.sparkContext, f"measured{next(_serial)}", []
+    context.setJobGroup(group, group)
+    try:
+        yield counts
+    finally:
+        context._jsc.clearJobGroup()
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    counts.extend(store.lastStageAttempt(stage).inputRecords() for stage in stages)

@@ -1,6 +1,7 @@
 """Jobs that work load by load must end where a full rebuild would, whatever happens on the way."""
 
 from datetime import date
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,7 +11,8 @@ from liftboard.catalog import JOBS
 from liftboard.plans.loads import pending_loads
 from liftboard.plans.models import refresh
 from liftboard.sources.inputs import Sources
-from liftboard.sources.tables import FIRST_ASSIGNMENTS, USER_SLICES
+from liftboard.sources.tables import FIRST_ASSIGNMENTS, REFRESHED_RETENTION, RETENTION_SNAPSHOTS, USER_SLICES
+from liftboard.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
 from tests.support import (
     AS_IF_LARGE,
@@ -20,6 +22,8 @@ from tests.support import (
     assignment,
     data_files,
     event,
+    local_path,
+    rows_read,
     settings,
     stop_before_write,
     write_sources,
@@ -30,7 +34,7 @@ WRITES_PER_LOAD = {
     "upsert_first_assignments": 1,
     "refresh_ab_mart": 1,
     "refresh_dashboard_mart": 2,
-    "refresh_retention_mart": 2,
+    "refresh_retention_mart": 3,
 }
 
 
@@ -124,3 +128,46 @@ def test_a_month_of_the_log_rewrites_only_its_own_experiments(spark, tmp_path):
     assert JOBS["upsert_first_assignments"](spark, source, str(tmp_path)).count() == 2
     rewritten = spark.read.parquet(str(max((tmp_path / FIRST_ASSIGNMENTS.name).iterdir())))
     assert rewritten.select("experiment_id").collect() == [("2026-04-06",)]
+
+
+@pytest.mark.parametrize("name", [name for name in WRITES_PER_LOAD if name != "upsert_first_assignments"])
+def test_a_rerun_reads_no_row_of_an_applied_load(spark, tmp_path, name):
+    source = write_sources(tmp_path / "source", experiment_assignments=[assignment("control", cookie="a")])
+    for number, section in {1: "autoparts", 2: "realty", 4: "other"}.items():
+        add_file(source, "raw_events", [event(cookie="a", section=section, load_batch=number)])
+    JOBS[name](spark, source, str(tmp_path))
+    with rows_read(spark) as counts:
+        JOBS[name](spark, source, str(tmp_path))
+    assert counts and sum(counts) == 0
+
+
+def test_no_retention_snapshot_is_listed_for_removal(spark, tmp_path):
+    source = write_sources(tmp_path / "source", raw_events=[event(cookie="a", load_batch=n) for n in (1, 2)])
+    needed = [Path(local_path(path)) for path in refresh.refresh_retention_mart(spark, source, str(tmp_path)).inputFiles()]
+    tables = map(Warehouse(spark, str(tmp_path)).table, (RETENTION_SNAPSHOTS, REFRESHED_RETENTION))
+    outdated = [local_path(path) for table in tables for path in table.superseded()]
+    assert len(needed) == 2 and outdated
+    assert not any(path.is_relative_to(old) for path in needed for old in outdated)
+
+
+@pytest.mark.parametrize("name", ["upsert_events", "refresh_ab_mart", "stream_session_summaries", "stream_user_cohorts"])
+def test_a_load_of_one_row_writes_one_row(spark, tmp_path, name):
+    section, target = "autoparts" if name == "refresh_ab_mart" else "realty", tmp_path / "target"
+    events = [event(cookie=f"c{n}", session_id=f"s{n}", section=section) for n in range(2000)]
+    log = [assignment("control", cookie=f"c{n}") for n in range(2000)]
+    source = write_sources(tmp_path / "source", raw_events=events, experiment_assignments=log)
+    JOBS[name](spark, source, str(target))
+    before = data_files(target)
+    moved = event("2026-03-31", "listing_click", cookie="c7", session_id="s7", section=section, load_batch=2)
+    add_file(source, "raw_events", [{**moved, "event_id": events[7]["event_id"]}])
+    assert_matches_sql(JOBS[name](spark, source, str(target)), name, source)
+    assert sum(pq.read_metadata(path).num_rows for path in data_files(target) if path not in before) == 1
+
+
+def test_the_assignment_log_is_grouped_once_however_many_loads_there_are(spark, tmp_path):
+    events = [event(cookie="a", section="autoparts", load_batch=number) for number in range(3)]
+    source = write_sources(tmp_path, raw_events=events, experiment_assignments=[assignment("control", "u", "a")] * 999)
+    with rows_read(spark) as counts:
+        refresh.refresh_ab_mart(spark, source)
+    by_cookie_and_by_account = 2
+    assert counts.count(999) == by_cookie_and_by_account

@@ -15,7 +15,19 @@ from liftboard.plans.planning.jobs import assign_variants
 from liftboard.sources import tables
 from liftboard.sources.warehouse import Warehouse
 from liftboard.vocabulary import NO_ID
-from tests.support import assert_same_rows, by_key, data_files, event, records, run_sql, source_rows, write_sources
+from tests.support import (
+    AS_IF_LARGE,
+    add_file,
+    assert_same_rows,
+    by_key,
+    data_files,
+    event,
+    records,
+    run_sql,
+    settings,
+    source_rows,
+    write_sources,
+)
 
 FOLLOW_UPS = {
     "had_click": ("listing_click", "listing_id", range(5, 300)),
@@ -74,6 +86,19 @@ def test_loading_events_again_leaves_one_sorted_copy(spark, awkward_source, tmp_
         assert keys == sorted(keys)
 
 
+def test_a_load_of_many_files_is_ordered_across_the_files_of_each_week(spark, tmp_path):
+    events = [event(f"2026-04-{1 + n % 12:02} {n % 23:02}:00", section=("realty", "autoparts")[n % 5 % 2]) for n in range(600)]
+    for first in range(7):
+        add_file(tmp_path / "source", "raw_events", events[first::7])
+    with settings(spark, AS_IF_LARGE):
+        loading.load_raw_events(spark, str(tmp_path / "source"), str(tmp_path / "target"))
+    weeks = [data_files(week) for week in tmp_path.rglob("event_week=*")]
+    assert len(weeks) == 2
+    for files in weeks:
+        keys = [(row["section"], row["event_timestamp"]) for path in files for row in records(pq.read_table(path))]
+        assert len(files) > 1 and keys == sorted(keys)
+
+
 def test_cleaning_quarantines_rows_unchanged_and_is_idempotent(spark, tmp_path):
     # The first region is deliberately written in decomposed form.
     kept = [event(cookie=" AB ", section=" Realty", region="Краи\u0306", event_id="E1", os=" ")]

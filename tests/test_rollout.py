@@ -3,8 +3,9 @@
 import pytest
 
 from liftboard.operators import rollout
+from liftboard.plans.readout.jobs import registered_only_readout
 from liftboard.settings import Economics
-from tests.support import assignment, event, experiment, frame
+from tests.support import assignment, event, experiment, frame, write_sources
 
 
 def inputs(spark, events, log):
@@ -18,14 +19,58 @@ def test_every_event_of_the_window_is_enrolled_anonymous_or_unassigned(spark):
     assert rollout.coverage(*inputs(spark, events, log)).collect() == [("x1", 4, 1, 2, 1, 0.5)]
 
 
-@pytest.mark.parametrize("contacting, revenue, payback", [(40, 40, 25), (10, -20, None)], ids=["gain", "loss"])
-def test_payback_follows_from_the_measured_effect(spark, contacting, revenue, payback):
+def ten_days(contacts, treated_users=100):
+    """100 users in control. ``contacts`` gives each arm's contacting users and their contacts, all delivered twice."""
     events, log = [], []
-    for arm, contacts in {"control": 20, "treatment": contacting}.items():
-        log += [assignment(arm, cookie=f"{arm}{n}") for n in range(100)]
-        events += [event("2026-04-01", cookie=f"{arm}{n}") for n in range(100)]
-        events += [event("2026-04-11", "contact_seller", cookie=f"{arm}{n}") for n in range(contacts)] * 2
-    (row,) = rollout.measured_payback(*inputs(spark, events, log), economics=Economics(cost=1000)).collect()
+    for arm, size, (users, each) in zip(("control", "treatment"), (100, treated_users), contacts):
+        log += [assignment(arm, cookie=f"{arm}{n}") for n in range(size)]
+        events += [event("2026-04-01", cookie=f"{arm}{n}") for n in range(size)]
+        events += [event("2026-04-11", "contact_seller", cookie=f"{arm}{n // each}") for n in range(users * each)] * 2
+    return events, log
+
+
+def payback_of(spark, events, log):
+    (row,) = rollout.measured_payback(*inputs(spark, events, log), economics=Economics(1000), heavy_one_in=5).collect()
+    return row
+
+
+@pytest.mark.parametrize(
+    "contacts, revenue, variances, payback",
+    [
+        ([(20, 1), (40, 1)], 40, (16 + 24) / 99, 25),
+        ([(20, 1), (10, 1)], -20, (16 + 9) / 99, None),
+        ([(20, 5), (30, 1)], -140, (400 + 21) / 99, None),
+    ],
+    ids=["gain", "loss", "more users but fewer contacts"],
+)
+def test_payback_follows_from_the_measured_contacts(spark, contacts, revenue, variances, payback):
+    row = payback_of(spark, *ten_days(contacts))
     assert (row.days_observed, row.extra_revenue_per_day, row.payback_days) == pytest.approx((10, revenue, payback))
-    assert row.revenue_low < row.extra_revenue_per_day < row.revenue_high
+    margin = 1.959964 * (variances / 100) ** 0.5 * 200
+    assert (row.revenue_low, row.revenue_high) == pytest.approx((revenue - margin, revenue + margin), abs=1e-4)
     assert row.pays_back == (payback is not None) == (row.slowest_payback_days is not None)
+
+
+def test_a_broken_split_never_pays_back(spark):
+    row = payback_of(spark, *ten_days([(20, 1), (150, 1)], treated_users=200))
+    assert row.extra_revenue_per_day == pytest.approx((0.75 - 0.2) * 300)
+    assert (row.split_mismatch, row.payback_days, row.pays_back) == (True, None, False)
+
+
+def test_revenue_is_shown_with_and_without_a_crawler(spark):
+    events, log = ten_days([(20, 1), (1, 120)], treated_users=101)
+    row = payback_of(spark, events, log)
+    assert (row.extra_revenue_per_day, row.revenue_without_heavy) == pytest.approx(((120 / 101 - 0.2) * 201, -40))
+
+
+def test_no_cookie_changes_the_readout_of_registered_users(spark, tmp_path):
+    events = [
+        event(user="assigned", cookie="old"),
+        event(kind="listing_click", user="assigned", cookie="new"),
+        event(user="unassigned", cookie="new"),
+        event(cookie="new", is_registered=1),
+    ]
+    log = [assignment("treatment", user="assigned", cookie="old"), assignment("control", cookie="new")]
+    source = write_sources(tmp_path, raw_events=events, experiment_assignments=log, experiments=[experiment()])
+    (row,) = registered_only_readout(spark, source).collect()
+    assert (row.n_control, row.n_treatment, row.ctr_treatment) == (0, 1, 1.0)

@@ -24,6 +24,7 @@ from tests.support import (
     event,
     experiment,
     frame,
+    rows_read,
     run_sql,
     settings,
     write_sources,
@@ -83,6 +84,28 @@ def test_only_the_days_of_a_window_are_read(spark, awkward_source, source_with_a
     assert_matches_sql(JOBS[name](spark, source_with_an_unreadable_old_day), name, awkward_source)
 
 
+@pytest.mark.parametrize(
+    "name, scans",
+    [
+        ("stg_autoparts_events", 2),
+        ("post_exposure_effect", 2),
+        *((name, 1) for name in ("crawler_impact", "heavy_cookies", "event_value_counts", "experiment_coverage")),
+    ],
+)
+def test_events_are_not_scanned_again_for_totals_or_hot_keys(spark, tmp_path, name, scans):
+    source = write_sources(
+        tmp_path,
+        raw_events=[event(cookie=f"c{n % 7}", section="autoparts") for n in range(999)],
+        experiment_assignments=[assignment("control", cookie="c1", when="2026-04-02")],
+        experiments=[experiment(section="autoparts")],
+    )
+    with settings(spark, AS_IF_LARGE), rows_read(spark) as counts:
+        result = JOBS[name](spark, source)
+        if name in REPORTS:
+            result.collect()
+    assert counts.count(999) == scans
+
+
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_a_salted_join_equals_the_plain_one_and_is_balanced(spark, how):
     rows = spark.range(6000).selectExpr("CASE id % 3 WHEN 0 THEN 1 WHEN 1 THEN id END AS key", "id")

@@ -1,6 +1,7 @@
 """Declared tables, their versions, and the full rebuild."""
 
 import json
+import re
 from pathlib import Path
 from unittest import mock
 
@@ -9,7 +10,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
+from liftboard.catalog import JOBS
 from liftboard.plans.models import jobs as models
+from liftboard.plans.models import lineage
 from liftboard.plans.quality.jobs import model_tests
 from liftboard.plans.readout.jobs import ab_test_evaluation
 from liftboard.sources import scratch, tables
@@ -184,3 +187,62 @@ def test_a_stopped_rebuild_starts_over_when_the_sources_have_changed(spark, tmp_
         models.warehouse_rebuild(spark, source, root)
     add_file(source, "raw_events", [event(cookie="new")])
     assert_matches_sql(models.warehouse_rebuild(spark, source, root), "warehouse_rebuild", source)
+
+
+@pytest.mark.parametrize("spec", [WHOLE, PARTITIONED], ids=lambda spec: spec.name)
+def test_a_catalog_entry_is_only_recreated_when_it_is_stale(spark, root, spec):
+    table = Warehouse(spark, root).table(spec)
+    table.replace(rows(spark, (1, 10)))
+    with mock.patch.object(Warehouse, "register") as drop_and_recreate:
+        table.replace(rows(spark, (1, 11), (2, 20)))
+        assert content(Warehouse(spark, root).read(spec)) == [(1, 11), (2, 20)]
+    drop_and_recreate.assert_not_called()
+    with mock.patch.object(Warehouse, "relocate"):
+        table.replace(rows(spark, (1, 12), (2, 22)))
+    assert content(Warehouse(spark, root).read(spec)) == [(1, 12), (2, 22)]
+
+
+def test_a_merged_table_keeps_its_totals_and_few_layers(spark, root):
+    spec = TableSpec("merged", "Sums", WHOLE.schema, key=("load_batch",), merged_by={"n_events": "sum(n_events)"})
+    table = Warehouse(spark, root).table(spec)
+    for load in range(12):
+        table.merge(rows(spark, (load % 3, load)), f"load{load}")
+    assert content(spark.table(table.name)) == [(0, 18), (1, 22), (2, 26)]
+    assert len(table.read().inputFiles()) <= 5 and table.superseded()
+    spark.sql(f"DROP VIEW {table.name}")
+    assert content(Warehouse(spark, root).read(spec)) == [(0, 18), (1, 22), (2, 26)]
+
+
+def test_the_test_mart_reads_only_its_weeks_and_sorts_no_events(spark, typical_source, tmp_path):
+    models.stg_autoparts_events(spark, typical_source, str(tmp_path))
+    for path in data_files(tmp_path):
+        if not "event_week=2026-03-30" <= path.parent.name <= "event_week=2026-04-27":
+            path.write_text("made up for the test: reading this file fails")
+    assert_matches_sql(models.mart_ab_test(spark, typical_source, str(tmp_path)), "mart_ab_test", typical_source)
+
+    mart = lineage.AB_TEST.query(Warehouse(spark, str(tmp_path)).scan(tables.STG_AUTOPARTS))
+    plan = mart._jdf.queryExecution().executedPlan().toString()
+    assert versions(tmp_path) == 2 and re.search(r"PartitionFilters: \[[^\]]*event_week", plan)
+    assert plan.rindex("Sort") < plan.index("HashAggregate")
+
+
+def test_reports_read_stored_marts_and_refuse_stale_ones(spark, tmp_path, root):
+    source = write_sources(tmp_path / "source", **awkward_tables())
+    JOBS["experiment_units"](spark, source, root)
+    JOBS["mart_realty_retention"](spark, source, root)
+    reports = ("srm_test", "click_rate_ztest", "balance_test", "retention_d7_d30", "churn_curve")
+    for name in reports:
+        result = JOBS[name](spark, source, stored_in=root)
+        assert not any("raw_events" in path for path in result.inputFiles())
+        assert_matches_sql(result, name, source)
+    add_file(source, "raw_events", [event(cookie="new")])
+    for name in reports:
+        with pytest.raises(lineage.StaleTable):
+            JOBS[name](spark, source, stored_in=root)
+
+
+def test_staging_reads_what_the_loaders_have_stored(spark, typical_source, root):
+    loaded = [JOBS[name](spark, typical_source, root) for name in ("stream_load_events", "load_session_events")]
+    assert Warehouse(spark, root).read(tables.STREAMED_EVENTS).count() == loaded[0].count()
+    staged = models.stg_realty_events(spark, typical_source, root, events_from="streamed_events,session_events")
+    assert staged.count() == sum(events.where("section = 'realty'").count() for events in loaded)
