@@ -8,7 +8,7 @@ import json
 import math
 import struct
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 from pathlib import Path
 
 import numpy as np
@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 
 from liftboard.llm.arrays import as_list, binary_array, bounds_of, buffers, places
 from liftboard.llm.bin_plan import Bins, plan_bins
-from liftboard.llm.segments import ID_TYPE, SLICE_BYTES, SegmentEncoder
+from liftboard.llm.segments import ID_TYPE, SLICE_BYTES, SegmentEncoder, safe_cuts
 from liftboard.llm.workers import map_batches, sliced_batches
 from liftboard.operators.bounds import broadcast_if_few
 from liftboard.operators.skew import shuffle_partitions
@@ -31,10 +31,19 @@ CAPACITY = 1024
 GROUPS = 256
 SMALL_SHARE = 1 / 16
 PIECES_PER_BUCKET = 1_000_000
-_TEXTS_PER_CALL = 1000
+_SEGMENTS_PER_TEXT = 256
 _SLOT_COLUMNS = ("length", "first_rank", "last_rank", "copies", "first_sequence", "first_offset")
 
 
+def _encode_together(encode: Callable, token_sizes: np.ndarray, segments: list[bytes]) -> list[bytes]:
+    """The ids of each segment. A call costs the tokenizer more than a word, so it gets many words as one text."""
+    data, bounds = buffers(pa.array(segments, pa.large_binary()))
+    breaks = ~safe_cuts(data)[bounds]
+    breaks[::_SEGMENTS_PER_TEXT] = breaks[-1] = True
+    ids = np.frombuffer(b"".join(encode(as_list(binary_array(data, bounds[breaks])))), ID_TYPE)
+    return as_list(binary_array(ids, bounds_of(token_sizes[ids]).searchsorted(bounds) * ID_TYPE.itemsize))
+
+
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> Callable[[pa.Array], pa.Array]:
     """Texts to packed ids. The names of special tokens in a text are ordinary text."""
@@ -44,15 +53,16 @@ def _encoder(definition: str) -> Callable[[pa.Array], pa.Array]:
     tokenizer.no_padding()
 
     def encode(texts: list[bytes]) -> Iterator[bytes]:
-        for start in range(0, len(texts), _TEXTS_PER_CALL):
-            some = [text.decode() for text in texts[start : start + _TEXTS_PER_CALL]]
-            for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                yield struct.pack(f"<{len(encoding)}I", *encoding.ids)
+        for text in texts:
+            (encoding,) = tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
+            yield struct.pack(f"<{len(encoding)}I", *encoding.ids)
 
     splitter = {"use_regex": True, **(settings["pre_tokenizer"] or {})}
     by_split_pattern = {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}.items() <= splitter.items()
     if by_split_pattern and not settings["normalizer"] and all(token["special"] for token in settings["added_tokens"]):
-        return SegmentEncoder(encode)
+        # A byte-level token is spelled with one character per byte.
+        sizes = np.array([len(tokenizer.id_to_token(number) or "") for number in range(tokenizer.get_vocab_size())])
+        return SegmentEncoder(partial(_encode_together, encode, sizes))
     return lambda texts: pa.array(encode(as_list(texts.cast(pa.binary()))), pa.binary())
 
 

@@ -1,7 +1,7 @@
 """Byte-level tokenisation that encodes each distinct word only once.
 
-Under the split pattern below, no match has white space after anything else. So a text can be cut wherever white
-space begins, and the segments encoded on their own give the ids of the whole.
+Under the split pattern below, no match has white space after anything else, nor anything but a letter after a
+letter. A text can be cut at all such places, and the segments encoded on their own give the ids of the whole.
 """
 
 from collections.abc import Callable, Iterable
@@ -20,12 +20,14 @@ MAX_REMEMBERED_BYTES = 32
 
 
 def safe_cuts(data: np.ndarray) -> np.ndarray:
-    """For each place in UTF-8 text, its end included: whether it is an edge, or white space surely begins there."""
+    """For each place in UTF-8 text, its end included: whether it is an edge, or surely lies between two matches."""
     cuts = np.ones(len(data) + 1, bool)
     # Printable ASCII and the two-byte characters from U+00C0 on are no white space.
     follows_other = (data[:-1] > 0x20) & (data[:-1] < 0x7F)
     follows_other[1:] |= (data[:-2] >= 0xC3) & (data[:-2] < 0xE0)
     cuts[1:-1] = follows_other & ((data[1:] == ord(" ")) | (data[1:] == ord("\n")))
+    is_letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
+    cuts[1:-1] |= is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
     return cuts
 
 
