@@ -1,7 +1,7 @@
 """Byte-level BPE as Spark columns: encoding, decoding, and exact appends and edits of encoded texts."""
 
 import struct
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from pathlib import Path
 
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from liftboard.llm.arrays import as_list, binary_array, bounds_of, buffers
 from liftboard.llm.prefix_table import Vocabulary
 from liftboard.llm.segments import ID_TYPE, SLICE_BYTES, SegmentEncoder
-from liftboard.llm.workers import map_text, ship_package
+from liftboard.llm.workers import ids_and_texts, map_batches, map_text, ship_package, sliced_batches
 
 _IDS = "array<int>"
 
@@ -40,10 +40,6 @@ class _Codec:
         data, bounds = buffers(tokens)
         return binary_array(data, bounds[bounds_of(ids.value_lengths().fill_null(0).to_numpy())])
 
-    def round_trip(self, texts: pa.Array) -> pa.Array:
-        ids = self.encode(texts)
-        return pa.StructArray.from_arrays([ids, self.decode(ids)], ["ids", "decoded"])
-
     def tables(self, texts: pa.Array) -> pa.Array:
         return pa.array(map(self.vocabulary.table, as_list(texts.cast(pa.binary()))), pa.list_(pa.int32()))
 
@@ -112,5 +108,12 @@ class BytePairEncoding:
         Rows are encoded singly, whether ids are null or repeat. Other columns are ignored, and an empty table gives
         an empty result.
         """
-        both = self._of_text("text", _Codec.round_trip, f"ids {_IDS}, decoded binary")
-        return docs.select("doc_id", both.alias("both")).select("doc_id", "both.*")
+        ranks = self._ranks
+
+        def there_and_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in sliced_batches(batches, "text", SLICE_BYTES):
+                codec = _codec(ranks.value)
+                ids = codec.encode(batch["text"])
+                yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids, "decoded": codec.decode(ids)})
+
+        return map_batches(ids_and_texts(docs), there_and_back, f"doc_id long, ids {_IDS}, decoded binary")

@@ -40,6 +40,11 @@ def ship_package(spark: SparkSession) -> None:
     _applications_with_package.add(context.applicationId)
 
 
+def ids_and_texts(docs: DataFrame) -> DataFrame:
+    """Only ``doc_id`` and ``text``, in which null has become the empty text."""
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+
+
 def task_count(rows: DataFrame, total: float, per_task: float) -> int:
     """The session's number of shuffle partitions, or more if a task would get over ``per_task`` of the total."""
     return max(shuffle_partitions(rows), math.ceil(total / per_task))
