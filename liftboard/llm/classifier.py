@@ -138,7 +138,10 @@ def fit(examples: DataFrame) -> Classifier:
     model = Classifier(np.bincount(summed[0].to_numpy(), summed[1].to_numpy() / rows, FEATURES + 1))
 
     shared = spark.sparkContext.broadcast(model)
-    margin = map_text("text", lambda texts: pa.array(shared.value.margins(texts, Words.of(texts))), "double", SLICE_BYTES)
-    scored = examples.where(held_out).select(margin, "label").toArrow()
+
+    def margins(texts: pa.Array) -> pa.Array:
+        return pa.array(shared.value.margins(texts, Words.of(texts)))
+
+    scored = examples.where(held_out).select(map_text("text", margins, "double", SLICE_BYTES), "label").toArrow()
     slope, intercept = platt_scaling(scored[0].to_numpy(), scored[1].to_numpy())
     return replace(model, slope=slope, intercept=intercept)

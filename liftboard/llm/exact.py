@@ -101,7 +101,8 @@ class HashIndex:
         stored = self._entries().where("kept")
         stored = stored.select("key", normalised(F.col("row.text")).alias("bytes"), "keep_id", F.col("kept"))
         probes = docs.select("doc_id", normalised(F.col("text")).alias("bytes"))
-        found = balanced_join(probes.withColumn("key", self.key_of(F.col("bytes"))), stored, ["key", "bytes"], ["doc_id"])
+        probes = probes.withColumn("key", self.key_of(F.col("bytes")))
+        found = balanced_join(probes, stored, ["key", "bytes"], ["doc_id"])
         return found.select("doc_id", F.isnotnull("kept").alias("known"), "keep_id")
 
 

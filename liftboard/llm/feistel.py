@@ -6,17 +6,13 @@ always in range and no cycle-walking is needed. It is not a certified cipher suc
 """
 
 import hashlib
-from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ROUNDS = 10
-
+from liftboard.llm.expressions import let
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with the value computed once however often the body uses it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+ROUNDS = 10
 
 
 def place(digit: Column, radix: Column | int) -> Column:

@@ -37,10 +37,10 @@ def _tokenizer_file(folder: str | None, extension: str) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], f"{TOKENIZER}.{extension}")
 
 
-def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of the documents lies in the training sequences, with a checksum of its ids."""
+def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents as pieces that fit a training sequence, with their ids and a checksum of those."""
     pieces = packing.cut_pieces(docs, _tokenizer_file(tokenizer_dir, "json"), END_OF_DOCUMENT)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "ids")
 
 
 def simhash_groups(spark: SparkSession, source: str) -> DataFrame:
@@ -81,7 +81,7 @@ def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, source: str, tokenizer_dir: str | None = None) -> DataFrame:
     """All documents laid out in sequences of at most 1,024 tokens."""
-    return packing_layout(read_table(spark, source, "documents"), tokenizer_dir)
+    return packing.pack(token_pieces(read_table(spark, source, "documents"), tokenizer_dir).drop("ids"))
 
 
 def repeated_bytes(spark: SparkSession, source: str) -> DataFrame:

@@ -27,7 +27,7 @@ from liftboard.llm import bloom, packets
 from liftboard.llm.arrays import bounds_of, buffers, places, run_starts, runs, scale
 from liftboard.llm.bloom import LEVEL_COUNTS, LogFrequencyFilter
 from liftboard.llm.words import Words, hash_strings, ngram_hashes
-from liftboard.llm.workers import gathered, map_batches, sliced_batches, task_count
+from liftboard.llm.workers import gathered, ids_and_texts, map_batches, sliced_batches, task_count
 from liftboard.operators.skew import balanced_join
 from liftboard.sources.scratch import materialize
 
@@ -82,10 +82,10 @@ class _Ngrams:
         self.vocabulary_hashes = hash_strings(self.words.vocabulary)
         self.place = places(self.words.per_text + 2)
         tokens = np.full(order - 1 + len(self.place), _END_MARK)
-        tokens[order + np.arange(len(self.words.codes)) + 2 * self.words.owners] = self.vocabulary_hashes[self.words.codes]
-        self.keys = {
-            n: ngram_hashes(tokens[order - n :], n) & ~np.uint64(_ORDERS - 1) | np.uint64(n) for n in range(1, order + 1)
-        }
+        word_places = order + np.arange(len(self.words.codes)) + 2 * self.words.owners
+        tokens[word_places] = self.vocabulary_hashes[self.words.codes]
+        high_bits = ~np.uint64(_ORDERS - 1)
+        self.keys = {n: ngram_hashes(tokens[order - n :], n) & high_bits | np.uint64(n) for n in range(1, order + 1)}
 
     def exist(self, n: int) -> np.ndarray:
         return self.place >= max(n - 1, 1)
@@ -94,10 +94,6 @@ class _Ngrams:
         return np.concatenate([keys[self.exist(n)] for n, keys in self.keys.items()])
 
 
-def _texts(docs: DataFrame) -> DataFrame:
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-
-
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def counted(batch: pa.RecordBatch) -> pa.Table:
         words = Words.of(pc.ascii_lower(batch["text"]))
@@ -143,7 +139,7 @@ def train(docs: DataFrame, order: int = 3) -> LanguageModel:
     """Count the n-grams of all rows, repeated ones too. A null text is empty, and no rows give a uniform model."""
     if not 1 <= order < _ORDERS:
         raise ValueError(f"the order must lie between 1 and {_ORDERS - 1}")
-    texts = _texts(docs).select("text")
+    texts = ids_and_texts(docs).select("text")
     counted = map_batches(texts, _count_words, "word string, count long")
     word_counts = materialize(counted.groupBy("word").agg(F.sum("count").alias("count")))
     n_texts, (distinct_words, n_words) = texts.count(), word_counts.agg(F.count("*"), F.sum("count")).first()
@@ -227,11 +223,15 @@ def _score(
 
 
 def _score_by_broadcast(texts: DataFrame, model: LanguageModel, score: Callable) -> DataFrame:
-    shards = [bytes(8)] * model.shard_count
-    for row in model.shards.toArrow().to_pylist():
-        shards[row["bucket"]] = row["bits"]
+    # A shard to which no n-gram was sent has no row. It is one unset byte.
+    sizes = np.ones(model.shard_count, np.int64)
+    for bucket, size in model.shards.select("bucket", F.length("bits")).collect():
+        sizes[bucket] = size
+    data, bounds = bytearray(int(sizes.sum())), bounds_of(sizes)
+    for bucket, shard in model.shards.toLocalIterator():
+        data[bounds[bucket] : bounds[bucket + 1]] = shard
     # Unlike an array, plain bytes are unpickled without a second copy.
-    bits, bounds = texts.sparkSession.sparkContext.broadcast(b"".join(shards)), bounds_of(list(map(len, shards)))
+    bits = texts.sparkSession.sparkContext.broadcast(data)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return score(LogFrequencyFilter(np.frombuffer(bits.value, np.uint8), bounds).levels, batches)
@@ -292,9 +292,9 @@ def score_documents(
     """
     smoothing = model.smoothing
     common = docs.sparkSession.sparkContext.broadcast(_common_words(model.word_counts, max_common_words))
-    filter_bytes = model.shards.agg(F.sum(F.length("bits"))).first()[0] or 0
+    filter_bytes = model.shard_count + (model.shards.agg(F.sum(F.length("bits"))).first()[0] or 0)
     strategy = _score_by_broadcast if filter_bytes <= max_broadcast_bytes else _score_at_shards
-    scored = strategy(_texts(docs), model, lambda *arguments: _score(smoothing, common.value, *arguments))
+    scored = strategy(ids_and_texts(docs), model, lambda *arguments: _score(smoothing, common.value, *arguments))
     scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
 
     rare = scored.select("row", F.explode("rare").alias("word"))

@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 from liftboard.llm.arrays import as_list, binary_array, bounds_of, buffers, places
 from liftboard.llm.bin_plan import Bins, plan_bins
 from liftboard.llm.segments import ID_TYPE, SLICE_BYTES, SegmentEncoder, safe_cuts
-from liftboard.llm.workers import map_batches, sliced_batches
+from liftboard.llm.workers import ids_and_texts, map_batches, sliced_batches
 from liftboard.operators.bounds import broadcast_if_few
 from liftboard.operators.skew import shuffle_partitions
 from liftboard.sources.schemas import local_table
@@ -96,8 +96,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int
                 }
             )
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    return map_batches(texts, cut, "doc_id long, piece int, start long, length long, ids binary")
+    return map_batches(ids_and_texts(docs), cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
 def _slots(plan: list[Bins]) -> Iterator[dict]:

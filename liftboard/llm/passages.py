@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from liftboard.llm import spans
 from liftboard.llm.anchors import ANCHOR, anchor_keys, join_first_holders
 from liftboard.llm.arrays import bounds_of, changes, mix, places, true_runs
+from liftboard.llm.expressions import let, matches
 from liftboard.llm.packets import records_of
 from liftboard.llm.words import SPACE, WORD, Words, ngram_hashes, within_one_text
 from liftboard.llm.workers import map_batches, sliced_batches
@@ -135,11 +136,11 @@ def _with_passages(candidates: DataFrame, docs: DataFrame) -> DataFrame:
     )
     touched = F.expr(f"explode(sequence(int(begin DIV {_CELL_WORDS}), int((end - 1) DIV {_CELL_WORDS})))")
     requests = candidates.select("*", sides).withColumn("cell", touched)
-    in_cells = F.regexp_extract_all("text", F.lit(f"(?:{WORD}+{SPACE}*+){{1,{_CELL_WORDS}}}"), 0)
+    in_cells = matches("text", f"(?:{WORD}+{SPACE}*+){{1,{_CELL_WORDS}}}")
     cells = docs.select(F.col("doc_id").alias("holder"), F.posexplode(in_cells).alias("cell", "text"))
 
     begin, end = (F.expr(f"int(greatest({name} - cell * {_CELL_WORDS}, 0))") for name in ("begin", "end"))
-    words = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(WORD), 0), begin + 1, end - begin), " ")
+    words = F.array_join(F.slice(matches("text", WORD), begin + 1, end - begin), " ")
     parts = balanced_join(requests, cells, ["holder", "cell"], ["doc_id", "start"], "inner")
     parts = parts.select(*_CANDIDATE, "own", F.struct("cell", words.alias("words")).alias("part"))
 
@@ -185,7 +186,7 @@ def _verify(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         yield marks.append_column("stop", pa.array(last + rule.shingle_words + to_words, pa.int32()))
 
 
-def _matches(docs: DataFrame, size: int, rule: PassageRule) -> DataFrame:
+def _verified(docs: DataFrame, size: int, rule: PassageRule) -> DataFrame:
     docs = docs.dropna()
     expected = 2 * rule.hash_functions * size / _BYTES_PER_WORD / (rule.width + 1)
     find, conclude = partial(_window_anchors, rule), partial(_candidates, rule)
@@ -197,7 +198,7 @@ def _matches(docs: DataFrame, size: int, rule: PassageRule) -> DataFrame:
 
 def find_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
     """The verified near copies: words ``start`` up to ``stop`` of ``doc_id`` are in the earlier ``source_id``."""
-    return _matches(*spans.identified(docs), rule)
+    return _verified(*spans.identified(docs), rule)
 
 
 def remove_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
@@ -213,12 +214,12 @@ def remove_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataF
     """
     docs, size = spans.identified(docs)
     sources = F.sort_array(F.collect_set("source_id")).alias("source_ids")
-    marked = spans.with_spans(docs, _matches(docs, size, rule), sources)
-    spaced_words = F.regexp_extract_all("text", F.lit(rf"(?:\A{SPACE}*+)?{WORD}{SPACE}*"), 0)
-    remainder = F.transform(
-        F.array(spaced_words),
-        lambda words: F.array_join(F.flatten(spans.between(F.col("spans"), F.size(words), partial(F.slice, words))), ""),
-    )[0]
+    marked = spans.with_spans(docs, _verified(docs, size, rule), sources)
+
+    def without_spans(words: Column) -> Column:
+        return F.array_join(F.flatten(spans.between(F.col("spans"), F.size(words), partial(F.slice, words))), "")
+
+    remainder = let(matches("text", rf"(?:\A{SPACE}*+)?{WORD}{SPACE}*"), without_spans)
     return marked.select(
         "doc_id",
         F.when(F.size("spans") > 0, remainder).otherwise(F.col("text")).alias("text"),

@@ -8,12 +8,12 @@ equal pseudonyms in every document, different values never get the same one, and
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from liftboard.llm.feistel import let, permute, place
+from liftboard.llm.expressions import let, matches, refill
+from liftboard.llm.feistel import permute, place
 
 # A character is replaced by one from its own alphabet. Any other character stays.
 ASCII_ALPHABETS = (string.digits, string.ascii_lowercase, string.ascii_uppercase)
@@ -21,15 +21,6 @@ LATIN_ALPHABETS = (*ASCII_ALPHABETS, "ßàáâãäåæçèéêëìíîïðñòó
 HEX_KEEPING_ALPHABETS = (string.digits, "abcdef", "ABCDEF", "ghijklmnopqrstuvwxyz", "GHIJKLMNOPQRSTUVWXYZ")
 
 
-def _all(text: Column, pattern: str) -> Column:
-    return F.regexp_extract_all(text, F.lit(pattern), 0)
-
-
-def _refill(text: Column, pattern: str, replacements: Column) -> Column:
-    """The text with the matches of the pattern replaced one by one."""
-    return F.array_join(F.zip_with(F.split(text, pattern), replacements, lambda gap, new: F.concat_ws("", gap, new)), "")
-
-
 @dataclass(frozen=True)
 class Format:
     """A kind of value, as patterns without capturing groups: a body, and a head and tail that are not secret.
@@ -66,17 +57,17 @@ class Format:
         def as_place(character: Column) -> Column:
             return let(self._alphabet(character), lambda own: place(F.position(character, own) - 1, F.length(own)))
 
-        return F.transform(_all(self.part(value, 2), self._character), as_place)
+        return F.transform(matches(self.part(value, 2), self._character), as_place)
 
     def write(self, value: Column, places: Column) -> Column:
         """Another number in the layout of this value."""
         body = self.part(value, 2)
         characters = F.zip_with(
-            _all(body, self._character),
+            matches(body, self._character),
             places,
             lambda old, new: F.substring(self._alphabet(old), new["digit"].cast("int") + 1, 1),
         )
-        return F.concat(self.part(value, 1), _refill(body, self._character, characters), self.part(value, 3))
+        return F.concat(self.part(value, 1), refill(body, self._character, characters), self.part(value, 3))
 
 
 class Card(Format):
@@ -85,7 +76,7 @@ class Card(Format):
     @staticmethod
     def _luhn_remainder(value: Column) -> Column:
         doubled = F.lit([0, 2, 4, 6, 8, 1, 3, 5, 7, 9])
-        digits = F.reverse(_all(value, r"\d")).cast("array<int>")
+        digits = F.reverse(matches(value, r"\d")).cast("array<int>")
         terms = F.transform(digits, lambda digit, at: F.when(at % 2 == 1, doubled[digit]).otherwise(digit))
         return F.aggregate(terms, F.lit(0), lambda total, term: total + term) % 10
 
@@ -103,7 +94,7 @@ class Iban(Format):
     """A bank account. Its country stays, and its check digits follow ISO 7064 mod 97."""
 
     def _remainder(self, value: Column) -> Column:
-        characters = _all(F.concat(self.part(value, 2), self.part(value, 1)), r"\w")
+        characters = matches(F.concat(self.part(value, 2), self.part(value, 1)), r"\w")
         numbers = F.transform(characters, lambda character: F.conv(character, 36, 10).cast("int"))
         return F.aggregate(numbers, F.lit(0), lambda rest, n: (rest * F.when(n < 10, 10).otherwise(100) + n) % 97)
 
@@ -139,17 +130,17 @@ class Ipv4Address(Format):
         return limits[F.length(octet) - 1], limits[F.length(octet)]
 
     def is_valid(self, value: Column) -> Column:
-        return F.forall(_all(value, r"\d+"), lambda octet: octet.cast("int").between(self._range(octet)[0], 255))
+        return F.forall(matches(value, r"\d+"), lambda octet: octet.cast("int").between(self._range(octet)[0], 255))
 
     def read(self, value: Column) -> Column:
         def as_place(octet: Column) -> Column:
             low, beyond = self._range(octet)
             return place(octet.cast("int") - low, beyond - low)
 
-        return F.transform(_all(value, r"\d+"), as_place)
+        return F.transform(matches(value, r"\d+"), as_place)
 
     def write(self, value: Column, places: Column) -> Column:
-        octets = F.zip_with(_all(value, r"\d+"), places, lambda old, new: self._range(old)[0] + new["digit"])
+        octets = F.zip_with(matches(value, r"\d+"), places, lambda old, new: self._range(old)[0] + new["digit"])
         return F.array_join(octets.cast("array<string>"), ".")
 
 
@@ -164,7 +155,7 @@ class Date(Format):
     HIGH_RADIX, LOW_RADIX = 17, 4297
 
     def _day_number(self, value: Column) -> Column:
-        iso = F.concat_ws("-", *(_all(value, r"\d+")[self.order.index(field)] for field in "ymd"))
+        iso = F.concat_ws("-", *(matches(value, r"\d+")[self.order.index(field)] for field in "ymd"))
         return F.datediff(iso.try_cast("date"), F.lit(self.FIRST_DAY).cast("date"))
 
     def is_valid(self, value: Column) -> Column:
@@ -177,7 +168,7 @@ class Date(Format):
     def write(self, value: Column, places: Column) -> Column:
         number = (places[0]["digit"] * self.LOW_RADIX + places[1]["digit"]).cast("int")
         fields = F.split(F.date_add(F.lit(self.FIRST_DAY).cast("date"), number).cast("string"), "-")
-        return _refill(value, r"\d+", F.array(*(fields["ymd".index(field)] for field in self.order)))
+        return refill(value, r"\d+", F.array(*(fields["ymd".index(field)] for field in self.order)))
 
 
 # Where several formats match at one place, the first counts.
@@ -214,7 +205,7 @@ def _rewritten(text: Column, key: str, formats: Sequence[Format], inverse: bool)
 
     def replacement(value: Column, kind: Column) -> Column:
         def by_kind(choices: list[Column]) -> Column:
-            return reduce(lambda cases, case: cases.when(kind == case[0], case[1]), enumerate(choices), F)
+            return F.coalesce(*(F.when(kind == number, choice) for number, choice in enumerate(choices)))
 
         number = by_kind([form.read(value) for form in formats])
         permuted = permute(number, key, F.lit([form.name for form in formats])[kind], inverse)
@@ -226,9 +217,9 @@ def _rewritten(text: Column, key: str, formats: Sequence[Format], inverse: bool)
         return let(F.coalesce(*kinds), lambda kind: replacement(value, kind))
 
     def with_replaced(values: Column) -> Column:
-        return F.when(F.size(values) > 0, _refill(text, anywhere, F.transform(values, replaced))).otherwise(text)
+        return F.when(F.size(values) > 0, refill(text, anywhere, F.transform(values, replaced))).otherwise(text)
 
-    return let(_all(text, anywhere), with_replaced)
+    return let(matches(text, anywhere), with_replaced)
 
 
 def pseudonymised(text: Column, key: str, formats: Sequence[Format] = FORMATS) -> Column:

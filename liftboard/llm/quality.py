@@ -86,8 +86,11 @@ def train(
     chosen = broadcast_if_few(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows), max_rows)
     examples = docs.select("doc_id", "text").join(chosen, "doc_id").groupBy("doc_id", "label")
     examples = examples.agg(F.coalesce(F.max("text"), F.lit("")).alias("text"))
-    fails = map_text("text", lambda texts: pa.array(_measures(texts, Words.of(texts), limits)["base_failed"]), "boolean")
-    return classifier.fit(materialize(examples.where(~fails).select("text", "label")))
+
+    def passes(texts: pa.Array) -> pa.Array:
+        return pa.array(~_measures(texts, Words.of(texts), limits)["base_failed"])
+
+    return classifier.fit(materialize(examples.where(map_text("text", passes, "boolean")).select("text", "label")))
 
 
 def _verdict(docs: DataFrame, model: Classifier, limits: Thresholds) -> Column:

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from liftboard.llm import spans
 from liftboard.llm.anchors import ANCHOR, anchor_keys, join_first_holders
 from liftboard.llm.arrays import GOLDEN, buffers, changes, mix, places, run_starts, runs
+from liftboard.llm.expressions import let
 from liftboard.llm.packets import records_of
 from liftboard.llm.run_index import RunLengthIndex
 from liftboard.llm.workers import byte_sizes, map_batches, slices
@@ -188,6 +189,5 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
         parts = spans.between(F.col("spans"), n_bytes, lambda start, n: F.substring(data, start, n).cast("string"))
         return F.array_join(parts, "").cast("binary")
 
-    # Passing the bytes through a one-element array converts the text once, instead of once per span.
-    kept = F.transform(F.array(F.col("text").cast("binary")), remainder)[0]
+    kept = let(F.col("text").cast("binary"), remainder)
     return marked.select("doc_id", n_bytes.cast("long").alias("n_bytes"), "spans", kept.alias("kept"))

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from liftboard.llm.workers import ids_and_texts
 from liftboard.operators.bounds import broadcast_if_few
 from liftboard.sources.scratch import materialize
 
@@ -14,7 +15,7 @@ def identified(docs: DataFrame) -> tuple[DataFrame, int]:
 
     Rows that repeat an id are one document with the greatest of their texts. Rows without an id all stay.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    docs = ids_and_texts(docs)
     named, ids, size = docs.agg(F.count("doc_id"), F.count_distinct("doc_id"), F.sum(F.octet_length("text"))).first()
     if named > ids:
         once = docs.dropna().groupBy("doc_id").agg(F.max("text").alias("text"))

@@ -38,6 +38,8 @@ ARCHIVE_BYTES = 256 * 2**20
 MAX_HEADER_BYTES = 16 * 2**20
 COMPRESSION_LEVEL = 1
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+# With one of these header fields, a stated digest is that of something other than the stored bytes.
+_ALTERED_PAYLOAD_FIELDS = {"transfer-encoding", "warc-truncated", "warc-segment-number"}
 _GZIP_FRAMING = 31
 _URL_PUNCTUATION = "!#$%&'()*+,/:;=?@[]"
 
@@ -130,7 +132,8 @@ def _records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     repeated = digests.where(F.col("size") >= min_revisit_bytes).groupBy("sha256")
     repeated = repeated.agg(F.min("page_id").alias("first_id"), F.sum("count").alias("n")).where("n > 1")
     originals = balanced_join(digests, repeated, ["sha256"], ["page_id"], "inner")
-    originals = originals.select(key_of("page_id").alias("key"), _record_id(key_of("first_id"), F.lit(1)).alias("original"))
+    original = _record_id(key_of("first_id"), F.lit(1))
+    originals = originals.select(key_of("page_id").alias("key"), original.alias("original"))
 
     tasks = task_count(pages, digests.agg(F.sum(F.col("size") * F.col("count"))).first()[0] or 0, ARCHIVE_BYTES)
     keyed = pages.select(key_of("page_id").alias("key"), "page_id", "url", "payload").repartition(tasks, "key")
@@ -195,8 +198,7 @@ def _record_chunks(stream: BinaryIO, chunk_bytes: int) -> Iterator[tuple]:
         left -= used
     page_id = int(fields["page-id"]) if "page-id" in fields else None
     about = kind, fields.get("warc-target-uri"), page_id, fields.get("warc-refers-to"), stated
-    # In the other cases the digest is that of something other than the stored bytes.
-    checkable = kind == "response" and not {"transfer-encoding", "warc-truncated", "warc-segment-number"} & {*http, *fields}
+    checkable = kind == "response" and _ALTERED_PAYLOAD_FIELDS.isdisjoint([*http, *fields])
 
     digest, size = hashlib.sha1(), 0
     for chunk_no in count():

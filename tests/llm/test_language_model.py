@@ -27,7 +27,7 @@ def plain_baseline(rows, training):
 
 
 def assert_close(actual, expected):
-    actual, expected = (sorted(map(tuple, rows), key=lambda row: (repr(row[:4]), row[4])) for rows in (actual, expected))
+    actual, expected = (sorted(rows, key=lambda row: (repr(row[:4]), row[4])) for rows in (actual, expected))
     assert [row[:4] for row in actual] == [row[:4] for row in expected]
     assert [row[4:] for row in actual] == [pytest.approx(row[4:], rel=1e-10) for row in expected]
 
@@ -37,7 +37,8 @@ def test_the_job_has_an_exact_baseline_and_learns_only_from_its_share(spark, typ
     held_out = {doc_id for doc_id, _ in rows if zlib.crc32(str(doc_id).encode()) % 7 == 2}
     found = jobs.language_model_scores(spark, typical_source).collect()
     assert {row.doc_id for row in found if row.held_out} == held_out
-    assert_close([(row[0], *row[2:6]) for row in found], plain_baseline(rows, [r for r in rows if r[0] not in held_out]))
+    training = [(doc_id, text) for doc_id, text in rows if doc_id not in held_out]
+    assert_close([(row[0], *row[2:6]) for row in found], plain_baseline(rows, training))
     assert all(-math.inf < row.score < 0 for row in found)
 
 
@@ -56,7 +57,8 @@ def test_scores_follow_from_the_quantised_counts_and_prefer_real_word_order(spar
     texts = [" ".join(draw.choices(phrases, k=20)) for _ in range(220)]
     jumbled = [" ".join(draw.sample(text.split(), 80)) for text in texts[200:]]
     model = language_model.train(documents(spark, list(enumerate(texts[:200]))))
-    found = sorted(language_model.score_documents(documents(spark, list(enumerate(texts[200:] + jumbled))), model).collect())
+    unseen = documents(spark, list(enumerate(texts[200:] + jumbled)))
+    found = sorted(language_model.score_documents(unseen, model).collect())
 
     def ngrams(text):
         tokens = (None, *tokens_of(text))

@@ -68,7 +68,7 @@ def test_identical_rows_get_their_own_places_and_keep_their_columns(spark):
 
 
 def test_an_empty_table(spark, tokenizer_dir):
-    assert jobs.packing_layout(documents(spark, []), str(tokenizer_dir)).collect() == []
+    assert packing.pack(jobs.token_pieces(documents(spark, []), str(tokenizer_dir))).collect() == []
 
 
 def test_impossible_lengths_are_refused(spark):

@@ -50,7 +50,7 @@ def test_what_is_packed_is_the_pseudonymised_text(results, tokenizer_dir):
     before, after = (dict(row[:2] for row in rows) for rows in results[3:5])
     assert before.keys() == after.keys() and "jo@example" in before[-2] and "jo@example" not in after[-2]
     pieces = plain_pieces(after.items(), tokenizer_dir / "byte_bpe_50k.json", 1024)
-    assert sorted(row[:4] for row in results[5]) == sorted(piece[:4] for piece in pieces)
+    assert sorted((*row[:4], row.ids) for row in results[5]) == sorted(pieces)
     assert gapless_sequences(results[5], 1024)
 
 

@@ -30,8 +30,8 @@ def test_awkward_rows_and_labels_without_a_bad_example(spark):
     half_repeated = f"{prose(1, 20)} {prose(2, 40)} {prose(1, 20)}"
     rows = [*awkward_rows(), (1, prose(1, 49)), (2, prose(2, 50)), (3, half_repeated)]
     docs = documents(spark, rows)
-    labels = spark.createDataFrame([(2, 1), (2, 1), (3, None), (None, 0), (404, 0), (1000, 0)], "doc_id long, quality int")
-    model = quality.train(docs, labels)
+    labels = [(2, 1), (2, 1), (3, None), (None, 0), (404, 0), (1000, 0)]
+    model = quality.train(docs, spark.createDataFrame(labels, "doc_id long, quality int"))
     found = quality.assess(docs, model).collect()
     assert unordered(row[:7] for row in found) == unordered(plain_measures(*row) for row in rows)
     assert all(row.kept != row.base_failed and row.probability == 0.5 for row in found)

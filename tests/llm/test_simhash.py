@@ -78,7 +78,8 @@ def test_links_connect_what_all_near_pairs_connect(spark, distance, parts, crowd
         value = draw.getrandbits(64) & draw.choice([2**64 - 1, 2**64 - 2**30])
         for _ in range(8):
             values.add(value := value ^ sum(1 << bit for bit in draw.sample(range(64), draw.randint(1, 4))))
-    links = [(a % 2**64, b % 2**64) for a, b in hamming.near_links(as_table(spark, values), distance, parts, crowded).collect()]
+    found = hamming.near_links(as_table(spark, values), distance, parts, crowded)
+    links = [(a % 2**64, b % 2**64) for a, b in found.collect()]
     assert all((a ^ b).bit_count() <= distance for a, b in links)
     assert components(values, links) == components(values, all_links(values, distance))
 

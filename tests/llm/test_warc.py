@@ -59,7 +59,8 @@ def test_awkward_pages_and_a_hot_payload(spark, tmp_path):
         records = warc.resolve_records(chunks).collect()
     expected = [summary(page_id, LARGE, 3) for page_id in (9, 3, None)] + [summary(3, LARGE), summary(5, "", 4)]
     expected += [summary(4, None), summary(6, TRICKY), summary(6, "x" * 2000), summary(None, "alone")]
-    assert unordered(row[:5] for row in records) == unordered(expected + [summary(n, TRICKY, 6) for n in range(100, 300)])
+    expected += [summary(n, TRICKY, 6) for n in range(100, 300)]
+    assert unordered(row[:5] for row in records) == unordered(expected)
     assert len({row.record_id for row in records}) == len(records)
 
     payloads = {}
