@@ -7,7 +7,7 @@ in the first stage and repeated rows in the second; an empty table passes throug
 
 from pyspark.sql import DataFrame, SparkSession
 
-from liftboard.llm import exact, jobs, pii, quality, simhash
+from liftboard.llm import exact, jobs, packing, pii, quality, simhash
 from liftboard.sources.scratch import materialize
 
 
@@ -32,8 +32,8 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its sequence and its place there."""
-    return jobs.packing_layout(docs)
+    """One row per piece of a document, with its token ids, its sequence and its place there."""
+    return packing.pack(jobs.token_pieces(docs))
 
 
 STAGES = [
