@@ -61,4 +61,5 @@ class ProbabilityModel:
         if self.regression is None:
             return rows.withColumn(name, F.lit(round(self.share, SCORE_DECIMALS)))
         scored = self.regression.transform(_with_vector(rows, self.features))
-        return scored.select(*rows.columns, F.round(vector_to_array(F.col("probability"))[1], SCORE_DECIMALS).alias(name))
+        positive = vector_to_array(F.col("probability"))[1]
+        return scored.select(*rows.columns, F.round(positive, SCORE_DECIMALS).alias(name))

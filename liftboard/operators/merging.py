@@ -37,7 +37,8 @@ def not_yet_stored(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> Da
 
 def as_deliveries(load: DataFrame) -> DataFrame:
     """Each row as one delivery of its event."""
-    return load.selectExpr(*EVENT_COLUMNS, "load_batch AS first_batch", "load_batch AS last_batch", "1L AS n_deliveries")
+    history = "load_batch AS first_batch", "load_batch AS last_batch", "1L AS n_deliveries"
+    return load.selectExpr(*EVENT_COLUMNS, *history)
 
 
 def merge_first_assignments(stored: DataFrame, load: DataFrame) -> DataFrame:

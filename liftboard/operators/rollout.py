@@ -36,9 +36,9 @@ def _unit_contacts(events: DataFrame, assignments: DataFrame, experiments: DataF
     contact = F.when(F.col("event_type") == CONTACT, F.col("event_id"))
     during = events_during(events, experiments).withColumn("contact_id", contact)
     flagged = flag_heavy(during, heavy_cookies(events, one_in=heavy_one_in))
-    measures = [*EVENT_SPAN, largest("heavy")]
-    browsers = enrolled_browsers(flagged, assignments, measures, ["contact_id"], hot_ids(during.where(contact.isNotNull())))
-    return browsers.groupBy(*UNIT_KEY).agg(unit_arm(), F.count_distinct("contact_id").alias("contacts"), *merge(measures))
+    measures, hot = [*EVENT_SPAN, largest("heavy")], hot_ids(during.where(contact.isNotNull()))
+    units = enrolled_browsers(flagged, assignments, measures, ["contact_id"], hot).groupBy(*UNIT_KEY)
+    return units.agg(unit_arm(), F.count_distinct("contact_id").alias("contacts"), *merge(measures))
 
 
 def _contact_samples(among: Column) -> list[Sample]:

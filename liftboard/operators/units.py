@@ -149,8 +149,8 @@ def account_units(events: DataFrame, assignments: DataFrame, experiments: DataFr
     signed_in = events_during(events.where(F.col("user_id") != NO_ID), experiments)
     key = ["user_id", "experiment_id"]
     accounts = signed_in.groupBy(*key).agg(*take(FUNNEL_COUNTS)).join(_arms_by(assignments, "user_id"), key)
-    arm = arm_name(F.col("treated_by_user_id"))
-    return with_outcomes(accounts.select(F.col("user_id").alias("analysis_id"), "experiment_id", arm, *names(FUNNEL_COUNTS)))
+    unit, arm = F.col("user_id").alias("analysis_id"), arm_name(F.col("treated_by_user_id"))
+    return with_outcomes(accounts.select(unit, "experiment_id", arm, *names(FUNNEL_COUNTS)))
 
 
 def session_units(events: DataFrame, assignments: DataFrame, experiments: DataFrame) -> DataFrame:

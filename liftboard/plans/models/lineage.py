@@ -55,7 +55,8 @@ class LoadedSources(Sources):
     def read(self, name: str) -> DataFrame:
         if name != tables.RAW_EVENTS.name:
             return super().read(name)
-        return reduce(DataFrame.unionByName, (self.warehouse.read(spec).select(*EVENT_COLUMNS) for spec in self.event_tables))
+        loaded = (self.warehouse.read(spec).select(*EVENT_COLUMNS) for spec in self.event_tables)
+        return reduce(DataFrame.unionByName, loaded)
 
     def _listing(self, name: str) -> list:
         return sorted(self.read(name).inputFiles()) if name == tables.RAW_EVENTS.name else super()._listing(name)

@@ -230,5 +230,6 @@ LIVE_ARMS = TableSpec(
 # The tables that the loading jobs fill with events, and from which staging can read
 
 LOADED_EVENTS = {
-    spec.name: spec for spec in (RAW_EVENTS, SESSION_EVENTS, COLLECTED_EVENTS, STREAMED_EVENTS, UNIQUE_EVENTS, CLEAN_EVENTS)
+    spec.name: spec
+    for spec in (RAW_EVENTS, SESSION_EVENTS, COLLECTED_EVENTS, STREAMED_EVENTS, UNIQUE_EVENTS, CLEAN_EVENTS)
 }

@@ -124,7 +124,8 @@ def test_conversions_with_and_without_the_busiest_cookie(spark):
 
 def test_masking_keeps_only_the_ids_that_a_type_allows(spark, tmp_path):
     ids = {"user_id": "u", "cookie_id": "c", "fingerprint_id": None, "is_registered": 1}
-    visitors = [{"visitor_no": n, "user_type": kind, **ids} for n, kind in enumerate(["registered", "cookie", "Cookie"])]
+    kinds = ["registered", "cookie", "Cookie"]
+    visitors = [{"visitor_no": n, "user_type": kind, **ids} for n, kind in enumerate(kinds)]
     masked = JOBS["mask_visitor_ids"](spark, write_sources(tmp_path, visitors=visitors))
     expected = [(1, True, "u", "c", NO_ID), (0, True, NO_ID, "c", NO_ID), (0, False, NO_ID, NO_ID, NO_ID)]
     assert [row[2:] for row in sorted(masked.collect())] == expected

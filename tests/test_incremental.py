@@ -143,14 +143,17 @@ def test_a_rerun_reads_no_row_of_an_applied_load(spark, tmp_path, name):
 
 def test_no_retention_snapshot_is_listed_for_removal(spark, tmp_path):
     source = write_sources(tmp_path / "source", raw_events=[event(cookie="a", load_batch=n) for n in (1, 2)])
-    needed = [Path(local_path(path)) for path in refresh.refresh_retention_mart(spark, source, str(tmp_path)).inputFiles()]
+    snapshots = refresh.refresh_retention_mart(spark, source, str(tmp_path))
+    needed = [Path(local_path(path)) for path in snapshots.inputFiles()]
     tables = map(Warehouse(spark, str(tmp_path)).table, (RETENTION_SNAPSHOTS, REFRESHED_RETENTION))
     outdated = [local_path(path) for table in tables for path in table.superseded()]
     assert len(needed) == 2 and outdated
     assert not any(path.is_relative_to(old) for path in needed for old in outdated)
 
 
-@pytest.mark.parametrize("name", ["upsert_events", "refresh_ab_mart", "stream_session_summaries", "stream_user_cohorts"])
+@pytest.mark.parametrize(
+    "name", ["upsert_events", "refresh_ab_mart", "stream_session_summaries", "stream_user_cohorts"]
+)
 def test_a_load_of_one_row_writes_one_row(spark, tmp_path, name):
     section, target = "autoparts" if name == "refresh_ab_mart" else "realty", tmp_path / "target"
     events = [event(cookie=f"c{n}", session_id=f"s{n}", section=section) for n in range(2000)]

@@ -87,7 +87,8 @@ def test_loading_events_again_leaves_one_sorted_copy(spark, awkward_source, tmp_
 
 
 def test_a_load_of_many_files_is_ordered_across_the_files_of_each_week(spark, tmp_path):
-    events = [event(f"2026-04-{1 + n % 12:02} {n % 23:02}:00", section=("realty", "autoparts")[n % 5 % 2]) for n in range(600)]
+    sections = "realty", "autoparts"
+    events = [event(f"2026-04-{1 + n % 12:02} {n % 23:02}:00", section=sections[n % 5 % 2]) for n in range(600)]
     for first in range(7):
         add_file(tmp_path / "source", "raw_events", events[first::7])
     with settings(spark, AS_IF_LARGE):

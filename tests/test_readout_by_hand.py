@@ -79,7 +79,8 @@ def test_buckets_are_compared_by_welch_s_test(run):
             buckets.setdefault(bucket, []).append(n < clickers)
         rates.append([mean(members) for members in buckets.values()])
     (a, b), (n_a, n_b) = (variance(arm) / len(arm) for arm in rates), map(len, rates)
-    t, dof = (mean(rates[1]) - mean(rates[0])) / math.sqrt(a + b), (a + b) ** 2 / (a * a / (n_a - 1) + b * b / (n_b - 1))
+    t = (mean(rates[1]) - mean(rates[0])) / math.sqrt(a + b)
+    dof = (a + b) ** 2 / (a * a / (n_a - 1) + b * b / (n_b - 1))
     (row,) = run("bucketed_ttest")
     assert row[1:7] == pytest.approx((n_a, n_b, *map(mean, rates), t, dof))
 
@@ -115,7 +116,8 @@ def test_segment_p_values_are_scaled_by_their_rank(run):
 def test_a_sequential_test_stops_on_the_day_that_the_effect_shows(run):
     rows = run("sequential_readout")
     sharpness = (0.5 * 0.35) ** 2 / (0.35 * 0.65 * 2 / 100)
-    likelihood_ratio = math.exp(z_of(20, 100, 50, 100) ** 2 / 2 * sharpness / (1 + sharpness)) / math.sqrt(1 + sharpness)
+    z = z_of(20, 100, 50, 100)
+    likelihood_ratio = math.exp(z * z / 2 * sharpness / (1 + sharpness)) / math.sqrt(1 + sharpness)
     assert [row.may_stop for row in rows] == [False] * 2 + [True] * 27
     assert rows[2].anytime_p_value == pytest.approx(1 / likelihood_ratio)
 
