@@ -28,8 +28,9 @@ from liftboard.sources.schemas import local_table
 from liftboard.sources.scratch import materialize
 
 CAPACITY = 1024
-GROUPS = 256
-SMALL_SHARE = 1 / 16
+GROUPS = 512
+# Rounding leaves a little room in every planned sequence, so it pays only for pieces that are hard to place.
+SMALL_SHARE = 1 / 4
 PIECES_PER_BUCKET = 1_000_000
 _SEGMENTS_PER_TEXT = 256
 _SLOT_COLUMNS = ("length", "first_rank", "last_rank", "copies", "first_sequence", "first_offset")

@@ -34,8 +34,8 @@ def gapless_sequences(rows, capacity):
     return len(filled)
 
 
-def planned_bins(histogram, capacity, groups=packing.GROUPS):
-    plan, placed = bin_plan.plan_bins(histogram, capacity, groups, packing.SMALL_SHARE), Counter()
+def planned_bins(histogram, capacity, groups):
+    plan, placed = bin_plan.plan_bins(histogram, capacity, groups, small_share=1 / 16), Counter()
     for count, contents in plan:
         assert 0 < sum(length * copies for length, copies in contents) <= capacity
         for length, copies in contents:
