@@ -210,4 +210,5 @@ def rows_read(spark):
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    counts.extend(store.lastStageAttempt(stage).inputRecords() for stage in stages)
+    # Spark soon forgets the stages that it skipped.
+    counts.extend(store.lastStageAttempt(stage).inputRecords() for stage in stages if tracker.getStageInfo(stage))
