@@ -67,7 +67,7 @@ def _directory(loads: DataFrame, bucket_bytes: int) -> tuple[DataFrame, int]:
 class HashIndex:
     """An index in ``folder``, which a later application can open with the same ``key_of``.
 
-    ``directory`` maps slots to buckets. ``pages`` has one entry per indexed row, sorted by bucket and key; only the
+    ``directory`` maps slots to buckets. ``pages`` has one entry per indexed row, in files by key range; only the
     head of each chain link stores its row. ``overflow`` has the outcome for the links on overflow pages.
     """
 
@@ -108,8 +108,8 @@ class HashIndex:
 
 def _chained(owned: DataFrame) -> DataFrame:
     """Number the different texts of each key and page as the links of a chain, and pick the head of each link."""
-    chain = Window.partitionBy("bucket", "page", "key").orderBy("bytes")
-    link = Window.partitionBy("bucket", "page", "key", "bytes").orderBy(F.desc_nulls_last("doc_id"))
+    chain = Window.partitionBy("owner", "page", "key").orderBy("bytes")
+    link = Window.partitionBy("owner", "page", "key", "bytes").orderBy(F.desc_nulls_last("doc_id"))
     whole_link = link.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     compared = owned.withColumn("bytes", normalised(F.col("row.text"))).withColumns(
         {
@@ -166,7 +166,9 @@ def build_index(
     routed = drawn.join(broadcast_if_few(heavy), "key", "left").join(broadcast_if_few(directory, 2**depth), "slot")
     page = F.coalesce(1 + F.pmod("draw", "pages"), F.lit(0)).alias("page")
     tasks = task_count(docs, loads.agg(F.sum("load")).first()[0] or 0, bucket_bytes * BUCKETS_PER_TASK)
-    owned = routed.select("bucket", page, "key", "doc_id", "row").repartition(tasks, "bucket", "page")
-    _chained(owned).write.parquet(f"{index.folder}/pages")
+    # A task owns the buckets of one range of keys. Overflow pages go to the tasks after it in turn.
+    owner = F.expr(f"int((shiftright(shiftrightunsigned(bucket, 32) * {tasks}, 32) + page) % {tasks})")
+    owned = routed.select("bucket", page, "key", "doc_id", "row").withColumn("owner", owner)
+    _chained(owned.repartitionById(tasks, "owner")).write.parquet(f"{index.folder}/pages")
     _merged_overflow(index.table("pages")).write.parquet(f"{index.folder}/overflow")
     return index
