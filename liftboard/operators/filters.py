@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from liftboard.functions.dates import GRAINS, event_date, period_start, periods_of
 from liftboard.functions.ids import tracked_user
 from liftboard.functions.measures import DASHBOARD_COUNTS, merge, take
-from liftboard.operators.audience import user_events
 from liftboard.operators.bounds import broadcast_if_small
 from liftboard.sources.schemas import DIMENSIONS
+from liftboard.sources.scratch import materialize
 
 MAX_COMPARED_SLICES = 16
 
@@ -62,9 +62,10 @@ def monthly_cube(events: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> D
     ``total_mask`` has a bit for each dimension that is totalled over, the first being the highest. It
     tells totals from real nulls.
     """
-    monthly = events.withColumn("month", period_start(event_date(), "month"))
-    counts = monthly.groupBy("month", *dimensions).agg(*take(DASHBOARD_COUNTS))
-    users = _stand_ins(user_events(monthly).select("user", "month", *dimensions).distinct(), dimensions)
+    keys = [tracked_user().alias("user"), period_start(event_date(), "month").alias("month"), *dimensions]
+    visits = materialize(events.groupBy(*keys).agg(*take(DASHBOARD_COUNTS)))
+    counts = visits.groupBy("month", *dimensions).agg(*merge(DASHBOARD_COUNTS))
+    users = _stand_ins(visits.where("user IS NOT NULL"), dimensions)
     always = ["month", "user", "n_alike"]
     subsets = [[*always, *subset] for size in range(len(dimensions) + 1) for subset in combinations(dimensions, size)]
     return (

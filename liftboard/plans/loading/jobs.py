@@ -10,7 +10,7 @@ from liftboard.functions.ids import analysis_id, experiment_hash
 from liftboard.functions.measures import EVENT_SPAN, take
 from liftboard.operators import assignment, collector, merging, sessions
 from liftboard.operators.bounds import distinct_values
-from liftboard.plans.loads import pending_loads
+from liftboard.plans.loads import loads_for, pending_loads
 from liftboard.sources import tables
 from liftboard.sources.inputs import Sources
 from liftboard.sources.schemas import EVENT_COLUMNS, local_table, schema_of
@@ -78,7 +78,7 @@ def upsert_events(spark: SparkSession, source: str, target: str | None = None) -
     table is read, and for good when its layers are compacted.
     """
     table = Warehouse(spark, target).table(tables.UNIQUE_EVENTS)
-    for load in pending_loads(Sources(spark, source).events, table.labels):
+    for load in loads_for(table, Sources(spark, source).events):
         table.merge(merging.as_deliveries(load.rows), load.label)
     return table.read()
 

@@ -1,5 +1,6 @@
 """Walking through the clickstream one load at a time. A load is taken to be complete once it is visible."""
 
+import logging
 from collections.abc import Collection
 from itertools import groupby
 from typing import NamedTuple
@@ -9,10 +10,12 @@ from pyspark.sql import functions as F
 
 from liftboard.operators.bounds import distinct_values, reads_little
 from liftboard.sources.scratch import materialize
+from liftboard.sources.warehouse import StoredTable
 
 # Beyond this many scans of the source, it is copied once instead, so the cost stops growing with the loads.
 SCANS_PER_COPY = 4
 _LABEL = "load"
+_LOG = logging.getLogger(__name__)
 
 
 class Load(NamedTuple):
@@ -49,3 +52,17 @@ def pending_loads(events: DataFrame, applied: Collection[str] = ()) -> list[Load
     if len(pending) > SCANS_PER_COPY and not reads_little(events) and _scans_needed(events) > SCANS_PER_COPY:
         events = materialize(events, partition_by="load_batch")
     return [Load(number, label, events.where(batch == number)) for number, label in pending.items()]
+
+
+def loads_for(table: StoredTable, events: DataFrame) -> list[Load]:
+    """The loads of a source that a table still lacks.
+
+    A newer file with rows of an applied load is either a redelivery, which must change nothing, or a late part
+    of that load, which would be missed. They look alike, so such rows are left out with a warning.
+    """
+    if table.exists:
+        arrived = F.unix_millis(F.col("_metadata.file_modification_time"))
+        late = distinct_values(events.where((arrived > table.written_at) & ~_not_applied(table.labels)), "load_batch")
+        if late:
+            _LOG.warning("New files hold rows of loads %s, which %s has applied; they are left out", late, table.name)
+    return pending_loads(events, table.labels)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftboard.operators import marts, merging, staging, windows
-from liftboard.plans.loads import Load, pending_loads
+from liftboard.plans.loads import Load, loads_for
 from liftboard.settings import LAYOUT_TEST
 from liftboard.sources import tables
 from liftboard.sources.inputs import Sources
@@ -28,7 +28,7 @@ def refresh_dashboard_mart(spark: SparkSession, source: str, target: str | None
     """Keep the daily realty mart current, replacing only the days that a load's new or late rows touch."""
     warehouse = Warehouse(spark, target)
     per_user, mart = warehouse.table(tables.USER_SLICES), warehouse.table(tables.REFRESHED_DASHBOARD)
-    for load in pending_loads(Sources(spark, source).events.select(*_VISIT, "event_type", *DIMENSIONS), mart.labels):
+    for load in loads_for(mart, Sources(spark, source).events.select(*_VISIT, "event_type", *DIMENSIONS)):
         added = marts.user_slices(_realty(load)).withColumn("load_batch", F.lit(load.number))
         per_user.replace(added, load.label)
         known = per_user.read()
@@ -43,7 +43,7 @@ def refresh_retention_mart(spark: SparkSession, source: str, target: str | None
     snapshots, mart, dates = map(
         warehouse.table, (tables.RETENTION_SNAPSHOTS, tables.REFRESHED_RETENTION, tables.USER_DAYS)
     )
-    for load in pending_loads(Sources(spark, source).events.select(*_VISIT, "user_type"), dates.labels):
+    for load in loads_for(dates, Sources(spark, source).events.select(*_VISIT, "user_type")):
         added = merging.active_dates(_realty(load))
         if load.label not in snapshots.labels:
             cells = merging.merge_retention(mart.read(), dates.read(), added)
@@ -57,7 +57,7 @@ def refresh_ab_mart(spark: SparkSession, source: str, target: str | None = None)
     """Keep the layout test's per-user mart current by merging each load's outcomes into it."""
     sources = Sources(spark, source)
     mart = Warehouse(spark, target).table(tables.REFRESHED_AB_TEST)
-    loads = pending_loads(sources.events.select(*_VISIT, "event_type", *ATTRIBUTES), mart.labels)
+    loads = loads_for(mart, sources.events.select(*_VISIT, "event_type", *ATTRIBUTES))
     lookups = [materialize(lookup) for lookup in staging.arm_lookups(sources.assignments)] if loads else []
     for load in loads:
         added = marts.ab_mart_by_lookups(windows.events_of_test(load.rows, LAYOUT_TEST), lookups)

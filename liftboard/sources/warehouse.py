@@ -117,6 +117,11 @@ class StoredTable:
         """The labels of all finished writes, oldest first."""
         return [_VERSION.fullmatch(version)["label"] for version in self._versions]
 
+    @property
+    def written_at(self) -> int:
+        """When the last write finished, in milliseconds since 1970."""
+        return files.entries(self.spark, self._path(self._versions[-1], _MARKER))[0].modified
+
     @property
     def next_version(self) -> int:
         return int(self._versions[-1][:8]) + 1 if self.exists else 1

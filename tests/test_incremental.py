@@ -141,6 +141,15 @@ def test_a_rerun_reads_no_row_of_an_applied_load(spark, tmp_path, name):
     assert counts and sum(counts) == 0
 
 
+def test_rows_that_reach_an_applied_load_are_reported(spark, tmp_path, caplog):
+    source = write_sources(tmp_path / "source", raw_events=[event()])
+    JOBS["upsert_events"](spark, source, str(tmp_path))
+    add_file(source, "raw_events", [event(load_batch=2)])
+    assert JOBS["upsert_events"](spark, source, str(tmp_path)).count() == 2 and not caplog.text
+    add_file(source, "raw_events", [event(), event(load_batch=3)])
+    assert JOBS["upsert_events"](spark, source, str(tmp_path)).count() == 3 and "loads [1]" in caplog.text
+
+
 def test_no_retention_snapshot_is_listed_for_removal(spark, tmp_path):
     source = write_sources(tmp_path / "source", raw_events=[event(cookie="a", load_batch=n) for n in (1, 2)])
     snapshots = refresh.refresh_retention_mart(spark, source, str(tmp_path))

@@ -89,13 +89,17 @@ def test_only_the_days_of_a_window_are_read(spark, awkward_source, source_with_a
     [
         ("stg_autoparts_events", 2),
         ("post_exposure_effect", 2),
-        *((name, 1) for name in ("crawler_impact", "heavy_cookies", "event_value_counts", "experiment_coverage")),
+        ("crawler_impact", 1),
+        ("heavy_cookies", 1),
+        ("event_value_counts", 1),
+        ("experiment_coverage", 1),
+        ("dashboard_filter_totals", 1),
     ],
 )
 def test_events_are_not_scanned_again_for_totals_or_hot_keys(spark, tmp_path, name, scans):
     source = write_sources(
         tmp_path,
-        raw_events=[event(cookie=f"c{n % 7}", section="autoparts") for n in range(999)],
+        raw_events=[event(cookie=f"c{n % 7}", section="autoparts" if n else "realty") for n in range(999)],
         experiment_assignments=[assignment("control", cookie="c1", when="2026-04-02")],
         experiments=[experiment(section="autoparts")],
     )
