@@ -4,6 +4,9 @@ Under one hash function, a node of the Cartesian tree of a text's shingle hashes
 that lie in its subtree and contain it. So a text of n shingles needs only about 2n / t such compact windows to
 stand for all its passages of t shingles or more. Each window is joined to the first document that has its
 min-hash. Where the intervals of enough hash functions overlap, both passages are fetched and compared exactly.
+
+The larger a corpus, the more often the first holder of a short shingle is unrelated. One more tree is therefore built
+over shingles of most of a passage, which no corpus shares by chance; its vote suffices alone.
 """
 
 from collections.abc import Iterator
@@ -29,6 +32,8 @@ from liftboard.sources.scratch import materialize
 _BYTES_PER_WORD = 6
 # Passages are fetched in cells, so that a long source is not copied whole for each of its borrowers.
 _CELL_WORDS = 128
+# A bit that keys leave unused.
+_LONG_SHINGLE = np.uint64(1)
 _CANDIDATE = ["doc_id", "start", "stop", "source_id", "shift"]
 
 
@@ -54,6 +59,11 @@ class PassageRule:
         """The shingles in the shortest passage."""
         return self.min_words - self.shingle_words + 1
 
+    @property
+    def tree_widths(self) -> list[int]:
+        """For each tree, its units in the shortest passage. The last has the long shingles."""
+        return [*[self.width] * self.hash_functions, max(self.width // 4, 1)]
+
 
 def compact_windows(values: np.ndarray, starts: np.ndarray, stops: np.ndarray, width: int) -> np.ndarray:
     """Rows (start, root, stop) of all subtrees at least ``width`` wide in the Cartesian trees of these ranges.
@@ -83,13 +93,16 @@ def _window_anchors(rule: PassageRule, docs: pa.RecordBatch) -> np.ndarray:
     # Equal shingles are ordered at random, which keeps the trees of periodic texts shallow.
     tie_break = mix(position.view(np.uint64)) >> np.uint64(22)
     anchors = []
-    for function in range(rule.hash_functions):
-        values = mix(shingles, function) << np.uint64(42) | tie_break
-        windows = compact_windows(values, bounds[:-1], bounds[1:], rule.width)
+    for tree, width in enumerate(rule.tree_widths):
+        extra = rule.width - width
+        units = ngram_hashes(shingles, extra + 1) if extra else shingles
+        values = mix(units, tree) << np.uint64(42) | tie_break[: len(units)]
+        windows = compact_windows(values, bounds[:-1], bounds[1:] - extra, width)
         start, root, stop = windows[np.argsort(windows[:, 1])].T
-        first, last = np.maximum(start, root - rule.width + 1), np.minimum(root, stop - rule.width)
+        first, last = np.maximum(start, root - width + 1), np.minimum(root, stop - width)
         found = {"doc_id": doc_ids[root], "position": position[root], "lead": root - first, "count": last - first + 1}
-        anchors.append(records_of(ANCHOR, key=anchor_keys(shingles[root], rule.hash_functions + function), **found))
+        keys = anchor_keys(units[root], -tree - 2) | _LONG_SHINGLE * (tree == rule.hash_functions)
+        anchors.append(records_of(ANCHOR, key=keys, **found))
     return np.concatenate(anchors)
 
 
@@ -112,9 +125,11 @@ def _candidates(rule: PassageRule, anchors: np.ndarray) -> pa.Table:
     anchors = anchors.compress(anchors["doc_id"] != anchors["first_doc_id"])
     start, shift = anchors["position"] - anchors["lead"], anchors["first_position"] - anchors["position"]
     rows = np.stack([anchors["doc_id"], anchors["first_doc_id"], shift, start, start + anchors["count"]])
-    doc_id, source_id, shift, start, stop = rows = rows[:, np.lexsort(rows[::-1])]
+    order = np.lexsort(rows[::-1])
+    doc_id, source_id, shift, start, stop = rows = rows[:, order]
 
     voted = _reach_depth(*_on_one_line(start, stop, doc_id, source_id), rule.min_votes)
+    voted |= (anchors["key"][order] & _LONG_SHINGLE) > 0
     # If every min-hash was seen before, the votes of a true source may have gone to still earlier documents.
     all_seen = _reach_depth(*_on_one_line(start, stop, doc_id), rule.hash_functions)
     doc_id, source_id, shift, start, stop = rows[:, voted | all_seen]
@@ -180,6 +195,7 @@ def _verify(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         kind = np.cumsum(changes(shingle, row[place]))
         common = np.sort(place[is_own & np.isin(kind, kind[~is_own])])
         first, last = common[common.searchsorted(first)], common[common.searchsorted(beyond + rule.width - 1) - 1]
+        first, last = (ends[last - first + 1 >= rule.width] for ends in (first, last))
         to_words = (start - bounds[:-1])[row[first]]
         marks = rows.select(["doc_id", "source_id"]).take(row[first])
         marks = marks.append_column("start", pa.array(first + to_words, pa.int32()))
@@ -188,7 +204,7 @@ def _verify(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
 
 def _verified(docs: DataFrame, size: int, rule: PassageRule) -> DataFrame:
     docs = docs.dropna()
-    expected = 2 * rule.hash_functions * size / _BYTES_PER_WORD / (rule.width + 1)
+    expected = size / _BYTES_PER_WORD * sum(2 / (width + 1) for width in rule.tree_widths)
     find, conclude = partial(_window_anchors, rule), partial(_candidates, rule)
     schema = ", ".join(f"{name} long" for name in _CANDIDATE)
     candidates = materialize(join_first_holders(docs, "text", find, expected, conclude, schema))
@@ -204,6 +220,8 @@ def find_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFra
 def remove_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
     """Remove passages that nearly repeat one in a document with a smaller ``doc_id``. A-Z are compared as a-z.
 
+    A removed passage has at least ``min_words`` and begins and ends with a shingle of its source.
+
     Returns ``doc_id``, the remaining ``text``, ``spans`` (the removed ranges of words, stop excluded) and
     ``source_ids`` (the documents that they were verified against). A word goes with the white space after it.
     Nothing is removed unverified; the search is randomised by fixed hashes, so reruns agree.

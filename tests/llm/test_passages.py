@@ -52,7 +52,7 @@ def test_planted_near_copies_go_and_their_first_occurrence_stays(spark):
     for n in range(1, 200):
         edited = [*passage[:60], f"changed{n}", *passage[60 + n % 2 :]]
         rows.append((n, f"  first{n}\n{' '.join(edited)}\tlast{n} "))
-    too_short, too_different = passage[:40], [word if at % 12 else "other" for at, word in enumerate(passage)]
+    too_short, too_different = passage[:49], [word if at % 12 else "other" for at, word in enumerate(passage)]
     rows += [(200, f"{prose(200, 60)} {' '.join(too_short)}"), (201, " ".join(too_different))]
     with settings(spark, AS_IF_LARGE):
         found = sorted(passages.remove_passages(documents(spark, rows)).collect())
