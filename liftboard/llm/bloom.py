@@ -2,70 +2,65 @@
 
 A count is quantised to a level, its number of binary digits, and the key is inserted once for each level up to its
 own. Reading probes level after level until one is missing. So a level can come out too high, but never too low.
+
+The six bits of an entry lie in one 64-bit word (Putze, Sanders and Singler, 2007), so a probe is one memory access.
 """
 
 import math
 from dataclasses import dataclass
-from itertools import count
 
 import numpy as np
 
 from liftboard.llm.arrays import mix, scale
 
-# With filters half full, one level in 2**7 that is absent seems to be present.
-HASHES = 7
+# At this size, fewer than one absent entry in a hundred seem to be present.
+BITS_PER_ENTRY = 13
+WORD = np.dtype("<u8")
 MAX_LEVEL = 63
-# Few enough for the working arrays to stay in the processor's cache.
-_KEYS_AT_ONCE = 2**15
 # The middle of the counts that each level stands for.
 LEVEL_COUNTS = np.append(0, 1.5 * 2.0 ** np.arange(MAX_LEVEL) - 0.5)
 
+_ONE_BIT = np.uint64(1) << np.arange(64, dtype=np.uint64)
+_TWO_BITS = (_ONE_BIT[:, None] | _ONE_BIT).ravel()
+
 
 def quantise(counts: np.ndarray) -> np.ndarray:
     return np.frexp(counts)[1]
 
 
-def _probe_sequence(keys: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first hash and the step to each further one (Kirsch and Mitzenmacher, 2006)."""
-    first = mix(keys, level)
-    return first, first << np.uint64(32)
+def _entries(keys: np.ndarray, level: int, n_words: int | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The word and the bits that stand for each key at a level."""
+    hashes = mix(keys, level)
+    first, second, third = (_TWO_BITS[(hashes.view(np.int64) >> shift) & 4095] for shift in (0, 12, 24))
+    return scale(hashes, n_words), first | second | third
 
 
 def build_shard(keys: np.ndarray, levels: np.ndarray) -> bytes:
-    """The bits for some distinct keys, as many as leave them half unset."""
-    bits = np.zeros(64 * math.ceil((1 + levels.sum()) * HASHES / math.log(2) / 64), bool)
+    """The words for some distinct keys."""
+    words = np.zeros(math.ceil((1 + levels.sum()) * BITS_PER_ENTRY / 64), WORD)
     for level in range(1, levels.max(initial=0) + 1):
         keys, levels = keys[levels >= level], levels[levels >= level]
-        probe, step = _probe_sequence(keys, level)
-        for _ in range(HASHES):
-            bits[scale(probe, len(bits))] = True
-            probe += step
-    return np.packbits(bits, bitorder="little").tobytes()
+        np.bitwise_or.at(words, *_entries(keys, level, len(words)))
+    return words.tobytes()
 
 
 @dataclass(frozen=True)
 class LogFrequencyFilter:
-    """Shards laid end to end, with their bounds in bytes. The keys are divided evenly among them, in order."""
+    """The bytes of shards laid end to end, and their bounds. The keys are divided evenly among them, in order."""
 
     data: np.ndarray
     bounds: np.ndarray
 
     def levels(self, keys: np.ndarray) -> np.ndarray:
-        return np.concatenate([self._levels(some) for some in np.array_split(keys, len(keys) // _KEYS_AT_ONCE + 1)])
-
-    def _levels(self, keys: np.ndarray) -> np.ndarray:
-        shard = scale(keys, len(self.bounds) - 1)
-        first_bit, width = 8 * self.bounds[shard], 8 * np.diff(self.bounds).astype(np.uint64)[shard]
+        words, bounds = self.data.view(WORD), self.bounds // WORD.itemsize
+        shard = scale(keys, len(bounds) - 1)
+        first_word, n_words = bounds[shard], np.diff(bounds).astype(np.uint64)[shard]
         levels, present = np.zeros(len(keys), np.int8), np.arange(len(keys))
-        for level in count(1):
-            if not len(present) or level > MAX_LEVEL:
-                return levels
-            probe, step = _probe_sequence(keys, level)
-            found = np.ones(len(keys), np.uint8)
-            for _ in range(HASHES):
-                bit = first_bit + scale(probe, width)
-                found &= self.data[bit >> 3] >> (bit.astype(np.uint8) & 7)
-                probe += step
-            still = np.flatnonzero(found)
-            keys, first_bit, width, present = keys[still], first_bit[still], width[still], present[still]
+        for level in range(1, MAX_LEVEL + 1):
+            word, bits = _entries(keys, level, n_words)
+            found = np.flatnonzero(words[first_word + word] & bits == bits)
+            if not len(found):
+                break
+            keys, first_word, n_words, present = keys[found], first_word[found], n_words[found], present[found]
             levels[present] = level
+        return levels

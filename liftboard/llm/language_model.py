@@ -223,8 +223,8 @@ def _score(
 
 
 def _score_by_broadcast(texts: DataFrame, model: LanguageModel, score: Callable) -> DataFrame:
-    # A shard to which no n-gram was sent has no row. It is one unset byte.
-    sizes = np.ones(model.shard_count, np.int64)
+    # A shard to which no n-gram was sent has no row. It is one unset word.
+    sizes = np.full(model.shard_count, bloom.WORD.itemsize)
     for bucket, size in model.shards.select("bucket", F.length("bits")).collect():
         sizes[bucket] = size
     data, bounds = bytearray(int(sizes.sum())), bounds_of(sizes)

@@ -94,4 +94,4 @@ def test_the_filter_never_understates_and_seldom_overstates():
     data = np.frombuffer(bloom.build_shard(keys, levels), np.uint8)
     found = bloom.LogFrequencyFilter(data, np.array([0, len(data)])).levels(keys)
     assert levels.tolist() == [count.bit_length() for count in counts.tolist()]
-    assert (found >= levels).all() and (found > levels).mean() < 1.3 * 2**-bloom.HASHES
+    assert (found >= levels).all() and (found > levels).mean() < 0.01
