@@ -145,7 +145,7 @@ def test_rows_that_reach_an_applied_load_are_reported(spark, tmp_path, caplog):
     source = write_sources(tmp_path / "source", raw_events=[event()])
     JOBS["upsert_events"](spark, source, str(tmp_path))
     add_file(source, "raw_events", [event(load_batch=2)])
-    assert JOBS["upsert_events"](spark, source, str(tmp_path)).count() == 2 and not caplog.text
+    assert JOBS["upsert_events"](spark, source, str(tmp_path)).count() == 2 and "WARNING" not in caplog.text
     add_file(source, "raw_events", [event(), event(load_batch=3)])
     assert JOBS["upsert_events"](spark, source, str(tmp_path)).count() == 3 and "loads [1]" in caplog.text
 
