@@ -116,3 +116,20 @@ def token_round_trip(spark: SparkSession, source: str, tokenizer_dir: str | None
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        quality_verdicts,
+        exact_duplicates,
+        simhash_groups,
+        repeated_bytes,
+        repeated_passages,
+        pseudonymised_documents,
+        language_model_scores,
+        token_round_trip,
+        packed_pieces,
+        archived_pages,
+    )
+}

@@ -103,14 +103,14 @@ def _stretches(anchors: np.ndarray) -> pa.Table:
 
 
 def _stream(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Split each stretch into runs of windows that its reference holds or lacks. The latter keep their bytes."""
+    """Split each stretch into runs of windows that its originals hold or lack. The latter keep their bytes."""
     for batch in batches:
         for rows in slices(batch, byte_sizes(batch["data"])):
             data, bounds = buffers(rows["data"])
-            references = pc.unique(rows["reference"].flatten())
+            originals = pc.unique(rows["originals"].flatten())
             # A window has only one minimizer, so it cannot match what is indexed here for other groups.
             matched = np.zeros(len(data), bool)
-            for part in slices(references, byte_sizes(references)):
+            for part in slices(originals, byte_sizes(originals)):
                 matched |= RunLengthIndex(part).matching_statistics(rows["data"], window) == window
 
             row = np.repeat(np.arange(len(rows)), np.diff(bounds))
@@ -146,8 +146,8 @@ def _one_pass(pieces: DataFrame, size: int, window: int, anchor_bytes: int, seed
     stretches = materialize(located.select("doc_id", "start", *_GROUP, data))
 
     is_first = F.col("doc_id") == F.col("first_doc_id")
-    references = stretches.where(is_first).groupBy(*_GROUP).agg(F.collect_set("data").alias("reference"))
-    queries = balanced_join(stretches.where(~is_first), references, _GROUP, ["doc_id", "start"], "inner")
+    originals = stretches.where(is_first).groupBy(*_GROUP).agg(F.collect_set("data").alias("originals"))
+    queries = balanced_join(stretches.where(~is_first), originals, _GROUP, ["doc_id", "start"], "inner")
     schema = "doc_id long, start int, stop int, data binary"
     return materialize(map_batches(queries.sortWithinPartitions(*_GROUP), partial(_stream, window), schema))
 

@@ -7,19 +7,6 @@ import pytest
 from liftboard.llm import jobs
 from tests.llm.corpus import prose
 
-JOBS = (
-    jobs.simhash_groups,
-    jobs.pseudonymised_documents,
-    jobs.quality_verdicts,
-    jobs.language_model_scores,
-    jobs.repeated_passages,
-    jobs.packed_pieces,
-    jobs.repeated_bytes,
-    jobs.exact_duplicates,
-    jobs.archived_pages,
-    jobs.token_round_trip,
-)
-
 
 @pytest.fixture(scope="module", params=["blank", "enormous"])
 def source(request, tmp_path_factory):
@@ -32,7 +19,7 @@ def source(request, tmp_path_factory):
     return str(folder)
 
 
-@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", jobs.JOBS.values(), ids=list(jobs.JOBS))
 def test_every_document_gets_a_result_even_after_the_executors_lost_their_data(spark, source, job):
     result = job(spark, source)
     executor = spark._jvm.org.apache.spark.SparkEnv.get()
