@@ -24,16 +24,12 @@ MIN_EDGES_PER_TASK = 25_000
 MAX_EDGES_PER_TASK = 1_000_000
 
 
-def _propose_representatives(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
+def _propose_representatives(edges: DataFrame, tasks: int, max_edges: int, seed: int) -> DataFrame:
     """For every node of every task: the lowest-ranked node that this task's edges connect it to."""
 
-    # Defined here so that Spark ships it by value: executors do not need this package.
-    def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = list(batches)
-        if not batches:
-            return
-        # Number the task's nodes in order of rank.
-        table = pa.Table.from_batches(batches)
+    # Defined here so that Spark ships them by value: executors do not need this package.
+    def contract(table: pa.Table) -> pa.RecordBatch:
+        # Number the nodes in order of rank.
         ends = pc.dictionary_encode(pa.concat_arrays(table["a"].chunks + table["b"].chunks))
         codes, nodes = ends.indices.to_numpy(), ends.dictionary
         ranks = np.empty(len(nodes), np.int64)
@@ -50,12 +46,20 @@ def _propose_representatives(edges: DataFrame, tasks: int, seed: int) -> DataFra
                 root = above
             apart = root[a] != root[b]
             a, b = root[a[apart]], root[b[apart]]
-        yield pa.record_batch({"node": nodes, "rank": ranks[root], "label": nodes.take(root)})
+        return pa.record_batch({"node": nodes, "rank": ranks[root], "label": nodes.take(root)})
 
-    # Partitioning by the whole edge bounds every task, even around a node with most of the edges.
-    ranked = edges.repartition(tasks, "a", "b").withColumns(
-        {f"rank_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"}
-    )
+    def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in batches:
+            held = pa.concat_tables([held, pa.table(batch)]) if held else pa.table(batch)
+            while len(held) >= max_edges:
+                yield contract(held[:max_edges])
+                held = held[max_edges:]
+        if held:
+            yield contract(held)
+
+    # Stored edges are distinct and so already spread evenly, even around a node that has most of them.
+    ranked = edges.coalesce(tasks).withColumns({f"rank_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"})
     node_type = dict(edges.dtypes)["a"]
     return ranked.mapInArrow(propose, f"node {node_type}, rank long, label {node_type}")
 
@@ -86,7 +90,7 @@ def connected_components(edges: DataFrame, max_edges_per_task: int = MAX_EDGES_P
         if not remaining:
             break
         tasks = max(remaining / max_edges_per_task, min(remaining / MIN_EDGES_PER_TASK, shuffle_partitions(edges)))
-        proposals = _propose_representatives(edges, math.ceil(tasks), seed)
+        proposals = _propose_representatives(edges, math.ceil(tasks), max_edges_per_task, seed)
         best = F.min(F.struct("rank", "label"))["label"].alias("label")
         passes.append(materialize(proposals.groupBy("node").agg(best)))
         edges = materialize(_simplified(_relabel(edges, passes[-1], "a", "b")))
