@@ -5,7 +5,6 @@ length goes; Spark then numbers the pieces and joins them to it. Both are bounde
 """
 
 import json
-import math
 import struct
 from collections.abc import Callable, Iterator
 from functools import lru_cache, partial
@@ -23,7 +22,6 @@ from liftboard.llm.bin_plan import Bins, plan_bins
 from liftboard.llm.segments import ID_TYPE, SLICE_BYTES, SegmentEncoder, safe_cuts
 from liftboard.llm.workers import ids_and_texts, map_batches, sliced_batches
 from liftboard.operators.bounds import broadcast_if_few
-from liftboard.operators.skew import shuffle_partitions
 from liftboard.sources.schemas import local_table
 from liftboard.sources.scratch import materialize
 
@@ -31,7 +29,6 @@ CAPACITY = 1024
 GROUPS = 512
 # Rounding leaves a little room in every planned sequence, so it pays only for pieces that are hard to place.
 SMALL_SHARE = 1 / 4
-PIECES_PER_BUCKET = 1_000_000
 _SEGMENTS_PER_TEXT = 256
 _SLOT_COLUMNS = ("length", "first_rank", "last_rank", "copies", "first_sequence", "first_offset")
 
@@ -113,16 +110,12 @@ def _slots(plan: list[Bins]) -> Iterator[dict]:
         sequence += bins.count
 
 
-def _ranked(rows: DataFrame, histogram: dict[int, int]) -> DataFrame:
-    """Number the rows of each length from 0. A common length is numbered in many buckets at once."""
-    per_bucket = min(PIECES_PER_BUCKET, max(sum(histogram.values()) / shuffle_partitions(rows) / 8, 1))
-    buckets = [math.ceil(histogram.get(length, 1) / per_bucket) for length in range(max(histogram, default=0) + 1)]
-    buckets = F.from_json(F.lit(str(buckets)), "array<long>")[F.col("length").cast("int")]
-    rows = rows.withColumn("bucket", F.pmod("draw", buckets))
-    before = F.sum("count").over(Window.partitionBy("length").orderBy("bucket")) - F.col("count")
-    offsets = rows.groupBy("length", "bucket").count().select("length", "bucket", before.alias("before"))
-    within = F.row_number().over(Window.partitionBy("length", "bucket").orderBy("draw"))
-    return rows.join(offsets, ["length", "bucket"]).withColumn("rank", F.col("before") + within - 1)
+def _ranked(rows: DataFrame) -> DataFrame:
+    """Number the rows of each length from 0, given that those of one ``part`` have consecutive numbers already."""
+    runs = rows.groupBy("length", "part").agg(F.count("*").alias("n"), F.min("number").alias("first_number"))
+    before = F.sum("n").over(Window.partitionBy("length").orderBy("part")) - F.col("n")
+    shifts = materialize(runs.select("length", "part", (before - F.col("first_number")).alias("shift")))
+    return rows.join(broadcast_if_few(shifts), ["length", "part"]).withColumn("rank", F.col("number") + F.col("shift"))
 
 
 def pack(
@@ -131,12 +124,14 @@ def pack(
     """Add ``sequence_id`` and ``offset`` to rows with a ``length``, so that sequences are few and have no gaps.
 
     More ``groups`` round lengths less and take longer to plan. Every row gets its own place, a repeated one too;
-    rows of equal length are ordered by a hash of their contents. All columns are kept, except that the two new
-    ones replace their namesakes. A length that is null, below 1 or above the capacity is an error.
+    rows of equal length take theirs in the order in which they are read. All columns are kept, except that the two
+    new ones replace their namesakes. A length that is null, below 1 or above the capacity is an error.
     """
     pieces = pieces.drop("sequence_id", "offset")
-    length = F.col("length").cast("long").alias("length")
-    rows = materialize(pieces.select(length, F.xxhash64("*").alias("draw"), F.struct("*").alias("row")))
+    rows = pieces.select(F.col("length").cast("long").alias("length"), F.struct("*").alias("row"))
+    # Each task numbers its own rows as it stores them, so neither the ids nor a common length are gathered anywhere.
+    numbers = {"part": F.spark_partition_id(), "number": F.monotonically_increasing_id()}
+    rows = materialize(rows.sortWithinPartitions("length").withColumns(numbers))
     histogram = dict(rows.groupBy(F.when(F.col("length").between(1, capacity), F.col("length"))).count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} rows have no length between 1 and {capacity}")
@@ -144,7 +139,7 @@ def pack(
     slots = list(_slots(plan_bins(histogram, capacity, groups, small_share)))
     schema = T.StructType([T.StructField(name, T.LongType()) for name in _SLOT_COLUMNS])
     plan = broadcast_if_few(local_table(pieces.sparkSession, slots, schema), len(slots))
-    placed = _ranked(rows, histogram).join(plan, "length").where("rank BETWEEN first_rank AND last_rank")
+    placed = _ranked(rows).join(plan, "length").where("rank BETWEEN first_rank AND last_rank")
     return placed.selectExpr(
         "row.*",
         "first_sequence + (rank - first_rank) DIV copies AS sequence_id",
