@@ -32,6 +32,8 @@ _MARKER = "_SUCCESS"
 _STREAM_LOG = "_spark_metadata"
 # A layer of a merged table is rewritten once the later ones hold this many times its bytes.
 _COMPACTION_RATIO = 4
+# Moving a partition takes a statement of its own, and about as long as adding so many to a new catalog entry.
+_ADDITIONS_PER_MOVE = 20
 
 
 def _quoted(text: str) -> str:
@@ -141,7 +143,9 @@ class StoredTable:
         registered, before = self.exists, self._partitions
         self._versions.append(version)
         self._adopt(version)
-        if registered and not self.spec.by_week and before.keys() <= self._partitions.keys():
+        moved = sum(self._partitions.get(value) != path for value, path in before.items())
+        few_moved = moved <= 1 + len(before) / _ADDITIONS_PER_MOVE
+        if registered and few_moved and not self.spec.by_week and before.keys() <= self._partitions.keys():
             self._warehouse.relocate(self.spec, self._path(version), before, self._partitions)
         else:
             self._register()
