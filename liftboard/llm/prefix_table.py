@@ -13,16 +13,20 @@ from functools import lru_cache
 import ahocorasick
 import numpy as np
 import regex
+from tokenizers import Regex, pre_tokenizers
 
 from liftboard.llm.segments import SPLIT_PATTERN, safe_cuts
 
-# What is a letter follows the Unicode version of this package; older libraries split the newest letters otherwise.
-_PIECES = regex.compile(SPLIT_PATTERN)
+# The faster engine knows newer letters than tiktoken does, so it gets only ASCII. The other has tiktoken's Unicode.
+_ASCII_SPLITTER = regex.compile(SPLIT_PATTERN.encode())
+_UNICODE_SPLITTER = pre_tokenizers.Split(Regex(SPLIT_PATTERN), "isolated")
 _REMEMBERED_PAIRS = 2**18
 
 
 def _pieces(data: bytes) -> list[bytes]:
-    return [piece.encode() for piece in _PIECES.findall(data.decode())]
+    if data.isascii():
+        return _ASCII_SPLITTER.findall(data)
+    return [piece.encode() for piece, _ in _UNICODE_SPLITTER.pre_tokenize_str(data.decode())]
 
 
 class Vocabulary:

@@ -2,7 +2,6 @@
 
 import base64
 import hashlib
-import unicodedata
 
 import pyarrow as pa
 import pytest
@@ -12,7 +11,7 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from liftboard.llm import jobs, segments
+from liftboard.llm import jobs, prefix_table, segments
 from liftboard.llm.bpe import BytePairEncoding
 from liftboard.llm.prefix_table import Vocabulary
 from tests.llm.corpus import awkward_rows, documents, stored_rows, unordered
@@ -67,12 +66,22 @@ def test_segments_encode_like_whole_texts(expected_ids, texts):
     assert encoded.to_pylist() == [spelled(text.encode()) for text in texts]
 
 
-def test_every_assigned_character_is_split_as_the_library_splits_it(vocabulary, expected_ids):
-    codes = (*range(0xD800), *range(0xE000, 0x20000), *range(0x20000, 0x40000, 61))
-    text = "".join(f"{chr(code)}'s" for code in codes if unicodedata.category(chr(code)) != "Cn")
+@pytest.mark.parametrize(
+    "codes",
+    [range(0x80), range(0xD800), range(0xE000, 0x20000), range(0x20000, 0x110000, 61)],
+    ids=["ascii", "basic", "supplementary", "higher planes"],
+)
+def test_old_new_and_unassigned_characters_are_split_as_the_library_splits_them(vocabulary, expected_ids, codes):
+    text = "".join(f"{chr(code)}'s" for code in codes)
     assert vocabulary.ids(vocabulary.table(text.encode())) == expected_ids(text)
 
 
+@pytest.mark.parametrize("character", ["\u00a0", "é", "—"])
+def test_an_enormous_run_is_one_piece(character):
+    run = character.encode() * 2_000_000
+    assert prefix_table._pieces(run) == [run]
+
+
 def test_another_vocabulary(tokenizer_dir):
     path, text = tokenizer_dir / "byte_bpe_multi_50k.tiktoken", " ".join(text or "" for _, text in awkward_rows()[:16])
     vocabulary = Vocabulary(path.read_bytes())
