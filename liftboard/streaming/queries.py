@@ -19,6 +19,7 @@ from liftboard.sources.schemas import DIMENSIONS
 from liftboard.vocabulary import CLICK, CONTACT, NO_ID
 
 SESSION_SPAN = (smallest("started_at", "event_timestamp"), largest("ended_at", "event_timestamp"))
+BURST_LANES = 4
 
 
 def _distinct(rows: DataFrame) -> DataFrame:
@@ -75,11 +76,12 @@ def session_summaries(events: DataFrame) -> DataFrame:
     )
 
 
-def click_contact_pairs(events: DataFrame, max_gap_seconds: int = 300) -> DataFrame:
+def click_contact_pairs(events: DataFrame, max_gap_seconds: int = 300, lanes: int = BURST_LANES) -> DataFrame:
     """Clicks and contacts on the same advert in the same session, at most the gap apart in either order.
 
     The join key includes a time slot, so an endless session is spread over tasks and each click is compared
-    only with the contacts near it.
+    only with the contacts near it. A burst of clicks within one slot is dealt over ``lanes`` keys, each of which
+    holds a copy of the slot's far fewer contacts. The number of lanes must stay the same for a checkpoint.
     """
     advert = ["section", "session_id", "listing_id"]
     on_adverts = in_sessions(events).where(F.col("listing_id") != NO_ID)
@@ -97,4 +99,7 @@ def click_contact_pairs(events: DataFrame, max_gap_seconds: int = 300) -> DataFr
     contacts = side(CONTACT, "contact_event_id", "contacted_at").withColumn(
         "slot", F.explode(F.sequence(slot(earliest), slot(latest)))
     )
-    return clicks.join(contacts, [*advert, "slot"]).where(clicked_at.between(earliest, latest)).drop("slot")
+    clicks = clicks.withColumn("lane", F.pmod(F.hash("click_event_id", clicked_at), F.lit(lanes)))
+    contacts = contacts.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+    pairs = clicks.join(contacts, [*advert, "slot", "lane"]).where(clicked_at.between(earliest, latest))
+    return pairs.drop("slot", "lane")

@@ -3,24 +3,28 @@
 import os
 import random
 import time
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from liftboard.catalog import JOBS
 from liftboard.sources.inputs import BYTES_PER_TRIGGER
 from liftboard.sources.tables import LIVE_UNITS
-from liftboard.streaming import jobs
+from liftboard.streaming import jobs, queries
 from liftboard.streaming.runner import TRIGGER_INTERVAL
 from tests.awkward import awkward_tables
 from tests.support import (
+    AS_IF_LARGE,
     add_file,
     assert_matches_sql,
     assignment,
     data_files,
     event,
     experiment,
+    frame,
     settings,
     stop_before_write,
     write_sources,
@@ -84,6 +88,16 @@ def test_with_an_interval_a_stream_runs_until_it_is_stopped(spark, tmp_path):
     assert_matches_sql(running.result(), "stream_user_cohorts", source)
 
 
+def test_a_burst_of_clicks_on_one_advert_is_paired_in_several_tasks(spark):
+    clicks = [event(kind="listing_click", listing_id="l1", event_id=f"click{number}") for number in range(400)]
+    contacts = [event(kind="contact_seller", listing_id="l1") for _ in range(2)]
+    with settings(spark, {**AS_IF_LARGE, "spark.sql.shuffle.partitions": "64"}):
+        pairs = queries.click_contact_pairs(frame(spark, "raw_events", clicks + contacts))
+        found = pairs.select("click_event_id", "contact_event_id", F.spark_partition_id().alias("task")).collect()
+    assert len(found) == len({row[:2] for row in found}) == 800
+    assert max(Counter(row.task for row in found).values()) < 800 / 3
+
+
 def test_the_monitor_survives_a_stop_between_its_two_tables(spark, awkward_source, tmp_path):
     with stop_before_write(2), pytest.raises(StreamingQueryException):
         jobs.stream_experiment_monitor(spark, awkward_source, str(tmp_path))
