@@ -19,9 +19,11 @@ from tests.support import (
     AS_IF_LARGE,
     add_file,
     assert_same_rows,
+    at,
     by_key,
     data_files,
     event,
+    experiment,
     records,
     run_sql,
     settings,
@@ -131,3 +133,38 @@ def test_arms_are_even_and_independent(spark, large_source):
         assert_even(arms.values())
     for a, b in combinations(treated.values(), 2):
         assert_even(a[unit] == b[unit] for unit in a)
+
+
+def test_visitors_are_enrolled_at_their_first_event_in_the_window(spark, tmp_path):
+    pool = [
+        ("registered", "u1", "c2"),
+        ("registered", "u1", "c1"),
+        ("registered", "u1", NO_ID),
+        ("registered", "u2", None),
+        ("cookie", "left over", "c3"),
+        ("cookie", NO_ID, "too late"),
+        ("cookie", NO_ID, "elsewhere"),
+        ("cookie", NO_ID, NO_ID),
+        ("anonymous", NO_ID, "c4"),
+    ]
+    events = [
+        event("2026-03-29 23:59:59", user="u1", cookie="c2"),
+        event("2026-04-03", user="u1", cookie="c2"),
+        event("2026-04-02", user="u1", cookie="c3"),
+        event("2026-03-30", user="u2"),
+        event("2026-04-27", cookie="c3"),
+        event("2026-04-27 00:00:01", cookie="too late"),
+        event(cookie="elsewhere", section="autoparts"),
+        event(cookie="c4"),
+        event(cookie="not in the pool"),
+        event(),
+    ]
+    visitors = [dict(zip(("user_type", "user_id", "cookie_id"), visitor)) for visitor in pool]
+    source = write_sources(tmp_path, visitors=visitors, raw_events=events, experiments=[experiment()])
+    log = by_key(loading.load_assignment_log(spark, source), "analysis_id")
+    assert {unit: (row["user_id"], row["cookie_id"], row["assigned_at"]) for unit, row in log.items()} == {
+        "u1": ("u1", "c1", at("2026-04-02")),
+        "u2": ("u2", NO_ID, at("2026-03-30")),
+        "c3": (NO_ID, "c3", at("2026-04-27")),
+    }
+    assert len({row["assignment_id"] for row in log.values()}) == 3
