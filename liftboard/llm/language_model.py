@@ -16,6 +16,7 @@ to them, with the same scores. An exact add-one unigram score is computed beside
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ from liftboard.llm import bloom, packets
 from liftboard.llm.arrays import bounds_of, buffers, places, run_starts, runs, scale
 from liftboard.llm.bloom import LEVEL_COUNTS, LogFrequencyFilter
 from liftboard.llm.words import Words, hash_strings, ngram_hashes
-from liftboard.llm.workers import gathered, ids_and_texts, map_batches, sliced_batches, task_count
+from liftboard.llm.workers import byte_sizes, gathered, ids_and_texts, map_batches, sliced_batches, task_count
 from liftboard.operators.skew import balanced_join
 from liftboard.sources.scratch import materialize
 
@@ -43,6 +44,8 @@ _LEVELS = bloom.MAX_LEVEL + 1
 _END_MARK = np.uint64(1)
 _BYTES_PER_WORD = 6
 _COUNTED = np.dtype([("key", "u8"), ("count", "u4")])
+_QUESTION = np.dtype([("key", "u8")])
+_ANSWER = np.dtype([("key", "u8"), ("level", "i1")])
 _SCORED = "doc_id long, n_tokens long, n_known long, log_counts double, score double, rare array<string>"
 
 
@@ -239,39 +242,59 @@ def _score_by_broadcast(texts: DataFrame, model: LanguageModel, score: Callable)
     return map_batches(texts, scored, _SCORED)
 
 
-def _score_at_shards(texts: DataFrame, model: LanguageModel, score: Callable) -> DataFrame:
-    """Each block of texts sends its distinct keys to their shards, and is scored from those that are found."""
-    order, shard_count = model.smoothing.order, model.shard_count
+def _in_blocks(texts: DataFrame, block_bytes: int) -> DataFrame:
+    """Store the texts with a ``block``: a run of one task's rows that holds at most so many bytes plus one text."""
+
+    def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        before = 0
+        for batch in batches:
+            sizes = byte_sizes(batch["text"]) + _BYTES_PER_WORD
+            blocks = batch["task"].to_numpy().astype(np.int64) << 32 | (before + np.cumsum(sizes)) // block_bytes
+            before += sizes.sum()
+            yield batch.drop_columns("task").append_column("block", pa.array(blocks))
+
+    placed = texts.withColumn("task", F.spark_partition_id())
+    return materialize(map_batches(placed, numbered, "doc_id long, text string, block long"))
 
-    def ask(block: pa.Table) -> pa.Table:
-        found = [_Ngrams(batch["text"], order).all_keys() for batch in sliced_batches(block.to_batches(), "text")]
-        keys = np.sort(np.concatenate(found))
+
+def _ask(order: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct keys of each block, by shard. A block that two tasks read in parts merely asks some keys twice."""
+    sliced = sliced_batches(batches, "text")
+    parts = (batch.slice(*run) for batch in sliced for run in zip(*runs(batch["block"].to_numpy())))
+    for block, members in groupby(parts, lambda part: part["block"][0]):
+        keys = np.sort(np.concatenate([_Ngrams(part["text"], order).all_keys() for part in members]))
         keys = keys[run_starts(keys)]
-        rows = packets.pack(packets.records_of(_COUNTED, key=keys), scale(keys, shard_count))
-        return pa.table(rows.append_column("asker", pa.repeat(block["block"][0], len(rows))))
+        rows = packets.pack(packets.records_of(_QUESTION, key=keys), scale(keys, shards))
+        yield rows.append_column("asker", pa.repeat(block, len(rows)))
+
+
+def _score_at_shards(texts: DataFrame, model: LanguageModel, score: Callable) -> DataFrame:
+    """Each block of texts sends its distinct keys to their shards, and is scored from those that are found.
+
+    Blocks ask from where they are stored, so the texts are shuffled only once, to meet their answers.
+    """
 
     def answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
-        records, sizes = packets.unpack(questions["packet"], _COUNTED)
+        asked, sizes = packets.unpack(questions["packet"], _QUESTION)
+        records = packets.records_of(_ANSWER, key=asked["key"])
         if len(shard):
-            records["count"] = LogFrequencyFilter(*buffers(shard["bits"].combine_chunks())).levels(records["key"])
-        found = records["count"] > 0
+            records["level"] = LogFrequencyFilter(*buffers(shard["bits"].combine_chunks())).levels(asked["key"])
+        found = records["level"] > 0
         return pa.table(packets.pack(records[found], np.repeat(questions["asker"].to_numpy(), sizes)[found]))
 
     def conclude(block: pa.Table, answers: pa.Table) -> pa.Table:
-        found = np.append(packets.unpack(answers["packet"], _COUNTED)[0], np.zeros(1, _COUNTED))
+        found = np.append(packets.unpack(answers["packet"], _ANSWER)[0], np.zeros(1, _ANSWER))
         found = found.take(np.argsort(found["key"]))
         found_keys = np.ascontiguousarray(found["key"])
 
         def levels_of(keys: np.ndarray) -> np.ndarray:
             nearest = found.take(found_keys.searchsorted(keys, "right") - 1)
-            return np.where(nearest["key"] == keys, nearest["count"], 0)
+            return np.where(nearest["key"] == keys, nearest["level"], 0)
 
         return pa.Table.from_batches(score(levels_of, block.to_batches()))
 
-    size = texts.agg(F.sum(F.octet_length("text") + _BYTES_PER_WORD)).first()[0] or 0
-    draw = F.xxhash64(F.monotonically_increasing_id())
-    blocks = materialize(texts.withColumn("block", F.pmod(draw, F.lit(task_count(texts, size, TEXT_BYTES_PER_BLOCK)))))
-    questions = blocks.groupBy("block").applyInArrow(ask, f"{packets.SCHEMA}, asker long")
+    blocks, ask = _in_blocks(texts, TEXT_BYTES_PER_BLOCK), partial(_ask, model.smoothing.order, model.shard_count)
+    questions = map_batches(blocks.drop("doc_id"), ask, f"{packets.SCHEMA}, asker long")
     answers = questions.groupBy("bucket").cogroup(model.shards.groupBy("bucket")).applyInArrow(answer, packets.SCHEMA)
     return blocks.groupBy("block").cogroup(materialize(answers).groupBy("bucket")).applyInArrow(conclude, _SCORED)
 

@@ -52,6 +52,16 @@ def test_awkward_rows_score_alike_by_broadcast_and_by_shuffle(spark):
     assert_close(shuffled, broadcast)
 
 
+def test_blocks_that_span_batches_and_files_score_as_by_broadcast(spark, monkeypatch):
+    docs = documents(spark, [(n, prose(n % 40, 30, vocabulary=50)) for n in range(300)]).coalesce(2)
+    model = language_model.train(docs)
+    monkeypatch.setattr(language_model, "TEXT_BYTES_PER_BLOCK", 2000)
+    in_parts = {"spark.sql.execution.arrow.maxRecordsPerBatch": "7", "spark.sql.files.maxRecordsPerFile": "37"}
+    with settings(spark, in_parts):
+        shuffled = language_model.score_documents(docs, model, max_broadcast_bytes=0).collect()
+    assert_close(shuffled, language_model.score_documents(docs, model).collect())
+
+
 def test_scores_follow_from_the_quantised_counts_and_prefer_real_word_order(spark):
     draw, phrases = random.Random(0), [prose(n, 4, vocabulary=300) for n in range(150)]
     texts = [" ".join(draw.choices(phrases, k=20)) for _ in range(220)]
