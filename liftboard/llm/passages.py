@@ -7,11 +7,16 @@ min-hash. Where the intervals of enough hash functions overlap, both passages ar
 
 The larger a corpus, the more often the first holder of a short shingle is unrelated. One more tree is therefore built
 over shingles of most of a passage, which no corpus shares by chance; its vote suffices alone.
+
+First holders of long shingles settle most copies, but they may hold too little of a passage. Whatever is left is
+compared with one holder of its min-hashes after another, until it is removed or no earlier holder remains. A passage is
+spared this only if too few of its shingles occur in earlier documents, or all that they could cover is removed already.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +26,11 @@ from pyspark.sql import functions as F
 
 from liftboard.llm import spans
 from liftboard.llm.anchors import ANCHOR, anchor_keys, join_first_holders
-from liftboard.llm.arrays import bounds_of, changes, mix, places, true_runs
+from liftboard.llm.arrays import binary_array, bounds_of, buffers, changes, mix, places, runs, true_runs
 from liftboard.llm.expressions import let, matches
 from liftboard.llm.packets import records_of
 from liftboard.llm.words import SPACE, WORD, Words, ngram_hashes, within_one_text
-from liftboard.llm.workers import map_batches, sliced_batches
+from liftboard.llm.workers import map_batches, sliced_batches, task_count
 from liftboard.operators.skew import balanced_join
 from liftboard.sources.scratch import materialize
 
@@ -35,6 +40,15 @@ _CELL_WORDS = 128
 # A bit that keys leave unused.
 _LONG_SHINGLE = np.uint64(1)
 _CANDIDATE = ["doc_id", "start", "stop", "source_id", "shift"]
+_MARKS = "doc_id long, source_id long, start int, stop int"
+# Which other documents hold a shingle.
+_NONE, _ONLY_LATER, _EARLIER = range(3)
+# The passages and the holders of a common min-hash meet in tiles of about so many of each. Every pair is in one tile.
+_TILE_SIDE = 1024
+_STRETCHES_PER_BUCKET = 8192
+_STRETCHES_PER_SLICE = 1024
+_FILTER_BYTES = 2048
+_MIN_PASS_BYTES = 2**28
 
 
 @dataclass(frozen=True)
@@ -64,6 +78,12 @@ class PassageRule:
         """For each tree, its units in the shortest passage. The last has the long shingles."""
         return [*[self.width] * self.hash_functions, max(self.width // 4, 1)]
 
+    @property
+    def stretch(self) -> np.ndarray:
+        """The words compared around a min-hash: all passages with it, and what trimming may take from their ends."""
+        margin = 2 * int(self.width * (1 - self.similarity))
+        return np.arange(1 - self.width - margin, self.min_words + margin)
+
 
 def compact_windows(values: np.ndarray, starts: np.ndarray, stops: np.ndarray, width: int) -> np.ndarray:
     """Rows (start, root, stop) of all subtrees at least ``width`` wide in the Cartesian trees of these ranges.
@@ -129,16 +149,33 @@ def _candidates(rule: PassageRule, anchors: np.ndarray) -> pa.Table:
     doc_id, source_id, shift, start, stop = rows = rows[:, order]
 
     voted = _reach_depth(*_on_one_line(start, stop, doc_id, source_id), rule.min_votes)
-    voted |= (anchors["key"][order] & _LONG_SHINGLE) > 0
-    # If every min-hash was seen before, the votes of a true source may have gone to still earlier documents.
-    all_seen = _reach_depth(*_on_one_line(start, stop, doc_id), rule.hash_functions)
-    doc_id, source_id, shift, start, stop = rows[:, voted | all_seen]
+    is_long = (anchors["key"][order] & _LONG_SHINGLE) > 0
+    doc_id, source_id, shift, start, stop = rows[:, voted | is_long]
 
     stop = stop + rule.min_words - 1
     begins, ends = _on_one_line(start, stop, doc_id, source_id, shift)
     opens = np.flatnonzero(begins > np.append(-1, np.maximum.accumulate(ends))[:-1])
     columns = doc_id[opens], start[opens], np.maximum.reduceat(stop, opens), source_id[opens], shift[opens]
-    return pa.table(dict(zip(_CANDIDATE, columns)))
+    # Most ranges without a long shingle share just a line. The search of all holders sorts those out more cheaply.
+    promising = np.logical_or.reduceat(is_long[voted | is_long], opens)
+    return pa.table(dict(zip(_CANDIDATE, columns))).filter(pa.array(promising))
+
+
+def _shared_ranges(rule: PassageRule, anchors: np.ndarray) -> pa.Table:
+    """The ranges of shingles whose passages get enough votes from all other documents together."""
+    start = anchors["position"] - anchors["lead"]
+    edges = np.concatenate(_on_one_line(start, start + anchors["count"], anchors["doc_id"]))
+    votes = np.where(anchors["key"] & _LONG_SHINGLE, rule.min_votes, 1)
+    order = np.argsort(edges, kind="stable")
+    first, beyond = (order[ends] for ends in true_runs(np.cumsum(np.append(votes, -votes)[order]) >= rule.min_votes))
+    start, stop = edges[first] % 2**32, edges[beyond] % 2**32
+    ranges = pa.table({"doc_id": anchors["doc_id"][first], "start": start, "stop": stop + rule.width - 1})
+    return ranges.filter(pa.array(start < stop))
+
+
+def _leads(rule: PassageRule, anchors: np.ndarray) -> pa.Table:
+    """The candidates, and the shared ranges as rows without a source."""
+    return pa.concat_tables([_candidates(rule, anchors), _shared_ranges(rule, anchors)], promote_options="default")
 
 
 def _with_passages(candidates: DataFrame, docs: DataFrame) -> DataFrame:
@@ -172,44 +209,294 @@ def _distinct_per_window(shingle: np.ndarray, place: np.ndarray, width: int, siz
     return np.cumsum(np.bincount(counts_from, minlength=size + 1) - np.bincount(place + 1, minlength=size + 1))[:size]
 
 
+def _trimmed(rule: PassageRule, similar: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and stop of the words in each run of similar passages, from its first to its last common shingle."""
+    first, beyond = true_runs(similar)
+    first, last = common[common.searchsorted(first)], common[common.searchsorted(beyond + rule.width - 1) - 1]
+    long_enough = last - first + 1 >= rule.width
+    return first[long_enough], last[long_enough] + rule.shingle_words
+
+
+def _similar_ranges(
+    rule: PassageRule, own: np.ndarray, sizes: np.ndarray, other: np.ndarray, opposite: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, start and stop of the words whose shortest passages have enough Jaccard similarity with those opposite.
+
+    ``own`` has the shingles of rows of these ``sizes``. Those in ``other`` lie ``opposite`` these places of it.
+    """
+    bounds = bounds_of(sizes)
+    shingle, place = np.append(own, other), np.append(np.arange(len(own)), opposite)
+    order = np.lexsort((place, shingle))
+    shingle, place, is_own = shingle[order], place[order], order < len(own)
+
+    in_own, in_other, in_either = (
+        _distinct_per_window(shingle[side], place[side], rule.width, len(own))
+        for side in (is_own, ~is_own, slice(None))
+    )
+    row = np.repeat(np.arange(len(sizes)), sizes)
+    whole = np.arange(len(own)) + rule.width <= bounds[1:][row]
+    similar = whole & ((in_own + in_other - in_either) / in_either >= rule.similarity)
+
+    # A similar passage can overhang what is shared, so each range is trimmed to shingles that both sides have.
+    kind = np.cumsum(changes(shingle, row[place]))
+    start, stop = _trimmed(rule, similar, np.sort(place[is_own & np.isin(kind, kind[~is_own])]))
+    return row[start], start - bounds[row[start]], stop - bounds[row[start]]
+
+
 def _verify(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The Jaccard similarity of each shortest passage with the one opposite, and the ranges where it suffices."""
+    """The ranges in which the candidates are similar to their sources."""
     for rows in sliced_batches(batches, "passage"):
         (own, own_sizes), (other, other_sizes) = _shingles(rows["passage"], rule), _shingles(rows["source"], rule)
-        start, bounds = rows["start"].to_numpy(), bounds_of(own_sizes)
-        before_source = np.maximum(-start - rows["shift"].to_numpy(), 0)
-        opposite = np.repeat(bounds[:-1] + before_source, other_sizes) + places(other_sizes)
-        shingle, place = np.append(own, other), np.append(np.arange(len(own)), opposite)
-        order = np.lexsort((place, shingle))
-        shingle, place, is_own = shingle[order], place[order], order < len(own)
-
-        in_own, in_other, in_either = (
-            _distinct_per_window(shingle[side], place[side], rule.width, len(own))
-            for side in (is_own, ~is_own, slice(None))
-        )
-        row = np.repeat(np.arange(len(rows)), own_sizes)
-        whole = np.arange(len(own)) + rule.width <= bounds[1:][row]
-        first, beyond = true_runs(whole & ((in_own + in_other - in_either) / in_either >= rule.similarity))
+        origin = rows["start"].to_numpy()
+        before_source = np.maximum(-origin - rows["shift"].to_numpy(), 0)
+        opposite = np.repeat(bounds_of(own_sizes)[:-1] + before_source, other_sizes) + places(other_sizes)
+        row, start, stop = _similar_ranges(rule, own, own_sizes, other, opposite)
+        marks = rows.select(["doc_id", "source_id"]).take(row)
+        marks = marks.append_column("start", pa.array(start + origin[row], pa.int32()))
+        yield marks.append_column("stop", pa.array(stop + origin[row], pa.int32()))
+
+
+def _by_word(texts: pa.Array, rule: PassageRule) -> tuple[np.ndarray, np.ndarray]:
+    """The shingle that begins at each word, or zero, and the number of words. Every text must have a shingle."""
+    shingles, sizes = _shingles(texts, rule)
+    lengths = sizes + rule.shingle_words - 1
+    padded = np.zeros(lengths.sum(), np.uint64)
+    padded[places(lengths) < np.repeat(sizes, lengths)] = shingles
+    return padded, lengths
+
 
-        # A similar passage can overhang what is shared, so each range is trimmed to shingles that both sides have.
-        kind = np.cumsum(changes(shingle, row[place]))
-        common = np.sort(place[is_own & np.isin(kind, kind[~is_own])])
-        first, last = common[common.searchsorted(first)], common[common.searchsorted(beyond + rule.width - 1) - 1]
-        first, last = (ends[last - first + 1 >= rule.width] for ends in (first, last))
-        to_words = (start - bounds[:-1])[row[first]]
-        marks = rows.select(["doc_id", "source_id"]).take(row[first])
-        marks = marks.append_column("start", pa.array(first + to_words, pa.int32()))
-        yield marks.append_column("stop", pa.array(last + rule.shingle_words + to_words, pa.int32()))
+def _in_ranges(starts: np.ndarray, stops: np.ndarray, size: int) -> np.ndarray:
+    return np.cumsum(np.bincount(starts, minlength=size + 1) - np.bincount(stops, minlength=size + 1))[:size] > 0
+
+
+def _in_spans(lists: pa.Array, bounds: np.ndarray) -> np.ndarray:
+    """Which words of the texts with these bounds lie in a span of their text."""
+    origin, flat = np.repeat(bounds[:-1], lists.value_lengths().to_numpy()), lists.flatten()
+    return _in_ranges(origin + flat.field("start").to_numpy(), origin + flat.field("stop").to_numpy(), bounds[-1])
+
+
+def _window_sums(flags: np.ndarray, width: int) -> np.ndarray:
+    """How many of the ``width`` flags from each place on are set, along the last axis."""
+    sums = np.cumsum(flags[..., ::-1], axis=-1, dtype=np.int32)
+    sums[..., width:] = sums[..., width:] - sums[..., :-width]
+    return sums[..., ::-1]
+
+
+def _shingle_anchors(rule: PassageRule, docs: pa.RecordBatch) -> np.ndarray:
+    shingles, lengths = _by_word(docs["text"], rule)
+    inside = _in_spans(docs["spans"], bounds_of(lengths))
+    doc_ids = np.repeat(docs["doc_id"].to_numpy(), lengths)[inside]
+    return records_of(ANCHOR, key=anchor_keys(shingles[inside], 0), doc_id=doc_ids, position=places(lengths)[inside])
+
+
+def _holdings(anchors: np.ndarray) -> pa.Table:
+    """Per document, a byte for each shingle up to its last shared one, which says who else holds it."""
+    starts, sizes = runs(anchors["doc_id"])
+    bounds = bounds_of(anchors["position"][starts + sizes - 1] + 1)
+    held = np.full(bounds[-1], _NONE, np.uint8)
+    is_first = anchors["doc_id"] == anchors["first_doc_id"]
+    held[np.repeat(bounds[:-1], sizes) + anchors["position"]] = np.where(is_first, _ONLY_LATER, _EARLIER)
+    return pa.table({"doc_id": anchors["doc_id"][starts], "held": binary_array(held, bounds)})
+
+
+def _least_places(values: np.ndarray, width: int) -> np.ndarray:
+    """Where the ``width`` values from each place on are least. The first of equals wins, so equal passages agree."""
+    low = np.uint64(2**32 - 1)
+    least, reach = values & ~low | np.arange(len(values), dtype=np.uint64), 1
+    while (step := min(reach, width - reach)) > 0:
+        least[:-step] = np.minimum(least[:-step], least[step:])
+        reach += step
+    return (least & low).view(np.int64)
+
+
+def _unsettled(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per document, the ``open`` words that a source might still cover, and the min-hashes of what can match at all.
+
+    Similar passages share at least the ``similarity`` of the shingles of each. A root ``asks`` for open words.
+    """
+    for rows in sliced_batches(batches, "text"):
+        shingles, lengths = _by_word(rows["text"], rule)
+        bounds, position, size = bounds_of(lengths), places(lengths), len(shingles)
+        held, (known, known_bounds) = np.full(size, _NONE, np.uint8), buffers(rows["held"])
+        held[position < np.repeat(np.diff(known_bounds), lengths)] = known
+
+        order = np.argsort(shingles, kind="stable")
+        distinct, shared, seen = (
+            _distinct_per_window(shingles[place], place, rule.width, size)
+            for place in (order[held[order] >= level] for level in (_NONE, _ONLY_LATER, _EARLIER))
+        )
+        whole = position + rule.min_words <= np.repeat(lengths, lengths)
+        may_match, may_copy = (whole & (count / distinct >= rule.similarity) for count in (shared, seen))
+        is_open = _in_ranges(*_trimmed(rule, may_copy, np.flatnonzero(held == _EARLIER)), size)
+        is_open &= ~_in_spans(rows["spans"], bounds)
+        asking = may_copy & (_window_sums(is_open, rule.min_words) > 0)
+
+        is_root, asks = np.zeros((2, size), bool)
+        for tree in range(rule.hash_functions):
+            least = _least_places(mix(shingles, tree) << np.uint64(42), rule.width)
+            is_root[least[may_match]] = asks[least[asking]] = True
+        root = np.flatnonzero(is_root)
+        fields = {"key": shingles[root].view(np.int64), "position": position[root], "asks": asks[root]}
+        shingles *= _in_ranges(*np.clip([root + rule.stretch[0], root + rule.stretch[-1] + 1], 0, size), size)
+        offsets = root.searchsorted(bounds).astype(np.int32)
+        columns = {
+            "doc_id": rows["doc_id"],
+            "shingles": binary_array(shingles.view(np.uint8), bounds * shingles.itemsize),
+            "open": binary_array(is_open.view(np.uint8), bounds),
+            "roots": pa.ListArray.from_arrays(offsets, pa.record_batch(fields).to_struct_array()),
+        }
+        yield pa.record_batch(columns).filter(pa.array(np.diff(offsets) > 0))
+
+
+def _as_rows(matrix: np.ndarray) -> pa.Array:
+    return binary_array(matrix.view(np.uint8).ravel(), np.arange(len(matrix) + 1) * matrix[0].nbytes)
+
+
+def _stretches(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each wanted root, the shingles around it and the open words of the passages that it asks for."""
+    in_passage = (-rule.width < rule.stretch) & (rule.stretch < rule.min_words)
+    for rows in sliced_batches(batches, "shingles"):
+        shingles, (is_open, bounds) = buffers(rows["shingles"])[0].view(np.uint64), buffers(rows["open"])
+        wanted = pa.RecordBatch.from_struct_array(rows["wanted"].flatten())
+        owners = np.repeat(np.arange(len(rows)), rows["wanted"].value_lengths().to_numpy())
+        for at in range(0, len(wanted), _STRETCHES_PER_SLICE):
+            part, row = wanted.slice(at, _STRETCHES_PER_SLICE), owners[at : at + _STRETCHES_PER_SLICE]
+            place = (bounds[row] + part["position"].to_numpy())[:, None] + rule.stretch
+            inside = (bounds[row, None] <= place) & (place < bounds[row + 1, None])
+            asked = inside & in_passage & part["asks"].to_numpy(zero_copy_only=False)[:, None]
+            part = part.append_column("doc_id", rows["doc_id"].take(row))
+            part = part.append_column("shingles", _as_rows(shingles.take(place, mode="clip") * inside))
+            yield part.append_column("open", _as_rows(is_open.take(place, mode="clip") * asked))
+
+
+class _Comparer:
+    """Compares stretches of shingles, the rows of a matrix in which zero stands for places beyond the text."""
+
+    def __init__(self, rule: PassageRule, shingles: np.ndarray):
+        self.rule, self.shingles = rule, shingles
+        # Each stretch gets a Bloom filter of its shingles, and the number of distinct ones in each of its passages.
+        self.byte = (shingles % np.uint64(_FILTER_BYTES)).astype(np.uint16)
+        self.bit = (shingles > 0).view(np.uint8) << (shingles >> np.uint64(61)).astype(np.uint8)
+        self.filters = np.zeros(len(shingles) * _FILTER_BYTES, np.uint8)
+        self.distinct = np.zeros(shingles.shape, np.int32)
+        for at in range(0, len(shingles), _STRETCHES_PER_SLICE):
+            rows = np.arange(at, min(at + _STRETCHES_PER_SLICE, len(shingles)))
+            np.bitwise_or.at(self.filters, rows[:, None] * _FILTER_BYTES + self.byte[rows], self.bit[rows])
+            flat = shingles[rows].ravel()
+            place = np.argsort(flat, kind="stable")[np.count_nonzero(flat == 0) :]
+            self.distinct[rows] = _distinct_per_window(flat[place], place, rule.width, len(flat)).reshape(len(rows), -1)
+
+    def may_cover(self, own: np.ndarray, other: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """The pairs that could cover any of these words. It overestimates what they share, and so loses none."""
+        rule, length = self.rule, self.shingles.shape[1]
+        common = self.filters[other[:, None] * _FILTER_BYTES + self.byte[own]] & self.bit[own] > 0
+        in_own, in_other = self.distinct[own], self.distinct[other]
+        in_both = np.minimum(_window_sums(common, rule.width), np.minimum(in_own, in_other))
+        similar = in_both / np.maximum(in_own + in_other - in_both, 1) >= rule.similarity
+        similar[:, length - rule.width + 1 :] = False
+        pair = np.flatnonzero(similar.any(axis=1))
+        common = common[pair] & (_window_sums(similar[pair, ::-1], rule.width)[:, ::-1] > 0)
+        start, stop = common.argmax(axis=1), length - 1 - common[:, ::-1].argmax(axis=1) + rule.shingle_words
+        reached = words[pair] & (start[:, None] <= np.arange(length)) & (np.arange(length) < stop[:, None])
+        return pair[(stop - start >= rule.min_words) & reached.any(axis=1)]
+
+    def matches(self, own: np.ndarray, other: np.ndarray, words: np.ndarray) -> Iterator[tuple]:
+        """Both rows, start and stop of the verified ranges of those pairs, in order."""
+        if len(pair := self.may_cover(own, other, words)):
+            own, other = own[pair], other[pair]
+            passages = self.shingles[own]
+            in_text = passages > 0
+            facing = self.shingles[other][in_text]
+            opposite = np.flatnonzero(facing)
+            row, *ends = _similar_ranges(self.rule, passages[in_text], in_text.sum(axis=1), facing[opposite], opposite)
+            yield from zip(own[row], other[row], *(ends + in_text.argmax(axis=1)[row]))
+
+
+def _try_holders(rule: PassageRule, bucket: pa.Table) -> pa.Table:
+    """Compare each asking stretch with the earlier holders in its tile, in order, while it has open words."""
+    bucket = bucket.sort_by([(name, "ascending") for name in ("tile", "doc_id", "position")]).combine_chunks()
+    tile, asks = bucket["tile"].to_numpy(), bucket["asks"].to_numpy()
+    # Of equal holders, the first stands for all.
+    content = bucket["shingles"].chunk(0).dictionary_encode().indices.to_numpy()
+    order = np.lexsort((content, asks, tile))
+    rows = bucket.take(np.sort(order[asks[order] | changes(tile[order], asks[order], content[order])]))
+    tile, doc_id, position, asks = (rows[name].to_numpy() for name in ("tile", "doc_id", "position", "asks"))
+    shingles, is_open = (
+        buffers(rows[name].combine_chunks())[0].reshape(len(rows), -1) for name in ("shingles", "open")
+    )
+    comparer, is_open = _Comparer(rule, shingles.view(np.uint64)), is_open > 0
+
+    askers, holders, marks = np.flatnonzero(asks), np.flatnonzero(~asks), []
+    tried, earlier = (holders.searchsorted(np.repeat(*runs(*by))[askers]) for by in ([tile], [tile, doc_id]))
+    step = 1
+    while (counts := np.minimum(earlier - tried, step) * is_open[askers].any(axis=1)).any():
+        pairs = np.stack([np.repeat(askers, counts), holders[np.repeat(tried, counts) + places(counts)]])
+        for at in range(0, pairs.shape[1], _STRETCHES_PER_SLICE):
+            own, other = pairs[:, at : at + _STRETCHES_PER_SLICE]
+            for row, source, start, stop in comparer.matches(own, other, is_open[own]):
+                if is_open[row, start:stop].any():
+                    is_open[row, start:stop] = False
+                    marks.append((row, source, start, stop))
+        tried, step = tried + counts, step + 1
+
+    row, source, *ends = np.array(marks, np.int64).reshape(-1, 4).T
+    start, stop = (ends + position[row] + rule.stretch[0]).astype(np.int32)
+    return pa.table({"doc_id": doc_id[row], "source_id": doc_id[source], "start": start, "stop": stop})
+
+
+def _from_all_holders(docs: DataFrame, size: int, shared: DataFrame, marks: DataFrame, rule: PassageRule) -> DataFrame:
+    """The near copies in the ``shared`` ranges that ``marks`` lack, whichever earlier document holds them."""
+    suspects = spans.with_spans(docs, shared).where(F.size("spans") > 0)
+    expected = shared.agg(F.sum(F.col("stop") - F.col("start"))).first()[0] or 0
+    find, schema = partial(_shingle_anchors, rule), "doc_id long, held binary"
+    held = materialize(join_first_holders(suspects, "text", find, expected, _holdings, schema))
+    known = spans.with_spans(docs.join(held.hint("merge"), "doc_id"), marks)
+    schema = "doc_id long, shingles binary, open binary, roots array<struct<key:long,position:long,asks:boolean>>"
+    unsettled = materialize(map_batches(known, partial(_unsettled, rule), schema))
+
+    roots, asks = unsettled.select("doc_id", F.inline("roots")), F.col("asks")
+    keys = roots.groupBy("key").agg(
+        F.count("*").alias("holders"),
+        F.count_if(asks).alias("askers"),
+        F.min("doc_id").alias("first_holder"),
+        F.max(F.when(asks, F.col("doc_id"))).alias("last_asker"),
+    )
+    keys = materialize(keys.where("first_holder < last_asker"))
+    across, down = (F.ceil(F.col(side) / _TILE_SIDE) for side in ("holders", "askers"))
+    total = keys.agg(F.sum(F.col("holders") * down + F.col("askers") * across)).first()[0] or 0
+
+    column, line = (F.pmod(F.xxhash64("doc_id", "position"), side) + 1 for side in (across, down))
+    as_holder = F.transform(F.sequence(F.lit(1), down), lambda each: F.xxhash64("key", each, column))
+    as_asker = F.transform(F.sequence(F.lit(1), across), lambda each: F.xxhash64("key", line, each))
+    roots = balanced_join(roots, keys, ["key"], ["doc_id", "position"], "inner")
+    roles = roots.withColumn("asks", F.explode(F.array_distinct(F.array(F.lit(False), asks))))
+    roles = roles.where("if(asks, first_holder < doc_id, doc_id < last_asker)")
+    tiled = roles.withColumn("tile", F.explode(F.when(asks, as_asker).otherwise(as_holder)))
+    tiled = materialize(tiled.select("doc_id", "tile", "position", "asks"))
+
+    # Stretches overlap and so outweigh the texts. Taking the tiles in several passes bounds the disk that they need.
+    passes = max(math.ceil(total * rule.stretch.nbytes / max(2 * size, _MIN_PASS_BYTES)), 1)
+    bucket = F.pmod(F.xxhash64("tile"), F.lit(task_count(docs, total / passes, _STRETCHES_PER_BUCKET)))
+    schema = "tile long, position long, asks boolean, doc_id long, shingles binary, open binary"
+
+    def one_pass(number: int) -> DataFrame:
+        wanted = tiled.where(F.pmod("tile", F.lit(passes)) == number).groupBy("doc_id")
+        wanted = wanted.agg(F.collect_list(F.struct("tile", "position", "asks")).alias("wanted"))
+        located = unsettled.drop("roots").join(wanted.hint("merge"), "doc_id")
+        buckets = map_batches(located, partial(_stretches, rule), schema).withColumn("bucket", bucket).groupBy("bucket")
+        return materialize(buckets.applyInArrow(lambda rows: _try_holders(rule, rows), _MARKS))
+
+    return reduce(DataFrame.unionByName, map(one_pass, range(passes))).distinct()
 
 
 def _verified(docs: DataFrame, size: int, rule: PassageRule) -> DataFrame:
     docs = docs.dropna()
     expected = size / _BYTES_PER_WORD * sum(2 / (width + 1) for width in rule.tree_widths)
-    find, conclude = partial(_window_anchors, rule), partial(_candidates, rule)
+    find, conclude = partial(_window_anchors, rule), partial(_leads, rule)
     schema = ", ".join(f"{name} long" for name in _CANDIDATE)
-    candidates = materialize(join_first_holders(docs, "text", find, expected, conclude, schema))
-    schema = "doc_id long, source_id long, start int, stop int"
-    return map_batches(_with_passages(candidates, docs), partial(_verify, rule), schema)
+    leads = materialize(join_first_holders(docs, "text", find, expected, conclude, schema))
+    marks = materialize(map_batches(_with_passages(leads.dropna(), docs), partial(_verify, rule), _MARKS))
+    return marks.unionByName(_from_all_holders(docs, size, leads.where(F.isnull("source_id")), marks, rule))
 
 
 def find_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:

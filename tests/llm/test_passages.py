@@ -43,7 +43,7 @@ def test_the_job_finds_exact_repeats_and_only_what_is_similar(spark, typical_sou
         for start, _ in row.spans:
             near = shingle_sets(words[row.doc_id][max(start - 9, 0) : start + 59])
             assert any(len(a & b) >= 0.8 * len(a | b) for b in sources if near[len(near) // 2] & b for a in near)
-    assert caught >= 0.999 * repeated > 10_000
+    assert caught == repeated > 10_000
 
 
 def test_planted_near_copies_go_and_their_first_occurrence_stays(spark):
@@ -61,6 +61,33 @@ def test_planted_near_copies_go_and_their_first_occurrence_stays(spark):
         assert row.text.replace(f"changed{n} ", "") == f"  first{n}\nlast{n} " and row.source_ids[0] == 0
 
 
+def test_an_earlier_holder_of_a_part_hides_no_exact_copy(spark):
+    rows, expected = [], {}
+    for case in range(60):
+        passage, first = prose(f"passage{case}", 50 + case % 6).split(), 10 * case
+        rows.append((first, f"{' '.join(passage[: 45 + case % 5])} {prose(f'rest{case}', 20)}"))
+        rows += [(first + n, f"first{n} {' '.join(passage)} last{n}") for n in (1, 2, 3)]
+        expected |= {first + n: (f"first{n} last{n}", [first + 1]) for n in (2, 3)}
+    found = passages.remove_passages(documents(spark, rows)).collect()
+    assert {row.doc_id: (row.text, row.source_ids) for row in found if row.spans} == expected
+
+
+@pytest.mark.parametrize("small_tiles", [False, True])
+def test_edited_passages_of_frequent_lines_are_found_behind_all_other_holders(spark, monkeypatch, small_tiles):
+    if small_tiles:
+        monkeypatch.setattr(passages, "_TILE_SIDE", 16)
+    draw, lines = np.random.default_rng(0), [prose(f"line{n}", 10) for n in range(30)]
+    rows = [(n, " ".join(draw.choice(lines, 7, replace=False))) for n in range(300)]
+    for n, text in rows[-30:]:
+        words = text.split()
+        rows.append((1000 + n, " ".join([*words[:35], f"changed{n}", *words[36:]])))
+    with settings(spark, AS_IF_LARGE):
+        found = sorted(passages.remove_passages(documents(spark, rows)).collect())
+    assert [row.text for row in found[300:]] == [""] * 30
+    assert all(row.doc_id - 1000 in row.source_ids for row in found[300:])
+    assert not any(row.spans for row in found[:300])
+
+
 def test_awkward_rows(spark):
     named, nameless = one_per_id(awkward_rows())
     found = passages.remove_passages(documents(spark, awkward_rows())).collect()
