@@ -1,7 +1,8 @@
 """Web archives (WARC 1.1, ISO 28500), written from and read into a table of chunks.
 
 A record is a series of rows with its identifier and a chunk number. Writers and readers handle one chunk at a time
-and keep a running digest, so a payload of any size needs the memory of a few chunks.
+and keep a running digest, so a payload of any size needs the memory of a few chunks. A page is whole only in the scan
+of the input, where it is a single value; it is cut there, before any shuffle or sort.
 
 Every attempt of a task writes files under new names, and only the attempts that Spark accepts get into the
 manifest. Readers go by the manifest, so what a lost executor leaves behind is never read.
@@ -18,6 +19,7 @@ from datetime import datetime
 from functools import partial
 from itertools import chain, count, groupby
 from operator import itemgetter
+from tempfile import SpooledTemporaryFile
 from typing import BinaryIO
 from urllib.parse import quote
 
@@ -28,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from liftboard.functions.ids import stable_uuid
+from liftboard.llm.expressions import let
 from liftboard.llm.workers import SLICE_BYTES, map_batches, sliced_batches, task_count
 from liftboard.operators.skew import balanced_join
 from liftboard.sources import files
@@ -74,7 +77,7 @@ def _base32(digest: bytes) -> str:
     return base64.b32encode(digest).decode()
 
 
-def _record_head(row: dict, date: str) -> bytes:
+def _record_head(row: dict, sha1: bytes, date: str) -> bytes:
     """The WARC header and the HTTP header after it."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {row['size']}\r\n\r\n"
     original = row["refers_to_record"]
@@ -83,7 +86,7 @@ def _record_head(row: dict, date: str) -> bytes:
         "WARC-Record-ID": row["record_id"],
         "WARC-Date": date,
         "WARC-Target-URI": quote(row["url"] or "about:blank", _URL_PUNCTUATION),
-        "WARC-Payload-Digest": f"sha1:{_base32(row['sha1'])}",
+        "WARC-Payload-Digest": f"sha1:{_base32(sha1)}",
         "WARC-Refers-To": original,
         "WARC-Profile": original and REVISIT_PROFILE,
         "Page-ID": row["page_id"],
@@ -94,6 +97,25 @@ def _record_head(row: dict, date: str) -> bytes:
     return f"WARC/1.1\r\n{header}\r\n{http}".encode()
 
 
+def _write_record(stream: BinaryIO, chunks: Iterator[dict], date: str) -> None:
+    """The digest stands before the payload, which therefore waits, in a temporary file if it is long."""
+    first, digest, size = next(chunks), hashlib.sha1(), 0
+    with SpooledTemporaryFile(SLICE_BYTES) as payload:
+        for chunk in chain([first], chunks):
+            digest.update(chunk["data"])
+            size += len(chunk["data"])
+            if not first["refers_to_record"]:
+                payload.write(chunk["data"])
+        if size != first["size"]:
+            raise RuntimeError(f"the chunks of {first['record_id']} did not arrive together")
+        member = zlib.compressobj(COMPRESSION_LEVEL, wbits=_GZIP_FRAMING)
+        stream.write(member.compress(_record_head(first, digest.digest(), date)))
+        payload.seek(0)
+        while data := payload.read(CHUNK_BYTES):
+            stream.write(member.compress(data))
+        stream.write(member.compress(b"\r\n\r\n") + member.flush())
+
+
 def _write_archive(folder: str, date: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Write a task's chunks, which come record by record, with one gzip member per record."""
     rows = (row for batch in sliced_batches(batches, "data") for row in batch.to_pylist())
@@ -105,11 +127,7 @@ def _write_archive(folder: str, date: str, batches: Iterator[pa.RecordBatch]) ->
     with file_system.open_output_stream(f"{directory}/{name}", compression=None, buffer_size=SLICE_BYTES) as stream:
         records = 0
         for _, chunks in groupby(chain([first], rows), itemgetter("record_id")):
-            member = zlib.compressobj(COMPRESSION_LEVEL, wbits=_GZIP_FRAMING)
-            for chunk in chunks:
-                head = b"" if chunk["chunk_no"] else _record_head(chunk, date)
-                stream.write(member.compress(head + chunk["data"]))
-            stream.write(member.compress(b"\r\n\r\n") + member.flush())
+            _write_record(stream, chunks, date)
             records += 1
         size = stream.tell()
     yield pa.record_batch({"name": [name], "records": [records], "size": [size]})
@@ -119,8 +137,12 @@ def _record_id(page_key: Column, copy: Column) -> Column:
     return F.concat(F.lit("<urn:uuid:"), stable_uuid(page_key, copy.cast("string")), F.lit(">"))
 
 
-def _records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
-    """Give every page a record id and, if another has its payload first, the id of that one's record."""
+def _page_chunks(pages: DataFrame, min_revisit_bytes: int, chunk_bytes: int) -> DataFrame:
+    """Every page's chunks in order, with a record id and, if another has its payload first, that of its record."""
+
+    def cut(payload: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.length(payload), F.lit(1)), F.lit(chunk_bytes))
+        return F.transform(starts, lambda start: F.substring(payload, start, chunk_bytes))
 
     def key_of(page_id: str) -> Column:
         return F.concat_ws(":", page_id, "sha256")
@@ -136,10 +158,14 @@ def _records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     originals = originals.select(key_of("page_id").alias("key"), original.alias("original"))
 
     tasks = task_count(pages, digests.agg(F.sum(F.col("size") * F.col("count"))).first()[0] or 0, ARCHIVE_BYTES)
-    keyed = pages.select(key_of("page_id").alias("key"), "page_id", "url", "payload").repartition(tasks, "key")
-    copy = F.row_number().over(Window.partitionBy("key").orderBy("url"))
+    chunks = F.posexplode(let(F.col("payload"), cut)).alias("chunk_no", "data")
+    keyed = pages.withColumns({"key": key_of("page_id"), "size": F.length("payload")})
+    keyed = keyed.select("key", "page_id", "url", "size", chunks).repartition(tasks, "key")
+    # Pages with one key have equal chunks, so it does not matter which copy gets which.
+    copy = F.row_number().over(Window.partitionBy("key", "chunk_no").orderBy("url"))
     named = keyed.withColumn("record_id", _record_id(F.col("key"), copy)).join(originals, "key", "left")
-    return named.withColumn("refers_to_record", F.nullif("original", "record_id"))
+    named = named.withColumn("refers_to_record", F.nullif("original", "record_id"))
+    return named.sortWithinPartitions("record_id", "chunk_no").drop("key", "original")
 
 
 def write_pages(
@@ -153,15 +179,7 @@ def write_pages(
     percent-encoded. Other columns are ignored, and an empty table gives an empty manifest. ``crawled_at`` is UTC.
     """
     folder = files.absolute(pages.sparkSession, folder)
-    records = _records(pages, min_revisit_bytes).select(
-        *("record_id", "refers_to_record", "page_id", "url"),
-        F.length("payload").alias("size"),
-        F.unhex(F.sha1("payload")).alias("sha1"),
-        F.when(F.isnull("refers_to_record"), F.col("payload")).otherwise(F.lit(b"")).alias("data"),
-    )
-    last_chunk = F.expr(f"int(greatest(length(data) - 1, 0) DIV {chunk_bytes})")
-    chunks = records.withColumn("chunk_no", F.explode(F.sequence(F.lit(0), last_chunk)))
-    chunks = chunks.withColumn("data", F.substring("data", F.col("chunk_no") * chunk_bytes + 1, chunk_bytes))
+    chunks = _page_chunks(pages, min_revisit_bytes, chunk_bytes)
     write = partial(_write_archive, f"{folder}/archives", f"{crawled_at:%Y-%m-%dT%H:%M:%SZ}")
     map_batches(chunks, write, "name string, records long, size long").write.parquet(f"{folder}/manifest")
 

@@ -8,6 +8,7 @@ import tracemalloc
 import zlib
 from datetime import datetime
 
+import pyarrow as pa
 import pytest
 
 from liftboard.llm import jobs, warc
@@ -100,6 +101,32 @@ def foreign_record(payload, stated=None):
     return f"{header}content-length: {len(payload)}\r\n\r\n".encode() + payload + b"\r\n\r\n"
 
 
+def test_pages_are_cut_before_they_are_shuffled(spark, tmp_path, monkeypatch):
+    plans, map_batches = [], warc.map_batches
+
+    def noting_the_plan(rows, *arguments):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return map_batches(rows, *arguments)
+
+    monkeypatch.setattr(warc, "map_batches", noting_the_plan)
+    archived(spark, tmp_path, PAGES[:1])
+    after_the_shuffle, shuffle, _ = plans[0].partition("RepartitionByExpression")
+    assert shuffle and "payload#" not in after_the_shuffle
+
+
+def test_a_huge_record_is_digested_and_written_in_little_memory(tmp_path):
+    data, n_chunks = bytes(warc.CHUNK_BYTES), 1024
+    record = {"record_id": "<a>", "refers_to_record": None, "page_id": 1, "url": None, "size": len(data) * n_chunks}
+    batches = (pa.RecordBatch.from_pylist([record | {"chunk_no": n, "data": data}]) for n in range(n_chunks))
+    tracemalloc.start()
+    list(warc._write_archive(tmp_path.as_uri(), "2026-05-01T12:00:00Z", batches))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    (path,) = tmp_path.iterdir()
+    *_, last = warc._archive_chunks(path.as_uri(), warc.CHUNK_BYTES)
+    assert last[-1] == f"sha1:{digest(data * n_chunks)}" and peak < record["size"] / 16
+
+
 def test_a_huge_record_is_read_in_little_memory(tmp_path):
     path, size = tmp_path / "huge.warc.gz", 64 * 2**20
     path.write_bytes(gzip.compress(foreign_record(bytes(size)), 1))
