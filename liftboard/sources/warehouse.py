@@ -30,8 +30,9 @@ _LOG = logging.getLogger(__name__)
 _VERSION = re.compile(r"\d{8}_(?P<label>[A-Za-z0-9.-]+)_[0-9a-f]{8}")
 _MARKER = "_SUCCESS"
 _STREAM_LOG = "_spark_metadata"
-# A layer of a merged table is rewritten once the later ones hold this many times its bytes.
-_COMPACTION_RATIO = 4
+# A merged table is rewritten as one partition once it has so many.
+_COMPACT_AT = 10
+_COMPACTION = "compaction"
 # Moving a partition takes a statement of its own, and about as long as adding so many to a new catalog entry.
 _ADDITIONS_PER_MOVE = 20
 
@@ -162,18 +163,10 @@ class StoredTable:
         self._laid_out(rows).write.insertInto(self.name)
 
     def merge(self, rows: DataFrame, label: str) -> None:
-        """Put a load on top of a merged table as a layer of its own.
-
-        Layers are combined when the later ones have outgrown an earlier. So both the number of layers and the
-        times that a row is rewritten grow only with the logarithm of the table's size.
-        """
-        self.replace(rows.withColumn("layer_no", F.lit(len(self._partitions))), label)
-        layers = (files.entries(self.spark, self._partitions[str(number)]) for number in range(len(self._partitions)))
-        sizes = [sum(entry.size for entry in layer) for layer in layers]
-        outgrown = [number for number, size in enumerate(sizes) if sum(sizes[number + 1 :]) >= _COMPACTION_RATIO * size]
-        if outgrown:
-            combined = self.spark.sql(self._warehouse.merged_query(self.spec, first_layer=outgrown[0]))
-            self.replace(combined.withColumn("layer_no", F.lit(outgrown[0])), "compaction")
+        """Add a load to a merged table as a partition of its own, and now and then rewrite the table as one."""
+        self.replace(rows.withColumn("layer_no", F.lit(self.next_version)), label)
+        if len(self._partitions) >= _COMPACT_AT:
+            self.replace(self.read().withColumn("layer_no", F.lit(0)), _COMPACTION)
 
     def superseded(self) -> list[str]:
         """Files and folders that the current table no longer reads. Markers are left out: keep those."""
@@ -209,10 +202,10 @@ class StoredTable:
         """Let the folders of a version take the place of those that they replace."""
         names = (entry.name for entry in files.entries(self.spark, self._path(version))) if self.spec.folders_by else ()
         written = {name.partition("=")[2]: self._path(version, name) for name in names if "=" in name}
-        kept = {} if self.spec.by_week else self._partitions
-        if self.spec.merged_by and written:
-            kept = {layer: path for layer, path in kept.items() if int(layer) < int(min(written))}
-        self._partitions = kept | written
+        compacted = self.spec.merged_by and _VERSION.fullmatch(version)["label"] == _COMPACTION
+        if compacted and written.keys() - {"0"}:
+            raise ValueError(f"{self._path(version)} compacts only part of its table; rebuild that in a new folder")
+        self._partitions = written if self.spec.by_week or compacted else self._partitions | written
 
     def _register(self) -> None:
         self._warehouse.register(self.spec, self._path(self._versions[-1]), self._partitions)
@@ -313,11 +306,10 @@ class Warehouse:
             clauses = (f"{_partition(spec, value)} LOCATION {_quoted(path)}" for value, path in partitions.items())
             self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(clauses)}")
 
-    def merged_query(self, spec: TableSpec, first_layer: int = 0) -> str:
-        """SQL for one row per key of a merged table, from its layers from ``first_layer`` on."""
+    def merged_query(self, spec: TableSpec) -> str:
+        """SQL for one row per key of a merged table."""
         columns = ", ".join(f"{spec.merged_by.get(name, name)} AS {name}" for name in spec.schema.names)
-        layers = f"{self.full_name(spec.stored_name)} WHERE layer_no >= {first_layer}"
-        return f"SELECT {columns} FROM {layers} GROUP BY {', '.join(spec.key)}"
+        return f"SELECT {columns} FROM {self.full_name(spec.stored_name)} GROUP BY {', '.join(spec.key)}"
 
     def define_view(self, name: str, comment: str, query: str) -> DataFrame:
         view = self.full_name(name)

@@ -213,6 +213,19 @@ def test_a_merged_table_keeps_its_totals_and_few_layers(spark, root):
     assert content(Warehouse(spark, root).read(spec)) == [(0, 18), (1, 22), (2, 26)]
 
 
+def test_a_merged_table_keeps_a_partition_per_load_until_it_is_rewritten_whole(spark, root):
+    spec = TableSpec("merged", "Sums", WHOLE.schema, key=("load_batch",), merged_by={"n_events": "sum(n_events)"})
+    table, loads = Warehouse(spark, root).table(spec), [f"load{load}" for load in range(9)]
+    for label in loads:
+        table.merge(rows(spark, (1, 1)), label)
+    assert table.labels == loads and len(table.read().inputFiles()) == 9
+    table.merge(rows(spark, (1, 1)), "last")
+    reopened = Warehouse(spark, root).table(spec)
+    assert len(reopened.read().inputFiles()) == 1
+    reopened.merge(rows(spark, (1, 1)), "next")
+    assert content(reopened.read()) == [(1, 11)] and len(reopened.read().inputFiles()) == 2
+
+
 def test_the_test_mart_reads_only_its_weeks_and_sorts_no_events(spark, typical_source, tmp_path):
     models.stg_autoparts_events(spark, typical_source, str(tmp_path))
     for path in data_files(tmp_path):
