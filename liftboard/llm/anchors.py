@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from liftboard.llm import packets
-from liftboard.llm.arrays import changes, mix, runs, scale
+from liftboard.llm.arrays import changes, hash_order, mix, runs, scale
 from liftboard.llm.workers import gathered, map_batches, sliced_batches, task_count
 
 # An anchor is a hash at ``position``. In ``lead`` and ``count`` the caller notes the stretch of text that it stands
@@ -50,50 +50,60 @@ def _labelled(rows: pa.RecordBatch, block: int | np.ndarray, waits: bool) -> pa.
     return rows.append_column("waits", pa.array(np.full(len(rows), waits)))
 
 
-def _ask(find: Callable, column: str, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for anchors in gathered(map(find, sliced_batches(batches, column, _SLICE_BYTES)), ANCHORS_PER_BLOCK):
+def _ask(
+    find: Callable, column: str, buckets: int, own_repeats: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    found = map(find, sliced_batches(batches, column, _SLICE_BYTES))
+    for anchors in gathered(found, ANCHORS_PER_BLOCK, packets.joined):
         name = mix(anchors["doc_id"][:1].astype(np.uint64), int(anchors["position"][0]))
-        anchors = anchors.take(np.argsort(anchors["key"], kind="stable"))
-        starts, sizes = runs(anchors["key"])
-        asking, waiting = anchors.take(starts), anchors.compress(~changes(anchors["key"]))
-        asking["shared"] = anchors["doc_id"][starts + sizes - 1] != asking["doc_id"]
+        keys = anchors["key"].copy()
+        order = hash_order(keys)
+        is_first = changes(keys[order])
+        starts = np.flatnonzero(is_first)
+        lasts = np.append(starts[1:], len(order)) - 1
+        asking, waiting = anchors.take(order[starts]), anchors.take(order[~is_first])
+        again = np.flatnonzero(lasts > starts)
+        asking["shared"][again] = own_repeats or anchors["doc_id"][order[lasts[again]]] != asking["doc_id"][again]
         block, anywhere = name.view(np.int64)[0], np.repeat(scale(name, buckets), len(waiting))
-        yield _labelled(packets.pack(asking, scale(asking["key"], buckets)), block, waits=False)
-        yield _labelled(packets.pack(waiting, anywhere), block, waits=True)
+        yield _labelled(packets.pack_sparse(asking, scale(asking["key"], buckets)), block, waits=False)
+        yield _labelled(packets.pack_sparse(waiting, anywhere), block, waits=True)
 
 
 def _answer(bucket: pa.Table) -> pa.Table:
     questions = bucket.filter(pc.invert(bucket["waits"]))
-    anchors, per_packet = packets.unpack(questions["packet"], ANCHOR)
-    blocks = np.repeat(questions["block"].to_numpy(), per_packet)
+    anchors, per_packet = packets.unpack_sparse(questions["packet"], ANCHOR)
 
-    # Most keys occur once, and need not be ordered by document.
-    order = np.argsort(anchors["key"])
-    _, sizes = runs(anchors["key"][order])
-    order = order[np.repeat(sizes > 1, sizes) | anchors["shared"][order]]
-    order = order[np.lexsort([anchors[name][order] for name in ("position", "doc_id", "key")])]
-    anchors, blocks = anchors.take(order), blocks[order]
+    # Most keys occur once, and need no closer look.
+    keys = anchors["key"].copy()
+    order = hash_order(keys)
+    is_first = changes(keys[order])
+    order = order[~(is_first & np.roll(is_first, -1)) | anchors["shared"].copy()[order]]
+    anchors = anchors.take(order)
 
     starts, sizes = runs(anchors["key"])
-    for name in ("doc_id", "position"):
-        anchors[f"first_{name}"] = np.repeat(anchors[name][starts], sizes)
-    elsewhere = anchors["shared"] | (anchors["doc_id"] != anchors["first_doc_id"])
-    answered = np.flatnonzero(np.repeat(np.logical_or.reduceat(elsewhere, starts), sizes))
-    answered = answered[np.lexsort((anchors["position"][answered], anchors["doc_id"][answered], blocks[answered]))]
-    answers = packets.pack(anchors.take(answered), blocks[answered])
+    anchors["first_doc_id"] = np.repeat(np.minimum.reduceat(anchors["doc_id"], starts), sizes)
+    later = anchors["doc_id"] != anchors["first_doc_id"]
+    positions = np.where(later, np.iinfo(np.int32).max, anchors["position"])
+    anchors["first_position"] = np.repeat(np.minimum.reduceat(positions, starts), sizes)
+    answered = np.flatnonzero(np.repeat(np.logical_or.reduceat(anchors["shared"] | later, starts), sizes))
+    answered = answered[np.argsort(order[answered])]
+    blocks = np.repeat(questions["block"].to_numpy(), per_packet)[order[answered]]
+    answers = packets.pack_sparse(anchors.take(answered), blocks)
     answers = pa.table(_labelled(answers, answers["bucket"].to_numpy(), waits=False))
     return pa.concat_tables([answers, bucket.filter(bucket["waits"]).cast(answers.schema)])
 
 
-def _conclude(conclude: Callable, block: pa.Table) -> pa.Table:
-    answers, _ = packets.unpack(block["packet"].filter(pc.invert(block["waits"])), ANCHOR)
-    waiting, _ = packets.unpack(block["packet"].filter(block["waits"]), ANCHOR)
+def _in_reading_order(block: pa.Table) -> np.ndarray:
+    answers, _ = packets.unpack_sparse(block["packet"].filter(pc.invert(block["waits"])), ANCHOR)
+    waiting, _ = packets.unpack_sparse(block["packet"].filter(block["waits"]), ANCHOR)
     answer = pc.index_in(pa.array(waiting["key"]), pa.array(answers["key"])).fill_null(-1).to_numpy()
     waiting, answer = waiting.compress(answer >= 0), answer[answer >= 0]
     for name in ("first_doc_id", "first_position"):
         waiting[name] = answers[name][answer]
-    anchors = np.concatenate([answers, waiting])
-    return conclude(anchors.take(np.lexsort((anchors["position"], anchors["doc_id"]))))
+    anchors = packets.joined([answers, waiting])
+    ids = pa.array(anchors["doc_id"]).dictionary_encode()
+    rank = pc.rank(ids.dictionary).to_numpy().astype(np.int64)[ids.indices.to_numpy()]
+    return anchors.take(np.argsort(rank << 32 | anchors["position"]))
 
 
 def join_first_holders(
@@ -103,16 +113,18 @@ def join_first_holders(
     expected_anchors: float,
     conclude: Callable[[np.ndarray], pa.Table],
     schema: str,
+    own_repeats: bool = False,
 ) -> DataFrame:
     """Apply ``conclude`` to the anchors whose key occurs in several documents, the first holder's included.
 
     ``texts`` begins with the columns that identify a row, ``doc_id`` first, and has its text in ``column``.
     ``find`` lists the anchors of some rows, so that those with equal keys are in order of document and position.
-    ``conclude`` gets all shared anchors of some whole rows, in that order.
+    ``conclude`` gets all shared anchors of some whole rows, in that order. With ``own_repeats``, a key that
+    occurs twice in one row counts as shared too.
     """
     # Blocks must come out the same when a lost task is repeated, in whatever order its input arrives.
     ordered = texts.sortWithinPartitions(*(name for name in texts.columns if name != column))
     buckets = task_count(texts, expected_anchors, ANCHORS_PER_BUCKET)
-    questions = map_batches(ordered, partial(_ask, find, column, buckets), _SCHEMA)
+    questions = map_batches(ordered, partial(_ask, find, column, buckets, own_repeats), _SCHEMA)
     answers = questions.groupBy("bucket").applyInArrow(_answer, _SCHEMA)
-    return answers.groupBy("block").applyInArrow(lambda block: _conclude(conclude, block), schema)
+    return answers.groupBy("block").applyInArrow(lambda block: conclude(_in_reading_order(block)), schema)

@@ -23,6 +23,18 @@ def scale(hashes: np.ndarray, size: int | np.ndarray) -> np.ndarray:
     return ((hashes >> np.uint64(32)) * np.uint64(size) >> np.uint64(32)).view(np.int64)
 
 
+def hash_order(hashes: np.ndarray) -> np.ndarray:
+    """The stable order of unsigned 64-bit hashes. Sorting them with their places in the low bits is far faster."""
+    low = np.uint64(2 ** len(hashes).bit_length() - 1)
+    packed = hashes & ~low | np.arange(len(hashes), dtype=np.uint64)
+    packed.sort()
+    order = (packed & low).view(np.int64)
+    tied = np.flatnonzero(packed[1:] ^ packed[:-1] <= low)
+    if (hashes[order[tied]] > hashes[order[tied + 1]]).any():
+        return order[np.argsort(hashes[order], kind="stable")]
+    return order
+
+
 def changes(*columns: np.ndarray) -> np.ndarray:
     """Whether each row is the first or differs from the one before."""
     changed = np.zeros(len(columns[0]), bool)

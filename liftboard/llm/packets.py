@@ -6,10 +6,13 @@ then removes what the records have in common, such as the high bytes of ids and
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from liftboard.llm.arrays import binary_array, bounds_of, buffers, runs
 
 SCHEMA = "bucket long, packet binary"
+# Records are turned into planes and back in portions that fit the processor's cache.
+_PORTION = 8192
 
 
 def _layout(sizes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -42,6 +45,43 @@ def unpack(packets: pa.ChunkedArray, dtype: np.dtype) -> tuple[np.ndarray, np.nd
     return records, sizes
 
 
+def pack_sparse(records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
+    """As :func:`pack`, for wide records of small numbers. Bytes that are zero in all are only noted in a header."""
+    starts, sizes = runs(buckets)
+    bits = records_of(records.dtype, **{name: [np.bitwise_or.reduce(records[name])] for name in records.dtype.names})
+    used = bits.view(np.uint8) > 0
+    used[used.argmax()] = True
+    matrix, planes = records.view(np.uint8).reshape(-1, len(used)), np.empty((used.sum(), len(records)), np.uint8)
+    for at in range(0, len(records), _PORTION):
+        planes[:, at : at + _PORTION] = matrix[at : at + _PORTION].T[used]
+    headers, bounds = pa.repeat(np.packbits(used).tobytes(), len(starts)), bounds_of(sizes)
+    packets = pc.binary_join_element_wise(headers, *(binary_array(plane, bounds) for plane in planes), b"")
+    return pa.record_batch({"bucket": buckets[starts], "packet": packets})
+
+
+def unpack_sparse(packets: pa.ChunkedArray, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The records of all packets from :func:`pack_sparse`, and how many came in each."""
+    data, bounds = buffers(packets.combine_chunks())
+    width, header = dtype.itemsize, -(-dtype.itemsize // 8)
+    used = np.unpackbits(data[bounds[:-1, None] + np.arange(header)], axis=1, count=width).view(bool)
+    sizes = (np.diff(bounds) - header) // used.sum(axis=1)
+    parts = binary_array(data, bounds_of(np.insert(used * sizes[:, None], 0, header, axis=1).ravel()))
+    filled = np.flatnonzero(used.any(axis=0))
+    planes, records = np.zeros((len(filled), sizes.sum()), np.uint8), np.zeros(sizes.sum(), dtype)
+    for plane, byte in zip(planes, filled):
+        present = slice(None) if used[:, byte].all() else np.repeat(used[:, byte], sizes)
+        plane[present] = buffers(parts.take(np.arange(byte + 1, len(parts), width + 1)))[0]
+    matrix = records.view(np.uint8).reshape(-1, width)
+    for at in range(0, len(records), _PORTION):
+        matrix[at : at + _PORTION].T[filled] = planes[:, at : at + _PORTION]
+    return records, sizes
+
+
+def joined(parts: list[np.ndarray]) -> np.ndarray:
+    """Records end to end. They are copied as bytes, where NumPy would go field by field."""
+    return np.concatenate([part.view(np.uint8) for part in parts]).view(parts[0].dtype)
+
+
 def records_of(dtype: np.dtype, **fields: np.ndarray) -> np.ndarray:
     """Records with these fields; the others are zero."""
     records = np.zeros(len(next(iter(fields.values()))), dtype)

@@ -3,7 +3,7 @@
 One index of a whole corpus fits no machine, so Spark first brings together the text that can match. Every window
 of ``min_bytes`` is anchored at its minimizer, which equal windows share. The first document with a minimizer is
 indexed around it, and the windows of later documents are streamed through that index. A window whose matching
-statistic reaches its length is marked.
+statistic reaches its length is marked. Text that many documents share is streamed once for all that are at hand.
 
 A window that found no match may still be in another of the later documents. These go round again, anchored by the
 hash of the whole window. Each pass settles the first holder of every key, so the passes end, as a rule with the
@@ -23,11 +23,11 @@ from pyspark.sql import functions as F
 
 from liftboard.llm import spans
 from liftboard.llm.anchors import ANCHOR, anchor_keys, join_first_holders
-from liftboard.llm.arrays import GOLDEN, buffers, changes, mix, places, run_starts, runs
+from liftboard.llm.arrays import GOLDEN, binary_array, bounds_of, buffers, changes, places, run_starts, runs
 from liftboard.llm.expressions import let
 from liftboard.llm.packets import records_of
 from liftboard.llm.run_index import RunLengthIndex
-from liftboard.llm.workers import byte_sizes, map_batches, slices
+from liftboard.llm.workers import byte_sizes, map_batches, sliced_batches, slices
 from liftboard.operators.skew import balanced_join
 from liftboard.sources.scratch import materialize
 
@@ -37,6 +37,8 @@ CELL = 512
 PIECE_BYTES = 2**18
 # A minimizer's share of its window: shorter ones are fewer, longer ones are less often shared by chance.
 MINIMIZER_SHARE = 0.7
+# The share of a sieve's slots that the windows of the originals fill is at most one in so many.
+_SIEVE_SLOTS = 16
 _GROUP = ["first_doc_id", "first_cell"]
 
 
@@ -44,7 +46,9 @@ def _string_hashes(data: np.ndarray, length: int, seed: int) -> np.ndarray:
     """A hash of the ``length`` bytes from each position on, reading zeros beyond the end."""
     padded = np.append(data, np.zeros(length + 8, np.uint8))
     eights = np.ndarray(len(data) + length, "<u8", padded, strides=(1,))
-    eights = mix(eights if length >= 8 else eights << np.uint64(64 - 8 * length), seed)
+    eights = eights << np.uint64(max(64 - 8 * length, 0))
+    eights *= np.uint64(pow(GOLDEN, seed + 1, 2**64))
+    eights ^= eights >> np.uint64(32)
     hashes = eights[: len(data)].copy()
     for offset in range(8, length, 8):
         hashes *= np.uint64(GOLDEN)
@@ -102,31 +106,60 @@ def _stretches(anchors: np.ndarray) -> pa.Table:
     )
 
 
+def _substrings(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
+    bounds = bounds_of(stops - starts)
+    return binary_array(data[np.repeat(starts - bounds[:-1], stops - starts) + np.arange(bounds[-1])], bounds)
+
+
+def _window_starts(bounds: np.ndarray, window: int) -> np.ndarray:
+    counts = np.diff(bounds) - window + 1
+    return np.repeat(bounds[:-1], counts) + places(counts)
+
+
+def _held(originals: pa.Array, queries: pa.Array, window: int) -> np.ndarray:
+    """Where in the bytes of the queries a window begins that the index of the originals holds.
+
+    Copies of a string differ in what surrounds it. A sieve of hashes takes that off, and equal rests go in once.
+    """
+    (known, known_bounds), (data, bounds) = buffers(originals), buffers(queries)
+    own, asked = _window_starts(known_bounds, window), _window_starts(bounds, window)
+    bits = (len(own) * _SIEVE_SLOTS - 1).bit_length()
+
+    def slots(text: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        return (_string_hashes(text, window, 0)[starts] * np.uint64(GOLDEN) >> np.uint64(64 - bits)).view(np.int64)
+
+    sieve = np.zeros(2**bits, bool)
+    sieve[slots(known, own)] = True
+    asked = asked[sieve[slots(data, asked)]]
+    first, counts = runs(asked - np.arange(len(asked)), bounds.searchsorted(asked, "right"))
+    rests = _substrings(data, asked[first], asked[first] + counts + window - 1).dictionary_encode()
+    matched = RunLengthIndex(originals).matching_statistics(rests.dictionary, window) == window
+    return asked[matched[np.repeat(buffers(rests.dictionary)[1][rests.indices.to_numpy()], counts) + places(counts)]]
+
+
 def _stream(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Split each stretch into runs of windows that its originals hold or lack. The latter keep their bytes."""
-    for batch in batches:
-        for rows in slices(batch, byte_sizes(batch["data"])):
-            data, bounds = buffers(rows["data"])
-            originals = pc.unique(rows["originals"].flatten())
-            # A window has only one minimizer, so it cannot match what is indexed here for other groups.
-            matched = np.zeros(len(data), bool)
-            for part in slices(originals, byte_sizes(originals)):
-                matched |= RunLengthIndex(part).matching_statistics(rows["data"], window) == window
-
-            row = np.repeat(np.arange(len(rows)), np.diff(bounds))
-            whole = np.arange(len(data)) + window <= bounds[1:][row]
-            starts, windows = runs(row, whole, matched)
-            starts, stops = starts[whole[starts]], (starts + windows + window - 1)[whole[starts]]
-            shift = (rows["start"].to_numpy() - bounds[:-1])[row[starts]]
-            unmatched = [None if matched[start] else data[start:stop].tobytes() for start, stop in zip(starts, stops)]
-            yield pa.record_batch(
-                {
-                    "doc_id": rows["doc_id"].take(row[starts]),
-                    "start": pa.array(starts + shift, pa.int32()),
-                    "stop": pa.array(stops + shift, pa.int32()),
-                    "data": pa.array(unmatched, pa.binary()),
-                }
-            )
+    for rows in sliced_batches(batches, "data"):
+        data, bounds = buffers(rows["data"])
+        originals = pc.unique(rows["originals"].flatten())
+        # A window has only one minimizer, so it cannot match what is indexed here for other groups.
+        matched = np.zeros(len(data), bool)
+        for part in slices(originals, byte_sizes(originals)):
+            matched[_held(part, rows["data"], window)] = True
+
+        place, row = _window_starts(bounds, window), np.repeat(np.arange(len(rows)), np.diff(bounds) - window + 1)
+        first, windows = runs(row, matched[place])
+        starts, stops, row = place[first], place[first] + windows + window - 1, row[first]
+        shift = (rows["start"].to_numpy() - bounds[:-1])[row]
+        unmatched = _substrings(data, starts, np.where(matched[starts], starts, stops))
+        yield pa.record_batch(
+            {
+                "doc_id": rows["doc_id"].take(row),
+                "start": pa.array(starts + shift, pa.int32()),
+                "stop": pa.array(stops + shift, pa.int32()),
+                "data": pc.if_else(pa.array(matched[starts]), None, unmatched),
+            }
+        )
 
 
 def _one_pass(pieces: DataFrame, size: int, window: int, anchor_bytes: int, seed: int) -> DataFrame:

@@ -14,6 +14,8 @@ _END, _SEPARATOR, _FIRST_BYTE = 0, 1, 2
 _SYMBOL_BITS, _SYMBOLS_PER_WORD = 9, 7
 # The XOR of two words reaches as many of these as there are symbols from their first difference on.
 _DIFFERENCE_STEPS = 1 << _SYMBOL_BITS * np.arange(_SYMBOLS_PER_WORD)
+# Agreement is measured so many words at a time.
+_WORD_OFFSETS = _SYMBOLS_PER_WORD * np.arange(8)
 
 
 def _packed_words(symbols: np.ndarray) -> np.ndarray:
@@ -55,9 +57,14 @@ class RunLengthIndex:
         # Runs are kept in order of symbol and row, which is the order in which they map to the first column.
         starts, lengths = runs(transform)
         order = np.argsort(transform[starts], kind="stable")
+        numbers = np.empty(len(order), np.min_scalar_type(-self._size))
+        numbers[order] = np.arange(len(order))
+        self._run_of_row = np.repeat(numbers, lengths)
         starts, self._lengths = starts[order], lengths[order]
         self._keys = np.append(transform[starts].astype(np.int64) * self._size + starts, np.iinfo(np.int64).max)
         self._targets = bounds_of(self._lengths)
+        # For each run, how far its rows move on the way to the first column, and its symbol.
+        self._moves = (self._targets[:-1] - starts) << _SYMBOL_BITS | transform[starts]
         self._first_samples = np.append(suffixes[starts], 0)
         self._last_samples = suffixes[starts + self._lengths - 1]
 
@@ -67,32 +74,35 @@ class RunLengthIndex:
 
     def _agreement(self, first: np.ndarray, second: np.ndarray, limit: np.ndarray) -> np.ndarray:
         """How many symbols agree from two positions on, up to ``limit``."""
-        agreed = np.zeros(len(limit), np.int64)
-        going = np.flatnonzero(limit > 0)
+        difference = self._words[first] ^ self._words[second]
+        agreed = _SYMBOLS_PER_WORD - _DIFFERENCE_STEPS.searchsorted(difference, "right")
+        going = np.flatnonzero((difference == 0) & (agreed < limit))
         while len(going):
-            difference = self._words[first[going] + agreed[going]] ^ self._words[second[going] + agreed[going]]
-            agreed[going] += _SYMBOLS_PER_WORD - _DIFFERENCE_STEPS.searchsorted(difference, "right")
-            going = going[(difference == 0) & (agreed[going] < limit[going])]
+            ahead = agreed[going, None] + _WORD_OFFSETS
+            ours, theirs = (self._words.take(at[going, None] + ahead, mode="clip") for at in (first, second))
+            difference = ours ^ theirs
+            differs = difference != 0
+            differs[:, -1] = True
+            word = np.arange(len(going)), differs.argmax(axis=1)
+            agreed[going] = ahead[word] + _SYMBOLS_PER_WORD - _DIFFERENCE_STEPS.searchsorted(difference[word], "right")
+            going = going[(difference[word] == 0) & (agreed[going] < limit[going])]
         return np.minimum(agreed, limit)
 
     def _prepend(self, symbol: np.ndarray, row: np.ndarray, position: np.ndarray, length: np.ndarray) -> None:
         """Extend each match, given by its row, place in the text and length, by one symbol to the left."""
-        key = symbol * self._size + row
-        run = self._keys.searchsorted(key, "right") - 1
-        into_run = key - self._keys[run]
-        row[:] = self._targets[run] + into_run
+        move = self._moves.take(self._run_of_row.take(row))
+        broken = np.flatnonzero(move & 2**_SYMBOL_BITS - 1 != symbol)
+        key = symbol[broken] * self._size + row[broken]
+        row += move >> _SYMBOL_BITS
 
-        broken = np.flatnonzero(into_run >= self._lengths[run])
         if len(broken):
-            above, wanted, place, held = run[broken], symbol[broken], position[broken], length[broken]
-            below = above + 1
-            ends = self._last_samples[above], self._first_samples[below]
-            upward, downward = (
-                self._agreement(end, place, np.where(self._keys[neighbour] // self._size == wanted, held, -1))
-                for end, neighbour in zip(ends, (above, below))
-            )
+            below = self._keys.searchsorted(key)
+            both, neighbours = np.concatenate([broken, broken]), np.concatenate([below - 1, below])
+            ends = np.concatenate([self._last_samples[below - 1], self._first_samples[below]])
+            held = np.where(self._keys[neighbours] // self._size == symbol[both], length[both], -1)
+            upward, downward = self._agreement(ends, position[both], held).reshape(2, -1)
             row[broken] = self._targets[below] - (upward >= downward)
-            position[broken] = np.where(upward >= downward, *ends)
+            position[broken] = np.where(upward >= downward, *ends.reshape(2, -1))
             length[broken] = np.maximum(upward, downward)
         position -= 1
         length += 1

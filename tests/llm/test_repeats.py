@@ -58,6 +58,21 @@ def test_copies_add_hardly_any_runs():
     assert RunLengthIndex(pa.array([text] * 50)).run_count <= RunLengthIndex(pa.array([text])).run_count + 2
 
 
+def test_a_line_that_many_documents_share_is_not_streamed_for_each(monkeypatch):
+    line, streamed, statistics = prose("line", 20).encode(), [], RunLengthIndex.matching_statistics
+
+    def counted(index, queries, limit):
+        streamed.extend(queries.to_pylist())
+        return statistics(index, queries, limit)
+
+    monkeypatch.setattr(RunLengthIndex, "matching_statistics", counted)
+    rows = [{"doc_id": n, "start": 0, "data": b"%03d%s%03d" % (n, line, n), "originals": [line]} for n in range(1000)]
+    found = pa.Table.from_batches(repeats._stream(50, [pa.RecordBatch.from_pylist(rows)])).to_pylist()
+    matched = [(row["doc_id"], row["start"], row["stop"]) for row in found if row["data"] is None]
+    assert matched == [(n, 3, 3 + len(line)) for n in range(1000)]
+    assert sum(map(len, streamed)) < len(rows) * len(line) / 5
+
+
 def test_the_job_is_exact(spark, typical_source):
     expected = [
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
