@@ -88,6 +88,20 @@ def test_edited_passages_of_frequent_lines_are_found_behind_all_other_holders(sp
     assert not any(row.spans for row in found[:300])
 
 
+def test_a_crowd_around_one_passage_or_repeated_line_is_not_compared_pair_by_pair(spark, monkeypatch):
+    passage, line, rows, expected = prose("popular", 60), prose("refrain", 7), [], {}
+    for n in range(400):
+        rows.append((n, f"own{n} before{n % 5} {passage} after{n % 7} end{n}"))
+        rows.append((1000 + n, f"head{n} {' '.join([line] * (30 if n else 6))} tail{n}"))
+        expected |= {n: f"own{n} end{n}", 1000 + n: f"head{n} tail{n}"} if n >= 7 else {}
+    stored, materialize = [], passages.materialize
+    monkeypatch.setattr(passages, "_TILE_SIDE", 64)
+    monkeypatch.setattr(passages, "materialize", lambda table: stored.append(materialize(table)) or stored[-1])
+    found = passages.remove_passages(documents(spark, rows)).collect()
+    assert {row.doc_id: row.text for row in found if row.doc_id in expected} == expected
+    assert sum(table.count() for table in stored if "tile" in table.columns) < len(rows)
+
+
 def test_awkward_rows(spark):
     named, nameless = one_per_id(awkward_rows())
     found = passages.remove_passages(documents(spark, awkward_rows())).collect()
